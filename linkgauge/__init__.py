@@ -1,6 +1,6 @@
 """Bandwidth analytics for polled, wrapping interface counters, on Spark."""
 
-from linkgauge.marts import Marts
+from linkgauge.marts import Marts, open_marts
 from linkgauge.session import build_session
 
-__all__ = ["Marts", "build_session"]
+__all__ = ["Marts", "build_session", "open_marts"]

@@ -62,6 +62,11 @@ STANDARD_EXPECTATIONS = (
 )
 
 
+def expecting(*own: Expectation) -> tuple[Expectation, ...]:
+    """The standard expectations together with ``own``, which replace those of the same name."""
+    return tuple({each.name: each for each in (*STANDARD_EXPECTATIONS, *own)}.values())
+
+
 def check(name: str, actual: int | None, comparison: str, expected: int | None) -> Check:
     """Compare two figures. An unknown figure passes no check."""
     compare = COMPARISONS[comparison]

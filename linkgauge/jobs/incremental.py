@@ -16,7 +16,7 @@ from linkgauge.operators.intervals import POLL_ORDER, build_gold, classify, diff
 from linkgauge.operators.landing import land_polls
 from linkgauge.operators.relational import distinct_days, join_null_safe, union_all
 from linkgauge.operators.series import Series
-from linkgauge.operators.skew import Groups
+from linkgauge.operators.skew import Groups, is_small
 from linkgauge.schemas import DATE, DIMENSION, FLAG, GOLD, INTERFACE, LONG, POLL, TEXT, layout
 from linkgauge.sources.inputs import small_table
 from linkgauge.sources.tables import BatchTables
@@ -27,9 +27,17 @@ GOLD_VERSION = layout(GOLD, poll_id=TEXT, is_new=FLAG)
 
 
 def insert_new_polls(tables: BatchTables, delivered: DataFrame) -> DataFrame:
-    """Append to the silver log the polls whose ids it lacks, and return them."""
+    """Append to the silver log the polls whose ids it lacks, and return them.
+
+    Only the id column of the log is read. The ids of a small batch are broadcast to sift it,
+    so that frequent small batches do not each shuffle the whole history.
+    """
+    landed = land_polls(delivered)
     stored_ids = tables.log("silver_poll", DATED_POLL).select("poll_id")
-    new = join_null_safe(build_silver(land_polls(delivered)), stored_ids, ["poll_id"], "anti")
+    if tables.committed and is_small(delivered):
+        arriving = F.broadcast(landed.select("poll_id").distinct())
+        stored_ids = join_null_safe(stored_ids, arriving, ["poll_id"], "semi")
+    new = join_null_safe(build_silver(landed), stored_ids, ["poll_id"], "anti")
     return tables.append("silver_poll", derive(new, poll_day="date(poll_ts)"), ["poll_day"])
 
 

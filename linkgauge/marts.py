@@ -1,4 +1,4 @@
-"""Bronze, silver and gold as lazy views over one folder of input tables."""
+"""Bronze, silver and gold: derived from a folder of input tables, or read as stored."""
 
 from __future__ import annotations
 
@@ -14,6 +14,10 @@ from linkgauge.operators.skew import Groups, is_small
 from linkgauge.schemas import INTERFACE, POLL
 from linkgauge.sources.inputs import read_input
 from linkgauge.sources.scratch import materialize
+from linkgauge.sources.tables import Tables
+
+# The session setting that names the table folder of a daily run, for reports to read from.
+MART_DIR = "spark.linkgauge.martDir"
 
 
 class Marts:
@@ -57,10 +61,14 @@ class Marts:
     def dimension(self) -> DataFrame:
         return build_dimension(self.input("if_master"))
 
+    @property
+    def polled_keys(self) -> DataFrame:
+        """The cheapest table that names the interface of every poll."""
+        return self.polls
+
     @cached_property
     def interfaces(self) -> Groups:
-        """The interfaces, measured on the raw key columns."""
-        return Groups.measure(self.polls, INTERFACE)
+        return Groups.measure(self.polled_keys, INTERFACE)
 
     @cached_property
     def intervals(self) -> Series:
@@ -70,8 +78,34 @@ class Marts:
     def gold(self) -> DataFrame:
         return build_gold(self.intervals, self.dimension)
 
-    def create_views(self) -> None:
-        """Make the three marts available to ``spark.sql`` under their table names."""
-        self.silver.createOrReplaceTempView("silver_poll")
-        self.dimension.createOrReplaceTempView("dim_interface")
-        self.gold.createOrReplaceTempView("gold_iface_interval")
+
+class StoredMarts(Marts):
+    """The marts that a daily run stored. A report scans only the columns and rows it needs."""
+
+    def __init__(self, tables: Tables, data_dir: str):
+        super().__init__(tables.spark, data_dir)
+        self.tables = tables
+
+    @cached_property
+    def silver(self) -> DataFrame:
+        return self.tables.read("silver_poll")
+
+    @cached_property
+    def dimension(self) -> DataFrame:
+        return self.tables.read("dim_interface")
+
+    @cached_property
+    def gold(self) -> DataFrame:
+        return self.tables.read("gold_iface_interval")
+
+    @property
+    def polled_keys(self) -> DataFrame:
+        return self.silver
+
+
+def open_marts(spark: SparkSession, data_dir: str, store_silver: bool = False) -> Marts:
+    """The stored marts if the session names their folder, and otherwise derived ones."""
+    folder = spark.conf.get(MART_DIR, None)
+    if folder:
+        return StoredMarts(Tables(spark, folder), data_dir)
+    return Marts(spark, data_dir, store_silver)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from linkgauge.sources.inputs import EVERY_FILE
@@ -26,20 +26,22 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 NULL_TOKEN = "NULL"
 
 
+def csv_writer(rows: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> DataFrameWriter:
+    """A writer in this dialect; 0 records per file means no bound."""
+    return rows.write.format("csv").options(
+        **_DIALECT, timestampNTZFormat=TIME_FORMAT, maxRecordsPerFile=records_per_file
+    )
+
+
 def write_csv(
     rows: DataFrame,
     folder: str,
     records_per_file: int = RECORDS_PER_FILE,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Replace ``folder`` with ``rows``; 0 records per file means no bound."""
-    writer = rows.write.mode("overwrite").options(
-        **_DIALECT,
-        timestampNTZFormat=TIME_FORMAT,
-        maxRecordsPerFile=records_per_file,
-        partitionOverwriteMode="static",
-    )
-    writer.partitionBy(*partition_by).csv(folder)
+    """Make ``rows`` the whole content of ``folder``."""
+    writer = csv_writer(rows, records_per_file).option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").partitionBy(*partition_by).save(folder)
 
 
 def read_raw_csv(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:

@@ -35,6 +35,11 @@ class Tables:
         reader = self.spark.read.schema(MARTS[table]) if table in MARTS else self.spark.read
         return reader.parquet(self.path(table))
 
+    def create_views(self) -> None:
+        """Make the three marts available to ``spark.sql`` under their standard names."""
+        for table in MARTS:
+            self.read(table).createOrReplaceTempView(table)
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the table's whole content and return the stored table."""
         writer = rows.write.mode("overwrite").format("parquet").option("path", self.path(table))
