@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkgauge.functions.expressions import named
 from linkgauge.operators.cleaning import clean_inventory
 from linkgauge.operators.relational import first_per_key
+from linkgauge.operators.series import Series
+from linkgauge.operators.skew import Groups
 from linkgauge.schemas import DIMENSION, FLAG, INTERFACE, LONG, TIME, layout
 
 EDIT = layout(DIMENSION, change_id=LONG, changed_at=TIME, is_delete=FLAG)
@@ -30,3 +33,22 @@ def merge_edits(current: DataFrame, edits: DataFrame) -> DataFrame:
     latest = first_per_key(rows.where("change_id IS NOT NULL"), INTERFACE, newest_first)
     unedited = rows.where("change_id IS NULL").join(edits, list(INTERFACE), "anti")
     return unedited.unionByName(latest)
+
+
+def dimension_history(dimension: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every version of every interface, valid from ``valid_from`` until just before ``valid_to``.
+
+    A null bound is open. The rows of ``dimension`` are the first versions, and a delete ends a
+    version without starting another.
+    """
+    deciding = first_per_key(edits, [*INTERFACE, "changed_at"], [F.desc("change_id")])
+    edited = (
+        Series.of(deciding, Groups.measure(edits, INTERFACE), ["changed_at"])
+        .reversed()
+        .previous(valid_to="changed_at")
+        .where("NOT is_delete")
+        .rows.selectExpr(*DIMENSION.names, "changed_at AS valid_from", "valid_to", "change_id")
+    )
+    first_edits = edits.groupBy(*INTERFACE).agg(*named(valid_to="min(changed_at)"))
+    originals = dimension.join(first_edits, list(INTERFACE), "left")
+    return edited.unionByName(originals, allowMissingColumns=True)

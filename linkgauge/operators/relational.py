@@ -26,6 +26,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
+def sort_summary(summary: DataFrame, *order: str | Column) -> DataFrame:
+    """Sort the result of an aggregation without computing it twice.
+
+    A global sort first samples its input, by running the stage before it. Ending that stage
+    in a shuffle leaves only the summary to be read again, not the rows behind it.
+    """
+    return summary.hint("rebalance").orderBy(*order)
+
+
 def distinct_days(rows: DataFrame, day: str) -> list[date]:
     """The dates in a column. The calendar bounds the list, however many rows there are."""
     return [row[day] for row in rows.select(day).dropna().distinct().collect()]

@@ -4,96 +4,114 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkgauge.marts import Marts
+from linkgauge.marts import open_marts
 from linkgauge.operators.edits import valid_edits
 from linkgauge.reports import congestion, outages, traffic
 
 
 def throughput_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List rates and utilisation per interface and interval, rounded and sorted."""
-    return traffic.throughput_listing(Marts(spark, data_dir).gold)
+    return traffic.throughput_listing(open_marts(spark, data_dir).gold)
 
 
 def minutes_above(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the interfaces that run above 80% of their rated speed, and for how long."""
-    return congestion.minutes_above(Marts(spark, data_dir).gold)
+    return congestion.minutes_above(open_marts(spark, data_dir).gold)
 
 
 def minutes_above_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the minutes above 80% per interface and day."""
-    return congestion.minutes_above_daily(Marts(spark, data_dir).gold)
+    return congestion.minutes_above_daily(open_marts(spark, data_dir).gold)
 
 
 def minutes_above_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the minutes above 80% of the rating that was in force at the time."""
-    marts = Marts(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     edits = valid_edits(marts.input("if_master_changes"))
     return congestion.minutes_above_as_of(marts.intervals, marts.dimension, edits)
 
 
+def minutes_above_by_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the minutes above 80% inbound, outbound and either way."""
+    return congestion.minutes_above_by_direction(open_marts(spark, data_dir).gold)
+
+
+def upgrade_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the links whose 95th percentile is above 80%, and the speed that each one needs."""
+    marts = open_marts(spark, data_dir)
+    return congestion.upgrade_plan(traffic.percentile_95(marts.intervals), marts.dimension)
+
+
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each unbroken stretch above 80% of the rated speed."""
-    return congestion.congestion_episodes(Marts(spark, data_dir).gold)
+    return congestion.congestion_episodes(open_marts(spark, data_dir).gold)
 
 
 def approx_util_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate utilisation percentiles per role, by day and overall."""
-    return congestion.approx_util_percentiles(Marts(spark, data_dir).gold)
+    return congestion.approx_util_percentiles(open_marts(spark, data_dir).gold)
 
 
 def utilisation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a line to each interface's utilisation, and estimate the days until 80%."""
-    return congestion.utilisation_trend(Marts(spark, data_dir).gold)
+    return congestion.utilisation_trend(open_marts(spark, data_dir).gold)
 
 
 def percentile_95(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact monthly 95th-percentile rates by which links are billed."""
-    return traffic.percentile_95(Marts(spark, data_dir).intervals)
+    return traffic.percentile_95(open_marts(spark, data_dir).intervals)
 
 
 def slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each interface's traffic in the busy period with the rest of the day."""
-    return traffic.slot_profile(Marts(spark, data_dir).intervals.rows)
+    return traffic.slot_profile(open_marts(spark, data_dir).intervals.rows)
 
 
 def busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each interface's busiest sliding hour of every day."""
-    return traffic.busy_hour(Marts(spark, data_dir).intervals)
+    return traffic.busy_hour(open_marts(spark, data_dir).intervals)
 
 
 def day_over_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each interface's mean daily rate with that of the day before."""
-    return traffic.day_over_day_change(Marts(spark, data_dir).intervals.rows)
+    return traffic.day_over_day_change(open_marts(spark, data_dir).intervals.rows)
 
 
 def device_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up the ports of each device per slot, and name the busiest."""
-    return traffic.device_throughput(Marts(spark, data_dir).intervals.rows)
+    return traffic.device_throughput(open_marts(spark, data_dir).intervals.rows)
 
 
 def top_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the five interfaces that carried the most at each site each day."""
-    return traffic.top_talkers(Marts(spark, data_dir).gold)
+    return traffic.top_talkers(open_marts(spark, data_dir).gold)
 
 
 def site_role_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll daily traffic and congestion up by role, site and network."""
-    return traffic.site_role_rollup(Marts(spark, data_dir).gold)
+    return traffic.site_role_rollup(open_marts(spark, data_dir).gold)
 
 
 def down_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each stretch in which a port was down, and when it came back."""
-    marts = Marts(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return outages.down_episodes(marts.silver, marts.interfaces)
 
 
 def availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily availability per interface, with planned downtime set apart."""
-    marts = Marts(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return outages.availability(marts.silver, marts.input("outage_windows"))
 
 
 def outage_masked_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum daily traffic per interface outside planned outages."""
-    marts = Marts(spark, data_dir)
-    return outages.outage_masked_volume(marts.intervals, marts.input("outage_windows"), marts.polls)
+    marts = open_marts(spark, data_dir)
+    windows = marts.input("outage_windows")
+    return outages.outage_masked_volume(marts.intervals, windows, marts.polled_keys)
+
+
+def outage_window_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which planned outage windows saw a port go down."""
+    marts = open_marts(spark, data_dir)
+    return outages.window_usage(marts.silver, marts.input("outage_windows"))

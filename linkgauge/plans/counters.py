@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkgauge.marts import Marts
+from linkgauge.marts import open_marts
 from linkgauge.models.recovery import recover_wraps
 from linkgauge.operators import slots, totals
-from linkgauge.reports import traffic, wraps
+from linkgauge.operators.cleaning import winning_copies
+from linkgauge.reports import diagnosis, traffic, wraps
 from linkgauge.schemas import INTERFACE
 
 
 def counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each poll with the one before it, and show the uncorrected differences."""
-    return Marts(spark, data_dir).intervals.rows.selectExpr(
+    return open_marts(spark, data_dir).intervals.rows.selectExpr(
         "poll_id", *INTERFACE, "bucket_start AS prev_ts", "poll_ts", "raw_in", "raw_out", "up_d"
     )
 
 
 def counter_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct both counters for wraps and reboots, and flag which it was."""
-    return Marts(spark, data_dir).intervals.rows.select(
+    return open_marts(spark, data_dir).intervals.rows.select(
         "poll_id",
         *INTERFACE,
         "bucket_start",
@@ -35,70 +36,91 @@ def counter_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elapsed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute rates from the time that really passed between polls."""
-    return traffic.elapsed_rates(Marts(spark, data_dir).intervals.rows)
+    return traffic.elapsed_rates(open_marts(spark, data_dir).intervals.rows)
 
 
 def wraps_by_interface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count inbound wraps per interface, most first."""
-    return wraps.wraps_by_interface(Marts(spark, data_dir).gold)
+    return wraps.wraps_by_interface(open_marts(spark, data_dir).gold)
 
 
 def wraps_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count inbound wraps per role, with their range per interface."""
-    return wraps.wraps_by_role(Marts(spark, data_dir).gold)
+    return wraps.wraps_by_role(open_marts(spark, data_dir).gold)
 
 
 def interface_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report wraps, reboots and peak utilisation per interface, straight from silver."""
-    marts = Marts(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return wraps.interface_peaks(marts.silver, marts.dimension, marts.interfaces)
 
 
 def multi_wrap_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the interfaces that are polled too slowly for a 32-bit counter."""
-    marts = Marts(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return wraps.multi_wrap_risk(marts.silver, marts.dimension, marts.interfaces)
 
 
 def multi_wrap_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the true traffic of intervals that may hide whole wraps."""
-    marts = Marts(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return recover_wraps(marts.intervals, marts.dimension)
 
 
 def hidden_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the restarts that did not lower the uptime."""
-    return wraps.hidden_restarts(Marts(spark, data_dir).intervals.rows)
+    return wraps.hidden_restarts(open_marts(spark, data_dir).intervals.rows)
+
+
+def overload_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each interval that seems to carry more than its link can."""
+    marts = open_marts(spark, data_dir)
+    return diagnosis.overload_causes(marts.intervals, marts.dimension)
+
+
+def uptime_rollovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the traffic of false reboots, in which only the uptime counter ran out."""
+    return diagnosis.uptime_rollovers(open_marts(spark, data_dir).intervals.rows)
+
+
+def stuck_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches of an hour or more in which a port was up but counted nothing."""
+    return diagnosis.stuck_counters(open_marts(spark, data_dir).intervals)
+
+
+def poll_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out from the uptime when polls with an unreadable or unset time were taken."""
+    return diagnosis.repair_poll_times(winning_copies(open_marts(spark, data_dir).bronze))
 
 
 def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much traffic simpler rules for falling counters would lose or invent."""
-    return wraps.correction_impact(Marts(spark, data_dir).intervals.rows)
+    return wraps.correction_impact(open_marts(spark, data_dir).intervals.rows)
 
 
 def device_reboots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the reboot flags of a device's interfaces into events."""
-    return wraps.device_reboots(Marts(spark, data_dir).intervals.rows)
+    return wraps.device_reboots(open_marts(spark, data_dir).intervals.rows)
 
 
 def reboot_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolate the inbound rates that reboots and unreadable counters left unknown."""
-    return totals.fill_unknown_rates(Marts(spark, data_dir).intervals)
+    return totals.fill_unknown_rates(open_marts(spark, data_dir).intervals)
 
 
 def running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild octet counters that never wrap."""
-    return totals.running_totals(Marts(spark, data_dir).intervals)
+    return totals.running_totals(open_marts(spark, data_dir).intervals)
 
 
 def anchor_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every interval the totals that its interface had reached at its first reboot."""
-    return totals.totals_at_anchor(Marts(spark, data_dir).intervals)
+    return totals.totals_at_anchor(open_marts(spark, data_dir).intervals)
 
 
 def rebase_after_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each interface's traffic since its device last came up."""
-    return totals.totals_since_reboot(Marts(spark, data_dir).intervals)
+    return totals.totals_since_reboot(open_marts(spark, data_dir).intervals)
 
 
 def wrap_modulo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,15 +130,15 @@ def wrap_modulo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the polls in every 5-minute slot of every inventory interface."""
-    marts = Marts(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return slots.poll_grid(marts.silver, marts.dimension)
 
 
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of slots in which an interface was not polled."""
-    return slots.poll_gaps(Marts(spark, data_dir).intervals.rows)
+    return slots.poll_gaps(open_marts(spark, data_dir).intervals.rows)
 
 
 def slot_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread unevenly polled traffic over aligned 5-minute slots."""
-    return slots.resample(Marts(spark, data_dir).intervals.rows)
+    return slots.resample(open_marts(spark, data_dir).intervals.rows)

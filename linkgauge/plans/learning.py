@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkgauge.marts import Marts
+from linkgauge.marts import open_marts
 from linkgauge.models import baseline, changes, classifiers, forecast, profiles
 
 # By default, models learn from what came before this time and are tested on the rest.
@@ -15,22 +15,22 @@ TRAINING_CUTOFF = datetime(2026, 4, 1)
 
 def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each interface's normal rate by discarding spikes until none is left."""
-    return baseline.clipped_baseline(Marts(spark, data_dir).intervals)
+    return baseline.clipped_baseline(open_marts(spark, data_dir).intervals)
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the intervals that are far from usual for their interface and hour of the day."""
-    return changes.traffic_anomalies(Marts(spark, data_dir).intervals)
+    return changes.traffic_anomalies(open_marts(spark, data_dir).intervals)
 
 
 def level_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hours at which an interface's traffic moved to a lasting new level."""
-    return changes.level_shifts(Marts(spark, data_dir).intervals.rows)
+    return changes.level_shifts(open_marts(spark, data_dir).intervals.rows)
 
 
 def load_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group interfaces into four kinds by the shape of their day."""
-    intervals = Marts(spark, data_dir).intervals.rows
+    intervals = open_marts(spark, data_dir).intervals.rows
     return profiles.cluster_profiles(profiles.daily_profiles(intervals))
 
 
@@ -38,12 +38,12 @@ def throughput_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Forecast hourly inbound rates, beside the actual rates of hours that training never saw."""
-    return forecast.forecast_throughput(Marts(spark, data_dir).intervals.rows, cutoff)
+    return forecast.forecast_throughput(open_marts(spark, data_dir).intervals.rows, cutoff)
 
 
 def role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a role for each interface from its traffic."""
-    marts = Marts(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return classifiers.classify_roles(marts.intervals.rows, marts.dimension)
 
 
@@ -51,4 +51,4 @@ def reboot_classifier(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Tell reboots from wraps by the counters alone, for devices that report no uptime."""
-    return classifiers.classify_reboots(Marts(spark, data_dir).intervals, cutoff)
+    return classifiers.classify_reboots(open_marts(spark, data_dir).intervals, cutoff)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgauge.jobs.intake import quarantine_polls
-from linkgauge.marts import Marts
+from linkgauge.marts import open_marts
 from linkgauge.operators.cleaning import winning_copies
 from linkgauge.operators.relational import union_all
 from linkgauge.operators.skew import Groups
@@ -25,12 +25,12 @@ def _by_table(**reports: DataFrame) -> DataFrame:
 
 def typed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every delivered poll; what does not parse becomes null."""
-    return Marts(spark, data_dir).typed
+    return open_marts(spark, data_dir).typed
 
 
 def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing and the unparseable values of each typed poll column."""
-    return feed.parse_failures(Marts(spark, data_dir).polls)
+    return feed.parse_failures(open_marts(spark, data_dir).polls)
 
 
 def poll_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -41,22 +41,22 @@ def poll_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def dedupe_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that rows in, less exact and differing copies, equals rows out."""
-    return feed.dedupe_reconcile(Marts(spark, data_dir).bronze)
+    return feed.dedupe_reconcile(open_marts(spark, data_dir).bronze)
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the polls whose copies disagree."""
-    return feed.duplicate_conflicts(Marts(spark, data_dir).bronze)
+    return feed.duplicate_conflicts(open_marts(spark, data_dir).bronze)
 
 
 def approx_distinct_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct polls and interfaces per delivery day, without building silver."""
-    return feed.approx_distinct_polls(Marts(spark, data_dir).polls)
+    return feed.approx_distinct_polls(open_marts(spark, data_dir).polls)
 
 
 def late_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per device how late polls arrive, and how many arrive out of order."""
-    marts = Marts(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     devices = Groups.measure(marts.polls, ["device_id"])
     return feed.late_polls(winning_copies(marts.bronze), marts.interfaces, devices)
 
@@ -71,35 +71,35 @@ def whitespace_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_interfaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the interfaces that are only polled, and those that are only in the inventory."""
-    marts = Marts(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return inventory.unmatched_interfaces(marts.silver, marts.dimension)
 
 
 def speed_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ports that report another speed than their rating."""
-    marts = Marts(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return inventory.speed_mismatch(marts.silver, marts.dimension)
 
 
 def port_plan_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each inventory row with the standard speed and role of its port."""
-    return inventory.check_port_plan(Marts(spark, data_dir).dimension)
+    return inventory.check_port_plan(open_marts(spark, data_dir).dimension)
 
 
 def format_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every inventory interface an alias for reports that must not show real names."""
-    return inventory.interface_aliases(Marts(spark, data_dir).dimension)
+    return inventory.interface_aliases(open_marts(spark, data_dir).dimension)
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of gold, silver and the dimension, side by side."""
-    marts = Marts(spark, data_dir, store_silver=True)
+    marts = open_marts(spark, data_dir, store_silver=True)
     return control.row_counts(g=marts.gold, s=marts.silver, d=marts.dimension)
 
 
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each mart for repeats of its intended key."""
-    marts = Marts(spark, data_dir, store_silver=True)
+    marts = open_marts(spark, data_dir, store_silver=True)
     return _by_table(
         dim_interface=control.key_uniqueness(marts.dimension, INTERFACE),
         silver_poll=control.key_uniqueness(marts.silver, [*INTERFACE, "poll_ts"]),
@@ -109,17 +109,17 @@ def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up gold in one row of control figures."""
-    return control.gold_totals(Marts(spark, data_dir).gold)
+    return control.gold_totals(open_marts(spark, data_dir).gold)
 
 
 def delta_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the falling counters in silver, and split them into wraps and reboots."""
-    marts = Marts(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     return control.delta_evidence(marts.silver, marts.interfaces)
 
 
 def gold_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile gold's wraps and reboots with those that the peak report finds in silver."""
-    marts = Marts(spark, data_dir, store_silver=True)
+    marts = open_marts(spark, data_dir, store_silver=True)
     peaks = wraps.interface_peaks(marts.silver, marts.dimension, marts.interfaces)
     return control.cross_check(marts.gold, peaks)

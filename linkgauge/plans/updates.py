@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkgauge.jobs.checks import check, gate
 from linkgauge.jobs.incremental import EditedDimension, IncrementalGold, IncrementalSilver
-from linkgauge.marts import Marts
+from linkgauge.marts import open_marts
+from linkgauge.operators.edits import dimension_history, valid_edits
 from linkgauge.sources.inputs import input_pattern, read_input
 from linkgauge.sources.scratch import scratch_folder
 from linkgauge.streaming.counters import CongestionAlerts, LiveIntervals
@@ -40,7 +41,7 @@ def silver_incremental_merge(
 
 def gold_incremental(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Update a stored gold table day by day, repairing the intervals that late polls split."""
-    marts = Marts(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     table = IncrementalGold(spark, work_dir or scratch_folder(spark, "gold"), marts.dimension)
     table.catch_up(marts.input("if_polls"))
     return table.gold()
@@ -50,12 +51,18 @@ def dim_interface_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Apply the inventory edits to a stored dimension."""
-    marts = Marts(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     table = EditedDimension(spark, work_dir or scratch_folder(spark, "dimension"), marts.dimension)
     table.apply(marts.input("if_master_changes"))
     return table.read()
 
 
+def dim_interface_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every version of every interface, with the period in which it was in force."""
+    marts = open_marts(spark, data_dir)
+    return dimension_history(marts.dimension, valid_edits(marts.input("if_master_changes")))
+
+
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -87,7 +94,8 @@ def stream_congestion_alerts(
 ) -> DataFrame:
     """Raise an alert when an interface goes above 80%, and clear it when it falls back."""
     folder = work_dir or scratch_folder(spark, "live-alerts")
-    return _caught_up(CongestionAlerts(spark, folder, Marts(spark, data_dir).dimension), data_dir)
+    dimension = open_marts(spark, data_dir).dimension
+    return _caught_up(CongestionAlerts(spark, folder, dimension), data_dir)
 
 
 def stream_device_health(

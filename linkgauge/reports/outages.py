@@ -129,3 +129,41 @@ def down_episodes(silver: DataFrame, interfaces: Groups) -> DataFrame:
         .agg(*named(first_poll_id="max(poll_id) FILTER (WHERE opens)", **figures))
         .select("first_poll_id", *INTERFACE, *figures)
     )
+
+
+def window_usage(silver: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per planned window, whether anything it covers went down, and when that was last seen.
+
+    The down polls inside a window are the running count just before its end less the one just
+    before its start, so polls are never paired with windows. A window is ``void`` if it can
+    cover nothing, and otherwise ``used`` or ``unused``.
+    """
+    down = materialize(
+        silver.where("admin_status = 'down' AND poll_ts IS NOT NULL").select(*INTERFACE, "poll_ts")
+    )
+    counted = []
+    for keys, scoped in _windows_by_scope(windows).items():
+        edges = derive(
+            scoped.selectExpr(*keys, "window_id", "stack(2, starts_at, -1, ends_at, 1) (at, sign)"),
+            at="at - INTERVAL 1 MICROSECOND",
+        )
+        polls = down.groupBy(*keys, *named(at="poll_ts")).agg(*named(polls="count(*)"))
+        folds = {"so_far": total("polls"), "latest": greatest("if(polls > 0, at, NULL)")}
+        timeline = as_of(edges, polls, Groups.measure(edges, keys), "at", **folds)
+        counted.append(timeline.rows.select("window_id", "sign", *folds))
+    usage = (
+        union_all(counted)
+        .groupBy("window_id")
+        .agg(*named(inside="sum(sign * so_far)", latest="max(latest)"))
+    )
+    return windows.join(usage, "window_id", "left").select(
+        "window_id",
+        *INTERFACE,
+        "starts_at",
+        "ends_at",
+        *named(
+            status="if(inside IS NULL, 'void', if(inside > 0, 'used', 'unused'))",
+            down_polls="zeroifnull(inside)",
+            last_down_ts="if(inside > 0, latest, NULL)",
+        ),
+    )

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from linkgauge import build_session
+from linkgauge.operators.skew import MAX_GROUP_ROWS, SMALL_INPUT_BYTES
 from tests import samples
 
 
@@ -15,7 +16,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Small inputs never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A half-hour zone with daylight saving exposes any use of the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -26,6 +30,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def huge_spark(spark):
+    """Plans as for a huge input: no small-table shortcuts, and groups over 400 rows are cut."""
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_BYTES, 0)
+    session.conf.set(MAX_GROUP_ROWS, 400)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+@pytest.fixture(params=["spark", "huge_spark"])
+def either_spark(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

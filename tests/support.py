@@ -1,46 +1,17 @@
-"""Helpers for comparing results and for changing session settings."""
+"""Helpers for comparing results."""
 
 from __future__ import annotations
 
 import math
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from linkgauge.operators.skew import MAX_GROUP_ROWS, SMALL_INPUT_BYTES
 from linkgauge.plans.statements import standalone_sql
 from linkgauge.schemas import INPUT_TABLES
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, object]):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-def as_if_huge(spark: SparkSession, max_group_rows: int):
-    """Plan as for a huge input: no small-table shortcuts, and groups above the limit are cut."""
-    return configured(
-        spark,
-        {
-            SMALL_INPUT_BYTES: 0,
-            MAX_GROUP_ROWS: max_group_rows,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        },
-    )
-
-
 def stated(name: str, data_dir) -> pa.Table:
     """What DuckDB makes of the SQL file ``name``."""
     with duckdb.connect() as database:
