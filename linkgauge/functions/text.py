@@ -17,6 +17,9 @@ HASH_NULL = "<null>"
 
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
 
+# Spark's CSV parser fails the job on a line with more fields than this, in any mode.
+_PARSER_COLUMNS = 20_480
+
 
 def row_hash(names: Sequence[str]) -> Column:
     """Hex SHA-256 of the named text columns, equal for equal rows."""
@@ -31,7 +34,10 @@ def is_padded(*names: str) -> Column:
 
 def csv_fields(line: str, schema: StructType) -> Column:
     """A CSV line as a struct of text. Missing and empty fields are null, extra ones dropped."""
-    return F.from_csv(line, as_text(schema).simpleString(), {"escape": '"'})
+    declared = rf"(?s)\A((?>{_QUOTED_FIELD},|[^,]*+,){{{len(schema)}}}).*"
+    may_overflow = F.octet_length(line) >= _PARSER_COLUMNS
+    text = F.when(may_overflow, F.regexp_replace(line, declared, "$1")).otherwise(F.col(line))
+    return F.from_csv(text, as_text(schema).simpleString(), {"escape": '"'})
 
 
 def csv_field_count(line: str) -> Column:

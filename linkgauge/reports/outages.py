@@ -60,7 +60,8 @@ def outage_masked_volume(intervals: Series, windows: DataFrame, polls: DataFrame
     consulted. ``polls`` is any table that names all the interfaces.
     """
     spans = _planned_spans(polls.select(*INTERFACE).distinct(), windows)
-    at = "if(poll_ts >= starts_at AND poll_ts < ends_at, poll_ts, NULL)"
+    # A null interface id finds no span, yet a window on its whole device covers it.
+    at = "if(interface_id IS NULL OR poll_ts >= starts_at AND poll_ts < ends_at, poll_ts, NULL)"
     points = (
         intervals.join(spans, "left")
         .rows.groupBy(*INTERFACE, *named(day="date(bucket_start)", at=at))

@@ -35,7 +35,7 @@ class LiveTable(ABC):
 
     def run(self, stream: DataFrame, every: str | None = None) -> Progress:
         writer = self._prepare(stream).writeStream.outputMode("update")
-        return run_stream(writer.foreachBatch(self._apply_once), f"{self.folder}/checkpoint", every)
+        return run_stream(writer.foreachBatch(self.apply_batch), f"{self.folder}/checkpoint", every)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -48,7 +48,8 @@ class LiveTable(ABC):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream
 
-    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply the next batch, or let the last one pass again without effect."""
         committed = self.tables.committed
         if batch_id == committed:
             self._apply(batch)

@@ -186,7 +186,8 @@ def _awkward_windows(rng: random.Random) -> list[dict]:
             }
         )
     open_ended = {"window_id": 99, "device_id": "D", "starts_at": START + timedelta(hours=5)}
-    return [*windows, open_ended]
+    whole_device = {**open_ended, "window_id": 98, "device_id": "A", "ends_at": START + 80 * STEP}
+    return [*windows, open_ended, whole_device]
 
 
 _GOOD_LINES = [

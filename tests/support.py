@@ -1,15 +1,20 @@
-"""Helpers for comparing results."""
+"""Helpers for comparing results and for interrupting jobs."""
 
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from linkgauge.plans.statements import standalone_sql
 from linkgauge.schemas import INPUT_TABLES
+from linkgauge.sources.tables import BatchTables
 
 
 def stated(name: str, data_dir) -> pa.Table:
@@ -46,3 +51,22 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     pairs = zip(rows_of(actual.sort_by(order)), rows_of(expected.sort_by(order)), strict=True)
     wrong = [(got, want) for got, want in pairs if got != want and not all(map(_same, got, want))]
     assert not wrong, f"{len(wrong)} rows differ, such as\n{wrong[0][0]}\n{wrong[0][1]}"
+
+
+class Crash(Exception):
+    """Stands for a job that is killed half way."""
+
+
+@contextmanager
+def crash_before_commit(batch: int):
+    """Expect a job to die once it has written all of ``batch`` except the commit marker."""
+    commit = BatchTables.commit
+
+    def commit_or_crash(tables: BatchTables) -> None:
+        if tables.committed == batch:
+            raise Crash("crashed before the commit")
+        commit(tables)
+
+    with mock.patch.object(BatchTables, "commit", commit_or_crash):
+        with pytest.raises((Crash, StreamingQueryException), match="crashed before the commit"):
+            yield
