@@ -31,7 +31,8 @@ def merge_edits(current: DataFrame, edits: DataFrame) -> DataFrame:
     rows = current.unionByName(edits, allowMissingColumns=True)
     newest_first = [F.desc("changed_at"), F.desc("change_id")]
     latest = first_per_key(rows.where("change_id IS NOT NULL"), INTERFACE, newest_first)
-    unedited = rows.where("change_id IS NULL").join(edits, list(INTERFACE), "anti")
+    edited_keys = edits.select(*INTERFACE).distinct()
+    unedited = rows.where("change_id IS NULL").join(edited_keys, list(INTERFACE), "anti")
     return unedited.unionByName(latest)
 
 
