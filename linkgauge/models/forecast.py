@@ -11,12 +11,17 @@ from linkgauge.functions.clock import HOUR_S, slot_number, slot_time, time_liter
 from linkgauge.functions.expressions import derive, named
 from linkgauge.schemas import INTERFACE
 
+# How far a rhythm is trusted before any hour of the day has been seen twice.
+_UNTESTED_TRUST = 0.5
+
 
 def forecast_throughput(intervals: DataFrame, cutoff: datetime) -> DataFrame:
     """The hours from ``cutoff`` on, each with its rate and a forecast made before ``cutoff``.
 
-    The forecast is the median of the earlier rates at the same hour of the day, or of all
-    earlier rates if that hour was never seen. The windows hold one row per calendar hour.
+    The forecast starts from the interface's level, the trimean of its training rates. It moves
+    towards the median for that hour of the day as far as the rhythm has proved to repeat:
+    wholly if each day was like the last, and not at all if days differed as much as unrelated
+    hours do. The windows hold one row per calendar hour.
     """
     hourly = derive(
         intervals.where("in_mbps IS NOT NULL")
@@ -26,15 +31,28 @@ def forecast_throughput(intervals: DataFrame, cutoff: datetime) -> DataFrame:
         hour_of_day="hour % 24",
     )
     is_training = F.col("hour_start") < time_literal(cutoff)
-    usual = F.median(F.when(is_training, F.col("actual_mbps")))
-    forecast = F.coalesce(
-        usual.over(Window.partitionBy(*INTERFACE, "hour_of_day")),
-        usual.over(Window.partitionBy(*INTERFACE)),
+    series = Window.partitionBy(*INTERFACE)
+    same_hour = Window.partitionBy(*INTERFACE, "hour_of_day")
+    learned = derive(
+        derive(hourly, seen=F.when(is_training, F.col("actual_mbps"))),
+        usual=F.median("seen").over(same_hour),
+        days=F.count("seen").over(same_hour),
+        seen_before=F.lag("seen").over(same_hour.orderBy("hour")),
+        quartiles=F.percentile("seen", [0.25, 0.5, 0.75]).over(series),
+    )
+    levelled = derive(learned, level="(quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4")
+    scatter = derive(
+        levelled,
+        from_day_before=F.expr("avg(abs(seen - seen_before))").over(series),
+        from_level=F.expr("avg(abs(seen - level))").over(series),
     )
-    return (
-        derive(hourly, forecast=forecast)
-        .where(~is_training & F.expr("forecast IS NOT NULL"))
-        .selectExpr(
-            *INTERFACE, "hour_start", "actual_mbps", "greatest(forecast, 0) AS forecast_mbps"
-        )
+    # The share of the variance that repeats. Unrelated rates differ by twice their variance.
+    repeats = "1 - pow(try_divide(from_day_before, from_level), 2) / 2"
+    trusted = derive(scatter, trust=f"greatest(coalesce({repeats}, {_UNTESTED_TRUST}), 0)")
+    pull = "try_divide(days * trust, 1 + (days - 1) * trust) * (usual - level)"
+    return trusted.where("seen IS NULL AND level IS NOT NULL").select(
+        *INTERFACE,
+        "hour_start",
+        "actual_mbps",
+        *named(forecast_mbps=f"greatest(level + zeroifnull({pull}), 0)"),
     )

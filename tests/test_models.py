@@ -128,6 +128,18 @@ def test_the_forecast_does_not_see_the_hours_it_is_tested_on(spark, tmp_path):
     assert len(forecasts) == 48 and len(set(forecasts)) == 24
 
 
+def test_the_forecast_follows_a_rhythm_only_if_it_repeats(spark, tmp_path):
+    day = [10**8 * (1 + slot // 12 % 2) for slot in range(288)]
+    histories = {"repeats": day * 3, "does not": day + day[::-1] + day}
+    polls = [row for name in histories for row in samples.steady_polls((name, "1"), histories[name])]
+    data_dir = samples.write_tables(tmp_path, if_polls=polls)
+    found = learning.throughput_forecast(spark, data_dir, START + timedelta(days=2)).collect()
+    assert len(found) == 48
+    for row in found:
+        expected = row.actual_mbps if row.device_id == "repeats" else 1.5e8 * MBPS_PER_OCTET
+        assert row.forecast_mbps == pytest.approx(expected)
+
+
 def test_roles_are_recognised_on_held_out_interfaces(spark, large_dir):
     found = learning.role_classifier(spark, large_dir).collect()
     for row in found:
