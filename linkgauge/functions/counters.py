@@ -35,6 +35,30 @@ def completed_wraps(total: Expr, modulus: int = COUNTER_32) -> Column:
     return F.call_function("div", whole, F.lit(modulus))
 
 
+def widened(octets: Expr) -> Column:
+    """Octets as a decimal, in which no sum of them overflows.
+
+    One absurd reading gives a huge delta and then its opposite. Summed in 64 bits, that could
+    overflow on the way to a modest total, depending on the order of the rows.
+    """
+    return as_column(octets).cast("decimal(38)")
+
+
+def narrowed(octets: Expr) -> Column:
+    """A total of ``widened`` octets in 64 bits; null if it really does not fit."""
+    return as_column(octets).try_cast("bigint")
+
+
+def wide_sum(octets: Expr) -> Column:
+    """An exact sum that is to be summed further."""
+    return F.sum(widened(octets))
+
+
+def octet_sum(octets: Expr) -> Column:
+    """An exact sum as a 64-bit integer; null if there is nothing to sum."""
+    return narrowed(wide_sum(octets))
+
+
 def mbps(octets: Expr, seconds: int | Expr = POLL_INTERVAL_S) -> Column:
     """Megabits per second; null if no time passed."""
     duration = F.lit(seconds) if isinstance(seconds, int) else as_column(seconds)

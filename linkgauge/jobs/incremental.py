@@ -14,17 +14,22 @@ from linkgauge.operators.cleaning import build_silver
 from linkgauge.operators.edits import EDIT, merge_edits, valid_edits
 from linkgauge.operators.intervals import POLL_ORDER, build_gold, classify, differences
 from linkgauge.operators.landing import land_polls
-from linkgauge.operators.relational import distinct_days, join_null_safe, union_all
+from linkgauge.operators.relational import join_null_safe, on_days_of, union_all
 from linkgauge.operators.series import Series
 from linkgauge.operators.skew import Groups, is_small
 from linkgauge.schemas import DATE, DIMENSION, FLAG, GOLD, INTERFACE, LONG, POLL, TEXT, layout
 from linkgauge.sources.inputs import small_table
+from linkgauge.sources.scratch import materialize
 from linkgauge.sources.tables import BatchTables
 
 DATED_POLL = layout(POLL, poll_day=DATE)
 MERGE = layout(batch_date=DATE, rows_read=LONG, inserted=LONG, ignored=LONG, silver_rows=LONG)
 GOLD_VERSION = layout(GOLD, poll_id=TEXT, is_new=FLAG)
 
+# Spark cannot skip Parquet data by a zoneless time, so picking out a day scans every delivery.
+# Beyond this many days it is cheaper to lay the backlog out by day first.
+LONG_BACKLOG_DAYS = 6
+
 
 def insert_new_polls(tables: BatchTables, delivered: DataFrame) -> DataFrame:
     """Append to the silver log the polls whose ids it lacks, and return them.
@@ -32,9 +37,9 @@ def insert_new_polls(tables: BatchTables, delivered: DataFrame) -> DataFrame:
     Only the id column of the log is read. The ids of a small batch are broadcast to sift it,
     so that frequent small batches do not each shuffle the whole history.
     """
-    landed = land_polls(delivered)
+    landed = land_polls(delivered, grouped_by=["poll_id"])
     stored_ids = tables.log("silver_poll", DATED_POLL).select("poll_id")
-    if tables.committed and is_small(delivered):
+    if is_small(delivered) and not is_small(stored_ids):
         arriving = F.broadcast(landed.select("poll_id").distinct())
         stored_ids = join_null_safe(stored_ids, arriving, ["poll_id"], "semi")
     new = join_null_safe(build_silver(landed), stored_ids, ["poll_id"], "anti")
@@ -65,11 +70,15 @@ class IncrementalSilver:
         A merged day is not looked at again, so pass a day that is still open as ``before``.
         """
         merged = {row.batch_date: row.inserted for row in self.merges().collect()}
-        sizes = delivered.groupBy(F.to_date("received_at")).count().collect()
+        batch_date = F.col("batch_date")
+        backlog = derive(delivered, batch_date="date(received_at)").where(
+            (batch_date < before) & ~batch_date.isin(list(merged))
+        )
+        sizes = backlog.groupBy(batch_date).count().collect()
+        if len(sizes) > LONG_BACKLOG_DAYS:
+            backlog = materialize(backlog, partition_by=["batch_date"])
         for day, rows_read in sorted(sizes):
-            if day in merged or day >= before:
-                continue
-            new = insert_new_polls(self.tables, delivered.where(F.to_date("received_at") == day))
+            new = insert_new_polls(self.tables, backlog.where(batch_date == day))
             inserted, _ = together(self.spark, new.count, partial(self._propagate, new))
             merged[day] = inserted
             counts = (day, rows_read, inserted, rows_read - inserted, sum(merged.values()))
@@ -115,7 +124,7 @@ class IncrementalGold(IncrementalSilver):
         another. So silver is read only for the days that gained polls, however old the
         neighbour is.
         """
-        on_touched_day = F.col("poll_day").isin(distinct_days(new, "poll_day"))
+        on_touched_day = on_days_of(new, "poll_day")
         same_days = self.tables.log("silver_poll", DATED_POLL).where(on_touched_day)
         other_days = self.tables.log("day_edges", DATED_POLL).where(~on_touched_day)
         polls = union_all(
@@ -124,7 +133,7 @@ class IncrementalGold(IncrementalSilver):
                 derive(same_days.unionByName(other_days).drop("batch"), is_new="false"),
             ]
         )
-        series = Series.of(polls, Groups.measure(polls, INTERFACE), POLL_ORDER)
+        series = Series.of(polls, Groups.of_stored(polls, INTERFACE), POLL_ORDER)
         paired = differences(series.previous(follows_new="is_new"))
         changed = paired.where("bucket_start IS NOT NULL AND (is_new OR follows_new)")
         return build_gold(classify(changed), self.dimension, "poll_id", "is_new")

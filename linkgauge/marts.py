@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkgauge.operators.cleaning import build_dimension, build_silver, cast_columns
 from linkgauge.operators.intervals import build_gold, build_intervals
-from linkgauge.operators.landing import add_row_hash, blank_to_null
+from linkgauge.operators.landing import blank_to_null, land_polls
 from linkgauge.operators.series import Series
-from linkgauge.operators.skew import Groups, is_small
+from linkgauge.operators.skew import Groups
 from linkgauge.schemas import INTERFACE, POLL
 from linkgauge.sources.inputs import read_input
 from linkgauge.sources.scratch import materialize
@@ -47,10 +47,7 @@ class Marts:
     @cached_property
     def bronze(self) -> DataFrame:
         """``polls`` with their row hashes."""
-        # A small table has fewer file splits than there are cores. Doing the shuffle by
-        # poll id first lets all cores share the hashing and parsing.
-        polls = self.polls.repartition("poll_id") if is_small(self.polls) else self.polls
-        return add_row_hash(polls, POLL.names)
+        return land_polls(self.input("if_polls"), grouped_by=["poll_id"])
 
     @cached_property
     def silver(self) -> DataFrame:
@@ -68,7 +65,7 @@ class Marts:
 
     @cached_property
     def interfaces(self) -> Groups:
-        return Groups.measure(self.polled_keys, INTERFACE)
+        return Groups.measure(self.polls, INTERFACE)
 
     @cached_property
     def intervals(self) -> Series:
@@ -102,6 +99,10 @@ class StoredMarts(Marts):
     def polled_keys(self) -> DataFrame:
         return self.silver
 
+    @cached_property
+    def interfaces(self) -> Groups:
+        return Groups.of_stored(self.silver, INTERFACE)
+
 
 def open_marts(spark: SparkSession, data_dir: str, store_silver: bool = False) -> Marts:
     """The stored marts if the session names their folder, and otherwise derived ones."""

@@ -1,21 +1,30 @@
 """Group interfaces by the shape of their day, with k-means from a fixed start.
 
-MLlib's k-means takes no starting centres and stops at a tolerance, so the rounds are written
-out here: each is one aggregation that returns one row per cluster.
+MLlib's k-means takes no starting centres and stops at a tolerance, so the passes are written
+out here: tasks total their profiles per cluster, and Spark adds those totals up.
 """
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 from linkgauge.functions.expressions import derive, named
-from linkgauge.schemas import INTERFACE
+from linkgauge.schemas import DOUBLE, INT, INTERFACE, LONG, POLL, fields, layout
 from linkgauge.sources.scratch import materialize
 
+# The task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HOURS = 24
 
+_CELL = layout(cell=LONG, total=DOUBLE)
+_ASSIGNED = layout(fields(POLL, *INTERFACE), cluster=INT, cluster_size=LONG, peak_hour=INT)
+
 # Hours of a centre that differ by less than this share of their size count as tied.
 _TIE_TOLERANCE = 1e-12
 
@@ -37,35 +46,42 @@ def daily_profiles(intervals: DataFrame) -> DataFrame:
     )
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The number of the centre closest to ``profile``, the lowest among ties.
+def _points(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["profile"].flatten().to_numpy().reshape(-1, HOURS)
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of the centre closest to each point, the lowest among ties."""
+    return np.square(points[:, None] - centres).sum(axis=2).argmin(axis=1)
+
 
-    The profile's own squared length is the same for all centres and is left out.
-    """
-    arrays = ", ".join(f"array({', '.join(f'{x!r}D' for x in row)})" for row in centres.tolist())
-    terms = "zip_with(centre, profile, (c, p) -> c * (c - 2 * p))"
-    distance = f"aggregate({terms}, 0D, (total, term) -> total + term)"
-    scored = f"named_struct('distance', {distance}, 'number', number)"
-    return F.expr(f"array_min(transform(array({arrays}), (centre, number) -> {scored})).number")
+def _tally(profiles: DataFrame, centres: np.ndarray, before: np.ndarray | None) -> np.ndarray:
+    """A row per centre: its profiles, those new since the centres ``before``, and their sum."""
+    shape = (len(centres), 2 + HOURS)
 
+    def tally(batches):
+        totals = np.zeros(shape)
+        for points in map(_points, batches):
+            nearest = _nearest(points, centres)
+            moved = nearest != (-1 if before is None else _nearest(points, before))
+            np.add.at(totals, nearest, np.column_stack([np.ones(len(points)), moved, points]))
+        yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
 
-def _converge(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    partial = profiles.select("profile").mapInArrow(tally, _CELL)
+    totals = np.zeros(shape)
+    for cell, total in partial.groupBy("cell").sum("total").collect():
+        totals.flat[cell] = total
+    return totals
+
+
+def _converge(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Move the centres until no profile changes cluster; return them and the cluster sizes."""
-    mean_profile = ", ".join(f"avg(profile[{hour}])" for hour in range(HOURS))
-    summary = named(
-        size="count(*)", moved="count_if(cluster <> before)", centre=f"array({mean_profile})"
-    )
-    before = F.lit(-1)
+    before = None
     while True:
-        nearest = _nearest(centres)
-        assigned = derive(profiles, cluster=nearest, before=before)
-        clusters = assigned.groupBy("cluster").agg(*summary).collect()
-        if not any(row.moved for row in clusters):
-            sizes = {row.cluster: row.size for row in clusters}
-            return centres, [sizes.get(number, 0) for number in range(len(centres))]
-        before, centres = nearest, centres.copy()
-        for row in clusters:
-            centres[row.cluster] = row.centre
+        sizes, moved, sums = np.hsplit(_tally(profiles, centres, before), [1, 2])
+        if not moved.any():
+            return centres, sizes.ravel().astype("int64")
+        before, centres = centres, np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
@@ -76,8 +92,12 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     profiles = materialize(profiles)
     centres, sizes = _converge(profiles, start)
     is_peak = centres >= centres.max(axis=1, keepdims=True) * (1 - _TIE_TOLERANCE)
-    return derive(
-        profiles.select(*INTERFACE, _nearest(centres).alias("cluster")),
-        cluster_size=F.get(F.lit(sizes), "cluster").cast("bigint"),
-        peak_hour=F.get(F.lit(is_peak.argmax(axis=1).tolist()), "cluster"),
-    )
+    peak_hours = is_peak.argmax(axis=1).astype("int32")
+
+    def assign(batches):
+        for batch in batches:
+            nearest = _nearest(_points(batch), centres).astype("int32")
+            found = [*batch.select(INTERFACE).columns, nearest, sizes[nearest], peak_hours[nearest]]
+            yield pa.record_batch(found, names=_ASSIGNED.names)
+
+    return profiles.mapInArrow(assign, _ASSIGNED)

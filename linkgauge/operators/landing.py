@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from linkgauge.functions.expressions import derive, quoted
 from linkgauge.functions.text import row_hash
+from linkgauge.operators.skew import share_out
 from linkgauge.schemas import POLL
 
 
@@ -27,6 +28,10 @@ def add_provenance(file_rows: DataFrame) -> DataFrame:
     )
 
 
-def land_polls(delivered: DataFrame) -> DataFrame:
-    """Polls that were delivered as a table, with the values and hash that bronze gives them."""
-    return add_row_hash(blank_to_null(delivered, POLL.names), POLL.names)
+def land_polls(delivered: DataFrame, grouped_by: Sequence[str] = ()) -> DataFrame:
+    """Polls that were delivered as a table, with the values and hash that bronze gives them.
+
+    ``grouped_by`` names the keys of the next shuffle, if there is one; see ``share_out``.
+    """
+    text = blank_to_null(delivered, POLL.names)
+    return add_row_hash(share_out(text, *grouped_by) if grouped_by else text, POLL.names)

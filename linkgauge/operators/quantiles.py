@@ -44,7 +44,7 @@ def _by_rank(rows: DataFrame, by: Sequence[str], name: str, quantile: Quantile)
     values = rows.select(*by, *named(value=quantile.value)).where("value IS NOT NULL")
     histogram = materialize(values.groupBy(*by, "value").agg(*named(copies="count(*)")))
     ranked = (
-        Series.of(histogram, Groups.measure(histogram, by), ["value"])
+        Series.of(histogram, Groups.of_stored(histogram, by), ["value"])
         .overall(n=total("copies"))
         .running(last_rank=total("copies"))
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,9 +34,13 @@ def sort_summary(summary: DataFrame, *order: str | Column) -> DataFrame:
     return summary.hint("rebalance").orderBy(*order)
 
 
-def distinct_days(rows: DataFrame, day: str) -> list[date]:
-    """The dates in a column. The calendar bounds the list, however many rows there are."""
-    return [row[day] for row in rows.select(day).dropna().distinct().collect()]
+def on_days_of(rows: DataFrame, day: str) -> Column:
+    """A filter that keeps the dates found in a column of ``rows``, and prunes partitions.
+
+    The dates are collected; the calendar bounds them, however many rows there are.
+    """
+    number = F.unix_date(day)
+    return number.isin([found for (found,) in rows.select(number).dropna().distinct().collect()])
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

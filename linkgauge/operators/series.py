@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from linkgauge.functions.counters import narrowed, widened
 from linkgauge.functions.expressions import Expr, as_column, derive, named
 from linkgauge.operators.relational import join_null_safe
 from linkgauge.operators.skew import Groups
@@ -31,15 +32,21 @@ class Fold:
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
+    finish: Callable[[Column], Column] = as_column
 
 
 def _add(left: Column, right: Column) -> Column:
-    return F.try_add(F.zeroifnull(left), F.zeroifnull(right))
+    return F.zeroifnull(left) + F.zeroifnull(right)
 
 
 def total(value: Expr) -> Fold:
-    """The sum, to which nulls add nothing."""
-    return Fold(F.zeroifnull(as_column(value)), F.try_sum, _add)
+    """The sum of small integers, such as counts, to which nulls add nothing."""
+    return Fold(F.zeroifnull(as_column(value)), F.sum, _add)
+
+
+def octet_total(octets: Expr) -> Fold:
+    """``total`` for values of any size; null on the rows where it exceeds 64 bits."""
+    return replace(total(widened(octets)), finish=narrowed)
 
 
 def greatest(value: Expr) -> Fold:
@@ -52,25 +59,31 @@ def least(value: Expr) -> Fold:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows grouped by key and ordered within each group, ascending with nulls first."""
+    """Rows grouped by key and ordered within each group, ascending with nulls first.
+
+    ``whole`` holds the rows of ordinary series and ``pieces`` those of oversized ones.
+    ``places`` lists which pieces each oversized series lies in.
+    """
 
     whole: DataFrame
-    pieces: DataFrame | None
     groups: Groups
     order: tuple[str, ...]
+    pieces: DataFrame | None = None
+    places: DataFrame | None = None
     backwards: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, groups: Groups, order: Sequence[str]) -> Series:
         """Arrange ``rows``. Rows that tie in ``order`` come in no particular order."""
         if groups.oversized is None:
-            return cls(rows, None, groups, tuple(order))
-        # The tie-break lets even a pile of equal rows be cut. Both it and the piece number
-        # are stored before use, so a recomputed task sees the same values.
+            return cls(rows, groups, tuple(order))
+        # The tie-break lets even a pile of equal rows be cut. It and the piece number are
+        # stored, or follow from stored files, so a recomputed task sees the same values.
         whole, oversized = groups.split(rows.withColumn(_TIE, F.monotonically_increasing_id()))
         ranges = oversized.repartitionByRange(groups.pieces, *groups.keys, *order, _TIE)
         pieces = materialize(ranges.withColumn(_PIECE, F.spark_partition_id()))
-        return cls(whole.drop(_TIE), pieces, groups, tuple(order))
+        places = pieces.select(*groups.keys, _PIECE).distinct()
+        return cls(whole.drop(_TIE), replace(groups, stored=False), tuple(order), pieces, places)
 
     @property
     def rows(self) -> DataFrame:
@@ -99,8 +112,7 @@ class Series:
         whole = self.whole.join(table, keys, how)
         if self.pieces is None:
             return replace(self, whole=whole)
-        places = materialize(self.pieces.select(*keys, _PIECE).distinct())
-        copies = table.join(F.broadcast(places), keys)
+        copies = table.join(F.broadcast(self.places), keys)
         return replace(self, whole=whole, pieces=self.pieces.join(copies, [*keys, _PIECE], how))
 
     def previous(self, **sources: str) -> Series:
@@ -132,6 +144,10 @@ class Series:
         return self._fold(folds, Window.unboundedFollowing)
 
     def _fold(self, folds: dict[str, Fold], frame_end: int) -> Series:
+        finished = {name: fold.finish(F.col(name)) for name, fold in folds.items()}
+        return self._accumulate(folds, frame_end).derive(**finished)
+
+    def _accumulate(self, folds: dict[str, Fold], frame_end: int) -> Series:
         def over(window: WindowSpec) -> dict[str, Column]:
             frame = window.rowsBetween(Window.unboundedPreceding, frame_end)
             return {name: fold.aggregate(fold.value).over(frame) for name, fold in folds.items()}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,15 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(estimate)) < _setting(rows, SMALL_INPUT_BYTES)
 
 
+def share_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring forward the shuffle of a small table that is about to be grouped by ``keys``.
+
+    It has fewer file splits than there are cores, and this lets them all share the hashing and
+    parsing. A large table stays as it is, so that its hot keys are thinned out or cut first.
+    """
+    return rows.repartition(*keys) if is_small(rows) else rows
+
+
 @dataclass(frozen=True)
 class Groups:
     """Grouping keys, the groups that are oversized, and how many pieces those need in all."""
@@ -50,6 +59,7 @@ class Groups:
     keys: tuple[str, ...]
     oversized: DataFrame | None = None
     pieces: int = 0
+    stored: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
@@ -70,10 +80,15 @@ class Groups:
         oversized = small_table(rows.sparkSession, largest, sizes.schema).drop("_size")
         return cls(keys, oversized, min(pieces, MAX_PIECES))
 
+    @classmethod
+    def of_stored(cls, table: DataFrame, keys: Sequence[str]) -> Groups:
+        """``measure`` for a stored table, which ``split`` can read twice instead of copying it."""
+        return replace(cls.measure(table, keys), stored=True)
+
     def union(self, other: Groups) -> Groups:
         """The groups of two tables with the same keys, once their rows are put together."""
         if self.oversized is None or other.oversized is None:
-            return other if self.oversized is None else self
+            return replace(other if self.oversized is None else self, stored=False)
         oversized = self.oversized.union(other.oversized).distinct()
         return Groups(self.keys, oversized, min(self.pieces + other.pieces, MAX_PIECES))
 
@@ -82,7 +97,9 @@ class Groups:
         if self.oversized is None:
             return rows, None
         marks = F.broadcast(self.oversized.withColumn("_oversized", F.lit(True)))
-        marked = materialize(join_null_safe(rows, marks, self.keys, "left"))
+        marked = join_null_safe(rows, marks, self.keys, "left")
+        if not self.stored:
+            marked = materialize(marked)
         return (
             marked.where("_oversized IS NULL").drop("_oversized"),
             marked.where("_oversized").drop("_oversized"),

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from linkgauge.functions.counters import COUNTER_32, completed_wraps, counter_reading
 from linkgauge.functions.expressions import Expr, as_column, named
-from linkgauge.operators.series import Series, greatest, least, total
+from linkgauge.operators.series import Series, greatest, least, octet_total, total
 from linkgauge.schemas import INTERFACE
 
 
 def _accumulate(intervals: Series, mark: Expr = "false") -> Series:
     """Running octet totals, and a running count of the rows for which ``mark`` is true."""
     return intervals.derive(is_mark=as_column(mark).eqNullSafe(True)).running(
-        in_total=total("in_octets_delta"),
-        out_total=total("out_octets_delta"),
+        in_total=octet_total("in_octets_delta"),
+        out_total=octet_total("out_octets_delta"),
         marks=total("int(is_mark)"),
     )
 

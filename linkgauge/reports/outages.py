@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from linkgauge.functions.clock import END_OF_TIME
+from linkgauge.functions.counters import octet_sum, wide_sum
 from linkgauge.functions.expressions import derive, named
 from linkgauge.operators.cleaning import trim_keys
 from linkgauge.operators.intervals import POLL_ORDER
@@ -68,8 +69,8 @@ def outage_masked_volume(intervals: Series, windows: DataFrame, polls: DataFrame
         .agg(
             *named(
                 weight="count(*)",
-                received="try_sum(in_octets_delta)",
-                sent="try_sum(out_octets_delta)",
+                received=wide_sum("in_octets_delta"),
+                sent=wide_sum("out_octets_delta"),
             )
         )
     )
@@ -80,8 +81,8 @@ def outage_masked_volume(intervals: Series, windows: DataFrame, polls: DataFrame
             *named(
                 intervals="sum(weight)",
                 masked_intervals="sum(if(planned, weight, 0))",
-                in_octets="zeroifnull(try_sum(received) FILTER (WHERE NOT planned))",
-                out_octets="zeroifnull(try_sum(sent) FILTER (WHERE NOT planned))",
+                in_octets=octet_sum("if(planned, 0, zeroifnull(received))"),
+                out_octets=octet_sum("if(planned, 0, zeroifnull(sent))"),
             )
         )
     )

@@ -10,7 +10,7 @@ from linkgauge.functions.expressions import derive, named
 from linkgauge.jobs.parallel import together
 from linkgauge.operators.cleaning import cast_columns, ratings
 from linkgauge.operators.intervals import classify, differences
-from linkgauge.operators.landing import land_polls
+from linkgauge.operators.landing import blank_to_null, land_polls
 from linkgauge.operators.relational import first_per_key
 from linkgauge.operators.series import Series, greatest
 from linkgauge.operators.skew import Groups
@@ -45,13 +45,13 @@ class LiveIntervals(LiveTable):
 
     def _apply(self, batch: DataFrame) -> None:
         last_readings = self.tables.snapshot("last_readings", READING)
-        arrived = cast_columns(land_polls(batch), POLL).selectExpr(
+        arrived = cast_columns(land_polls(batch, grouped_by=INTERFACE), POLL).selectExpr(
             *READING.names, "received_at", "unhex(_row_hash) AS digest"
         )
         # A stored reading has no arrival time, which puts it ahead of the batch's rows.
         arrivals = Series.of(
             arrived.unionByName(last_readings, allowMissingColumns=True),
-            Groups.measure(arrived, INTERFACE),
+            Groups.measure(blank_to_null(batch, INTERFACE), INTERFACE),
             ["received_at", "poll_ts", "digest"],
         )
         advancing = arrivals.preceding(newest=greatest("poll_ts")).where(
@@ -96,7 +96,7 @@ class CongestionAlerts(LiveIntervals):
         was_open = open_alerts.selectExpr(*RATED_INTERFACE, "true AS was_open")
         known = accepted.where("in_mbps IS NOT NULL").select(*INTERFACE, "bucket_start", "in_mbps")
         loads = (
-            Series.of(known, Groups.measure(known, INTERFACE), ["bucket_start"])
+            Series.of(known, Groups.of_stored(known, INTERFACE), ["bucket_start"])
             .previous(mbps_before="in_mbps")
             .join(self.watches.join(was_open, list(RATED_INTERFACE), "left"))
         )

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from linkgauge.functions.clock import HOUR_S, epoch_micros, slot_start
 from linkgauge.functions.expressions import derive, named
+from linkgauge.functions.parsing import parse_time
 from linkgauge.jobs.incremental import insert_new_polls, read_silver
 from linkgauge.operators.cleaning import cast_columns
 from linkgauge.operators.landing import land_polls
-from linkgauge.operators.relational import distinct_days, first_per_key
+from linkgauge.operators.relational import first_per_key, on_days_of
 from linkgauge.schemas import DATE, INTERFACE, LONG, POLL, TEXT, TIME, layout
 from linkgauge.sources import filesystem
 from linkgauge.sources.inputs import small_table
@@ -105,7 +106,7 @@ class DeviceHealth(LiveTable):
         added = self.tables.append("batch_counts", derive(counts, day="date(hour_start)"), ["day"])
         totals = (
             self.tables.log("batch_counts", self._DATED, include_open=True)
-            .where(F.col("day").isin(distinct_days(added, "day")))
+            .where(on_days_of(added, "day"))
             .groupBy("device_id", "hour_start", "day")
             .agg(
                 *named(
@@ -131,15 +132,15 @@ class LatestReadings(LiveTable):
         return derive(readings, silent=F.col("poll_ts") < deadline)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        newest_first = F.struct(-epoch_micros("poll_ts"), "received_at", "_row_hash")
-        rank = F.when(F.col("poll_ts").isNotNull(), newest_first)
-        return (
-            cast_columns(land_polls(stream), POLL)
+        newest_first = F.struct(-epoch_micros("taken_at"), "received_at", "_row_hash")
+        rank = F.when(F.col("taken_at").isNotNull(), newest_first)
+        newest = (
+            derive(land_polls(stream), taken_at=parse_time("poll_ts"))
             .groupBy(*INTERFACE)
             .agg(F.min_by(F.struct(*POLL.names), rank).alias("reading"))
             .where("reading IS NOT NULL")
-            .select("reading.*")
         )
+        return cast_columns(newest.select("reading.*"), POLL)
 
     def _apply(self, batch: DataFrame) -> None:
         stored = derive(self.tables.snapshot("latest_readings", POLL), is_old="true")

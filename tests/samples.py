@@ -120,6 +120,10 @@ def _awkward_polls(rng: random.Random) -> list[dict]:
                 copy["received_at"] += timedelta(hours=rng.choice([0, 2, 40]))
                 copy["source_file"] = f"resent-{copy['received_at']:%d}.csv"
             polls.append(copy)
+    # Absurd readings: each gives a huge delta and its opposite, so only partial sums overflow.
+    for key in (("D", "eth1/2"), ("D", "eth1/3")):
+        for slot, octets in enumerate([5, 10**9, 2**63 - 1, 3 * 10**9, 7]):
+            polls.append(poll(key, START + slot * STEP, octets, octets, 1000 + slot))
     polls += [polls[0]] * 450
     polls += [{**polls[1], **dict.fromkeys(POLL.names)}] * 2
     rng.shuffle(polls)

@@ -10,13 +10,13 @@ from unittest import mock
 import pytest
 
 from linkgauge import Marts, cli
-from linkgauge.jobs import export, stages
+from linkgauge.jobs import export, incremental, stages
 from linkgauge.jobs.checks import ChecksFailed, Expectation, check, expecting
 from linkgauge.jobs.daily import DailyRun, Settings
 from linkgauge.jobs.incremental import EditedDimension, IncrementalGold
 from linkgauge.jobs.uploads import LAYOUTS, UploadLoader, records_of
 from linkgauge.jobs.warehouse import Warehouse
-from linkgauge.plans import catalog, chain
+from linkgauge.plans import catalog, chain, updates
 from linkgauge.schemas import DIMENSION, POLL
 from linkgauge.sources.scratch import materialize
 from tests import samples
@@ -70,7 +70,7 @@ def test_a_strict_run_stops_at_a_failed_check(spark, awkward_dir, tmp_path, caps
 
 
 def test_strict_expectations_name_every_failure(spark, awkward_dir):
-    lenient = expecting(Expectation("max_delta", "gold", "max_delta", "<=", 2**62))
+    lenient = expecting(Expectation("max_delta", "gold", "max_delta", "<=", 2**63 - 1))
     with pytest.raises(ChecksFailed) as failure:
         chain.expectations(spark, awkward_dir, strict=True, expectations=lenient)
     failing = {name for name, *_, ok in rows_of(stated("expectations", awkward_dir)) if not ok}
@@ -161,6 +161,18 @@ def test_incremental_gold_is_right_after_every_day(spark, marts, awkward_dir, tm
     assert_same_table(gold.merges(), stated("silver_incremental_merge", awkward_dir))
 
 
+def test_a_long_backlog_is_merged_like_a_short_one(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "LONG_BACKLOG_DAYS", 2)
+    merges = updates.silver_incremental_merge(spark, awkward_dir)
+    assert_same_table(merges, stated("silver_incremental_merge", awkward_dir))
+
+
+def test_small_batches_are_merged_into_a_large_history(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "is_small", lambda rows: "received_at" in rows.columns)
+    merges = updates.silver_incremental_merge(spark, awkward_dir)
+    assert_same_table(merges, stated("silver_incremental_merge", awkward_dir))
+
+
 def test_edits_may_come_in_any_order_and_twice(spark, marts, awkward_dir, tmp_path):
     changes = marts.input("if_master_changes")
     dimension = EditedDimension(spark, str(tmp_path), marts.dimension)
