@@ -73,6 +73,6 @@ class UploadLoader:
         )
         return derive(
             files.join(firsts, "upload_id", "left"),
-            status="CASE WHEN is_new THEN 'loaded' WHEN is_sound THEN 'skipped' ELSE 'rejected' END",
+            status="if(is_new, 'loaded', if(is_sound, 'skipped', 'rejected'))",
             rows_loaded="if(is_new, zeroifnull(records), 0)",
         ).select(*LEDGER.names)

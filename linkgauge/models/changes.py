@@ -98,8 +98,8 @@ def level_shifts(
 ) -> DataFrame:
     """The hours at which inbound traffic moved to a new level and stayed there.
 
-    Each hour boundary is judged by the ``lasting_hours`` on either side, of which two thirds
-    must have data. With the daily rhythm taken out, the two medians must differ by
+    Each hour boundary is judged by the ``lasting_hours`` on either side, of which at least
+    half must have data. With the daily rhythm taken out, the two medians must differ by
     ``min_factor``, and by ``min_score`` times the wider of the two interquartile ranges. A
     burst or a noisy link has a wide range and does not pass. Of neighbouring boundaries that
     pass, the one that separates the two sides best is reported.
@@ -109,7 +109,7 @@ def level_shifts(
         _hourly_levels(intervals),
         before=_side(by_hour.rangeBetween(-lasting_hours, -1)),
         after=_side(by_hour.rangeBetween(0, lasting_hours - 1)),
-    ).where(f"3 * least(before.hours, after.hours) >= 2 * {lasting_hours}")
+    ).where(f"2 * least(before.hours, after.hours) >= {lasting_hours}")
 
     def middle(side: str) -> str:
         return f"{side}.levels[int({side}.hours div 2)]"

@@ -1,30 +1,88 @@
-"""Estimate the wraps that passed unseen between two polls."""
+"""Estimate the wraps that passed unseen between two polls.
+
+A delta is right only up to whole wraps. Their number is the one that comes closest to the
+traffic expected, so the work lies in finding out what to expect.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkgauge.functions.clock import DAY_S
+from linkgauge.functions.clock import DAY_S, POLL_INTERVAL_S, slot_of_day
 from linkgauge.functions.counters import COUNTER_32, OCTETS_PER_MEGABIT, mbps
 from linkgauge.functions.expressions import derive, named
 from linkgauge.operators.series import Series, greatest
 from linkgauge.operators.totals import with_known_neighbours
 from linkgauge.schemas import INTERFACE
+from linkgauge.sources.scratch import materialize
+
+# A rhythm is kept in steps of this length, short enough for traffic to change little.
+_STEP_S = 900
+
+# An interval is regular if its length is within this share of the polling interval.
+_JITTER = 0.05
+
+_INTERVAL = ("poll_id", *INTERFACE, "bucket_start", "elapsed_s")
+_DELTAS = ("in_octets_delta", "out_octets_delta")
+
+
+def _daily_rhythm(intervals: DataFrame, modulus: int, interval_s: int) -> DataFrame:
+    """The usual octets per second by interface and ``step`` of the day, from deltas that wrap.
+
+    A delta is an angle on a dial that turns once per wrap. Following the mean angle through the
+    day gives the rhythm up to a whole number of turns. Intervals too short to hide a wrap settle
+    that number. Failing those, it is the fewest turns that keep the traffic from going negative.
+    """
+    sides = intervals.unpivot(
+        [*INTERFACE, "step", "line_rate", "elapsed_s", "is_certain"], _DELTAS, "side", "octets"
+    )
+    is_regular = f"abs(elapsed_s / {interval_s} - 1) <= {_JITTER}"
+    angle = f"if({is_regular}, 2 * pi() * octets / {modulus}, NULL)"
+    steps = (
+        sides.where("octets > 0")
+        .groupBy(*INTERFACE, "side", "step")
+        .agg(
+            *named(
+                phase=f"atan2(avg(sin({angle})), avg(cos({angle}))) / 2 / pi()",
+                seen=f"avg(if(is_certain, octets / elapsed_s, NULL)) * {interval_s} / {modulus}",
+                capacity=f"max(line_rate) * {interval_s} / {modulus}",
+            )
+        )
+        .where("phase IS NOT NULL")
+    )
+    dial = Window.partitionBy(*INTERFACE, "side")
+    through_day = dial.orderBy("step")
+    passed = derive(steps, passes=F.rint(F.lag("phase").over(through_day) - F.col("phase")))
+    whole_turns = F.sum(F.zeroifnull("passes")).over(through_day)
+    followed = derive(passed, turns=F.col("phase") + whole_turns)
+    clues = {
+        "by_short_intervals": "median(seen - turns)",
+        "fewest": "max(ceil(-turns))",
+        "most": "min(rint(capacity - turns))",
+    }
+    informed = derive(followed, **{name: F.expr(clue).over(dial) for name, clue in clues.items()})
+    hidden_turns = "greatest(fewest, least(coalesce(rint(by_short_intervals), fewest), most))"
+    usual = f"(turns + {hidden_turns}) * {modulus} / {interval_s}"
+    return informed.groupBy(*INTERFACE, "step").agg(
+        *named(
+            in_usual=f"max({usual}) FILTER (WHERE side = 'in_octets_delta')",
+            out_usual=f"max({usual}) FILTER (WHERE side = 'out_octets_delta')",
+        )
+    )
 
 
-def _extra_wraps(side: str, modulus: int, assumed_util_pct: float) -> Column:
+def _extra_wraps(side: str, modulus: int) -> Column:
     """The whole wraps that bring a delta closest to the expected traffic, within capacity."""
     before, after, delta = f"before.value.{side}", f"after.value.{side}", f"{side}_octets_delta"
-    assumed = f"line_rate * {assumed_util_pct} / 100"
-    expected = f"coalesce(({before} + {after}) / 2, {before}, {after}, {assumed}) * elapsed_s"
-    closest = f"floor(({expected} - {delta}) / {modulus} + 0.5)"
+    rate = f"coalesce({side}_usual, ({before} + {after}) / 2, {before}, {after}, 0)"
+    closest = f"rint(({rate} * elapsed_s - {delta}) / {modulus})"
     possible = f"floor((line_rate * elapsed_s - {delta}) / {modulus})"
     return F.expr(
         f"""CASE
             WHEN {delta} IS NULL THEN NULL
-            WHEN basis = 'none' THEN 0
-            ELSE greatest(least({closest}, {possible}), 0)
+            WHEN {delta} = 0 OR basis = 'none' THEN 0
+            ELSE bigint(greatest(least({closest}, {possible}), 0))
         END"""
     )
 
@@ -33,59 +91,64 @@ def recover_wraps(
     intervals: Series,
     dimension: DataFrame,
     modulus: int = COUNTER_32,
-    assumed_util_pct: float = 25,
+    interval_s: int = POLL_INTERVAL_S,
     longest_s: int = DAY_S,
 ) -> DataFrame:
     """Estimate the true octets of intervals in which a full link could wrap its counter.
 
-    Such a delta is right only up to whole wraps. Their number is chosen to fit an expected
-    rate, and ``basis`` says where that came from:
+    ``basis`` says where the expected rate came from:
 
-    * ``neighbours``: the nearest intervals on either side that were too short to hide a wrap;
-    * ``assumed``: ``assumed_util_pct`` of the rating, on links that have no such interval;
-    * ``none``: the interval exceeds ``longest_s``, likely a clock jump, and is left alone.
+    * ``rhythm``: the link's daily rhythm, where even a regular interval can hide a wrap;
+    * ``neighbours``: the nearest intervals on either side that were too short to hide one;
+    * ``none``: nothing is known, or the interval exceeds ``longest_s`` and is likely a jump of
+      the clock. It is left as it is.
 
-    Restarts, unrated interfaces and those with wider counters are not listed.
+    Estimates tend to be low once traffic strays by half a wrap from what is usual, which takes
+    some three wraps per interval. Restarts, unrated interfaces and those with wider counters
+    are not listed.
     """
     line_rates = (
         dimension.where("rated_mbps > 0")
         .groupBy(*INTERFACE)
         .agg(*named(line_rate=f"double(max(rated_mbps)) * {OCTETS_PER_MEGABIT}"))
     )
+    # A wider counter shows in two readings running; a single large one may be damage.
+    lasting_reading = "if(prev_in < in_octets, prev_in, NULL)"
     measured = (
-        intervals.overall(highest=greatest("greatest(prev_in, in_octets, prev_out, out_octets)"))
+        intervals.overall(highest=greatest(lasting_reading))
         .where(
-            f"highest < {modulus} AND in_octets_delta >= 0 AND elapsed_s > 0"
-            " AND (sys_uptime_s < elapsed_s) IS NOT TRUE"
+            f"(highest >= {modulus}) IS NOT TRUE AND in_octets_delta BETWEEN 0 AND {modulus - 1}"
+            " AND elapsed_s > 0 AND (sys_uptime_s < elapsed_s) IS NOT TRUE"
         )
         .join(line_rates)
-        .derive(is_certain=f"line_rate * elapsed_s < {modulus}")
+        .derive(
+            is_certain=f"line_rate * elapsed_s < {modulus}",
+            is_fast=f"line_rate * {interval_s} >= {modulus}",
+            step=slot_of_day("bucket_start + (poll_ts - bucket_start) / 2", _STEP_S),
+        )
     )
     rates = "named_struct('in', in_octets_delta / elapsed_s, 'out', out_octets_delta / elapsed_s)"
-    placed = with_known_neighbours(measured, f"if(is_certain, {rates}, NULL)")
-    doubtful = placed.where("NOT is_certain").derive(
+    placed = with_known_neighbours(measured, f"if(is_certain, {rates}, NULL)").rows
+    evidence = ("step", "line_rate", "is_certain", "is_fast", "before", "after")
+    kept = materialize(placed.where("is_fast OR NOT is_certain")[[*_INTERVAL, *_DELTAS, *evidence]])
+
+    rhythm = _daily_rhythm(kept.where("is_fast"), modulus, interval_s)
+    doubtful = derive(
+        kept.where("NOT is_certain").join(rhythm, [*INTERFACE, "step"], "left"),
         basis=f"""CASE
             WHEN elapsed_s > {longest_s} THEN 'none'
-            WHEN before IS NULL AND after IS NULL THEN 'assumed'
-            ELSE 'neighbours'
-        END"""
-    )
-    wraps = derive(
-        doubtful.rows,
-        in_extra_wraps=_extra_wraps("in", modulus, assumed_util_pct),
-        out_extra_wraps=_extra_wraps("out", modulus, assumed_util_pct),
+            WHEN coalesce(in_usual, out_usual) IS NOT NULL THEN 'rhythm'
+            WHEN coalesce(before, after) IS NOT NULL THEN 'neighbours'
+            ELSE 'none'
+        END""",
     )
-    in_octets = f"in_octets_delta + in_extra_wraps * {modulus}"
-    out_octets = f"out_octets_delta + out_extra_wraps * {modulus}"
-    return wraps.select(
-        "poll_id",
-        *INTERFACE,
-        "bucket_start",
-        "elapsed_s",
-        "in_octets_delta",
-        "out_octets_delta",
-        "in_extra_wraps",
-        "out_extra_wraps",
+    wraps = {f"{side}_extra_wraps": _extra_wraps(side, modulus) for side in ("in", "out")}
+    in_octets = f"try_add(in_octets_delta, try_multiply(in_extra_wraps, {modulus}))"
+    out_octets = f"try_add(out_octets_delta, try_multiply(out_extra_wraps, {modulus}))"
+    return derive(doubtful, **wraps).select(
+        *_INTERVAL,
+        *_DELTAS,
+        *wraps,
         *named(
             in_octets_estimate=in_octets,
             out_octets_estimate=out_octets,

@@ -80,7 +80,8 @@ def resample(
         begins=clock.epoch_micros("bucket_start"),
         ends=clock.epoch_micros("poll_ts"),
     )
-    slots = derive(spans, slot=f"explode(sequence(begins - pmod(begins, {step}), ends - 1, {step}))")
+    first_slot = f"begins - pmod(begins, {step})"
+    slots = derive(spans, slot=f"explode(sequence({first_slot}, ends - 1, {step}))")
     shares = derive(slots, overlap=f"least(ends, slot + {step}) - greatest(begins, slot)")
     totals = shares.groupBy(*INTERFACE, "slot").agg(
         *named(

@@ -98,4 +98,5 @@ def repair_poll_times(winners: DataFrame, earliest: datetime = EARLIEST_REAL_TIM
     undated, boots = clues.where("poll IS NOT NULL"), clues.where("poll IS NULL")
     devices = Groups.measure(undated, ["device_id"])
     placed = as_of(undated, boots, devices, "at", booted_at=greatest("if(poll IS NULL, at, NULL)"))
-    return derive(placed.rows.select("poll.*", "booted_at"), repaired_ts=F.col("booted_at") + uptime)
+    repaired = named(repaired_ts=F.col("booted_at") + uptime)
+    return placed.rows.select("poll.*", "booted_at", *repaired)

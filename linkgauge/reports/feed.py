@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkgauge.functions.clock import seconds_between
-from linkgauge.functions.expressions import derive, named
+from linkgauge.functions.expressions import named
 from linkgauge.functions.parsing import parse
 from linkgauge.functions.text import is_padded
 from linkgauge.operators.cleaning import cast_columns, parsed_fields, winning_copies
@@ -160,7 +160,7 @@ def approx_distinct_polls(polls: DataFrame) -> DataFrame:
 
     The whole-feed row merges the daily sketches instead of reading the polls again.
     """
-    interface = "if(device_id IS NULL OR interface_id IS NULL, NULL, xxhash64(device_id, interface_id))"
+    interface = "nvl2(device_id || interface_id, xxhash64(device_id, interface_id), NULL)"
     daily = polls.groupBy(*named(day="date(received_at)")).agg(
         *named(
             day_rows="count(*)",

@@ -21,7 +21,8 @@ START = datetime(2026, 3, 7)
 POLL_HEADER = ",".join(POLL.names)
 MASTER_HEADER = ",".join(DIMENSION.names)
 
-BAD_NUMBERS = [None, "", " ", "NULL", "12.0", "1E5", "1,024", "-1", "+007", "\t42\n", "４２", "9" * 30]
+BAD_NUMBERS = [None, "", " ", "NULL", "12.0", "1E5", "1,024", "-1", "+007", "\t42\n", "４２"]
+BAD_NUMBERS += ["9" * 30]
 BAD_TIMES = [None, "", "N/A", "2026-02-30 10:00:00", "2026-03-07T24:00:00", "07/03/2026 10:00"]
 STRAY_TIMES = ["1970-01-01T00:00:07Z", "1969-12-31 23:58:00.5", "2026-02-28T23:59:59.9999999"]
 ODD_TEXT = [None, "", " ", "NULL", "UP", 'said "no", twice\\', "line\r\nbreak\n", "東 é ", "#x"]
@@ -62,8 +63,8 @@ def steady_polls(key: tuple, deltas: list[int], out_share: float = 0.5) -> list[
     polls, carried = [], 0
     for slot, delta in enumerate([0, *deltas]):
         carried += delta
-        sent = int(carried * out_share)
-        polls.append(poll(key, START + slot * STEP, carried % WRAP, sent % WRAP, 10**6 + 300 * slot))
+        sent, uptime = int(carried * out_share), 10**6 + 300 * slot
+        polls.append(poll(key, START + slot * STEP, carried % WRAP, sent % WRAP, uptime))
     return polls
 
 

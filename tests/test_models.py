@@ -10,9 +10,12 @@ from datetime import timedelta
 from fractions import Fraction
 
 import numpy as np
-import pandas as pd
 import pytest
 
+from linkgauge import Marts
+from linkgauge.functions.expressions import derive
+from linkgauge.models.recovery import recover_wraps
+from linkgauge.operators.intervals import build_intervals
 from linkgauge.plans import capacity, catalog, counters, learning, quality
 from linkgauge.plans.statements import statements
 from linkgauge.schemas import INTERFACE
@@ -57,7 +60,8 @@ def clip_by_brute_force(values: list[int]) -> tuple:
 
 
 def test_clipped_baseline(either_spark, awkward_dir):
-    found = {row[:2]: row[2:] for row in rows_of(learning.clipped_baseline(either_spark, awkward_dir))}
+    baselines = learning.clipped_baseline(either_spark, awkward_dir)
+    found = {row[:2]: row[2:] for row in rows_of(baselines)}
     expected = {
         key: pytest.approx(clip_by_brute_force([octets for _, octets in series]))
         for key, series in known_deltas(awkward_dir).items()
@@ -130,8 +134,8 @@ def test_the_forecast_does_not_see_the_hours_it_is_tested_on(spark, tmp_path):
 
 def test_the_forecast_follows_a_rhythm_only_if_it_repeats(spark, tmp_path):
     day = [10**8 * (1 + slot // 12 % 2) for slot in range(288)]
-    histories = {"repeats": day * 3, "does not": day + day[::-1] + day}
-    polls = [row for name in histories for row in samples.steady_polls((name, "1"), histories[name])]
+    histories = {("repeats", "1"): day * 3, ("does not", "1"): day + day[::-1] + day}
+    polls = [row for key in histories for row in samples.steady_polls(key, histories[key])]
     data_dir = samples.write_tables(tmp_path, if_polls=polls)
     found = learning.throughput_forecast(spark, data_dir, START + timedelta(days=2)).collect()
     assert len(found) == 48
@@ -207,6 +211,18 @@ def test_wraps_hidden_by_missed_polls_are_recovered(either_spark, tmp_path):
     assert gap.basis == "neighbours"
 
 
+def test_traffic_is_recovered_from_counters_cut_to_29_bits(spark, sample_dir):
+    marts, modulus = Marts(spark, sample_dir), 2**29
+    cut = derive(marts.silver, in_octets=f"in_octets % {modulus}")
+    found = recover_wraps(build_intervals(cut, modulus=modulus), marts.dimension, modulus)
+    slow_links = marts.dimension.where("rated_mbps <= 100")
+    estimates = dict(rows_of(found.join(slow_links, KEYS)[["poll_id", "in_octets_estimate"]]))
+    truth = dict(rows_of(marts.intervals.rows.select("poll_id", "in_octets_delta")))
+    exact = statistics.fmean(octets == truth[poll] for poll, octets in estimates.items())
+    exact_unaided = statistics.fmean(truth[poll] < modulus for poll in estimates)
+    assert exact_unaided < 0.6 and exact > 0.75
+
+
 def test_distinct_counts_are_within_five_percent(spark, sample_dir):
     polls = stated("hashed_polls", sample_dir).to_pandas()
     days = {None: polls, **dict(list(polls.groupby(polls.received_at.dt.date)))}

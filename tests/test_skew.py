@@ -97,6 +97,6 @@ def test_quantiles_are_exact(rows, values):
 
 
 def test_rows_are_numbered_across_partitions(spark):
-    uneven = spark.range(0, 1000, numPartitions=7).where("id % 3 = 0 AND id NOT BETWEEN 100 AND 400")
+    uneven = spark.range(1000, numPartitions=7).where("id % 3 = 0 AND id NOT BETWEEN 100 AND 400")
     numbered = sorted(rows_of(number_rows(uneven, F.spark_partition_id(), "number", start=1)))
     assert numbered == list(enumerate((row.id for row in uneven.collect()), 1))
