@@ -31,25 +31,6 @@ GOLD_VERSION = layout(GOLD, poll_id=TEXT, is_new=FLAG)
 LONG_BACKLOG_DAYS = 6
 
 
-def insert_new_polls(tables: BatchTables, delivered: DataFrame) -> DataFrame:
-    """Append to the silver log the polls whose ids it lacks, and return them.
-
-    Only the id column of the log is read. The ids of a small batch are broadcast to sift it,
-    so that frequent small batches do not each shuffle the whole history.
-    """
-    landed = land_polls(delivered, grouped_by=["poll_id"])
-    stored_ids = tables.log("silver_poll", DATED_POLL).select("poll_id")
-    if is_small(delivered) and not is_small(stored_ids):
-        arriving = F.broadcast(landed.select("poll_id").distinct())
-        stored_ids = join_null_safe(stored_ids, arriving, ["poll_id"], "semi")
-    new = join_null_safe(build_silver(landed), stored_ids, ["poll_id"], "anti")
-    return tables.append("silver_poll", derive(new, poll_day="date(poll_ts)"), ["poll_day"])
-
-
-def read_silver(tables: BatchTables) -> DataFrame:
-    return tables.log("silver_poll", DATED_POLL).select(*POLL.names)
-
-
 class IncrementalSilver:
     """A stored silver table into which each day's deliveries are merged once."""
 
@@ -58,7 +39,7 @@ class IncrementalSilver:
         self.tables = BatchTables(spark, folder)
 
     def silver(self) -> DataFrame:
-        return read_silver(self.tables)
+        return self.tables.log("silver_poll", DATED_POLL).select(*POLL.names)
 
     def merges(self) -> DataFrame:
         """One row of counts per merged day."""
@@ -78,13 +59,28 @@ class IncrementalSilver:
         if len(sizes) > LONG_BACKLOG_DAYS:
             backlog = materialize(backlog, partition_by=["batch_date"])
         for day, rows_read in sorted(sizes):
-            new = insert_new_polls(self.tables, backlog.where(batch_date == day))
+            new = self._insert_new(backlog.where(batch_date == day))
             inserted, _ = together(self.spark, new.count, partial(self._propagate, new))
             merged[day] = inserted
             counts = (day, rows_read, inserted, rows_read - inserted, sum(merged.values()))
             self.tables.append("merges", small_table(self.spark, [counts], MERGE))
             self.tables.commit()
 
+    def _insert_new(self, delivered: DataFrame) -> DataFrame:
+        """Append to silver the polls whose ids it lacks, and return them.
+
+        Only silver's id column is read. The ids of a small batch are broadcast to sift it, so
+        that a few stragglers do not shuffle the whole history.
+        """
+        landed = land_polls(delivered, grouped_by=["poll_id"])
+        stored_ids = self.silver().select("poll_id")
+        if is_small(delivered) and not is_small(stored_ids):
+            arriving = F.broadcast(landed.select("poll_id").distinct())
+            stored_ids = join_null_safe(stored_ids, arriving, ["poll_id"], "semi")
+        new = join_null_safe(build_silver(landed), stored_ids, ["poll_id"], "anti")
+        dated = derive(new, poll_day="date(poll_ts)")
+        return self.tables.append("silver_poll", dated, partition_by=["poll_day"])
+
     def _propagate(self, new: DataFrame) -> None:
         """Update whatever must commit together with the ``new`` polls."""
 

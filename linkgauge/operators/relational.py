@@ -43,14 +43,16 @@ def on_days_of(rows: DataFrame, day: str) -> Column:
     return number.isin([found for (found,) in rows.select(number).dropna().distinct().collect()])
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """The first row of each key in ``order``.
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int = 1
+) -> DataFrame:
+    """The first ``count`` rows of each key in ``order``.
 
     Spark applies a rank limit before the shuffle too, so however many rows a key has, each
-    map task sends only one of them.
+    map task sends only that many of them.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    return rows.withColumn("_rank", rank).where(f"_rank <= {count}").drop("_rank")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -12,6 +12,10 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams remember every poll id, which is more than an executor's heap can hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A file of a few megabytes is still split, so that each row group gets a task.
     "spark.sql.files.openCostInBytes": "1m",
     # The jobs share most of their stages. Keyed by its text alone, their code compiles once.

@@ -1,8 +1,7 @@
 """Tables that a poll stream keeps up to date.
 
-No poll is ever too late for these tables, so a watermark could never release their state.
-What grows with history is therefore kept in Parquet rather than in the state store. That also
-lets a batch use the same skew-safe operators as the batch jobs.
+No poll is ever too late for these tables, so they have no watermark. The work of a batch
+depends on what it brings and on the size of the network, not on how long the stream has run.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from linkgauge.functions.clock import HOUR_S, epoch_micros, slot_start
 from linkgauge.functions.expressions import derive, named
 from linkgauge.functions.parsing import parse_time
-from linkgauge.jobs.incremental import insert_new_polls, read_silver
 from linkgauge.operators.cleaning import cast_columns
 from linkgauge.operators.landing import land_polls
 from linkgauge.operators.relational import first_per_key, on_days_of
@@ -47,8 +45,12 @@ class LiveTable(ABC):
         """Write one micro-batch's changes."""
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
+        """The steps that run as part of the stream, and so can use its state store."""
         return stream
 
+    def _publish(self) -> None:
+        """Show a committed batch to readers. After a stop this runs again for the same batch."""
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply the next batch, or let the last one pass again without effect."""
         committed = self.tables.committed
@@ -60,20 +62,35 @@ class LiveTable(ABC):
             batch.write.format("noop").mode("overwrite").save()
         else:
             raise RuntimeError(f"the checkpoint and the tables in {self.folder} do not match")
+        self._publish()
 
 
 class LiveSilver(LiveTable):
-    """Each poll once, from the first batch that brings it. Files must come in arrival order."""
+    """Each poll once, from the first batch that brings it. Files must come in arrival order.
+
+    The state store remembers the ids. ``dropDuplicates`` would keep any one copy, so it only
+    announces each new id, with a row that has no arrival time and sorts ahead of the copies.
+    """
 
     def read(self) -> DataFrame:
-        return read_silver(self.tables)
+        return self.tables.log("silver_poll", POLL).drop("batch")
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        copies = cast_columns(land_polls(stream), POLL).selectExpr(
+            *POLL.names, "received_at", "unhex(_row_hash) AS digest"
+        )
+        new_ids = copies.select("poll_id").dropDuplicates()
+        return copies.unionByName(new_ids, allowMissingColumns=True)
 
     def _apply(self, batch: DataFrame) -> None:
-        insert_new_polls(self.tables, batch)
+        first_two = first_per_key(batch, ["poll_id"], ["received_at", "digest"], count=2)
+        is_new = F.expr("bool_or(received_at IS NULL) OVER (PARTITION BY poll_id)")
+        winners = derive(first_two, is_new=is_new).where("is_new AND received_at IS NOT NULL")
+        self.tables.append("silver_poll", winners.select(*POLL.names))
 
 
 class DeviceHealth(LiveTable):
-    """Hourly counts per device. A batch rewrites only the days that it has polls for."""
+    """Hourly counts per device, in a table of which a batch rewrites only the days it touches."""
 
     COUNTS = layout(
         device_id=TEXT,
@@ -82,43 +99,47 @@ class DeviceHealth(LiveTable):
         down_polls=LONG,
         unreadable_polls=LONG,
         min_uptime_s=LONG,
+        day=DATE,
     )
-    _DATED = layout(COUNTS, day=DATE)
 
     def read(self) -> DataFrame:
+        return self._stored().drop("day")
+
+    def _stored(self) -> DataFrame:
         path = f"{self.folder}/device_health"
         if not filesystem.exists(self.spark, path):
             return small_table(self.spark, [], self.COUNTS)
-        return self.spark.read.schema(self._DATED).parquet(path).drop("day")
+        return self.spark.read.schema(self.COUNTS).parquet(path)
 
     def _apply(self, batch: DataFrame) -> None:
-        hours = cast_columns(land_polls(batch), POLL).groupBy(
-            "device_id", slot_start("poll_ts", HOUR_S).alias("hour_start")
+        polls = derive(
+            cast_columns(land_polls(batch), POLL),
+            hour_start=slot_start("poll_ts", HOUR_S),
+            day="date(poll_ts)",
+            polls="int(poll_ts IS NOT NULL)",
+            down_polls="int(admin_status <=> 'down')",
+            unreadable_polls="int(in_octets IS NULL OR out_octets IS NULL)",
+            min_uptime_s="sys_uptime_s",
         )
-        counts = hours.agg(
+        added = self.tables.replace("batch_counts", self._summed(polls).where("polls > 0"))
+        before = self._stored().where(on_days_of(added, "day"))
+        self.tables.replace("changed_days", self._summed(before.unionByName(added)))
+
+    def _publish(self) -> None:
+        writer = self.tables.snapshot("changed_days", self.COUNTS).write.partitionBy("day")
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.folder}/device_health")
+
+    @staticmethod
+    def _summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("device_id", "hour_start", "day").agg(
             *named(
-                polls="count(poll_ts)",
-                down_polls="count_if(admin_status = 'down')",
-                unreadable_polls="count_if(in_octets IS NULL OR out_octets IS NULL)",
-                min_uptime_s="min(sys_uptime_s)",
-            )
-        ).where("polls > 0")
-        added = self.tables.append("batch_counts", derive(counts, day="date(hour_start)"), ["day"])
-        totals = (
-            self.tables.log("batch_counts", self._DATED, include_open=True)
-            .where(on_days_of(added, "day"))
-            .groupBy("device_id", "hour_start", "day")
-            .agg(
-                *named(
-                    polls="sum(polls)",
-                    down_polls="sum(down_polls)",
-                    unreadable_polls="sum(unreadable_polls)",
-                    min_uptime_s="min(min_uptime_s)",
-                )
+                polls="sum(polls)",
+                down_polls="sum(down_polls)",
+                unreadable_polls="sum(unreadable_polls)",
+                min_uptime_s="min(min_uptime_s)",
             )
         )
-        writer = totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("day").parquet(f"{self.folder}/device_health")
 
 
 class LatestReadings(LiveTable):
