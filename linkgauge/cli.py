@@ -64,7 +64,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     logger.info("run id: %s", run_id)
     run = DailyRun(spark, Settings.under(args.work_dir, **options), run_id, args.data_dir)
     run.run(args.through)
-    run.checks().show(len(run.settings.expectations), truncate=False)
+    run.checks().orderBy("ok", "check_name").show(len(run.settings.expectations), truncate=False)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,6 +74,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     logger.info("caught up after %d batches", progress.batches)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     marts_help = "the table folder of a daily run"
     result = argparse.ArgumentParser(add_help=False)
@@ -82,6 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--show", type=int, default=20, help="rows to print without --output")
 
     parser = argparse.ArgumentParser(prog="linkgauge")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a session setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries")
 
@@ -132,13 +142,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command. The exit status is 1 if checks stopped it."""
     args = _arguments(argv)
     if args.command == "list":
-        for name, query in sorted(catalog().items()):
-            print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(query).split("\n")[0] for name, query in catalog().items()}
+        sys.stdout.write("".join(f"{name:28}{purposes[name]}\n" for name in sorted(purposes)))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("linkgauge").setLevel(logging.INFO)
     try:
-        args.action(spark or build_session(), args)
+        args.action(spark or build_session(settings=dict(args.conf or ())), args)
     except ChecksFailed as failure:
         print(f"stopped by failed checks: {failure}", file=sys.stderr)
         return 1

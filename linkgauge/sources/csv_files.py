@@ -45,8 +45,11 @@ def write_csv(
 
 
 def read_raw_csv(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """Read every record, ragged or not. Without a schema the header names all-text columns."""
-    return spark.read.options(**_READ).csv(folder, schema=schema)
+    """Read every record, ragged or not. Without a schema the header names all-text columns.
+
+    A file whose header names other columns, or has them in another order, fails the job.
+    """
+    return spark.read.options(**_READ, enforceSchema=False).csv(folder, schema=schema)
 
 
 def count_records(spark: SparkSession, folder: str) -> int:

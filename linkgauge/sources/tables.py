@@ -42,13 +42,15 @@ class Tables:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the table's whole content and return the stored table."""
-        writer = rows.write.mode("overwrite").format("parquet").option("path", self.path(table))
+        # The catalog would take a relative path to lie inside the database's own folder.
+        path = filesystem.absolute(self.spark, self.path(table))
+        writer = rows.write.mode("overwrite").format("parquet").option("path", path)
         if self.database:
             self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.database])
             writer.saveAsTable(f"{self.database}.{self.name(table)}")
         else:
             writer.save()
-        return self.spark.read.schema(rows.schema).parquet(self.path(table))
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 class BatchTables:

@@ -69,7 +69,7 @@ def _write(path: Path, names: list[str], rows: Iterator[dict]) -> None:
 
 def write_raw_folders(raw_dir: Path) -> None:
     """Leave the day in ``raw_dir`` as collectors would: one CSV file per device."""
-    _write(raw_dir / "if_master" / "inventory.csv", DIMENSION.names, _inventory())
+    _write(raw_dir / "if_master" / "inventory.csv", sorted(DIMENSION.names), _inventory())
     for device in DEVICES:
         polls = (row for port in PORTS for row in _port_day(device, port))
         _write(raw_dir / "if_polls" / f"{device}.csv", POLL.names, polls)

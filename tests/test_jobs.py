@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import os
 from datetime import date, timedelta
 from pathlib import Path
 from unittest import mock
@@ -19,7 +20,7 @@ from linkgauge.jobs.warehouse import Warehouse
 from linkgauge.plans import catalog, chain, updates
 from linkgauge.schemas import DIMENSION, POLL
 from linkgauge.sources.scratch import materialize
-from tests import samples
+from tests import known_day, samples
 from tests.support import assert_same_table, crash_before_commit, nulls_last, rows_of, stated
 
 
@@ -45,7 +46,7 @@ def test_bronze_keeps_text_and_is_replaced(spark, awkward_dir, tmp_path, job, st
 
 def test_the_daily_run_resumes_at_the_stage_that_failed(spark, awkward_dir, tmp_path):
     settings = Settings.under(
-        str(tmp_path), database="east", table_names={"gold_iface_interval": "gold"}
+        os.path.relpath(tmp_path), database="east", table_names={"gold_iface_interval": "gold"}
     )
     with crash_before_commit(batch=2):
         DailyRun(spark, settings, "monday", awkward_dir).run()
@@ -60,6 +61,14 @@ def test_the_daily_run_resumes_at_the_stage_that_failed(spark, awkward_dir, tmp_
     assert_same_table(spark.table("east.gold"), stated("gold_iface_interval", awkward_dir))
 
 
+def test_collector_files_with_columns_in_different_orders_are_not_mixed(spark, tmp_path):
+    known_day.write_raw_folders(tmp_path / "raw")
+    (tmp_path / "raw" / "if_master" / "other.csv").write_text(f"{samples.MASTER_HEADER}\nA,1,x,1,y")
+    with pytest.raises(Exception, match="header does not conform"):
+        DailyRun(spark, Settings.under(str(tmp_path)), "one").run()
+    assert not (tmp_path / "tables" / "silver_poll").exists()
+
+
 def test_a_strict_run_stops_at_a_failed_check(spark, awkward_dir, tmp_path, capsys):
     command = ["daily", str(tmp_path), "--data-dir", awkward_dir, "--run-id", "one", "--strict"]
     assert cli.main(command, spark) == 1
@@ -205,7 +214,8 @@ def test_the_command_line_never_writes_over_a_folder(spark, awkward_dir, tmp_pat
 
 
 @pytest.mark.parametrize(
-    "command", ["stream alerts inbox work", "query minutes_above data --work-dir work"]
+    "command",
+    ["stream alerts inbox work", "query minutes_above data --work-dir work", "--conf key list"],
 )
 def test_the_command_line_refuses_options_that_cannot_work(command):
     with pytest.raises(SystemExit):
