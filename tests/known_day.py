@@ -25,7 +25,7 @@ OCTETS_PER_SLOT_AT_1_MBPS = 37_500_000
 
 
 def key_of(device: int, port: int) -> tuple[str, str]:
-    return f"router{device:02}", f"port{port}"
+    return f"RTR-{device:02}", f"ge-0/0/{port}"
 
 
 def _port_day(device: int, port: int) -> Iterator[dict]:

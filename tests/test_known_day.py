@@ -83,7 +83,7 @@ def test_standard_and_own_checks_pass(run):
 
 def test_padding_is_visible_in_bronze_and_gone_from_the_dimension(run):
     padded = whitespace_audit(run.tables.read("bronze_master"))
-    assert rows_of(padded) == [("device_id", "router05 ", 9, 8, 4)]
+    assert rows_of(padded) == [("device_id", "RTR-05 ", 7, 6, 4)]
     assert whitespace_audit(run.tables.read("dim_interface")).isEmpty()
 
 
