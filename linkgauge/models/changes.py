@@ -31,14 +31,14 @@ def traffic_anomalies(
         "bucket_start",
         *named(hour="hour(bucket_start)", delta="in_octets_delta"),
     )
-    judged = with_quantiles(
+    placed = with_quantiles(
         known,
         intervals.groups,
         [*INTERFACE, "hour"],
         usual=median("delta"),
         spread=median("abs(delta - usual)"),
     )
-    return judged.where(f"spread > 0 AND abs(delta - usual) > {spreads} * spread").select(
+    return placed.where(f"spread > 0 AND abs(delta - usual) > {spreads} * spread").select(
         "poll_id",
         *INTERFACE,
         "bucket_start",
@@ -98,7 +98,7 @@ def level_shifts(
 ) -> DataFrame:
     """The hours at which inbound traffic moved to a new level and stayed there.
 
-    Each hour boundary is judged by the ``lasting_hours`` on either side, of which at least
+    Each hour boundary is tested on the ``lasting_hours`` on either side, of which at least
     half must have data. With the daily rhythm taken out, the two medians must differ by
     ``min_factor``, and by ``min_score`` times the wider of the two interquartile ranges. A
     burst or a noisy link has a wide range and does not pass. Of neighbouring boundaries that

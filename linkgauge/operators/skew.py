@@ -54,7 +54,10 @@ def share_out(rows: DataFrame, *keys: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Groups:
-    """Grouping keys, the groups that are oversized, and how many pieces those need in all."""
+    """Grouping keys, the groups that are oversized, and how many pieces those need in all.
+
+    ``stored`` says that the rows to be split come straight from a stored table.
+    """
 
     keys: tuple[str, ...]
     oversized: DataFrame | None = None

@@ -3,6 +3,8 @@
 A job that stores something also takes ``work_dir``. Give it one to keep the output and to
 resume from it; without one the job works in a scratch folder that lasts until Spark exits.
 
+Reports derive the marts from the input tables, or read stored ones; see ``open_marts``.
+
 ``sql/NAME.sql`` states the result of the query NAME independently, in DuckDB's SQL.
 """
 

@@ -17,7 +17,7 @@ WITH typed AS (
         '^[\s\v]*(\d{4}-\d\d-\d\d)[ T]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(?:(\.\d{1,6})\d*)?'
             || '(?:Z|([+-])(0\d|1[0-8]):([0-5]\d))?[\s\v]*$',
         ['day', 'clock', 'fraction', 'sign', 'hours', 'minutes']) AS t FROM if_polls p)
-), judged AS (
+), marked AS (
     SELECT given, CASE
         WHEN '' IN (coalesce(poll_id, ''), coalesce(device_id, ''), coalesce(interface_id, ''))
             THEN 'missing_key'
@@ -26,4 +26,4 @@ WITH typed AS (
         WHEN coalesce(sys_uptime_s, -1) < 0 THEN 'bad_uptime' END AS reason
     FROM typed
 )
-SELECT given.*, reason FROM judged WHERE reason IS NOT NULL
+SELECT given.*, reason FROM marked WHERE reason IS NOT NULL

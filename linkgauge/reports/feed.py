@@ -51,7 +51,7 @@ def parse_failures(text: DataFrame, schema: StructType = POLL) -> DataFrame:
     )
 
 
-def judge_polls(delivered: DataFrame) -> DataFrame:
+def mark_faults(delivered: DataFrame) -> DataFrame:
     """The rows unchanged, with the first ``reason`` why each cannot give a sound interval."""
     text = blank_to_null(delivered.withColumn("given", F.struct(*delivered.columns)), POLL.names)
     reason = """CASE

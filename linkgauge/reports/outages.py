@@ -39,8 +39,8 @@ def mark_planned(points: DataFrame, windows: DataFrame) -> DataFrame:
         timeline = as_of(
             marked, starts, Groups.measure(stored, keys), "at", covered_until=greatest("ends_at")
         )
-        judged = timeline.derive(planned="planned OR (at < covered_until) IS TRUE")
-        marked = judged.rows.select(*marked.columns)
+        covered = timeline.derive(planned="planned OR (at < covered_until) IS TRUE")
+        marked = covered.rows.select(*marked.columns)
     return marked
 
 

@@ -48,7 +48,10 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in doubles_last]
-    pairs = zip(rows_of(actual.sort_by(order)), rows_of(expected.sort_by(order)), strict=True)
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    if actual.columns == expected.columns:
+        return
+    pairs = zip(rows_of(actual), rows_of(expected), strict=True)
     wrong = [(got, want) for got, want in pairs if got != want and not all(map(_same, got, want))]
     assert not wrong, f"{len(wrong)} rows differ, such as\n{wrong[0][0]}\n{wrong[0][1]}"
 

@@ -8,6 +8,7 @@ import pytest
 
 from linkgauge import Marts
 from linkgauge.marts import MART_DIR
+from linkgauge.operators.skew import SMALL_INPUT_BYTES
 from linkgauge.plans import catalog
 from linkgauge.sources.tables import Tables
 from tests.support import nulls_last, rows_of
@@ -26,7 +27,7 @@ def plan_of(capsys, awkward_dir):
 def even_spark(spark):
     """Plans as for a huge input in which no group is oversized."""
     session = spark.newSession()
-    session.conf.set("spark.linkgauge.smallInputBytes", 0)
+    session.conf.set(SMALL_INPUT_BYTES, 0)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
 
