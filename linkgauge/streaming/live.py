@@ -68,8 +68,9 @@ class LiveTable(ABC):
 class LiveSilver(LiveTable):
     """Each poll once, from the first batch that brings it. Files must come in arrival order.
 
-    The state store remembers the ids. ``dropDuplicates`` would keep any one copy, so it only
-    announces each new id, with a row that has no arrival time and sorts ahead of the copies.
+    ``dropDuplicates`` would keep any one copy, and send all copies of an id to one task. So the
+    ids are remembered by an aggregate instead. It announces each new id with a row that has no
+    arrival time, and therefore sorts ahead of the copies.
     """
 
     def read(self) -> DataFrame:
@@ -79,7 +80,14 @@ class LiveSilver(LiveTable):
         copies = cast_columns(land_polls(stream), POLL).selectExpr(
             *POLL.names, "received_at", "unhex(_row_hash) AS digest"
         )
-        new_ids = copies.select("poll_id").dropDuplicates()
+        # In a stream the current time is that of the batch, also when the batch is replayed.
+        new_ids = (
+            derive(copies, batch_time="current_timestamp()")
+            .groupBy("poll_id")
+            .agg(*named(is_new="min(batch_time) = max(batch_time)"))
+            .where("is_new")
+            .select("poll_id")
+        )
         return copies.unionByName(new_ids, allowMissingColumns=True)
 
     def _apply(self, batch: DataFrame) -> None:
