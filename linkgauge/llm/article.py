@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from linkgauge.llm.markup import FURNITURE_TAGS, FURNITURE_WORDS, TEXT, Term
+from linkgauge.llm.markup import FURNITURE_TAGS, FURNITURE_WORDS, GROUP, TEXT, Term
 from linkgauge.llm.wrappers import match, walk
 
 # Elements that can hold an article, and words by which sites name the one that does.
@@ -18,6 +18,10 @@ MIN_TEMPLATE_PAGES = 3
 _TEMPLATE_WEIGHT = 0.05
 _INNER_BOX_WEIGHT = 0.5
 
+# What a box gains by having a headline over its paragraphs, and by a name that fits an article.
+_HEADED_BONUS = 4
+_NAMED_BONUS = 3
+
 
 def rate_boxes(wrapper: Term) -> dict[Term, float]:
     """For each box, how much running text that is not linked it holds on average."""
@@ -112,9 +116,11 @@ def _main_box(page: Term, models: dict[Term, Term], ratings: dict[Term, float])
     def merit(path: tuple[Term, ...]) -> tuple[bool, float]:
         box = path[-1]
         rating = ratings[models[box]] if box in models else own_ratings[box]
-        headed = any(inner.tag == "h1" for inner in box.body)
+        tags = {inner.tag for inner in box.body}
+        headed = "h1" in tags and not tags.isdisjoint(("p", TEXT, GROUP))
         named = any(map(_names_article, path))
-        return headed and box.tag == "article", rating * (1 + 3 * headed) * (1 + 2 * named)
+        declared = box.tag == "article" and not tags.isdisjoint(("h1", "header"))
+        return declared, rating * (_HEADED_BONUS if headed else 1) * (_NAMED_BONUS if named else 1)
 
     path = max(paths, key=merit)
     if article := next((box for box in path if box.tag == "article"), None):

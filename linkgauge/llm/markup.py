@@ -9,7 +9,9 @@ from dataclasses import dataclass, field
 
 import xxhash
 
+# The tags of the terms that are not elements.
 TEXT = "#text"
+GROUP = "#group"
 
 # Elements that only style or annotate a stretch of text.
 INLINE_TAGS = frozenset(
@@ -74,8 +76,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Term:
     """An element, a text slot or a group, of one page or of a wrapper that stands for many.
 
-    Terms with the same ``key`` can be aligned. A group has no ``tag``. The counts are sums over
-    all occurrences, and a slot has a ``digest`` as long as they all had the same text.
+    Terms with the same ``key`` can be aligned. The counts are sums over all occurrences, and a
+    slot has a ``digest`` as long as they all had the same text.
     """
 
     tag: str

@@ -63,7 +63,7 @@ class QualityRules:
     repeat_window: int = 5
     max_repeat_percent: int = 20
     # A line may have this share of symbols in its characters, and of shouts in its words.
-    max_symbol_percent: int = 10
+    max_symbol_percent: int = 20
     max_shout_percent: int = 25
     # A line without punctuation is a fragment below this range, and a keyword list above it.
     unpunctuated_words: tuple[int, int] = (3, 60)

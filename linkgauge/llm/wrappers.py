@@ -14,7 +14,7 @@ from difflib import SequenceMatcher
 from itertools import chain, groupby
 from operator import attrgetter
 
-from linkgauge.llm.markup import TEXT, Term
+from linkgauge.llm.markup import GROUP, TEXT, Term
 
 # The longest sequence of different siblings that can form a repeated group.
 MAX_GROUP_TERMS = 4
@@ -84,8 +84,9 @@ def expression(term: Term) -> str:
     if term.tag == TEXT:
         written = TEXT if term.digest is None else "#fixed"
     else:
-        inner = "".join(map(expression, term.body))
-        written = f"<{term.key.partition(':')[0]}>{inner}</{term.tag}>" if term.tag else inner
+        written = "".join(map(expression, term.body))
+        if term.tag != GROUP:
+            written = f"<{term.key.partition(':')[0]}>{written}</{term.tag}>"
     mark = ("", "?", "+", "*")[term.optional + 2 * term.repeated]
     return f"({written}){mark}" if mark else written
 
@@ -160,7 +161,7 @@ def _repeat(run: Run) -> Term:
 
 
 def _known_groups(terms: list[Term]) -> set[tuple[str, ...]]:
-    return {tuple(term.key.split()) for term in terms if not term.tag}
+    return {tuple(term.key.split()) for term in terms if term.tag == GROUP}
 
 
 def _squares(terms: list[Term]) -> set[tuple[str, ...]]:
@@ -184,7 +185,8 @@ def _form_groups(terms: list[Term], groups: set[tuple[str, ...]]) -> list[Term]:
     while start < len(runs):
         fitting = (keys[start : start + size] for size in range(MAX_GROUP_TERMS, 1, -1))
         if group := next((sequence for sequence in fitting if sequence in groups), None):
-            formed.append(Term("", " ".join(group), list(chain(*runs[start : start + len(group)]))))
+            members = list(chain(*runs[start : start + len(group)]))
+            formed.append(Term(GROUP, " ".join(group), members))
             start += len(group)
         else:
             formed += runs[start]
