@@ -57,12 +57,16 @@ def annotate(
 ) -> DataFrame:
     """Add or replace the columns of ``ddl``, for which ``function`` gives a value per row."""
     added = StructType.fromDDL(ddl)
-    schema = StructType([*rows.drop(*added.names).schema, *added])
+    # Spark's Arrow functions misread names such as those with a dot.
+    aliases = (n if n.isidentifier() else f"column {at}" for at, n in enumerate(rows.columns))
+    aliased = rows.toDF(*aliases)
+    schema = StructType([*aliased.drop(*added.names).schema, *added])
 
     def with_added(batch: pa.RecordBatch) -> Columns:
         return {**dict(zip(batch.column_names, batch.columns, strict=True)), **function(batch)}
 
-    return _map_slices(rows, with_added, schema, by)
+    annotated = _map_slices(aliased, with_added, schema, by)
+    return annotated.toDF(*rows.drop(*added.names).columns, *added.names)
 
 
 def _map_slices(rows: DataFrame, function: Callable, schema: StructType, by: str) -> DataFrame:
