@@ -72,9 +72,14 @@ class TokenLedger:
             return False
         identity = ["doc_id", "source", "lang", "text_hash"]
         present, known = _identify(corpus), store(self.documents())
-        changed = present if known.isEmpty() else join_null_safe(present, known, identity, "anti")
-        gone = join_null_safe(known, present.select(*identity), identity, "anti")
-        self._commit(name, come=self._count(changed), gone=gone)
+        gone = known
+        if not known.isEmpty():
+            # The changes are found among hashes, so a few of them do not shuffle all the texts.
+            listed = store(present.select(*identity))
+            gone = join_null_safe(known, listed, identity, "anti")
+            changed = store(join_null_safe(listed, known, identity, "anti").distinct())
+            present = join_null_safe(present, changed, identity, "semi")
+        self._commit(name, come=self._count(present), gone=gone)
         return True
 
     def _nothing(self) -> DataFrame:
