@@ -170,7 +170,9 @@ class Phone(Format):
     """A North American number. Its ten digits get one pseudonym in every notation."""
 
     name = "phone"
-    pattern = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+1(?: ?\d){10}"
+    pattern = (
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}|\+1(?: ?\d){10}"
+    )
     _private_digit = r"\d(?!(?:\D*\d){10})"
 
     def read(self, value: Column) -> Column:

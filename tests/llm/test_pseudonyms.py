@@ -14,7 +14,7 @@ from linkgauge.llm.pseudonyms import permute, pseudonymise
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
 CARDS = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"]
-PHONES = ["+1 (202) 555-0143", "202-555-0143", "202.555.0143", "+12025550143"]
+PHONES = ["+1 (202) 555-0143", "202-555-0143", "202.555.0143", "(202) 555 0143", "+12025550143"]
 DATES = {"2024-02-29": "%Y-%m-%d", "29.02.2024": "%d.%m.%Y", "02/29/2024": "%m/%d/%Y"}
 IBANS = ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"]
 KINDS = {
