@@ -8,8 +8,9 @@
    bitmaps differ stands for an unshared shingle, so counting them bounds the overlap from
    above. Pairs that pass are settled by intersecting their sorted arrays.
 
-Pairs already known to be connected are skipped, so a crowd of near copies costs about as much
-as its members, not as its pairs. Shingles are compared by their 64-bit hashes.
+A first round of tiles seats each set once or twice, which connects most near copies. A second
+covers every pair that is not connected yet. So a crowd of near copies costs about as much as
+its members, not as its pairs. Shingles are compared by their 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -65,9 +66,10 @@ def near_duplicate_classes(
     distinct = linkable.join(firsts.selectExpr("first AS doc_id"), "doc_id", "semi")
 
     members = _banded_groups(distinct, percent, block_size)
-    link = partial(_link_tiles, texts=texts, width=shingle_words, percent=percent)
-    classes = connected_components(link(_inner_tiles(members)).union(copies))
-    remaining = store(_cross_tiles(_with_component(members.where("blocks > 1"), classes)))
+    candidates = store(texts.join(members, "doc_id", "semi"))
+    link = partial(_link_tiles, texts=candidates, width=shingle_words, percent=percent)
+    classes = connected_components(link(_home_tiles(members)).union(copies))
+    remaining = store(_cross_tiles(_with_component(members, classes)))
     if not remaining.isEmpty():
         classes = connected_components(link(remaining).union(classes))
     return _with_component(sets.select("doc_id", "n_shingles"), classes)
@@ -99,7 +101,8 @@ def _banded_groups(sets: DataFrame, percent: int, block_size: int) -> DataFrame:
     """The members of each hub and band, with the ``capacity`` and number of its ``blocks``.
 
     Band b holds the sizes from 2^b on. A set also visits the higher bands in which a partner
-    could lie, so a linked pair meets in the band of its larger set.
+    could lie, so a linked pair meets in the band of its larger set. Of a set's groups in one
+    band, the largest is its ``home``.
     """
     postings = sets.selectExpr("doc_id", "n_shingles", "explode(rarest) AS shingle")
     hubs = postings.groupBy("shingle").agg(*named(hub="min(doc_id)", sets="count(*)"))
@@ -114,14 +117,15 @@ def _banded_groups(sets: DataFrame, percent: int, block_size: int) -> DataFrame:
     groups = members.groupBy(*_GROUP).agg(*named(size="count(*)")).where("size > 1")
     fitting = f"shiftright({_BLOCK_SHINGLES}L, band + 1)"
     groups = derive(groups, capacity=f"greatest(2, least({block_size}, {fitting}))")
-    groups = store(groups.selectExpr(*_GROUP, "capacity", "ceil(size / capacity) AS blocks"))
-    return store(members.join(groups, _GROUP))
+    sized = members.join(store(derive(groups, blocks="ceil(size / capacity)")), _GROUP)
+    home = "row_number() OVER (PARTITION BY doc_id, band ORDER BY size DESC, hub) = 1"
+    return store(derive(sized, home=home).drop("size"))
 
 
-def _inner_tiles(members: DataFrame) -> DataFrame:
-    """A tile per block. Each member joins two blocks, so that links run across the blocks."""
+def _home_tiles(members: DataFrame) -> DataFrame:
+    """A tile per block. Each set joins two blocks of its home, so that links run across them."""
     blocks = "array_distinct(transform(array(1, 2), salt -> pmod(xxhash64(doc_id, salt), blocks)))"
-    return members.selectExpr(
+    return members.where("home").selectExpr(
         *_GROUP,
         f"explode({blocks}) AS tile_row",
         "0L AS tile_column",
@@ -132,17 +136,23 @@ def _inner_tiles(members: DataFrame) -> DataFrame:
 
 
 def _cross_tiles(members: DataFrame) -> DataFrame:
-    """Tiles for every pair that may still be open in the groups of several blocks.
+    """Tiles for every pair that is still open, in the groups that have not met in one tile.
 
     Such a pair has a member outside the group's largest component. Each block of those
     outsiders meets each block of the whole group.
     """
     members = store(members)
-    sizes = members.groupBy(*_GROUP, "component_id").agg(*named(size="count(*)"))
+    sizes = members.groupBy(*_GROUP, "component_id").agg(
+        *named(size="count(*)", met="bool_and(home AND blocks = 1)")
+    )
     groups = sizes.groupBy(*_GROUP).agg(
-        *named(largest="max_by(component_id, size)", outsiders="sum(size) - max(size)")
+        *named(
+            largest="max_by(component_id, size)",
+            outsiders="sum(size) - max(size)",
+            met="bool_and(met)",
+        )
     )
-    placed = members.join(store(groups.where("outsiders > 0")), _GROUP)
+    placed = members.join(store(groups.where("outsiders > 0 AND NOT met")), _GROUP)
     placed = derive(placed, tile_rows="ceil(outsiders / capacity)")
 
     def deal(rows: DataFrame, **tile: str) -> DataFrame:
