@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkgauge.jobs.checks import ChecksFailed
 from linkgauge.jobs.daily import STAGES, DailyRun, Settings, read_options
-from linkgauge.marts import MART_DIR
+from linkgauge.marts import MART_DIR, RUN_NAME
 from linkgauge.plans import catalog
 from linkgauge.session import build_session
 from linkgauge.sources.csv_files import csv_writer
@@ -44,15 +44,21 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.write.parquet(args.output)
 
 
+def _marts(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    return Tables.open(spark, args.marts, args.run_name)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.marts:
         spark.conf.set(MART_DIR, args.marts)
+    if args.run_name:
+        spark.conf.set(RUN_NAME, args.run_name)
     options = {"work_dir": args.work_dir} if args.work_dir else {}
     _deliver(catalog()[args.name](spark, args.data_dir, **options), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    Tables(spark, args.marts).create_views()
+    _marts(spark, args).create_views()
     _deliver(spark.sql(args.statement), args)
 
 
@@ -60,6 +66,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     options = read_options(args.settings) if args.settings else {}
     if args.strict:
         options["strict"] = True
+    if args.run_name:
+        options["run_name"] = args.run_name
     run_id = args.run_id or uuid.uuid4().hex
     logger.info("run id: %s", run_id)
     run = DailyRun(spark, Settings.under(args.work_dir, **options), run_id, args.data_dir)
@@ -68,10 +76,12 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    needs = [Tables(spark, args.marts).read("dim_interface")] if args.table == "alerts" else []
+    needs = [_marts(spark, args).read("dim_interface")] if args.table == "alerts" else []
     table = LIVE_TABLES[args.table](spark, args.work_dir, *needs)
     progress = table.run(poll_stream(spark, args.inbox, args.files_per_batch), args.every)
     logger.info("caught up after %d batches", progress.batches)
+    if args.compact:
+        table.compact()
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -124,6 +134,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, with a trigger such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--marts", help=f"{marts_help}; alerts take their ratings from it")
+    stream.add_argument("--compact", action="store_true", help="gather small files once caught up")
+
+    for command in (query, sql, daily, stream):
+        command.add_argument("--run-name", help="one of the runs that share a table folder")
     return parser
 
 
@@ -132,6 +146,8 @@ def _arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     args = parser.parse_args(argv)
     if args.command == "stream" and args.table == "alerts" and not args.marts:
         parser.error("alerts need --marts")
+    if args.command == "stream" and args.table == "bronze" and args.compact:
+        parser.error("bronze keeps the files as they landed, so it takes no --compact")
     if args.command == "query" and args.work_dir:
         if "work_dir" not in inspect.signature(catalog()[args.name]).parameters:
             parser.error(f"{args.name} stores nothing, so it takes no --work-dir")

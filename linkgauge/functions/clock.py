@@ -23,12 +23,20 @@ _ORIGIN = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 END_OF_TIME = "TIMESTAMP_NTZ '99999-01-01 00:00:00'"
 
+# A time before this comes from a device whose clock had not been set.
+EARLIEST_REAL_TIME = datetime(2000, 1, 1)
+
 
 def time_literal(time: datetime) -> Column:
     """A zoneless time. ``lit`` would read it in the zone of the Python process."""
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
+def is_real_time(time: Expr, earliest: datetime = EARLIEST_REAL_TIME) -> Column:
+    """Whether a time is known, and not that of an unset clock."""
+    return (as_column(time) >= time_literal(earliest)).eqNullSafe(True)
+
+
 def _exact_seconds(start: Expr, end: Expr) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18, 6)")
 

@@ -50,10 +50,10 @@ class ChecksFailed(RuntimeError):
 
 
 STANDARD_EXPECTATIONS = (
-    Expectation("bronze_poll_rows", "bronze", "bronze_polls_rows", "=", "if_polls_rows"),
-    Expectation("bronze_master_rows", "bronze", "bronze_master_rows", "=", "if_master_rows"),
-    Expectation("silver_rows", "silver", "silver_rows", "=", "distinct_polls"),
-    Expectation("dim_keys", "silver", "dim_rows", "=", "dim_keys"),
+    Expectation("bronze_poll_rows", "bronze", "bronze_polls", "=", "if_polls_rows"),
+    Expectation("bronze_master_rows", "bronze", "bronze_master", "=", "if_master_rows"),
+    Expectation("silver_rows", "silver", "silver_poll", "=", "distinct_polls"),
+    Expectation("dim_keys", "silver", "dim_interface", "=", "dim_keys"),
     Expectation("negatives_explained", "silver", "neg_in", "=", "explained_negatives"),
     Expectation("gold_rows", "gold", "row_count", "=", "poll_pairs"),
     Expectation("null_rates", "gold", "null_in_mbps", "=", "reboots"),

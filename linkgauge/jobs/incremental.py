@@ -2,116 +2,161 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgauge.functions.clock import POLL_INTERVAL_S
+from linkgauge.functions.counters import COUNTER_32
 from linkgauge.functions.expressions import derive, named
 from linkgauge.jobs.parallel import together
 from linkgauge.operators.cleaning import build_silver
 from linkgauge.operators.edits import EDIT, merge_edits, valid_edits
 from linkgauge.operators.intervals import POLL_ORDER, build_gold, classify, differences
 from linkgauge.operators.landing import land_polls
-from linkgauge.operators.relational import join_null_safe, on_days_of, union_all
+from linkgauge.operators.relational import join_null_safe, union_all
 from linkgauge.operators.series import Series
-from linkgauge.operators.skew import Groups, is_small
-from linkgauge.schemas import DATE, DIMENSION, FLAG, GOLD, INTERFACE, LONG, POLL, TEXT, layout
+from linkgauge.operators.skew import Groups
+from linkgauge.schemas import DATE, DIMENSION, GOLD, INTERFACE, LONG, POLL, TEXT, layout
 from linkgauge.sources.inputs import small_table
 from linkgauge.sources.scratch import materialize
-from linkgauge.sources.tables import BatchTables
+from linkgauge.sources.tables import BatchTables, DayTable, KeyLog, days_in
 
-DATED_POLL = layout(POLL, poll_day=DATE)
+DATED_POLL = layout(POLL, day=DATE)
 MERGE = layout(batch_date=DATE, rows_read=LONG, inserted=LONG, ignored=LONG, silver_rows=LONG)
-GOLD_VERSION = layout(GOLD, poll_id=TEXT, is_new=FLAG)
 
-# Spark cannot skip Parquet data by a zoneless time, so picking out a day scans every delivery.
-# Beyond this many days it is cheaper to lay the backlog out by day first.
-LONG_BACKLOG_DAYS = 6
+# An empty id is read as null, which leaves the empty key free to stand for the null id.
+_ID_KEY = "ifnull(poll_id, '')"
 
 
 class IncrementalSilver:
-    """A stored silver table into which each day's deliveries are merged once."""
+    """A stored silver table into which deliveries are merged day by day.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Its poll ids are also kept in hash ``buckets``, so a merge shuffles only its own polls. The
+    first merge fixes their number, by default at the session's number of shuffle partitions.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         self.spark = spark
         self.tables = BatchTables(spark, folder)
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.ids = KeyLog(self.tables, "poll_ids", self.tables.state.get("buckets", buckets))
 
     def silver(self) -> DataFrame:
         return self.tables.log("silver_poll", DATED_POLL).select(*POLL.names)
 
     def merges(self) -> DataFrame:
-        """One row of counts per merged day."""
-        return self.tables.log("merges", MERGE).drop("batch")
-
-    def catch_up(self, delivered: DataFrame, before: date = date.max) -> None:
-        """Merge, oldest first, the delivery days that have not been merged yet.
-
-        A merged day is not looked at again, so pass a day that is still open as ``before``.
+        """One row of counts per merged day, however often it was merged."""
+        rows, silver_rows = [], 0
+        for day, merge in sorted(self.tables.state.get("merges", {}).items()):
+            read, inserted = merge["rows_read"], merge["inserted"]
+            silver_rows += inserted
+            rows.append((date.fromisoformat(day), read, inserted, read - inserted, silver_rows))
+        return small_table(self.spark, rows, MERGE)
+
+    def catch_up(self, delivered: DataFrame) -> None:
+        """Merge, oldest first, each delivery day that is new or has changed since it was merged.
+
+        ``delivered`` holds all that has come so far on its days, and may leave old days out.
         """
-        merged = {row.batch_date: row.inserted for row in self.merges().collect()}
+        merges = self.tables.state.get("merges", {})
         batch_date = F.col("batch_date")
-        backlog = derive(delivered, batch_date="date(received_at)").where(
-            (batch_date < before) & ~batch_date.isin(list(merged))
+        dated = derive(delivered, batch_date="CAST(date(received_at) AS STRING)")
+        digest = "concat(count(*), ':', sum(CAST(xxhash64(poll_id) AS DECIMAL(20))))"
+        days = dated.groupBy(batch_date).agg(*named(rows_read="count(*)", digest=digest))
+        due = {
+            day: {"rows_read": rows_read, "digest": found}
+            for day, rows_read, found in sorted(days.collect())
+            if merges.get(day, {}).get("digest") != found
+        }
+        if not due:
+            return
+        backlog = materialize(dated.where(batch_date.isin(*due)), partition_by=["batch_date"])
+        for day, merge in due.items():
+            polls = build_silver(land_polls(backlog.where(batch_date == day)))
+            inserted, state = self._write_new(polls)
+            merges[day] = merge | {"inserted": inserted + merges.get(day, {}).get("inserted", 0)}
+            self.tables.commit(merges=merges, **state)
+
+    def insert(self, polls: DataFrame) -> int:
+        """Merge typed polls, one per id, and return how many of them were new."""
+        inserted, state = self._write_new(polls)
+        if inserted:
+            self.tables.commit(**state)
+        return inserted
+
+    @contextmanager
+    def lacking(self, polls: DataFrame) -> Iterator[DataFrame]:
+        """The rows whose ``poll_id`` is not stored, for use inside the block."""
+        with self.ids.lacking(derive(polls, key=_ID_KEY)) as new:
+            yield new.drop("key")
+
+    def compact(self) -> None:
+        """Gather the small files that late polls leave in the days of silver."""
+        self.tables.compact("silver_poll", DATED_POLL, partition_by=["day"])
+
+    def _write_new(self, polls: DataFrame) -> tuple[int, dict]:
+        """Write the open batch. Return how many polls are new, and the state to commit."""
+        with self.lacking(polls.select(*POLL.names)) as unknown:
+            new = self.tables.append("silver_poll", derive(unknown, day="date(poll_ts)"), ["day"])
+        inserted, _, state = together(
+            self.spark,
+            new.count,
+            partial(self.ids.append, derive(new, key=_ID_KEY)),
+            partial(self._propagate, new),
         )
-        sizes = backlog.groupBy(batch_date).count().collect()
-        if len(sizes) > LONG_BACKLOG_DAYS:
-            backlog = materialize(backlog, partition_by=["batch_date"])
-        for day, rows_read in sorted(sizes):
-            new = self._insert_new(backlog.where(batch_date == day))
-            inserted, _ = together(self.spark, new.count, partial(self._propagate, new))
-            merged[day] = inserted
-            counts = (day, rows_read, inserted, rows_read - inserted, sum(merged.values()))
-            self.tables.append("merges", small_table(self.spark, [counts], MERGE))
-            self.tables.commit()
-
-    def _insert_new(self, delivered: DataFrame) -> DataFrame:
-        """Append to silver the polls whose ids it lacks, and return them.
-
-        Only silver's id column is read. The ids of a small batch are broadcast to sift it, so
-        that a few stragglers do not shuffle the whole history.
-        """
-        landed = land_polls(delivered, grouped_by=["poll_id"])
-        stored_ids = self.silver().select("poll_id")
-        if is_small(delivered) and not is_small(stored_ids):
-            arriving = F.broadcast(landed.select("poll_id").distinct())
-            stored_ids = join_null_safe(stored_ids, arriving, ["poll_id"], "semi")
-        new = join_null_safe(build_silver(landed), stored_ids, ["poll_id"], "anti")
-        dated = derive(new, poll_day="date(poll_ts)")
-        return self.tables.append("silver_poll", dated, partition_by=["poll_day"])
+        return inserted, state | {"buckets": self.ids.buckets}
 
-    def _propagate(self, new: DataFrame) -> None:
-        """Update whatever must commit together with the ``new`` polls."""
+    def _propagate(self, new: DataFrame) -> dict:
+        """Write whatever must commit together with the ``new`` polls, and return its state."""
+        return {}
 
 
 class IncrementalGold(IncrementalSilver):
     """Silver as above, and a gold table that follows it.
 
-    An interval is known by the poll that ends it. A new poll adds its own interval and, if it
-    is late, a new version of the next poll's. Only those are written; ``gold`` leaves out the
-    versions that they replace.
+    An interval is known by the poll that ends it, and stored under that poll's day. A new poll
+    adds its own interval and, if it is late, changes the next poll's. Only those are worked
+    out, and only their days are rewritten, so reading gold is a plain scan.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, dimension: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        dimension: DataFrame,
+        modulus: int = COUNTER_32,
+        interval_s: int = POLL_INTERVAL_S,
+        buckets: int | None = None,
+    ):
+        super().__init__(spark, folder, buckets)
         self.dimension = dimension
+        self.classify = partial(classify, modulus=modulus, interval_s=interval_s)
+        self.intervals = DayTable(self.tables, "gold_iface_interval", layout(GOLD, poll_id=TEXT))
 
     def gold(self) -> DataFrame:
-        versions = self.tables.log("gold_iface_interval", GOLD_VERSION)
-        revised = versions.where("NOT is_new").groupBy("poll_id").agg(*named(current="max(batch)"))
-        return (
-            join_null_safe(versions, revised, ["poll_id"], "left")
-            .where("current IS NULL OR batch = current")
-            .select(*GOLD.names)
-        )
+        return self.intervals.read().select(*GOLD.names)
+
+    def compact(self) -> None:
+        super().compact()
+        self.tables.compact("day_edges", DATED_POLL, _day_edges)
 
-    def _propagate(self, new: DataFrame) -> None:
-        together(
+    def _propagate(self, new: DataFrame) -> dict:
+        timed = new.where("day IS NOT NULL")
+        changed, _ = together(
             self.spark,
-            lambda: self.tables.append("gold_iface_interval", self._changed_intervals(new)),
-            lambda: self.tables.append("day_edges", _day_edges(new)),
+            lambda: materialize(self._changed_intervals(timed)),
+            lambda: self.tables.append("day_edges", _day_edges(timed)),
         )
+        days = days_in(changed)
+        revised = changed.where("NOT is_new").select("poll_id")
+        unchanged = join_null_safe(self.intervals.read(days), revised, ["poll_id"], "anti")
+        _, state = self.intervals.replace(days, unchanged.unionByName(changed.drop("is_new")))
+        return state
 
     def _changed_intervals(self, new: DataFrame) -> DataFrame:
         """The intervals that begin or end at a new poll.
@@ -120,28 +165,28 @@ class IncrementalGold(IncrementalSilver):
         another. So silver is read only for the days that gained polls, however old the
         neighbour is.
         """
-        on_touched_day = on_days_of(new, "poll_day")
+        on_touched_day = F.col("day").cast("string").isin(days_in(new))
         same_days = self.tables.log("silver_poll", DATED_POLL).where(on_touched_day)
         other_days = self.tables.log("day_edges", DATED_POLL).where(~on_touched_day)
         polls = union_all(
             [
-                derive(new.where("poll_day IS NOT NULL"), is_new="true"),
+                derive(new, is_new="true"),
                 derive(same_days.unionByName(other_days).drop("batch"), is_new="false"),
             ]
         )
         series = Series.of(polls, Groups.of_stored(polls, INTERFACE), POLL_ORDER)
         paired = differences(series.previous(follows_new="is_new"))
         changed = paired.where("bucket_start IS NOT NULL AND (is_new OR follows_new)")
-        return build_gold(classify(changed), self.dimension, "poll_id", "is_new")
+        return build_gold(self.classify(changed), self.dimension, "poll_id", "day", "is_new")
 
 
 def _day_edges(polls: DataFrame) -> DataFrame:
-    """The first and the last of ``polls`` for each interface and day."""
-    cell = [*INTERFACE, "poll_day"]
+    """The first and the last of the timed ``polls`` for each interface and day."""
+    cell = [*INTERFACE, "day"]
     values = [name for name in POLL.names if name not in (*cell, *POLL_ORDER)]
     poll = F.struct(*POLL_ORDER, *values)
     edges = F.array_distinct(F.array(F.min(poll), F.max(poll))).alias("edges")
-    days = polls.where("poll_day IS NOT NULL").groupBy(*cell).agg(edges)
+    days = polls.groupBy(*cell).agg(edges)
     return days.select(*cell, F.inline("edges"))
 
 

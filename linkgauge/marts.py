@@ -6,6 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkgauge.functions.clock import POLL_INTERVAL_S
+from linkgauge.functions.counters import COUNTER_32
 from linkgauge.operators.cleaning import build_dimension, build_silver, cast_columns
 from linkgauge.operators.intervals import build_gold, build_intervals
 from linkgauge.operators.landing import blank_to_null, land_polls
@@ -16,8 +18,10 @@ from linkgauge.sources.inputs import read_input
 from linkgauge.sources.scratch import materialize
 from linkgauge.sources.tables import Tables
 
-# The session setting that names the table folder of a daily run, for reports to read from.
+# The session settings that name the table folder of a daily run, for reports to read from,
+# and which of the runs that share it is meant.
 MART_DIR = "spark.linkgauge.martDir"
+RUN_NAME = "spark.linkgauge.runName"
 
 
 class Marts:
@@ -26,6 +30,10 @@ class Marts:
     Set ``store_silver`` when silver will be read more than once, to compute it only once.
     """
 
+    is_stored = False
+    interval_s = POLL_INTERVAL_S
+    modulus = COUNTER_32
+
     def __init__(self, spark: SparkSession, data_dir: str, store_silver: bool = False):
         self.spark = spark
         self.data_dir = data_dir
@@ -47,7 +55,7 @@ class Marts:
     @cached_property
     def bronze(self) -> DataFrame:
         """``polls`` with their row hashes."""
-        return land_polls(self.input("if_polls"), grouped_by=["poll_id"])
+        return land_polls(self.input("if_polls"))
 
     @cached_property
     def silver(self) -> DataFrame:
@@ -69,7 +77,7 @@ class Marts:
 
     @cached_property
     def intervals(self) -> Series:
-        return build_intervals(self.silver, self.interfaces)
+        return build_intervals(self.silver, self.interfaces, self.modulus, self.interval_s)
 
     @cached_property
     def gold(self) -> DataFrame:
@@ -79,9 +87,13 @@ class Marts:
 class StoredMarts(Marts):
     """The marts that a daily run stored. A report scans only the columns and rows it needs."""
 
+    is_stored = True
+
     def __init__(self, tables: Tables, data_dir: str):
         super().__init__(tables.spark, data_dir)
         self.tables = tables
+        self.interval_s = tables.interval_s
+        self.modulus = tables.modulus
 
     @cached_property
     def silver(self) -> DataFrame:
@@ -108,5 +120,5 @@ def open_marts(spark: SparkSession, data_dir: str, store_silver: bool = False) -
     """The stored marts if the session names their folder, and otherwise derived ones."""
     folder = spark.conf.get(MART_DIR, None)
     if folder:
-        return StoredMarts(Tables(spark, folder), data_dir)
+        return StoredMarts(Tables.open(spark, folder, spark.conf.get(RUN_NAME, None)), data_dir)
     return Marts(spark, data_dir, store_silver)

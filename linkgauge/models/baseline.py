@@ -1,93 +1,132 @@
 """Each interface's normal inbound rate, found by clipping outliers until none is left.
 
 Whether a value is an outlier is decided in whole numbers, so rounding cannot tip it.
-A series of ordinary size runs all its rounds inside one task. Oversized series take one
-distributed pass per round.
+Series of ordinary size run all their rounds inside a task, many at a time. Oversized series
+take one distributed pass per round.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from bisect import bisect_left, bisect_right
-from itertools import count
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import combinations_with_replacement, count
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkgauge.functions.clock import POLL_INTERVAL_S
 from linkgauge.functions.counters import mbps
 from linkgauge.functions.expressions import derive, named
-from linkgauge.operators.relational import join_null_safe
+from linkgauge.operators.relational import join_null_safe, union_all
 from linkgauge.operators.series import Series
 from linkgauge.schemas import DOUBLE, INTERFACE, LONG, TEXT, layout
-from linkgauge.sources.inputs import small_table
+from linkgauge.sources.scratch import materialize
 
-# The task function travels with the job, so executors need not have this package installed.
+# The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _KEY = layout(**dict.fromkeys(INTERFACE, TEXT))
-_BOUNDS = layout(_KEY, low=LONG, high=LONG)
 _RESULT = layout(_KEY, samples=LONG, kept=LONG, rounds=LONG, mean=DOUBLE, deviation=DOUBLE)
+_ROUND = layout(_RESULT, least=LONG, greatest=LONG, low=LONG, high=LONG)
 
+_LIMB_BITS = 16
 
-class Moments(NamedTuple):
-    """The count, sum and sum of squares of some integers."""
-
-    size: int
-    total: int
-    squares: int
-
-    @classmethod
-    def of(cls, values: list[int]) -> Moments:
-        return cls(len(values), sum(values), sum(value * value for value in values))
-
-    def without(self, other: Moments) -> Moments:
-        return Moments(*(mine - theirs for mine, theirs in zip(self, other, strict=True)))
-
-    def within(self, deviations: int) -> tuple[int, int]:
-        """The least and greatest integer no more than ``deviations`` from the mean."""
-        reach = math.isqrt(deviations**2 * (self.size * self.squares - self.total**2))
-        return -((reach - self.total) // self.size), (self.total + reach) // self.size
-
-    def mean_and_deviation(self) -> tuple[float, float]:
-        spread = math.sqrt(self.size * self.squares - self.total**2)
-        return self.total / self.size, spread / self.size
-
-
-def _clip_in_tasks(deltas: DataFrame, deviations: int) -> DataFrame:
-    def clip(series):
-        values = series["delta"].sort().to_numpy().tolist()
-        samples, moments = len(values), Moments.of(values)
-        for rounds in count():
-            low, high = moments.within(deviations)
-            start, stop = bisect_left(values, low), bisect_right(values, high)
-            if stop - start == len(values):
-                figures = (samples, moments.size, rounds, *moments.mean_and_deviation())
-                key = [series[name][:1] for name in INTERFACE]
-                return pa.table([*key, *([figure] for figure in figures)], names=_RESULT.names)
-            moments = moments.without(Moments.of(values[:start] + values[stop:]))
-            values = values[start:stop]
 
-    return deltas.groupBy(*INTERFACE).applyInArrow(clip, _RESULT)
-
-
-def _summaries(deltas: DataFrame) -> list[tuple[tuple, Moments, int, int]]:
-    """The key, moments, least and greatest value of each oversized series.
-
-    Squares of 64-bit values overflow Spark's decimals, so they are summed in 32-bit halves.
-    """
+class Moments(NamedTuple):
+    """For each of some series: the count, sum and sum of squares, as unbounded integers."""
+
+    size: np.ndarray
+    total: np.ndarray
+    squares: np.ndarray
+
+    def within(self, deviations: int, least: np.ndarray, greatest: np.ndarray) -> list[np.ndarray]:
+        """The part of each range of integers no more than ``deviations`` from the mean."""
+        reach = np.frompyfunc(math.isqrt, 1, 1)(deviations**2 * self._scatter())
+        low = np.maximum(-((reach - self.total) // self.size), least)
+        high = np.minimum((self.total + reach) // self.size, greatest)
+        return [low.astype(np.int64), high.astype(np.int64)]
+
+    def mean_and_deviation(self) -> list[np.ndarray]:
+        deviation = np.sqrt(self._scatter().astype(float)) / self.size.astype(float)
+        return [(self.total / self.size).astype(float), deviation]
+
+    def _scatter(self) -> np.ndarray:
+        return self.size * self.squares - self.total**2
+
+
+class _RunningSums:
+    """The exact moments of any stretches of some values, from running sums of their limbs."""
+
+    def __init__(self, values: np.ndarray):
+        limbs = {shift: values >> shift & 2**_LIMB_BITS - 1 for shift in range(0, 48, _LIMB_BITS)}
+        limbs[48] = values >> 48
+        used = [(shift, limb) for shift, limb in limbs.items() if not shift or limb.any()]
+        self.totals = [(2**shift, self._running(limb)) for shift, limb in used]
+        self.squares = [
+            (2 ** (one + other + (one != other)), self._running(left * right))
+            for (one, left), (other, right) in combinations_with_replacement(used, 2)
+        ]
+
+    @staticmethod
+    def _running(values: np.ndarray) -> np.ndarray:
+        return np.cumulative_sum(values, include_initial=True)
+
+    def moments(self, starts: np.ndarray, stops: np.ndarray) -> Moments:
+        total, squares = (
+            sum(weight * (sums[stops] - sums[starts]).astype(object) for weight, sums in parts)
+            for parts in (self.totals, self.squares)
+        )
+        return Moments((stops - starts).astype(object), total, squares)
+
+
+def _clip_series(batches: Iterable[pa.RecordBatch], deviations: int) -> Iterator[pa.RecordBatch]:
+    """Clip a batch of series together. Each is sorted, so what is left of it is one stretch."""
+    for batch in batches:
+        values = batch["deltas"].flatten().to_numpy()
+        samples = batch["deltas"].value_lengths().to_numpy().astype(np.int64)
+        sums, stops = _RunningSums(values), np.cumsum(samples)
+        starts, rounds, active = stops - samples, np.zeros_like(samples), np.arange(len(samples))
+        while len(active):
+            first, stop = starts[active], stops[active]
+            moments = sums.moments(first, stop)
+            low, high = moments.within(deviations, values[first], values[stop - 1])
+            starts[active] = _first_failing(np.less, values, low, first, stop)
+            stops[active] = _first_failing(np.less_equal, values, high, first, stop)
+            active = active[stops[active] - starts[active] < stop - first]
+            rounds[active] += 1
+        left = sums.moments(starts, stops)
+        figures = [samples, stops - starts, rounds, *left.mean_and_deviation()]
+        yield pa.record_batch([*batch.select(INTERFACE).columns, *figures], names=_RESULT.names)
+
+
+def _first_failing(
+    compare: np.ufunc, values: np.ndarray, bounds: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> np.ndarray:
+    """Bisect many sorted stretches at once, each for the first value that fails its bound."""
+    while (unsettled := starts < stops).any():
+        middles = (starts + stops) // 2
+        passes = unsettled & compare(values.take(middles, mode="clip"), bounds)
+        starts, stops = np.where(passes, middles + 1, starts), np.where(passes, stops, middles)
+    return starts
+
+
+def _summaries(deltas: DataFrame, rounds: int) -> DataFrame:
+    """Sums per series. Squares overflow Spark's decimals, so they are summed in 32-bit halves."""
     halves = derive(
         deltas,
         upper="cast(shiftright(delta, 32) AS decimal(18))",
         lower="cast(delta & 4294967295 AS decimal(18))",
     )
-    sums = halves.groupBy(*INTERFACE).agg(
+    return halves.groupBy(*INTERFACE).agg(
         *named(
-            size="count(*)",
+            samples="ifnull(max(samples), count(*))",
+            kept="count(*)",
+            rounds=f"{rounds}L",
             total="sum(cast(delta AS decimal(28)))",
             upper_squares="sum(upper * upper)",
             products="sum(upper * lower)",
@@ -96,32 +135,35 @@ def _summaries(deltas: DataFrame) -> list[tuple[tuple, Moments, int, int]]:
             greatest="max(delta)",
         )
     )
-    summaries = []
-    for row in sums.collect():
-        squares = (int(row.upper_squares) << 64) + (int(row.products) << 33)
-        moments = Moments(row.size, int(row.total), squares + int(row.lower_squares))
-        summaries.append((row[: len(INTERFACE)], moments, row.least, row.greatest))
-    return summaries
+
+
+def _next_bounds(batches: Iterable[pa.RecordBatch], deviations: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        size, total, upper, products, lower, least, greatest = (
+            np.array([*map(int, column.to_pylist())], object)
+            for column in batch.drop_columns([*INTERFACE, "samples", "rounds"]).columns
+        )
+        moments = Moments(size, total, (upper << 64) + (products << 33) + lower)
+        columns = [
+            *batch.select([*INTERFACE, "samples", "kept", "rounds"]).columns,
+            *moments.mean_and_deviation(),
+            *batch.select(["least", "greatest"]).columns,
+            *moments.within(deviations, least, greatest),
+        ]
+        yield pa.record_batch(columns, names=_ROUND.names)
 
 
 def _clip_in_passes(deltas: DataFrame, deviations: int) -> DataFrame:
-    """Collects and broadcasts one row per oversized series, of which there is a fixed maximum."""
-    spark = deltas.sparkSession
-    samples, finished, remaining = {}, [], deltas
+    """Each pass stores the bounds of every unfinished series, and the next one joins them."""
+    finished, remaining = [], derive(deltas, samples="bigint(NULL)")
+    bound = partial(_next_bounds, deviations=deviations)
     for rounds in count():
-        bounds = []
-        for key, moments, least, greatest in _summaries(remaining):
-            samples.setdefault(key, moments.size)
-            low, high = moments.within(deviations)
-            if low <= least and greatest <= high:
-                counts = (samples[key], moments.size, rounds)
-                finished.append((*key, *counts, *moments.mean_and_deviation()))
-            else:
-                bounds.append((*key, max(low, least), min(high, greatest)))
-        if not bounds:
-            return small_table(spark, finished, _RESULT)
-        limits = F.broadcast(small_table(spark, bounds, _BOUNDS))
-        bounded = join_null_safe(deltas, limits, INTERFACE, "inner")
+        bounds = materialize(_summaries(remaining, rounds).mapInArrow(bound, _ROUND))
+        finished.append(bounds.where("low = least AND high = greatest").select(*_RESULT.names))
+        unfinished = bounds.where("low > least OR high < greatest")
+        if unfinished.isEmpty():
+            return union_all(finished)
+        bounded = join_null_safe(deltas, unfinished, INTERFACE, "inner")
         remaining = bounded.where("delta BETWEEN low AND high")
 
 
@@ -133,7 +175,8 @@ def clipped_baseline(
     ordinary, oversized = intervals.groups.split(
         known.selectExpr(*INTERFACE, "in_octets_delta AS delta")
     )
-    result = _clip_in_tasks(ordinary, deviations)
+    series = ordinary.groupBy(*INTERFACE).agg(*named(deltas="sort_array(collect_list(delta))"))
+    result = series.mapInArrow(partial(_clip_series, deviations=deviations), _RESULT)
     if oversized is not None:
         result = result.unionByName(_clip_in_passes(oversized, deviations))
     return result.select(

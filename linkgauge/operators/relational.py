@@ -8,9 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkgauge.functions.expressions import Expr, derive, named, quoted
-from linkgauge.schemas import LONG, layout
-from linkgauge.sources.inputs import small_table
+from linkgauge.functions.expressions import Expr, derive, quoted
 from linkgauge.sources.scratch import materialize
 
 
@@ -34,15 +32,6 @@ def sort_summary(summary: DataFrame, *order: str | Column) -> DataFrame:
     return summary.hint("rebalance").orderBy(*order)
 
 
-def on_days_of(rows: DataFrame, day: str) -> Column:
-    """A filter that keeps the dates found in a column of ``rows``, and prunes partitions.
-
-    The dates are collected; the calendar bounds them, however many rows there are.
-    """
-    number = F.unix_date(day)
-    return number.isin([found for (found,) in rows.select(number).dropna().distinct().collect()])
-
-
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int = 1
 ) -> DataFrame:
@@ -68,15 +57,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def number_rows(rows: DataFrame, block: Expr, name: str, start: int) -> DataFrame:
     """Number rows without gaps, block after block, without gathering them in one task.
 
-    A block is a run of rows that one task produces in order, such as a sorted partition or
-    a file. Only one count per block is collected.
+    A block is a bounded run of rows that one task reads in order, such as a file. Each is
+    numbered by itself and shifted by the sizes of those before it.
     """
-    placed = materialize(derive(rows, _block=block, _tick=F.monotonically_increasing_id()))
-    sizes = placed.groupBy("_block").agg(*named(first_tick="min(_tick)", size="count(*)"))
-    shifts = []
-    for label, first_tick, size in sorted(sizes.collect()):
-        shifts.append((label, start - first_tick))
-        start += size
-    schema = layout(_block=placed.schema["_block"].dataType, _shift=LONG)
-    shifted = placed.join(small_table(rows.sparkSession, shifts, schema), "_block")
-    return shifted.select(F.expr("_tick + _shift").alias(name), *rows.columns)
+    placed = derive(rows, _block=block)
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_block").count()
+    shifts = sizes.select("_block", F.zeroifnull(F.sum("count").over(earlier)).alias("_shift"))
+    ticked = derive(placed, _tick=F.monotonically_increasing_id())
+    position = F.row_number().over(Window.partitionBy("_block").orderBy("_tick"))
+    number = position + F.col("_shift") + (start - 1)
+    return ticked.join(materialize(shifts), "_block").select(number.alias(name), *rows.columns)

@@ -3,7 +3,7 @@
 Ordinary series use plain Spark windows, which share one shuffle and one sort. Oversized
 series are range-partitioned into consecutive pieces. A window then runs inside each piece,
 and what it needs from the other pieces comes from a summary with one row per series and
-piece. That summary has at most ``MAX_OVERSIZED + MAX_PIECES`` rows, so it is broadcast.
+piece. That summary is stored, so Spark knows its size and broadcasts it only if it is small.
 """
 
 from __future__ import annotations
@@ -98,6 +98,11 @@ class Series:
     def where(self, condition: Expr) -> Series:
         return self._each(lambda rows: rows.where(condition))
 
+    def store(self, *names: str) -> Series:
+        """Compute the keys, the order and the named columns once, for several readers."""
+        kept = {*self.groups.keys, *self.order, *names, _PIECE, _TIE}
+        return self._each(lambda rows: materialize(rows.drop(*set(rows.columns) - kept)))
+
     def reversed(self) -> Series:
         """The same series from last row to first."""
         return replace(self, backwards=not self.backwards)
@@ -112,7 +117,7 @@ class Series:
         whole = self.whole.join(table, keys, how)
         if self.pieces is None:
             return replace(self, whole=whole)
-        copies = table.join(F.broadcast(self.places), keys)
+        copies = table.join(materialize(self.places), keys)
         return replace(self, whole=whole, pieces=self.pieces.join(copies, [*keys, _PIECE], how))
 
     def previous(self, **sources: str) -> Series:
@@ -175,7 +180,7 @@ class Series:
         """Aggregate ``summary`` per piece, compute ``carry`` from it, and give it to the rows."""
         piece = [*self.groups.keys, _PIECE]
         carries = self.pieces.groupBy(*piece).agg(summary.alias(_CARRY)).withColumn(_CARRY, carry)
-        return join_null_safe(self.pieces, F.broadcast(materialize(carries)), piece, "inner")
+        return join_null_safe(self.pieces, materialize(carries), piece, "inner")
 
     def _window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if self.backwards else order))

@@ -15,46 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.operators.relational import join_null_safe
-from linkgauge.sources.inputs import small_table
-from linkgauge.sources.scratch import materialize
+from linkgauge.sources.scratch import cached, materialize
 
-# Session settings and their defaults. They choose between plans and never change a result.
+# The session setting for the most rows of an ordinary group. It never changes a result.
 MAX_GROUP_ROWS = "spark.linkgauge.maxGroupRows"
-SMALL_INPUT_BYTES = "spark.linkgauge.smallInputBytes"
-_DEFAULTS = {MAX_GROUP_ROWS: 1_000_000, SMALL_INPUT_BYTES: 16 * 2**20}
-
-# These bound every table that is collected or broadcast on behalf of oversized groups.
-# If more groups are oversized, the largest are cut and the others are processed whole;
-# each of those holds less than 1/MAX_OVERSIZED of the rows.
-MAX_OVERSIZED = 20_000
-MAX_PIECES = 20_000
+_DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
 # Pieces are kept well under the limit, because several may hash to the same task.
 _PIECES_PER_LIMIT = 4
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate says that one task could take all of ``rows``."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) < _setting(rows, SMALL_INPUT_BYTES)
-
-
-def share_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring forward the shuffle of a small table that is about to be grouped by ``keys``.
-
-    It has fewer file splits than there are cores, and this lets them all share the hashing and
-    parsing. A large table stays as it is, so that its hot keys are thinned out or cut first.
-    """
-    return rows.repartition(*keys) if is_small(rows) else rows
-
-
 @dataclass(frozen=True)
 class Groups:
-    """Grouping keys, the groups that are oversized, and how many pieces those need in all.
+    """Grouping keys, a stored table of the oversized groups, and how many pieces those need.
 
     ``stored`` says that the rows to be split come straight from a stored table.
     """
@@ -71,35 +44,36 @@ class Groups:
         Only the balance of the work depends on the counts, so ``rows`` may be any cheap
         stand-in with the same keys, such as the raw polls for the intervals made from them.
         """
-        keys = tuple(keys)
-        if is_small(rows):
-            return cls(keys)
-        limit = _setting(rows, MAX_GROUP_ROWS)
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(f"_size > {limit}")
-        largest = sizes.orderBy(F.desc("_size")).limit(MAX_OVERSIZED).collect()
-        if not largest:
-            return cls(keys)
-        pieces = math.ceil(sum(row["_size"] for row in largest) / limit * _PIECES_PER_LIMIT)
-        oversized = small_table(rows.sparkSession, largest, sizes.schema).drop("_size")
-        return cls(keys, oversized, min(pieces, MAX_PIECES))
+        return cls.of_counts(rows.groupBy(*keys).count(), keys)
 
     @classmethod
     def of_stored(cls, table: DataFrame, keys: Sequence[str]) -> Groups:
         """``measure`` for a stored table, which ``split`` can read twice instead of copying it."""
         return replace(cls.measure(table, keys), stored=True)
 
+    @classmethod
+    def of_counts(cls, counts: DataFrame, keys: Sequence[str], stored: bool = False) -> Groups:
+        """The groups of a table for which each group's ``count`` is at hand."""
+        limit = int(counts.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+        with cached(counts.where(F.col("count") > limit)) as large:
+            ((rows,),) = large.agg(F.sum("count")).collect()
+            if not rows:
+                return cls(tuple(keys), stored=stored)
+            pieces = math.ceil(rows / limit * _PIECES_PER_LIMIT)
+            return cls(tuple(keys), materialize(large.select(*keys)), pieces, stored)
+
     def union(self, other: Groups) -> Groups:
         """The groups of two tables with the same keys, once their rows are put together."""
         if self.oversized is None or other.oversized is None:
             return replace(other if self.oversized is None else self, stored=False)
-        oversized = self.oversized.union(other.oversized).distinct()
-        return Groups(self.keys, oversized, min(self.pieces + other.pieces, MAX_PIECES))
+        oversized = materialize(self.oversized.union(other.oversized).distinct())
+        return Groups(self.keys, oversized, self.pieces + other.pieces)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary groups, and those of oversized groups if there are any."""
         if self.oversized is None:
             return rows, None
-        marks = F.broadcast(self.oversized.withColumn("_oversized", F.lit(True)))
+        marks = self.oversized.withColumn("_oversized", F.lit(True))
         marked = join_null_safe(rows, marks, self.keys, "left")
         if not self.stored:
             marked = materialize(marked)

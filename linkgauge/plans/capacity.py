@@ -4,47 +4,56 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkgauge.functions.counters import utilisation
 from linkgauge.marts import open_marts
 from linkgauge.operators.edits import valid_edits
-from linkgauge.reports import congestion, outages, traffic
+from linkgauge.operators.slots import poll_gaps
+from linkgauge.reports import congestion, incidents, outages, traffic, wraps
 
 
 def throughput_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List rates and utilisation per interface and interval, rounded and sorted."""
-    return traffic.throughput_listing(open_marts(spark, data_dir).gold)
+    marts = open_marts(spark, data_dir)
+    return traffic.throughput_listing(marts.gold, marts.is_stored)
 
 
 def minutes_above(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the interfaces that run above 80% of their rated speed, and for how long."""
-    return congestion.minutes_above(open_marts(spark, data_dir).gold)
+    marts = open_marts(spark, data_dir)
+    return congestion.minutes_above(marts.gold, interval_s=marts.interval_s)
 
 
 def minutes_above_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the minutes above 80% per interface and day."""
-    return congestion.minutes_above_daily(open_marts(spark, data_dir).gold)
+    marts = open_marts(spark, data_dir)
+    return congestion.minutes_above_daily(marts.gold, interval_s=marts.interval_s)
 
 
 def minutes_above_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the minutes above 80% of the rating that was in force at the time."""
     marts = open_marts(spark, data_dir)
     edits = valid_edits(marts.input("if_master_changes"))
-    return congestion.minutes_above_as_of(marts.intervals, marts.dimension, edits)
+    return congestion.minutes_above_as_of(
+        marts.intervals, marts.dimension, edits, interval_s=marts.interval_s
+    )
 
 
 def minutes_above_by_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the minutes above 80% inbound, outbound and either way."""
-    return congestion.minutes_above_by_direction(open_marts(spark, data_dir).gold)
+    marts = open_marts(spark, data_dir)
+    return congestion.minutes_above_by_direction(marts.gold, interval_s=marts.interval_s)
 
 
 def upgrade_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the links whose 95th percentile is above 80%, and the speed that each one needs."""
     marts = open_marts(spark, data_dir)
-    return congestion.upgrade_plan(traffic.percentile_95(marts.intervals), marts.dimension)
+    return congestion.upgrade_plan(marts.intervals, marts.dimension)
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each unbroken stretch above 80% of the rated speed."""
-    return congestion.congestion_episodes(open_marts(spark, data_dir).gold)
+    marts = open_marts(spark, data_dir)
+    return congestion.congestion_episodes(marts.gold, slot_s=marts.interval_s)
 
 
 def approx_util_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +73,8 @@ def percentile_95(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each interface's traffic in the busy period with the rest of the day."""
-    return traffic.slot_profile(open_marts(spark, data_dir).intervals.rows)
+    marts = open_marts(spark, data_dir)
+    return traffic.slot_profile(marts.intervals.rows, interval_s=marts.interval_s)
 
 
 def busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +84,14 @@ def busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_over_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each interface's mean daily rate with that of the day before."""
-    return traffic.day_over_day_change(open_marts(spark, data_dir).intervals.rows)
+    marts = open_marts(spark, data_dir)
+    return traffic.day_over_day_change(marts.intervals.rows, interval_s=marts.interval_s)
 
 
 def device_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up the ports of each device per slot, and name the busiest."""
-    return traffic.device_throughput(open_marts(spark, data_dir).intervals.rows)
+    marts = open_marts(spark, data_dir)
+    return traffic.device_throughput(marts.intervals.rows, slot_s=marts.interval_s)
 
 
 def top_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +101,8 @@ def top_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_role_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll daily traffic and congestion up by role, site and network."""
-    return traffic.site_role_rollup(open_marts(spark, data_dir).gold)
+    marts = open_marts(spark, data_dir)
+    return traffic.site_role_rollup(marts.gold, interval_s=marts.interval_s)
 
 
 def down_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +111,22 @@ def down_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.down_episodes(marts.silver, marts.interfaces)
 
 
+def device_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each device's outages, reboots, polling gaps and congestion into incidents."""
+    marts = open_marts(spark, data_dir, store_silver=True)
+    intervals = marts.intervals.store("bucket_start", "raw_in", "reboot_flag", "in_mbps")
+    loads = intervals.join(marts.dimension).derive(util_pct=utilisation("in_mbps"))
+    slot_s = marts.interval_s
+    alarms = incidents.alarms(
+        outages.down_episodes(marts.silver, marts.interfaces),
+        wraps.device_reboots(intervals.rows.where("reboot_flag"), slot_s),
+        poll_gaps(intervals.rows, slot_s),
+        congestion.congestion_episodes(loads.rows, slot_s=slot_s),
+        slot_s,
+    )
+    return incidents.device_incidents(alarms)
+
+
 def availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily availability per interface, with planned downtime set apart."""
     marts = open_marts(spark, data_dir)

@@ -52,19 +52,21 @@ def wraps_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 def interface_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report wraps, reboots and peak utilisation per interface, straight from silver."""
     marts = open_marts(spark, data_dir)
-    return wraps.interface_peaks(marts.silver, marts.dimension, marts.interfaces)
+    return wraps.interface_peaks(
+        marts.silver, marts.dimension, marts.interfaces, marts.modulus, marts.interval_s
+    )
 
 
 def multi_wrap_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the interfaces that are polled too slowly for a 32-bit counter."""
     marts = open_marts(spark, data_dir)
-    return wraps.multi_wrap_risk(marts.silver, marts.dimension, marts.interfaces)
+    return wraps.multi_wrap_risk(marts.silver, marts.dimension, marts.interfaces, marts.modulus)
 
 
 def multi_wrap_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the true traffic of intervals that may hide whole wraps."""
     marts = open_marts(spark, data_dir)
-    return recover_wraps(marts.intervals, marts.dimension)
+    return recover_wraps(marts.intervals, marts.dimension, marts.modulus, marts.interval_s)
 
 
 def hidden_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +82,14 @@ def overload_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uptime_rollovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the traffic of false reboots, in which only the uptime counter ran out."""
-    return diagnosis.uptime_rollovers(open_marts(spark, data_dir).intervals.rows)
+    marts = open_marts(spark, data_dir)
+    return diagnosis.uptime_rollovers(marts.intervals.rows, modulus=marts.modulus)
 
 
 def stuck_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of an hour or more in which a port was up but counted nothing."""
-    return diagnosis.stuck_counters(open_marts(spark, data_dir).intervals)
+    marts = open_marts(spark, data_dir)
+    return diagnosis.stuck_counters(marts.silver, marts.interfaces)
 
 
 def poll_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +99,14 @@ def poll_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much traffic simpler rules for falling counters would lose or invent."""
-    return wraps.correction_impact(open_marts(spark, data_dir).intervals.rows)
+    marts = open_marts(spark, data_dir)
+    return wraps.correction_impact(marts.intervals.rows, modulus=marts.modulus)
 
 
 def device_reboots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the reboot flags of a device's interfaces into events."""
-    return wraps.device_reboots(open_marts(spark, data_dir).intervals.rows)
+    marts = open_marts(spark, data_dir)
+    return wraps.device_reboots(marts.intervals.rows, slot_s=marts.interval_s)
 
 
 def reboot_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,14 +137,16 @@ def wrap_modulo(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the polls in every 5-minute slot of every inventory interface."""
     marts = open_marts(spark, data_dir)
-    return slots.poll_grid(marts.silver, marts.dimension)
+    return slots.poll_grid(marts.silver, marts.dimension, slot_s=marts.interval_s)
 
 
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of slots in which an interface was not polled."""
-    return slots.poll_gaps(open_marts(spark, data_dir).intervals.rows)
+    marts = open_marts(spark, data_dir)
+    return slots.poll_gaps(marts.intervals.rows, slot_s=marts.interval_s)
 
 
 def slot_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread unevenly polled traffic over aligned 5-minute slots."""
-    return slots.resample(open_marts(spark, data_dir).intervals.rows)
+    marts = open_marts(spark, data_dir)
+    return slots.resample(marts.intervals.rows, slot_s=marts.interval_s)

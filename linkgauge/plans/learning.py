@@ -15,12 +15,14 @@ TRAINING_CUTOFF = datetime(2026, 4, 1)
 
 def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each interface's normal rate by discarding spikes until none is left."""
-    return baseline.clipped_baseline(open_marts(spark, data_dir).intervals)
+    marts = open_marts(spark, data_dir)
+    return baseline.clipped_baseline(marts.intervals, interval_s=marts.interval_s)
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the intervals that are far from usual for their interface and hour of the day."""
-    return changes.traffic_anomalies(open_marts(spark, data_dir).intervals)
+    marts = open_marts(spark, data_dir)
+    return changes.traffic_anomalies(marts.intervals, interval_s=marts.interval_s)
 
 
 def level_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +53,5 @@ def reboot_classifier(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Tell reboots from wraps by the counters alone, for devices that report no uptime."""
-    return classifiers.classify_reboots(open_marts(spark, data_dir).intervals, cutoff)
+    marts = open_marts(spark, data_dir)
+    return classifiers.classify_reboots(marts.intervals, cutoff, marts.modulus)

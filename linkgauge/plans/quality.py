@@ -109,7 +109,8 @@ def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up gold in one row of control figures."""
-    return control.gold_totals(open_marts(spark, data_dir).gold)
+    marts = open_marts(spark, data_dir)
+    return control.gold_totals(marts.gold, marts.interval_s)
 
 
 def delta_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,19 +7,33 @@ them by arrival. ``linkgauge.streaming`` runs the same tables continuously on an
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from linkgauge.jobs.backfill import archived_polls, backfill
 from linkgauge.jobs.checks import check, gate
 from linkgauge.jobs.incremental import EditedDimension, IncrementalGold, IncrementalSilver
-from linkgauge.marts import open_marts
+from linkgauge.jobs.retention import GoldHistory
+from linkgauge.jobs.uploads import UploadLoader
+from linkgauge.marts import Marts, open_marts
 from linkgauge.operators.edits import dimension_history, valid_edits
 from linkgauge.sources.inputs import input_pattern, read_input
-from linkgauge.sources.scratch import scratch_folder
+from linkgauge.sources.scratch import materialize, scratch_folder
+from linkgauge.sources.tables import Tables
 from linkgauge.streaming.counters import CongestionAlerts, LiveIntervals
 from linkgauge.streaming.ingest import LiveBronze, hourly_arrivals
 from linkgauge.streaming.live import DeviceHealth, LatestReadings, LiveSilver, LiveTable
 from linkgauge.streaming.runner import poll_stream
 
+# By default, history keeps every interval from the first day on, and hours from the second.
+INTERVALS_FROM = date(2026, 4, 1)
+HOURS_FROM = date(2026, 3, 31)
+
+
+def _gold_table(marts: Marts, folder: str) -> IncrementalGold:
+    return IncrementalGold(marts.spark, folder, marts.dimension, marts.modulus, marts.interval_s)
+
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return poll_stream(spark, input_pattern(data_dir, "if_polls"))
@@ -42,11 +56,42 @@ def silver_incremental_merge(
 def gold_incremental(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Update a stored gold table day by day, repairing the intervals that late polls split."""
     marts = open_marts(spark, data_dir)
-    table = IncrementalGold(spark, work_dir or scratch_folder(spark, "gold"), marts.dimension)
+    table = _gold_table(marts, work_dir or scratch_folder(spark, "gold"))
     table.catch_up(marts.input("if_polls"))
     return table.gold()
 
 
+def archive_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Add the polls of archived files and uploads to stored silver and gold, and return gold.
+
+    ``work_dir`` may be that of ``gold_incremental``. A new one is first given the live polls.
+    """
+    marts, folder = open_marts(spark, data_dir), work_dir or scratch_folder(spark, "backfill")
+    table = _gold_table(marts, folder)
+    if not table.tables.committed:
+        table.insert(marts.silver)
+    staged, loader = marts.input("stage_files"), UploadLoader(spark, f"{folder}/uploads")
+    loader.load(staged)
+    loaded = staged.join(loader.ledger().where("status = 'loaded'"), "upload_id", "semi")
+    backfill(table, archived_polls(marts.input("poll_lines"), loaded), Tables(spark, folder))
+    return table.gold()
+
+
+def gold_retention(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    intervals_from: date = INTERVALS_FROM,
+    hours_from: date = HOURS_FROM,
+) -> DataFrame:
+    """Age stored gold into hourly and then daily history, and return the rows of all tiers."""
+    marts = open_marts(spark, data_dir)
+    history = GoldHistory(spark, work_dir or scratch_folder(spark, "history"), marts.interval_s)
+    history.admit(marts.gold if marts.is_stored else materialize(marts.gold))
+    history.age(intervals_from, hours_from)
+    return history.read()
+
+
 def dim_interface_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -7,10 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkgauge.functions.clock import HOUR_S, seconds_between, slot_start, time_literal
+from linkgauge.functions.clock import (
+    EARLIEST_REAL_TIME,
+    HOUR_S,
+    is_real_time,
+    seconds_between,
+    slot_start,
+)
 from linkgauge.functions.counters import COUNTER_32, mbps, unwrap
 from linkgauge.functions.expressions import derive, named
-from linkgauge.operators.intervals import build_gold
+from linkgauge.operators.intervals import POLL_ORDER, build_gold, differences
 from linkgauge.operators.series import Series, as_of, greatest, total
 from linkgauge.operators.skew import Groups
 from linkgauge.schemas import INTERFACE, RATED_INTERFACE
@@ -19,16 +25,14 @@ from linkgauge.sources.scratch import materialize
 # SNMP counts uptime in 32-bit hundredths of a second, which run out after 497 days.
 UPTIME_PERIOD_S = COUNTER_32 // 100
 
-# A poll dated before this comes from a device whose clock had not been set.
-EARLIEST_REAL_TIME = datetime(2000, 1, 1)
-
 
 def overload_causes(intervals: Series, dimension: DataFrame) -> DataFrame:
     """The intervals above 100% of their rated speed, each with the first cause that fits.
 
-    * ``restart``: the counter fell, and the uptime is unknown or shorter than the interval;
+    * ``restart``: the counter fell, and the uptime is shorter than the interval;
     * ``missed_polls``: over the time that really passed, the rate is within the rating;
     * ``rating_too_low``: it is within the speed that the port itself reports;
+    * ``unconfirmed_restart``: the counter fell, but there is no uptime to tell why;
     * ``bad_reading``: none of these, so one of the two readings is likely damaged.
     """
     evidence = ("poll_id", "elapsed_s", "raw_in", "sys_uptime_s", "if_speed_mbps")
@@ -37,9 +41,10 @@ def overload_causes(intervals: Series, dimension: DataFrame) -> DataFrame:
         real_mbps=mbps("in_octets_delta", "elapsed_s"),
     )
     cause = """CASE
-        WHEN raw_in < 0 AND (sys_uptime_s >= elapsed_s) IS NOT TRUE THEN 'restart'
+        WHEN raw_in < 0 AND sys_uptime_s < elapsed_s THEN 'restart'
         WHEN real_mbps <= rated_mbps THEN 'missed_polls'
         WHEN real_mbps <= if_speed_mbps THEN 'rating_too_low'
+        WHEN raw_in < 0 AND sys_uptime_s IS NULL THEN 'unconfirmed_restart'
         ELSE 'bad_reading'
     END"""
     return overloads.select(
@@ -67,10 +72,13 @@ def uptime_rollovers(
     )
 
 
-def stuck_counters(intervals: Series, shortest_s: int = HOUR_S) -> DataFrame:
-    """Stretches in which a port was up and neither counter moved: a hung agent or a dead link."""
+def stuck_counters(silver: DataFrame, interfaces: Groups, shortest_s: int = HOUR_S) -> DataFrame:
+    """Stretches in which every poll found a port up and no counter moved: a hung agent, say."""
+    polls = Series.of(silver.where("poll_ts IS NOT NULL"), interfaces, POLL_ORDER)
+    is_stuck = "status_before = 'up' AND admin_status = 'up' AND raw_in = 0 AND raw_out = 0"
     runs = (
-        intervals.derive(is_stuck="(admin_status = 'up' AND raw_in = 0 AND raw_out = 0) IS TRUE")
+        differences(polls.previous(status_before="admin_status"))
+        .derive(is_stuck=f"({is_stuck}) IS TRUE")
         .running(run=total("int(NOT is_stuck)"))
         .where("is_stuck")
     )
@@ -86,7 +94,7 @@ def repair_poll_times(winners: DataFrame, earliest: datetime = EARLIEST_REAL_TIM
     last boot that leaves it time to arrive when it did. Without such a boot it stays undated.
     """
     uptime = F.expr("INTERVAL 1 SECOND * sys_uptime_s")
-    is_undated = ~(F.col("poll_ts") >= time_literal(earliest)).eqNullSafe(True)
+    is_undated = ~is_real_time("poll_ts", earliest)
     latest_time = F.when(is_undated, F.col("received_at")).otherwise(F.col("poll_ts"))
     poll = F.when(is_undated, F.struct("poll_id", *INTERFACE, "poll_ts", "sys_uptime_s"))
     # Dated polls shrink to one row per device and boot time before anything is stored.

@@ -12,12 +12,14 @@ from linkgauge.functions.clock import seconds_between
 from linkgauge.functions.expressions import named
 from linkgauge.functions.parsing import parse
 from linkgauge.functions.text import is_padded
-from linkgauge.operators.cleaning import cast_columns, parsed_fields, winning_copies
+from linkgauge.operators.cleaning import cast_columns, parsed_fields
 from linkgauge.operators.landing import blank_to_null
 from linkgauge.operators.quantiles import aggregate_quantiles, median
+from linkgauge.operators.relational import first_per_key
 from linkgauge.operators.series import Series, greatest
 from linkgauge.operators.skew import Groups
 from linkgauge.schemas import INTERFACE, POLL
+from linkgauge.sources.scratch import materialize
 
 # 2^15 registers give the distinct counts a standard error of about 0.6%.
 _SKETCH_BITS = 15
@@ -115,21 +117,26 @@ def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
 
 
 def file_provenance(bronze: DataFrame) -> DataFrame:
-    """Per delivered file: what it brought, and how much of that reached silver."""
-    brought = (
+    """Per delivered file: what it brought, and how much of that reached silver.
+
+    The feed is hashed and parsed once, down to one row for each distinct row of a file.
+    """
+    versions = materialize(
         cast_columns(bronze, POLL)
-        .groupBy("source_file")
-        .agg(
-            *named(
-                first_received_at="min(received_at)",
-                row_count="count(*)",
-                distinct_rows="count(DISTINCT unhex(_row_hash))",
-                min_poll_ts="min(poll_ts)",
-                max_poll_ts="max(poll_ts)",
-            )
+        .groupBy("source_file", "poll_id", F.unhex("_row_hash").alias("digest"))
+        .agg(*named(copies="count(*)", received_at="min(received_at)", poll_ts="min(poll_ts)"))
+    )
+    brought = versions.groupBy("source_file").agg(
+        *named(
+            first_received_at="min(received_at)",
+            row_count="sum(copies)",
+            distinct_rows="count(DISTINCT digest)",
+            min_poll_ts="min(poll_ts)",
+            max_poll_ts="max(poll_ts)",
         )
     )
-    kept = winning_copies(bronze, "source_file").groupBy("source_file").agg(*named(kept="count(*)"))
+    winners = first_per_key(versions, ["poll_id"], ["received_at", "digest", "source_file"])
+    kept = winners.groupBy("source_file").agg(*named(kept="count(*)"))
     return brought.join(kept, "source_file", "left").selectExpr(
         "source_file",
         "first_received_at",

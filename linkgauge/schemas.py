@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
+WIDE = T.DecimalType(38)
 DOUBLE = T.DoubleType()
 FLAG = T.BooleanType()
 DATE = T.DateType()

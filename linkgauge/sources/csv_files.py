@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkgauge.sources.inputs import EVERY_FILE
-
 # RFC 4180 quoting, with no trimming in either direction.
 _DIALECT = {
     "header": True,
@@ -17,63 +16,66 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A quoted value may hold a line break, so a file cannot be split between readers.
-# The writer bounds the files instead.
-_READ = {**_DIALECT, "multiLine": True}
+# A file in which a quoted value holds a line break has one reader. So the writer bounds its files.
 RECORDS_PER_FILE = 1_000_000
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 NULL_TOKEN = "NULL"
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 
-def csv_writer(rows: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> DataFrameWriter:
-    """A writer in this dialect; 0 records per file means no bound."""
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer in this dialect."""
     return rows.write.format("csv").options(
-        **_DIALECT, timestampNTZFormat=TIME_FORMAT, maxRecordsPerFile=records_per_file
+        **_DIALECT, timestampNTZFormat=TIME_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE
     )
 
 
 def write_csv(
-    rows: DataFrame,
-    folder: str,
-    records_per_file: int = RECORDS_PER_FILE,
-    partition_by: Sequence[str] = (),
+    rows: DataFrame, folder: str, header: bool = True, partition_by: Sequence[str] = ()
 ) -> None:
     """Make ``rows`` the whole content of ``folder``."""
-    writer = csv_writer(rows, records_per_file).option("partitionOverwriteMode", "static")
+    writer = csv_writer(rows).options(header=header, partitionOverwriteMode="static")
     writer.mode("overwrite").partitionBy(*partition_by).save(folder)
 
 
-def read_raw_csv(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+def can_split(spark: SparkSession, path: str) -> bool:
+    """Whether each line is one record, so that many readers can share a file of any size.
+
+    Such readers skip a line of spaces, so that rules them out too.
+    """
+    line = F.col("value")
+    unfinished = line.contains('"') & ~line.rlike(_WHOLE_RECORD)
+    only_spaces = (line < "!") & line.rlike(r"\A[\x00-\x20]+\z")
+    return spark.read.text(path).where(unfinished | only_spaces).count() == 0
+
+
+def read_raw_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, split: bool = False
+) -> DataFrame:
     """Read every record, ragged or not. Without a schema the header names all-text columns.
 
     A file whose header names other columns, or has them in another order, fails the job.
+    Set ``split`` for files that ``can_split``.
     """
-    return spark.read.options(**_READ, enforceSchema=False).csv(folder, schema=schema)
+    reader = spark.read.options(**_DIALECT, multiLine=not split, enforceSchema=False)
+    return reader.csv(path, schema=schema)
 
 
-def count_records(spark: SparkSession, folder: str) -> int:
+def count_records(spark: SparkSession, path: str) -> int:
     """The number of records that the files really hold, headers excluded."""
-    return spark.read.options(**_READ).csv(folder, schema="first_field string").count()
-
-
-def _typed_options(null_token: str) -> dict:
-    return {**_READ, "mode": "FAILFAST", "nullValue": null_token, "emptyValue": null_token}
+    reader = spark.read.options(**_DIALECT, multiLine=not can_split(spark, path))
+    return reader.csv(path, schema="first_field string").count()
 
 
 def read_typed_csv(
-    spark: SparkSession, folder: str, schema: StructType, null_token: str = ""
+    spark: SparkSession, path: str, schema: StructType, null_token: str = "", split: bool = False
 ) -> DataFrame:
     """Read fields by position into declared types, and fail on a record that does not fit.
 
     Empty fields and fields equal to ``null_token`` are null, quoted or not.
     """
-    return spark.read.options(**_typed_options(null_token)).csv(folder, schema=schema)
-
-
-def stream_typed_csv(
-    spark: SparkSession, folder: str, schema: StructType, null_token: str = ""
-) -> DataFrame:
-    """``read_typed_csv`` as a stream of the files that appear in ``folder``."""
-    reader = spark.readStream.options(**_typed_options(null_token), **EVERY_FILE)
-    return reader.csv(folder, schema=schema)
+    reader = spark.read.options(**_DIALECT, multiLine=not split, mode="FAILFAST")
+    return reader.csv(path, schema=schema, nullValue=null_token, emptyValue=null_token)

@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 2**20
+
+
+class File(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
+
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,42 +38,63 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    filesystem, location = _locate(spark, folder)
-    return len(filesystem.listStatus(location)) if filesystem.exists(location) else 0
-
-
-def first_match(spark: SparkSession, folder: str, pattern: str) -> str:
-    """The path of an entry of ``folder`` whose name matches the glob ``pattern``."""
-    filesystem, location = _locate(spark, folder)
-    matches = filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    if not len(matches):
-        raise FileNotFoundError(f"{folder}/{pattern}")
-    return matches[0].getPath().toString()
+def data_files(spark: SparkSession, path: str) -> list[File]:
+    """The file ``path``, or the files that Spark would read in that folder, by name."""
+    filesystem, location = _locate(spark, path)
+    visible = _java(spark, "org.apache.hadoop.fs.GlobFilter")("[!._]*")
+    return sorted(
+        File(status.getPath().toString(), status.getLen(), status.getModificationTime())
+        for status in filesystem.listStatus(location, visible)
+    )
 
 
 def first_line(spark: SparkSession, path: str) -> str:
     filesystem, location = _locate(spark, path)
-    io = spark._jvm.java.io
-    reader = io.BufferedReader(io.InputStreamReader(filesystem.open(location), "UTF-8"))
-    try:
-        return reader.readLine()
-    finally:
-        reader.close()
+    text = _java(spark, "java.io.InputStreamReader")(filesystem.open(location), "UTF-8")
+    with closing(_java(spark, "java.io.BufferedReader")(text)) as reader:
+        return reader.readLine() or ""
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if it is already there."""
-    filesystem, location = _locate(spark, path)
-    filesystem.create(location, False).close()
+def read_note(spark: SparkSession, path: str) -> dict:
+    """What ``write_note`` left at ``path``; nothing if the file is missing or empty."""
+    return json.loads(exists(spark, path) and first_line(spark, path) or "{}")
+
+
+def write_note(spark: SparkSession, path: str, note: dict, replace: bool = False) -> None:
+    """Store a little JSON. A new note appears whole, and fails if there is one already."""
+    if not replace and exists(spark, path):
+        raise FileExistsError(path)
+    filesystem, location = _locate(spark, path if replace else f"{path}.draft")
+    with closing(filesystem.create(location, True)) as stream:
+        stream.write(json.dumps(note).encode())
+    if not replace:
+        rename(spark, f"{path}.draft", path)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    filesystem, location = _locate(spark, source)
-    if not filesystem.rename(location, _locate(spark, target)[1]):
+    (filesystem, location), (_, destination) = _locate(spark, source), _locate(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    if not filesystem.rename(location, destination):
         raise OSError(f"could not rename {source} to {target}")
 
 
+def join_files(spark: SparkSession, head: str, parts: Sequence[str], target: str) -> None:
+    """Turn ``parts``, which the caller has just written, into one file that begins with ``head``.
+
+    The bytes stream through a small buffer, and ``target`` appears only when it is whole.
+    """
+    copy = _java(spark, "org.apache.hadoop.io.IOUtils").copyBytes
+    filesystem, draft = _locate(spark, f"{target}.draft")
+    with closing(filesystem.create(draft, False, _COPY_BUFFER_BYTES)) as joined:
+        joined.write(head.encode())
+        for part in parts:
+            _, source = _locate(spark, part)
+            with closing(filesystem.open(source, _COPY_BUFFER_BYTES)) as stream:
+                copy(stream, joined, _COPY_BUFFER_BYTES)
+            filesystem.delete(source, False)
+    rename(spark, f"{target}.draft", target)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder in ``parent``. It alone is removed when Spark exits."""
     path = f"{parent}/{label}-{uuid.uuid4().hex}"

@@ -1,14 +1,20 @@
-"""Stored Parquet tables: those replaced as a whole, and those that grow batch by batch."""
+"""Stored Parquet tables: those replaced as a whole, and those that change batch by batch."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkgauge.schemas import LONG, MARTS, layout
+from linkgauge.functions.clock import POLL_INTERVAL_S
+from linkgauge.functions.counters import COUNTER_32
+from linkgauge.schemas import DATE, LONG, MARTS, TEXT, layout
 from linkgauge.sources import filesystem
 from linkgauge.sources.inputs import small_table
 
@@ -17,16 +23,44 @@ from linkgauge.sources.inputs import small_table
 class Tables:
     """Tables under one folder, registered in the catalog if a ``database`` is given.
 
-    ``names`` gives a table another stored name, for example to share a database.
+    Runs can share the folder: the tables of one with a ``run_name`` end in that name. ``names``
+    gives a table any other stored name. ``interval_s`` and ``modulus`` say how the polls were
+    taken, which every report on the tables has to know.
     """
 
     spark: SparkSession
     folder: str
     database: str | None = None
     names: Mapping[str, str] = field(default_factory=dict)
+    run_name: str | None = None
+    interval_s: int = POLL_INTERVAL_S
+    modulus: int = COUNTER_32
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, run_name: str | None = None) -> Tables:
+        """A run's tables, with the names and settings that it stored beside them."""
+        settings = filesystem.read_note(spark, cls(spark, folder, run_name=run_name)._settings_file)
+        return cls(spark, folder, run_name=run_name, **settings)
+
+    def save_settings(self) -> None:
+        settings = {
+            "database": self.database,
+            "names": dict(self.names),
+            "interval_s": self.interval_s,
+            "modulus": self.modulus,
+        }
+        filesystem.write_note(self.spark, self._settings_file, settings, replace=True)
+
+    def working(self) -> Tables:
+        """The place for tables that only pass from one stage of this run to the next."""
+        return Tables(self.spark, f"{self.folder}/working/{self.name('silver_poll')}")
+
+    @property
+    def _settings_file(self) -> str:
+        return f"{self.path('settings')}.json"
 
     def name(self, table: str) -> str:
-        return self.names.get(table, table)
+        return self.names.get(table, f"{table}_{self.run_name}" if self.run_name else table)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{self.name(table)}"
@@ -36,9 +70,10 @@ class Tables:
         return reader.parquet(self.path(table))
 
     def create_views(self) -> None:
-        """Make the three marts available to ``spark.sql`` under their standard names."""
+        """Make the three marts available to ``spark.sql``, by standard and by stored name."""
         for table in MARTS:
-            self.read(table).createOrReplaceTempView(table)
+            for name in {table, self.name(table)}:
+                self.read(table).createOrReplaceTempView(f"`{name}`")
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the table's whole content and return the stored table."""
@@ -60,7 +95,8 @@ class BatchTables:
     A batch that was interrupted is invisible, and the next attempt writes over it.
 
     A *log* gains rows with every batch. A *snapshot* is written anew by every batch; a few
-    folders take turns to hold it, so that old versions do not pile up.
+    folders take turns to hold it, so that old versions do not pile up. The *state* is a little
+    JSON in the marker.
     """
 
     SNAPSHOT_FOLDERS = 3
@@ -71,27 +107,56 @@ class BatchTables:
 
     @property
     def committed(self) -> int:
-        """The number of committed batches, which is also the number of the open one."""
-        return filesystem.count_entries(self.spark, f"{self.folder}/commits")
+        """The number of committed batches, which is also the number of the open one.
+
+        Markers are numbered without gaps, so a few probes find the last one without a listing.
+        """
+
+        def is_open(batch: int) -> bool:
+            return not filesystem.exists(self.spark, self._marker(batch))
+
+        beyond = 1
+        while not is_open(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=is_open)
+
+    @property
+    def state(self) -> dict:
+        return filesystem.read_note(self.spark, self._marker(self.committed - 1))
 
-    def commit(self) -> None:
-        filesystem.create_marker(self.spark, f"{self.folder}/commits/{self.committed}")
+    def commit(self, **changes) -> None:
+        """Make the open batch count, together with ``changes`` to the state."""
+        filesystem.write_note(self.spark, self._marker(self.committed), self.state | changes)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the open batch's part of a log, and return that part as stored."""
         return self._write(f"{table}/batch={self.committed}", rows, partition_by)
 
-    def log(self, table: str, schema: StructType, include_open: bool = False) -> DataFrame:
+    def log(self, table: str, schema: StructType) -> DataFrame:
         """The rows of a log, each with the number of its ``batch``."""
-        schema = layout(schema, batch=LONG)
-        batches = self.committed + include_open
-        if not batches or not filesystem.exists(self.spark, f"{self.folder}/{table}"):
-            return small_table(self.spark, [], schema)
-        return self._read(table, schema).where(f"batch < {batches}")
+        return self._log_before(self.committed, table, layout(schema, batch=LONG))
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def compact(
+        self,
+        table: str,
+        schema: StructType,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Rewrite a log into few files, and with ``merge`` into few rows, for readers to take.
+
+        The folders of the batches so far are not read again, and may then be removed.
+        """
+        batches, compacted = self.committed, self._compacted(table)
+        rows = self._log_before(batches, table, layout(schema, batch=LONG))
+        if merge:
+            rows = merge(rows).withColumn("batch", F.lit(batches - 1).cast(LONG))
+        compacted.replace(table, rows.hint("rebalance", *partition_by), partition_by)
+        compacted.commit(batches=batches)
+
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the open batch's version of a snapshot, and return it as stored."""
-        return self._write(self._snapshot_folder(table, self.committed), rows, ())
+        return self._write(self._snapshot_folder(table, self.committed), rows, partition_by)
 
     def snapshot(self, table: str, schema: StructType) -> DataFrame:
         """A snapshot as the last committed batch left it."""
@@ -100,6 +165,19 @@ class BatchTables:
             return small_table(self.spark, [], schema)
         return self._read(self._snapshot_folder(table, batches - 1), schema)
 
+    def _log_before(self, end: int, table: str, schema: StructType) -> DataFrame:
+        compacted, base = self._compacted(table), f"{self.folder}/{table}"
+        parts = (f"{base}/batch={batch}" for batch in range(compacted.state.get("batches", 0), end))
+        written = [part for part in parts if filesystem.exists(self.spark, part)]
+        recent = _read_partitions(self.spark, base, written, schema)
+        return recent.unionByName(compacted.snapshot(table, schema))
+
+    def _compacted(self, table: str) -> BatchTables:
+        return BatchTables(self.spark, f"{self.folder}/compacted_{table}")
+
+    def _marker(self, batch: int) -> str:
+        return f"{self.folder}/commits/{batch}"
+
     def _snapshot_folder(self, table: str, batch: int) -> str:
         return f"{table}/version-{batch % self.SNAPSHOT_FOLDERS}"
 
@@ -110,3 +188,98 @@ class BatchTables:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(f"{self.folder}/{part}")
         return self._read(part, rows.schema)
+
+
+class DayTable:
+    """One of ``tables`` with a column ``day``, in which a batch replaces only the days it changes.
+
+    Each day has two folders that take turns, and the state says which of them is current.
+    """
+
+    def __init__(self, tables: BatchTables, name: str, schema: StructType):
+        self.tables = tables
+        self.name = name
+        self.schema = layout(schema, day=DATE)
+        self.folder = f"{tables.folder}/{name}"
+
+    def read(self, days: Iterable[str] | None = None) -> DataFrame:
+        """The rows of ``days``, or all rows, as committed."""
+        sides = self._sides()
+        return self._read(sides if days is None else {d: sides[d] for d in days if d in sides})
+
+    def replace(self, days: Sequence[str], rows: DataFrame) -> tuple[DataFrame, dict]:
+        """Write the new rows of ``days``. Return them as stored, and the state to commit."""
+        current = self._sides()
+        spare = {day: 1 - current.get(day, 1) for day in days}
+        on_second_side = F.col("day").cast("string").isin([day for day in days if spare[day]])
+        writer = rows.withColumn("side", on_second_side.cast("int")).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("side", "day")
+        writer.parquet(self.folder)
+        return self._read(spare), {self.name: current | spare}
+
+    def _sides(self) -> dict[str, int]:
+        return self.tables.state.get(self.name, {})
+
+    def _read(self, sides: Mapping[str, int]) -> DataFrame:
+        parts = [f"{self.folder}/side={side}/day={day}" for day, side in sides.items()]
+        return _read_partitions(self.tables.spark, self.folder, parts, self.schema)
+
+
+def days_in(rows: DataFrame) -> list[str]:
+    """The values of the column ``day``. The calendar bounds them, however many rows there are."""
+    return [day for (day,) in rows.select(F.col("day").cast("string")).distinct().collect()]
+
+
+class KeyLog:
+    """One of ``tables`` that holds the text column ``key`` in hash buckets.
+
+    Rows are checked against it by shuffling only them, however many keys have been stored.
+    Spark learns of buckets only from its catalog, so the folder is registered while in use.
+    """
+
+    def __init__(self, tables: BatchTables, name: str, buckets: int):
+        self.tables = tables
+        self.spark = tables.spark
+        self.folder = filesystem.absolute(self.spark, f"{tables.folder}/{name}")
+        self.buckets = buckets
+
+    def append(self, rows: DataFrame) -> None:
+        """Write the open batch's keys."""
+        writer = rows.select("key").repartition(self.buckets, "key").write.format("parquet")
+        writer = writer.bucketBy(self.buckets, "key").sortBy("key").mode("overwrite")
+        with self._catalog_name() as name:
+            writer.saveAsTable(name, path=f"{self.folder}/batch={self.tables.committed}")
+
+    @contextmanager
+    def lacking(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The ``rows`` whose key has not been committed, for use inside the block."""
+        batches = self.tables.committed
+        if not batches:
+            yield rows
+            return
+        with self._catalog_name() as name:
+            location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(
+                f"""CREATE TABLE {name} ({layout(key=TEXT, batch=LONG).toDDL()}) USING parquet
+                PARTITIONED BY (batch) CLUSTERED BY (key) INTO {self.buckets} BUCKETS
+                LOCATION '{location}'"""
+            )
+            self.spark.catalog.recoverPartitions(name)
+            stored = self.spark.table(name).where(f"batch < {batches}")
+            yield rows.join(stored, "key", "anti")
+
+    @contextmanager
+    def _catalog_name(self) -> Iterator[str]:
+        name = f"linkgauge_keys_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _read_partitions(
+    spark: SparkSession, base: str, parts: Sequence[str], schema: StructType
+) -> DataFrame:
+    if not parts:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", base).parquet(*parts).select(*schema.names)

@@ -43,9 +43,12 @@ class LiveIntervals(LiveTable):
         accepted = self.tables.log("accepted_polls", ACCEPTED_POLL)
         return accepted.where("bucket_start IS NOT NULL").select(*INTERVAL.names)
 
+    def compact(self) -> None:
+        self.tables.compact("accepted_polls", ACCEPTED_POLL)
+
     def _apply(self, batch: DataFrame) -> None:
         last_readings = self.tables.snapshot("last_readings", READING)
-        arrived = cast_columns(land_polls(batch, grouped_by=INTERFACE), POLL).selectExpr(
+        arrived = cast_columns(land_polls(batch), POLL).selectExpr(
             *READING.names, "received_at", "unhex(_row_hash) AS digest"
         )
         # A stored reading has no arrival time, which puts it ahead of the batch's rows.
@@ -88,6 +91,10 @@ class CongestionAlerts(LiveIntervals):
     def read(self) -> DataFrame:
         return self.tables.log("alerts", ALERT).drop("batch")
 
+    def compact(self) -> None:
+        super().compact()
+        self.tables.compact("alerts", ALERT)
+
     def open_alerts(self) -> DataFrame:
         return self.tables.snapshot("open_alerts", ALERT)
 

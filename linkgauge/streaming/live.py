@@ -1,7 +1,8 @@
 """Tables that a poll stream keeps up to date.
 
 No poll is ever too late for these tables, so they have no watermark. The work of a batch
-depends on what it brings and on the size of the network, not on how long the stream has run.
+depends on what it brings and on the size of the network. Each batch leaves files that readers
+must open, until the table is compacted.
 """
 
 from __future__ import annotations
@@ -16,10 +17,8 @@ from linkgauge.functions.expressions import derive, named
 from linkgauge.functions.parsing import parse_time
 from linkgauge.operators.cleaning import cast_columns
 from linkgauge.operators.landing import land_polls
-from linkgauge.operators.relational import first_per_key, on_days_of
-from linkgauge.schemas import DATE, INTERFACE, LONG, POLL, TEXT, TIME, layout
-from linkgauge.sources import filesystem
-from linkgauge.sources.inputs import small_table
+from linkgauge.operators.relational import first_per_key
+from linkgauge.schemas import INTERFACE, LONG, POLL, TEXT, TIME, layout
 from linkgauge.sources.tables import BatchTables
 from linkgauge.streaming.runner import Progress, run_stream
 
@@ -48,8 +47,8 @@ class LiveTable(ABC):
         """The steps that run as part of the stream, and so can use its state store."""
         return stream
 
-    def _publish(self) -> None:
-        """Show a committed batch to readers. After a stop this runs again for the same batch."""
+    def compact(self) -> None:
+        """Gather what the batches so far have written, so that reading the table stays cheap."""
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply the next batch, or let the last one pass again without effect."""
@@ -62,7 +61,6 @@ class LiveTable(ABC):
             batch.write.format("noop").mode("overwrite").save()
         else:
             raise RuntimeError(f"the checkpoint and the tables in {self.folder} do not match")
-        self._publish()
 
 
 class LiveSilver(LiveTable):
@@ -76,6 +74,9 @@ class LiveSilver(LiveTable):
     def read(self) -> DataFrame:
         return self.tables.log("silver_poll", POLL).drop("batch")
 
+    def compact(self) -> None:
+        self.tables.compact("silver_poll", POLL)
+
     def _prepare(self, stream: DataFrame) -> DataFrame:
         copies = cast_columns(land_polls(stream), POLL).selectExpr(
             *POLL.names, "received_at", "unhex(_row_hash) AS digest"
@@ -98,7 +99,7 @@ class LiveSilver(LiveTable):
 
 
 class DeviceHealth(LiveTable):
-    """Hourly counts per device, in a table of which a batch rewrites only the days it touches."""
+    """Hourly counts per device. A batch appends only its own counts, and reading adds them up."""
 
     COUNTS = layout(
         device_id=TEXT,
@@ -107,40 +108,28 @@ class DeviceHealth(LiveTable):
         down_polls=LONG,
         unreadable_polls=LONG,
         min_uptime_s=LONG,
-        day=DATE,
     )
 
     def read(self) -> DataFrame:
-        return self._stored().drop("day")
+        return self._summed(self.tables.log("device_health", self.COUNTS))
 
-    def _stored(self) -> DataFrame:
-        path = f"{self.folder}/device_health"
-        if not filesystem.exists(self.spark, path):
-            return small_table(self.spark, [], self.COUNTS)
-        return self.spark.read.schema(self.COUNTS).parquet(path)
+    def compact(self) -> None:
+        self.tables.compact("device_health", self.COUNTS, self._summed)
 
     def _apply(self, batch: DataFrame) -> None:
         polls = derive(
             cast_columns(land_polls(batch), POLL),
             hour_start=slot_start("poll_ts", HOUR_S),
-            day="date(poll_ts)",
             polls="int(poll_ts IS NOT NULL)",
             down_polls="int(admin_status <=> 'down')",
             unreadable_polls="int(in_octets IS NULL OR out_octets IS NULL)",
             min_uptime_s="sys_uptime_s",
         )
-        added = self.tables.replace("batch_counts", self._summed(polls).where("polls > 0"))
-        before = self._stored().where(on_days_of(added, "day"))
-        self.tables.replace("changed_days", self._summed(before.unionByName(added)))
-
-    def _publish(self) -> None:
-        writer = self.tables.snapshot("changed_days", self.COUNTS).write.partitionBy("day")
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{self.folder}/device_health")
+        self.tables.append("device_health", self._summed(polls).where("polls > 0"))
 
     @staticmethod
     def _summed(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("device_id", "hour_start", "day").agg(
+        return counts.groupBy("device_id", "hour_start").agg(
             *named(
                 polls="sum(polls)",
                 down_polls="sum(down_polls)",

@@ -10,9 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from linkgauge.schemas import DELIVERED_POLL
 from linkgauge.sources.inputs import EVERY_FILE
 
+_PROGRESS_EVERY_S = 5
+
 
 class Progress(NamedTuple):
-    """What a run took in, as far back as Spark keeps progress reports.
+    """What a run took in.
 
     A batch starts only for files that no earlier run has seen, so 0 batches means 0 files.
     """
@@ -41,9 +43,13 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = No
     """Catch up and stop, or with ``every``, such as '1 minute', keep running until stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    # Spark keeps only the latest progress reports, so they are gathered as the stream runs.
+    rows_by_batch, ended = {}, False
     try:
-        query.awaitTermination()
+        while not ended:
+            ended = query.awaitTermination(_PROGRESS_EVERY_S)
+            reports = (each for each in query.recentProgress if "addBatch" in each.durationMs)
+            rows_by_batch |= {each.batchId: each.numInputRows for each in reports}
     finally:
         query.stop()
-    batches = [report for report in query.recentProgress if "addBatch" in report.durationMs]
-    return Progress(len(batches), sum(report.numInputRows for report in batches))
+    return Progress(len(rows_by_batch), sum(rows_by_batch.values()))

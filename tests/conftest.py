@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from linkgauge import build_session
-from linkgauge.operators.skew import MAX_GROUP_ROWS, SMALL_INPUT_BYTES
+from linkgauge.operators.skew import MAX_GROUP_ROWS
 from tests import samples
 
 
@@ -32,9 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def huge_spark(spark):
-    """Plans as for a huge input: no small-table shortcuts, and groups over 400 rows are cut."""
+    """Plans as for a huge input: nothing is broadcast, and groups over 400 rows are cut."""
     session = spark.newSession()
-    session.conf.set(SMALL_INPUT_BYTES, 0)
     session.conf.set(MAX_GROUP_ROWS, 400)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
@@ -47,6 +46,8 @@ def either_spark(request):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample feeds")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -125,6 +125,10 @@ def _awkward_polls(rng: random.Random) -> list[dict]:
     for key in (("D", "eth1/2"), ("D", "eth1/3")):
         for slot, octets in enumerate([5, 10**9, 2**63 - 1, 3 * 10**9, 7]):
             polls.append(poll(key, START + slot * STEP, octets, octets, 1000 + slot))
+    # At the end of a hot series the counters hang for over an hour, and then the uptime runs out.
+    for slot in range(16):
+        uptime = (WRAP // 100 - 4400 + 300 * slot) % (WRAP // 100)
+        polls.append(poll(("A", "eth1/1"), START + (600 + slot) * STEP, 77, 88, uptime))
     polls += [polls[0]] * 450
     polls += [{**polls[1], **dict.fromkeys(POLL.names)}] * 2
     rng.shuffle(polls)

@@ -65,10 +65,10 @@ def crash_before_commit(batch: int):
     """Expect a job to die once it has written all of ``batch`` except the commit marker."""
     commit = BatchTables.commit
 
-    def commit_or_crash(tables: BatchTables) -> None:
+    def commit_or_crash(tables: BatchTables, **changes) -> None:
         if tables.committed == batch:
             raise Crash("crashed before the commit")
-        commit(tables)
+        commit(tables, **changes)
 
     with mock.patch.object(BatchTables, "commit", commit_or_crash):
         with pytest.raises((Crash, StreamingQueryException), match="crashed before the commit"):

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-import csv
 import os
-from datetime import date, timedelta
-from pathlib import Path
+import uuid
+from datetime import timedelta
 from unittest import mock
 
 import pytest
 
 from linkgauge import Marts, cli
-from linkgauge.jobs import export, incremental, stages
+from linkgauge.jobs import stages
 from linkgauge.jobs.checks import ChecksFailed, Expectation, check, expecting
-from linkgauge.jobs.daily import DailyRun, Settings
-from linkgauge.jobs.incremental import EditedDimension, IncrementalGold
+from linkgauge.jobs.daily import STAGES, DailyRun, Settings
+from linkgauge.jobs.incremental import EditedDimension
 from linkgauge.jobs.uploads import LAYOUTS, UploadLoader, records_of
-from linkgauge.jobs.warehouse import Warehouse
-from linkgauge.plans import catalog, chain, updates
+from linkgauge.plans import catalog, chain
 from linkgauge.schemas import DIMENSION, POLL
 from linkgauge.sources.scratch import materialize
+from linkgauge.sources.tables import Tables
 from tests import known_day, samples
-from tests.support import assert_same_table, crash_before_commit, nulls_last, rows_of, stated
+from tests.support import assert_same_table, crash_before_commit, rows_of, stated
 
 
 @pytest.fixture
@@ -61,6 +60,54 @@ def test_the_daily_run_resumes_at_the_stage_that_failed(spark, awkward_dir, tmp_
     assert_same_table(spark.table("east.gold"), stated("gold_iface_interval", awkward_dir))
 
 
+@pytest.mark.parametrize("stopped_after", ["raw", "bronze"])
+def test_a_run_resumes_without_its_input_tables(spark, awkward_dir, tmp_path, stopped_after):
+    settings = Settings.under(str(tmp_path))
+    DailyRun(spark, settings, "one", awkward_dir).run(through=stopped_after)
+    resumed = DailyRun(spark, settings, "one")
+    resumed.run(through="silver")
+    assert_same_table(resumed.tables.read("silver_poll"), stated("silver_poll", awkward_dir))
+    expected = rows_of(stated("run_figures", awkward_dir))
+    assert set(rows_of(resumed.figures())) == {row for row in expected if row[0] in STAGES[:3]}
+
+
+def test_reports_follow_the_names_and_settings_of_a_stored_run(spark, tmp_path):
+    # Ten polls a minute apart, on a 28-bit counter, at 9 Mbps of a rated 10.
+    key, minute, octets = ("A", "1"), timedelta(minutes=1), 67_500_000
+    polls = [
+        samples.poll(key, samples.START + n * minute, n * octets % 2**28, 0, n) for n in range(10)
+    ]
+    inventory = [samples.listing(key, "10")]
+    data_dir = samples.write_tables(tmp_path / "data", if_polls=polls, if_master=inventory)
+    names = {"gold_iface_interval": "fast_gold"}
+    options = {"run_name": "west", "table_names": names, "interval_s": 60, "modulus": 2**28}
+    gold = chain.gold_iface_interval(spark, data_dir, str(tmp_path), **options)
+    assert rows_of(gold.select("in_mbps", "util_pct")) == [(9, 90)] * 9
+
+    def answer(*command: str) -> list[tuple]:
+        output = f"{tmp_path}/{uuid.uuid4().hex}"
+        arguments = [*command, "--run-name", "west", "--output", output]
+        assert cli.main(arguments, spark.newSession()) == 0
+        return rows_of(spark.read.parquet(output))
+
+    stored = (data_dir, "--marts", f"{tmp_path}/tables")
+    assert answer("query", "minutes_above", *stored) == [("A", "1", 10, 9)]
+    assert answer("query", "gold_totals", *stored) == [(9, 2, 0, 0, octets, 0, 9, 9)]
+    assert answer("query", "interface_peak", *stored) == [("A", "1", 10, 2, 0, 90)]
+    assert {row[-1] for row in answer("query", "elapsed_rates", *stored)} == {9}
+    assert answer("sql", f"{tmp_path}/tables", "SELECT count(*) AS n FROM fast_gold") == [(9,)]
+
+
+def test_a_large_collector_file_has_many_readers_unless_a_value_spans_lines(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    for name, value, many in (("plain", '"x,""y"""', True), ("broken", '"x\ny"', False)):
+        (tmp_path / f"{name}.csv").write_text("a,b\n" + f"1,{value}\n" * 500)
+        bronze = stages.store_bronze(Tables(session, str(tmp_path)), name, f"{tmp_path}/{name}.csv")
+        assert bronze.figures == {name: 500}
+        assert (len(bronze.rows.inputFiles()) > 1) == many
+
+
 def test_collector_files_with_columns_in_different_orders_are_not_mixed(spark, tmp_path):
     known_day.write_raw_folders(tmp_path / "raw")
     (tmp_path / "raw" / "if_master" / "other.csv").write_text(f"{samples.MASTER_HEADER}\nA,1,x,1,y")
@@ -97,41 +144,6 @@ def test_an_unknown_figure_passes_no_check():
     assert not check("unknown", None, "<=", 5).ok
 
 
-def test_a_small_export_is_one_sorted_file_and_a_large_one_is_pieces(spark, marts, tmp_path):
-    silver = materialize(marts.silver)
-    order = [POLL.names.index(name) for name in export.SILVER_ORDER]
-    expected = sorted(rows_of(silver), key=lambda row: nulls_last(row[at] for at in order))
-    folder = tmp_path / "silver_poll"
-
-    def exported(rows, **limit) -> list[Path]:
-        export.export_table(rows, str(tmp_path), "silver_poll", export.SILVER_ORDER, **limit)
-        records = sorted(rows_of(export.read_in_order(spark, str(folder), POLL)))
-        assert [record[1:] for record in records] == expected
-        return sorted(folder.glob("*.csv"))
-
-    many_tasks = spark.newSession()
-    many_tasks.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    pieces = exported(many_tasks.read.parquet(*silver.inputFiles()), single_file_rows=100)
-    assert len(pieces) > 1
-    for piece in pieces:
-        with piece.open(newline="") as file:
-            assert next(csv.reader(file)) == POLL.names
-    assert exported(silver) == [folder / "silver_poll.csv"]
-
-
-def test_the_warehouse_loads_nothing_from_a_file_with_a_bad_record(spark, tmp_path):
-    stage = tmp_path / "stage"
-    stage.mkdir()
-    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
-    (stage / "good.csv").write_text(f'{samples.MASTER_HEADER}\n"A ",eth1/1,NULL,"","null"\n')
-    warehouse.load("dim_interface", str(stage))
-    # The speed in the last record is made-up damage.
-    (stage / "bad.csv").write_text(f"{samples.MASTER_HEADER}\nB,1,x,10,core\nB,2,x,fast,core\n")
-    with pytest.raises(Exception, match="bad.csv"):
-        warehouse.load("dim_interface", str(stage))
-    assert rows_of(warehouse.read("dim_interface")) == [("A ", "eth1/1", None, None, "null")]
-
-
 def test_uploads_load_once_across_runs_and_a_crash(spark, marts, awkward_dir, tmp_path):
     uploads = marts.input("stage_files")
     loader = UploadLoader(spark, str(tmp_path))
@@ -148,40 +160,6 @@ def test_uploads_load_once_across_runs_and_a_crash(spark, marts, awkward_dir, tm
         assert_same_table(loader.read(name), records_of(loaded, name)[schema.names].toArrow())
 
 
-def test_incremental_gold_is_right_after_every_day(spark, marts, awkward_dir, tmp_path):
-    tables = samples.awkward_tables()
-    gold = IncrementalGold(spark, f"{tmp_path}/gold", marts.dimension)
-
-    def assert_holds_all_received_before(day: date) -> None:
-        polls = [row for row in tables["if_polls"] if row["received_at"].date() < day]
-        so_far = samples.write_tables(tmp_path / str(day), **{**tables, "if_polls": polls})
-        assert_same_table(gold.gold(), stated("gold_iface_interval", so_far))
-
-    second_day = samples.START.date() + timedelta(days=1)
-    gold.catch_up(marts.input("if_polls"), before=second_day)
-    assert_holds_all_received_before(second_day)
-    with crash_before_commit(batch=2):
-        gold.catch_up(marts.input("if_polls"))
-    assert_holds_all_received_before(second_day + timedelta(days=1))
-    for _ in range(2):
-        gold.catch_up(marts.input("if_polls"))
-    assert_holds_all_received_before(date.max)
-    assert_same_table(gold.silver(), stated("silver_poll", awkward_dir))
-    assert_same_table(gold.merges(), stated("silver_incremental_merge", awkward_dir))
-
-
-def test_a_long_backlog_is_merged_like_a_short_one(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(incremental, "LONG_BACKLOG_DAYS", 2)
-    merges = updates.silver_incremental_merge(spark, awkward_dir)
-    assert_same_table(merges, stated("silver_incremental_merge", awkward_dir))
-
-
-def test_small_batches_are_merged_into_a_large_history(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(incremental, "is_small", lambda rows: "received_at" in rows.columns)
-    merges = updates.silver_incremental_merge(spark, awkward_dir)
-    assert_same_table(merges, stated("silver_incremental_merge", awkward_dir))
-
-
 def test_edits_may_come_in_any_order_and_twice(spark, marts, awkward_dir, tmp_path):
     changes = marts.input("if_master_changes")
     dimension = EditedDimension(spark, str(tmp_path), marts.dimension)

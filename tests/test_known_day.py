@@ -125,10 +125,10 @@ def test_peaks_from_silver_agree_with_gold(report):
 
 @pytest.mark.parametrize("table", MARTS)
 def test_an_export_loads_into_the_warehouse_once(spark, run, work_dir, tmp_path, table):
-    export = f"{work_dir}/export/{table}"
-    assert Warehouse(spark, str(tmp_path)).load(table, export).batches == 1
+    export = f"{work_dir}/export/{table}/{table}.csv"
+    assert Warehouse(spark, str(tmp_path)).load(table, export).files == 1
     restarted = Warehouse(spark, str(tmp_path))
-    assert restarted.load(table, export).batches == 0
+    assert restarted.load(table, export).files == 0
     assert restarted.read(table).count() == run.tables.read(table).count()
     assert restarted.read(table).exceptAll(run.tables.read(table)).isEmpty()
 

@@ -7,8 +7,8 @@ import re
 import pytest
 
 from linkgauge import Marts
+from linkgauge.jobs.incremental import IncrementalGold
 from linkgauge.marts import MART_DIR
-from linkgauge.operators.skew import SMALL_INPUT_BYTES
 from linkgauge.plans import catalog
 from linkgauge.sources.tables import Tables
 from tests.support import nulls_last, rows_of
@@ -27,7 +27,6 @@ def plan_of(capsys, awkward_dir):
 def even_spark(spark):
     """Plans as for a huge input in which no group is oversized."""
     session = spark.newSession()
-    session.conf.set(SMALL_INPUT_BYTES, 0)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
 
@@ -62,11 +61,28 @@ def test_polls_are_shuffled_once_by_id_and_once_by_interface(even_spark, plan_of
     assert not [step for step in steps if re.search("Broadcast|Cartesian|Python", step)]
 
 
-def test_copies_are_thinned_out_before_the_shuffle(even_spark, plan_of):
-    steps = operators(plan_of(even_spark, "counter_deltas"))
+def test_copies_are_thinned_out_before_the_shuffle(spark, plan_of):
+    steps = operators(plan_of(spark, "counter_deltas"))
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+@pytest.mark.parametrize("name", ["throughput_listing", "file_provenance", "ordered_export"])
+def test_a_report_that_reads_its_rows_twice_does_not_derive_them_twice(spark, plan_of, name):
+    assert "if_polls" not in plan_of(spark, name)
+
+
+def test_neither_a_merge_nor_a_read_shuffles_the_history(even_spark, awkward_dir, tmp_path, capsys):
+    marts = Marts(even_spark, awkward_dir)
+    table = IncrementalGold(even_spark, str(tmp_path), marts.dimension, buckets=3)
+    table.insert(marts.silver)
+    with table.lacking(marts.typed) as new:
+        new.explain("formatted")
+    merge = capsys.readouterr().out
+    assert "Bucketed: true" in merge and operators(merge).count("Exchange") == 1
+    table.gold().explain("formatted")
+    assert set(operators(capsys.readouterr().out)) <= {"Scan", "ColumnarToRow", "Project"}
+
+
 def test_a_report_on_stored_gold_scans_only_what_it_needs(spark, plan_of, awkward_dir, tmp_path):
     Tables(spark, str(tmp_path)).replace("gold_iface_interval", Marts(spark, awkward_dir).gold)
     session = spark.newSession()

@@ -9,13 +9,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from linkgauge.operators import skew
 from linkgauge.operators.quantiles import aggregate_quantiles, median, nearest_rank
 from linkgauge.operators.relational import number_rows
 from linkgauge.operators.series import Series, greatest, least, total
 from linkgauge.operators.skew import Groups
 from linkgauge.schemas import LONG, TEXT, layout
 from linkgauge.sources.inputs import small_table
+from linkgauge.sources.scratch import materialize
 from tests.support import rows_of
 
 SIZES = {"hot": 3000, None: 1000, "cold": 50, "single": 1}
@@ -51,9 +51,14 @@ def test_no_piece_exceeds_the_limit(rows, order):
     assert sum(sizes) == 4000 and max(sizes) <= 400
 
 
-@pytest.mark.parametrize("most_cut", [1, skew.MAX_OVERSIZED])
-def test_windows_run_across_pieces(rows, values, monkeypatch, most_cut):
-    monkeypatch.setattr(skew, "MAX_OVERSIZED", most_cut)
+def test_a_hot_key_is_found_however_well_it_compresses(spark):
+    copies = materialize(spark.range(1_200_000).selectExpr("'hot' AS key"))
+    groups = Groups.measure(copies, ["key"])
+    assert rows_of(groups.oversized) == [("hot",)] and groups.pieces > 1
+    assert groups.oversized.inputFiles()
+
+
+def test_windows_run_across_pieces(rows, values):
     series = (
         Series.of(rows, Groups.measure(rows, ["key"]), ["place"])
         .previous(before="value")

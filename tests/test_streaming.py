@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from pathlib import Path
-from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +15,7 @@ from linkgauge.streaming.ingest import LiveBronze, hourly_arrivals
 from linkgauge.streaming.live import DeviceHealth, LatestReadings, LiveSilver
 from linkgauge.streaming.runner import poll_stream
 from tests import samples
-from tests.support import Crash, assert_same_table, crash_before_commit, rows_of, stated
+from tests.support import assert_same_table, crash_before_commit, rows_of, stated
 
 STATEMENTS = {
     LiveSilver: "silver_poll",
@@ -62,16 +61,20 @@ def test_batches_and_a_crash_change_nothing(spark, kind, inbox, awkward_dir, tmp
     inbox.deliver(2)
     with crash_before_commit(batch=1):
         restarted().run(inbox.stream(spark))
+    restarted().compact()
     inbox.deliver()
     assert restarted().run(inbox.stream(spark)).batches >= 3
     assert restarted().run(inbox.stream(spark)).batches == 0
     assert_same_table(restarted().read(), stated(STATEMENTS[kind], awkward_dir))
+    restarted().compact()
+    assert not [file for file in restarted().read().inputFiles() if "/batch=" in file]
+    assert_same_table(restarted().read(), stated(STATEMENTS[kind], awkward_dir))
 
 
 def test_a_batch_that_spark_delivers_again_is_applied_once(spark, awkward_dir, tmp_path):
     polls = Marts(spark, awkward_dir).input("if_polls")
     table = DeviceHealth(spark, str(tmp_path))
-    with mock.patch.object(table, "_publish", side_effect=Crash), pytest.raises(Crash):
+    with crash_before_commit(batch=0):
         table.apply_batch(polls, 0)
     assert table.read().isEmpty()
     table.apply_batch(polls, 0)
