@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 QUESTION = "{} walks {} {} with {}, then {} rests while {} walks on to the old mill alone."
 ITEM = QUESTION.format("Ada", 3, "miles", "Ben", "Ada", "Ben")
 SHORT_ITEM = "which river is the longest one on the whole continent?"
-BENCHMARK = [(1, ITEM), (2, SHORT_ITEM), (3, "1 2 3 4 5 6 7 8 9 10 11 12 13 14"), (4, None), (5, ITEM)]
+BENCHMARK = list(enumerate([ITEM, SHORT_ITEM, "1 2 3 4 5 6 7 8 9 10 11 12 13 14", None, ITEM], 1))
 
 # Each text, with the items found in it and whether any of them is there word for word.
 CASES = [

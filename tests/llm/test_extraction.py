@@ -34,21 +34,26 @@ LAYOUTS = {
         <div class=e>{comments}</div></div><div class=f>{noise}</div>""",
     "nameless": """
         <div><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></div><div>{noise}</div>
-        <h1>{title}</h1><div>{body}</div><div>All of this is ours, and none of it is yours.</div>""",
+        <h1>{title}</h1><div>{body}</div>
+        <div>All of this is ours, and none of it is yours.</div>""",
     "in_a_form": """
-        <form><table><tr><td><a href=/>Home</a><td><h1>{title}</h1>{body}<td>{noise}</table></form>""",
+        <form><table><tr><td><a href=/>Home</a><td><h1>{title}</h1>{body}
+        <td>{noise}</table></form>""",
 }
 
 
 def page(layout: str, seed: int) -> tuple[str, str]:
     """A page and its article."""
     title, paragraphs = prose(seed, 5), [prose(10 * seed + n, 60) for n in range(1 + seed % 4)]
-    comments = (f"<div class=g><h4>{prose(n, 1)}</h4><p>{prose(seed - n, 25)}</div>" for n in range(9))
+    comments = [
+        f"<div class=g><h4>{prose(n, 1)}</h4><p>{prose(seed - n, 25)}</div>"
+        for n in range(seed % 7)
+    ]
     markup = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
         noise=prose(500 + seed, 12),
-        comments="".join(list(comments)[: seed % 7]),
+        comments="".join(comments),
     )
     return markup, " ".join([title, *paragraphs])
 
@@ -104,7 +109,10 @@ def test_a_host_with_copies_of_one_article_keeps_it():
     assert article_of(*[markup] * 5) == article
 
 
-FRAGMENTS = "<p> </p> <div> </div> <li> <h1> <h2> <article> <nav> <a\thref=x> </a> <td> < x y".split(" ")
+FRAGMENTS = [
+    *"<p> </p> <div> </div> <li> <h1> <h2> <article> <nav> </a> <td> < x y".split(),
+    "<a href=x>",
+]
 
 
 @settings(deadline=None)

@@ -48,7 +48,9 @@ def brute_force(texts: list[str | None], width: int, percent: int) -> list[tuple
     return list(zip(map(len, sets), classes, strict=True))
 
 
-@pytest.mark.parametrize(("width", "percent", "block_size"), [(3, 90, 1000), (3, 90, 4), (5, 80, 9)])
+@pytest.mark.parametrize(
+    ("width", "percent", "block_size"), [(3, 90, 1000), (3, 90, 4), (5, 80, 9)]
+)
 def test_the_classes_are_those_of_all_pairs(spark, width, percent, block_size):
     rows = in_order(near_duplicate_classes(documents(spark, TEXTS), width, percent, block_size))
     found = [(row["n_shingles"], row["component_id"]) for row in rows]

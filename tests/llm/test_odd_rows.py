@@ -56,7 +56,11 @@ OPERATORS = {
     ),
     "mix": (plan_mix, "source_size", [90, 90, 45, 45, 45]),
     "quality": (clean_lines, "kept", [True, True, False, True, False]),
-    "articles": (lambda docs: extract_articles(as_pages(docs)), "text", [TEXT, TEXT, "", OTHER, ""]),
+    "articles": (
+        lambda docs: extract_articles(as_pages(docs)),
+        "text",
+        [TEXT, TEXT, "", OTHER, ""],
+    ),
     "language": (
         lambda docs: identify_language(docs, learn_profiles(docs)),
         "lang_pred",

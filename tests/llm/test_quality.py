@@ -53,7 +53,8 @@ def test_the_base_figures_are_those_of_brute_force(spark, data_root):
 def test_failing_lines_go_and_count_under_their_rule(spark):
     body = "\n".join([prose(0, 200), *GOOD_LINES])
     texts = [f"{line}\n{body}" for line, _ in BAD_LINES]
-    for row, (_, rule) in zip(in_order(clean_lines(documents(spark, texts))), BAD_LINES, strict=True):
+    rows = in_order(clean_lines(documents(spark, texts)))
+    for row, (_, rule) in zip(rows, BAD_LINES, strict=True):
         assert (row["text"], row["kept"], row[f"n_{rule}_lines"]) == (body, True, 1)
 
 
