@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import takewhile
 
-from linkgauge.llm.markup import FURNITURE_TAGS, FURNITURE_WORDS, GROUP, TEXT, Term
+from linkgauge.llm.markup import GROUP, TEXT, Role, Term
 from linkgauge.llm.wrappers import match, walk
 
-# Elements that can hold an article, and words by which sites name the one that does.
+# Elements that can hold an article.
 BOX_TAGS = frozenset({"article", "body", "div", "main", "section", "td"})
-ARTICLE_WORDS = frozenset({"article", "content", "entry", "main", "post", "story"})
 
-# A text that this many pages show in one slot, and no page otherwise, belongs to the template.
+# A text belongs to the template once this many pages, and all that have its slot, show it there.
+# Among the paragraphs of a repeated slot, chance is likelier, and it takes twice as many.
 MIN_TEMPLATE_PAGES = 3
 
 # What a box's text counts for if it belongs to the template, and if it lies in an inner box.
@@ -22,6 +23,10 @@ _INNER_BOX_WEIGHT = 0.5
 _HEADED_BONUS = 4
 _NAMED_BONUS = 3
 
+_PARAGRAPHS = ("p", TEXT, GROUP)
+
+Path = tuple[Term, ...]
+
 
 def rate_boxes(wrapper: Term) -> dict[Term, float]:
     """For each box, how much running text that is not linked it holds on average."""
@@ -29,76 +34,145 @@ def rate_boxes(wrapper: Term) -> dict[Term, float]:
 
     def prose(term: Term) -> float:
         if term.tag == TEXT:
-            return (term.chars - term.link_chars) * (_TEMPLATE_WEIGHT if _is_template(term) else 1)
+            constant = term.fixed and term.occurrences == term.pages >= MIN_TEMPLATE_PAGES
+            return (term.chars - term.link_chars) * (_TEMPLATE_WEIGHT if constant else 1)
         total = sum(map(prose, term.body))
-        if term.tag not in BOX_TAGS:
-            return 0 if term.tag in FURNITURE_TAGS else total
-        ratings[term] = total / term.occurrences
-        return 0 if FURNITURE_WORDS.intersection(term.key.split(".")) else total * _INNER_BOX_WEIGHT
+        if term.tag in BOX_TAGS:
+            ratings[term] = total / term.occurrences
+            total *= _INNER_BOX_WEIGHT
+        return 0 if term.role == Role.FURNITURE else total
 
     prose(wrapper)
     return ratings
 
 
 def article_blocks(page: Term, wrapper: Term, ratings: dict[Term, float]) -> list[str]:
-    """The texts of the page's article in order, headline included."""
-    models = dict(match(wrapper, page))
-    _strip_furniture(page, _text_length(page))
-    box = _main_box(page, models, ratings)
-    slots = [(slot, models.get(slot, slot), headline) for slot, headline in _slots(box)]
-    if not any(headline for *_, headline in slots):
-        above = _headline_before(box, page)
-        slots = [(slot, models.get(slot, slot), False) for slot in above] + slots
-    # If little varies, the host's pages are copies of one article rather than one template.
-    fixed = sum(slot.chars for slot, model, _ in slots if _is_template(model))
-    copies = 2 * fixed > sum(slot.chars for slot, *_ in slots)
-    return [
-        slot.text
-        for slot, model, headline in slots
-        if headline or not (_is_link_list(model) or _is_template(model) and not copies)
-    ]
-
-
-def _is_template(slot: Term) -> bool:
-    return slot.digest is not None and slot.pages >= MIN_TEMPLATE_PAGES
-
-
-def _is_link_list(slot: Term) -> bool:
-    return 4 * slot.link_chars > 3 * slot.chars
-
-
-def _names_article(term: Term) -> bool:
-    return term.tag in ARTICLE_WORDS or not ARTICLE_WORDS.isdisjoint(term.words)
+    """The texts of the page's article in order, headline included. The page is used up."""
+    return _Reading(page, wrapper, ratings).blocks()
+
+
+class _Reading:
+    """A page together with what its wrapper knows of each of its terms."""
+
+    def __init__(self, page: Term, wrapper: Term, ratings: dict[Term, float]):
+        self.page = page
+        self.models = dict(match(wrapper, page))
+        self.ratings = ratings
+        self.length = _text_length(page)
+
+    def blocks(self) -> list[str]:
+        self._strip_furniture(self.page)
+        slots = [slot for term in self._article() for slot in _slots(term)]
+        template = set(filter(self._is_template, slots))
+        # If little varies, the host's pages are copies of one article rather than one template.
+        fixed_chars = sum(slot.chars * self._model(slot).pages for slot in template)
+        if 2 * fixed_chars > sum(model.chars for model in set(map(self._model, slots))):
+            template = set()
+        return [slot.text for slot in slots if slot not in template]
+
+    def _model(self, term: Term) -> Term:
+        return self.models.get(term, term)
+
+    def _recurs(self, term: Term) -> bool:
+        return self._model(term).occurrences > self._model(term).pages
+
+    def _is_template(self, slot: Term) -> bool:
+        model, needed = self._model(slot), MIN_TEMPLATE_PAGES * (2 if self._recurs(slot) else 1)
+        return model.pages >= needed and slot.fixed[0] in model.fixed
+
+    def _strip_furniture(self, term: Term, within: str = "") -> None:
+        """Remove links and what the markup sets apart. ``within`` is the tag of the article."""
+        kept = []
+        for inner in term.body:
+            if inner.tag == TEXT:
+                model = self._model(inner)
+                if term.tag == "h1" or 4 * model.link_chars <= 3 * model.chars:
+                    kept.append(inner)
+            elif inner.role == Role.HEADER and not within:
+                kept += filter(self._is_changing_headline, walk(inner))
+            elif not _is_set_apart(inner, within) or self._holds_page(inner):
+                names_article = within != "article" and inner.role == Role.ARTICLE
+                self._strip_furniture(inner, inner.tag if names_article else within)
+                kept.append(inner)
+        term.body = kept
+
+    def _is_changing_headline(self, term: Term) -> bool:
+        return term.tag == "h1" and not any(self._model(slot).fixed for slot in _slots(term))
+
+    def _holds_page(self, term: Term) -> bool:
+        """Whether an element that looks like furniture has the whole article inside it."""
+        tags = {inner.tag for inner in walk(term)}
+        return "main" in tags or {"h1", "p"} <= tags and 2 * _text_length(term) > self.length
+
+    def _main_box(self) -> Path:
+        """The way down to the box that has the most running text across the host."""
+        paths = list(_box_paths(self.page))
+        known = all(path[-1] in self.models for path in paths)
+        ratings = self.ratings if known else self.ratings | rate_boxes(self.page)
+
+        def merit(path: Path) -> tuple[bool, float]:
+            box = path[-1]
+            tags, rating = {inner.tag for inner in box.body}, ratings[self._model(box)]
+            if "h1" in tags and not tags.isdisjoint(_PARAGRAPHS):
+                rating *= _HEADED_BONUS
+            if any(outer.role == Role.ARTICLE for outer in path):
+                rating *= _NAMED_BONUS
+            return box.tag == "article" and not tags.isdisjoint(("h1", "header")), rating
+
+        return max(paths, key=merit)
+
+    def _article(self) -> list[Term]:
+        """The main box, widened to its other parts and its headline, less any replies."""
+        *above, box = path = self._main_box()
+        while above and (self._is_part(box) or any(outer.tag == "article" for outer in above)):
+            box = above.pop()
+        terms = list(box.body)
+        while terms and terms[-1] not in path and self._lists_replies(terms[-1]):
+            terms.pop()
+        return terms if _has_headline(box) else self._lead_up_to(box, above) + terms
+
+    def _is_part(self, box: Term) -> bool:
+        return box.tag != "article" and self._recurs(box) and not _has_headline(box)
+
+    def _lists_replies(self, term: Term) -> bool:
+        """Whether a box holds records, such as of a name and a text, that are not subsections."""
+        return term.tag in BOX_TAGS and any(
+            inner.tag in ("div", "li")
+            and self._recurs(inner)
+            and len({part.key for part in inner.body}) > 1
+            and inner.body[0].tag not in ("h2", "h3")
+            for inner in walk(term)
+        )
+
+    def _lead_up_to(self, box: Term, above: list[Term]) -> list[Term]:
+        """The last headline before a box, and if they share an inner box, all between them."""
+        if len(above) > 1 and box in above[-1].body:
+            before = above[-1].body[: above[-1].body.index(box)]
+            if headed := [place for place, term in enumerate(before) if _has_headline(term)]:
+                if not any(map(self._is_template, _slots(before[headed[-1]]))):
+                    return before[headed[-1] :]
+        earlier = takewhile(lambda term: term is not box, walk(self.page))
+        return [term for term in earlier if term.tag == "h1"][-1:]
+
+
+def _is_set_apart(term: Term, within: str) -> bool:
+    """An article inside an article is a reply to it."""
+    return term.role == Role.FURNITURE or term.tag == within == "article"
+
+
+def _slots(term: Term) -> Iterator[Term]:
+    return (inner for inner in walk(term) if inner.tag == TEXT)
 
 
 def _text_length(term: Term) -> int:
     return sum(inner.chars for inner in walk(term))
 
 
-def _holds_page(term: Term, page_length: int) -> bool:
-    """Whether an element that looks like furniture has the whole article inside it."""
-    tags = {inner.tag for inner in walk(term)}
-    return "main" in tags or {"h1", "p"} <= tags and 2 * _text_length(term) > page_length
+def _has_headline(term: Term) -> bool:
+    return any(inner.tag == "h1" for inner in walk(term))
 
 
-def _strip_furniture(term: Term, page_length: int, within: str = "") -> None:
-    """Remove what the markup itself sets apart. ``within`` is the tag that names an article."""
-    kept = []
-    for inner in term.body:
-        if inner.tag != TEXT:
-            marked = inner.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(inner.words)
-            header = inner.tag == "header" or "header" in inner.words
-            site_header = header and not within and not _names_article(inner)
-            reply = inner.tag == within == "article"
-            if site_header or (marked or reply) and not _holds_page(inner, page_length):
-                continue
-            names = within != "article" and _names_article(inner)
-            _strip_furniture(inner, page_length, inner.tag if names else within)
-        kept.append(inner)
-    term.body = kept
-
-
-def _box_paths(term: Term, above: tuple[Term, ...] = ()) -> Iterator[tuple[Term, ...]]:
+def _box_paths(term: Term, above: Path = ()) -> Iterator[Path]:
     """For each box, the boxes from the outermost down to it."""
     if term.tag in BOX_TAGS:
         above = (*above, term)
@@ -106,46 +180,3 @@ def _box_paths(term: Term, above: tuple[Term, ...] = ()) -> Iterator[tuple[Term,
     for inner in term.body:
         if inner.tag != TEXT:
             yield from _box_paths(inner, above)
-
-
-def _main_box(page: Term, models: dict[Term, Term], ratings: dict[Term, float]) -> Term:
-    """The box with the most running text across the host, widened to the whole article."""
-    paths = list(_box_paths(page))
-    own_ratings = {} if all(path[-1] in models for path in paths) else rate_boxes(page)
-
-    def merit(path: tuple[Term, ...]) -> tuple[bool, float]:
-        box = path[-1]
-        rating = ratings[models[box]] if box in models else own_ratings[box]
-        tags = {inner.tag for inner in box.body}
-        headed = "h1" in tags and not tags.isdisjoint(("p", TEXT, GROUP))
-        named = any(map(_names_article, path))
-        declared = box.tag == "article" and not tags.isdisjoint(("h1", "header"))
-        return declared, rating * (_HEADED_BONUS if headed else 1) * (_NAMED_BONUS if named else 1)
-
-    path = max(paths, key=merit)
-    if article := next((box for box in path if box.tag == "article"), None):
-        return article
-    *above, box = path
-    while above and (box.tag == "section" or models.get(box, box).repeated):
-        if any(inner.tag == "h1" for inner in box.body):
-            break
-        box = above.pop()
-    return box
-
-
-def _slots(term: Term, in_headline: bool = False) -> Iterator[tuple[Term, bool]]:
-    for inner in term.body:
-        if inner.tag == TEXT:
-            yield inner, in_headline
-        else:
-            yield from _slots(inner, in_headline or inner.tag == "h1")
-
-
-def _headline_before(box: Term, page: Term) -> list[Term]:
-    headline: list[Term] = []
-    for term in walk(page):
-        if term is box:
-            break
-        if term.tag == "h1":
-            headline = [slot for slot, _ in _slots(term)]
-    return headline

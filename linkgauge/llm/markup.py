@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import StrEnum
 
 import xxhash
 
@@ -45,16 +46,22 @@ FURNITURE_TAGS = frozenset(
 )
 
 # Words in a class, id or role by which sites mark what surrounds an article.
-FURNITURE_WORDS = frozenset(
-    """
-    ad ads advert adverts advertisement advertising promo sponsor sponsored
-    alert banner consent cookie cookies dialog hidden modal newsletter notice popup subscribe
-    breadcrumb breadcrumbs menu nav navbar navigation pager pagination search toolbar topbar
-    comment comments discussion replies reply
-    complementary contentinfo foot footer masthead related share sharing side sidebar social widget
-    """.split()
+FURNITURE_WORDS = re.compile(
+    r"""ads? | advert.* | promo.* | sponsor.*
+    | alert | .*banner | consent | cookie.* | dialog | gdpr | modal | notice | popup
+    | login | newsletter.* | search | signup | subscribe
+    | breadcrumbs? | .*menu | .*nav | navbar | navigation | pager | pagination | toolbar | topbar
+    | comment(?!ary).* | discussion | replies | reply | responses
+    | aside | complementary | rail | side | .*sidebar | widget
+    | popular | recommended | related | share | sharing | social | teaser | trending
+    | contentinfo | copyright | foot | .*footer | masthead
+    | hidden""",
+    re.VERBOSE,
 )
 
+# Tags and words by which sites name an article, or the part of the page that holds it.
+ARTICLE_WORDS = frozenset({"article", "content", "entry", "main", "post", "story"})
+
 # Elements nested deeper than this pass their content to their ancestor at this depth.
 MAX_DEPTH = 100
 
@@ -72,27 +79,36 @@ _MODIFIER = re.compile(r"(?<![\w-])(?:has|with|no|is|tag|category)[-_][\w-]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Role(StrEnum):
+    """What an element's tag and names say that it is."""
+
+    NONE = ""
+    FURNITURE = "furniture"
+    HEADER = "header"
+    ARTICLE = "article"
+
+
 @dataclass(eq=False)
 class Term:
     """An element, a text slot or a group, of one page or of a wrapper that stands for many.
 
-    Terms with the same ``key`` can be aligned. The counts are sums over all occurrences, and a
-    slot has a ``digest`` as long as they all had the same text.
+    Terms with the same ``key`` can be aligned. The counts are sums over all occurrences. A slot
+    knows the hashes of the texts that are ``fixed`` in it, which all its pages have shown there.
+    Only the slots of a page have a ``text``.
     """
 
     tag: str
     key: str
     body: list[Term] = field(default_factory=list)
+    role: str = Role.NONE
     optional: bool = False
     repeated: bool = False
     occurrences: int = 1
     pages: int = 1
     chars: int = 0
     link_chars: int = 0
-    digest: int | None = None
-    # Only the terms of a page have these.
+    fixed: list[int] = field(default_factory=list)
     text: str = ""
-    words: frozenset[str] = frozenset()
 
 
 def parse(page: str | None) -> Term:
@@ -111,16 +127,24 @@ def parse(page: str | None) -> Term:
     return builder.finish()
 
 
-def _naming_words(attributes: str) -> frozenset[str]:
-    """The words of an element's class, id and role, and ``hidden`` if it is not shown."""
-    words = []
+def _identify(tag: str, attributes: str) -> tuple[str, Role]:
+    """An element's key and role. The key leaves out the numbers that count pages or records."""
+    classes, names = [], []
     for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role"):
-            words += _NAME_WORD.findall(_MODIFIER.sub("", value))
+        name, value = name.lower(), _MODIFIER.sub("", value.strip("\"'"))
+        if name == "class":
+            classes += re.sub(r"\d{3,}", "", value).split()
+        elif name in ("id", "role"):
+            names += re.sub(r"\d+", "", value).split()
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
-            words.append("hidden")
-    return frozenset(map(str.lower, words))
+            names.append("hidden")
+    key = "#".join([".".join([tag, *sorted(classes)]), *names])
+    words = [word.lower() for word in _NAME_WORD.findall(key)]
+    if tag in FURNITURE_TAGS or any(map(FURNITURE_WORDS.fullmatch, words[1:])):
+        return key, Role.FURNITURE
+    if not ARTICLE_WORDS.isdisjoint(words):
+        return key, Role.ARTICLE
+    return key, Role.HEADER if "header" in words else Role.NONE
 
 
 class _TreeBuilder:
@@ -128,6 +152,7 @@ class _TreeBuilder:
         self.root = Term("body", "body")
         self.open: list[tuple[str, Term]] = [("body", self.root)]
         self.open_tags: Counter[str] = Counter()
+        self.identities: dict[tuple[str, str], tuple[str, Role]] = {}
         self.pieces: list[str] = []
         self.link_chars = 0
         self.in_link = False
@@ -143,15 +168,15 @@ class _TreeBuilder:
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
         elif tag in INLINE_TAGS:
-            words = _naming_words(attributes)
-            if words & FURNITURE_WORDS or self.open_tags[tag]:
-                self._push(tag, words)
+            is_furniture = attributes and _identify(tag, attributes)[1] == Role.FURNITURE
+            if is_furniture or self.open_tags[tag]:
+                self._push(tag, attributes)
         elif tag not in IGNORED_TAGS and not attributes.endswith("/"):
             if tag not in FURNITURE_TAGS:
                 for ended in IMPLIED_ENDS.get(tag, ("p",)):
                     if self.open[-1][0] == ended:
                         self._pop()
-            self._push(tag, _naming_words(attributes) if attributes else frozenset())
+            self._push(tag, attributes)
 
     def end(self, tag: str) -> None:
         if tag == "a":
@@ -169,11 +194,14 @@ class _TreeBuilder:
             self._pop()
         return self.root
 
-    def _push(self, tag: str, words: frozenset[str]) -> None:
+    def _push(self, tag: str, attributes: str) -> None:
         self._flush()
         term = parent = self.open[-1][1]
         if len(self.open) <= MAX_DEPTH:
-            term = Term(tag, ".".join([tag, *sorted(words)]), words=words)
+            if (tag, attributes) not in self.identities:
+                self.identities[tag, attributes] = _identify(tag, attributes)
+            key, role = self.identities[tag, attributes]
+            term = Term(tag, key, role=role)
             parent.body.append(term)
         self.open.append((tag, term))
         self.open_tags[tag] += 1
@@ -182,8 +210,8 @@ class _TreeBuilder:
         self._flush()
         tag, term = self.open.pop()
         self.open_tags[tag] -= 1
-        # Nameless boxes are told apart by what they begin with.
-        if term.key in ("div", "section", "td") and term.body:
+        # Boxes without a class are told apart by what they begin with.
+        if tag in ("div", "section", "td") and term.body and not re.search("[.:]", term.key):
             term.key += f":{term.body[0].tag}"
         return tag
 
@@ -193,7 +221,7 @@ class _TreeBuilder:
         # Split as bytes, only ASCII white space counts, as in HTML.
         block = b" ".join("".join(self.pieces).encode().split())
         if block:
-            slot = Term(TEXT, TEXT, text=block.decode(), digest=xxhash.xxh3_64_intdigest(block))
+            slot = Term(TEXT, TEXT, text=block.decode(), fixed=[xxhash.xxh3_64_intdigest(block)])
             slot.chars, slot.link_chars = len(slot.text), min(self.link_chars, len(slot.text))
             self.open[-1][1].body.append(slot)
         self.pieces, self.link_chars = [], 0

@@ -23,7 +23,7 @@ MAX_GROUP_TERMS = 4
 # is judged on that page's own evidence.
 MAX_WRAPPER_TERMS = 2000
 
-_STORED = "tag key optional repeated occurrences pages chars link_chars digest".split()
+_STORED = "tag key role optional repeated occurrences pages chars link_chars fixed".split()
 
 Run = list[Term]
 
@@ -37,8 +37,10 @@ def absorb(wrapper: Term, other: Term, same_pages: bool = False) -> None:
     if wrapper.tag == TEXT:
         wrapper.chars += other.chars
         wrapper.link_chars += other.link_chars
-        if wrapper.digest != other.digest:
-            wrapper.digest = None
+        if same_pages:
+            wrapper.fixed += other.fixed
+        elif wrapper.fixed:
+            wrapper.fixed = sorted(set(wrapper.fixed).intersection(other.fixed))
     elif _keys(wrapper.body) == _keys(other.body):
         for own, theirs in zip(wrapper.body, other.body, strict=True):
             absorb(own, theirs, same_pages)
@@ -82,7 +84,7 @@ def trim(wrapper: Term) -> None:
 def expression(term: Term) -> str:
     """The wrapper as text, such as ``<ul>(<li>#text</li>)+</ul>``."""
     if term.tag == TEXT:
-        written = TEXT if term.digest is None else "#fixed"
+        written = "#fixed" if term.fixed and term.occurrences == term.pages else TEXT
     else:
         written = "".join(map(expression, term.body))
         if term.tag != GROUP:

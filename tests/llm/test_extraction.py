@@ -36,6 +36,17 @@ LAYOUTS = {
         <div><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></div><div>{noise}</div>
         <h1>{title}</h1><div>{body}</div>
         <div>All of this is ours, and none of it is yours.</div>""",
+    "numbered": """
+        <div class=c1><a href=/>Home</a></div>{notice}<div class=c3><h1>{title}</h1>{body}
+        <p>Sign up, and never miss another word of ours.</p><div class=c4>{comments}</div></div>
+        <div class=c5><p>{noise}</p></div>""",
+    "in_parts": """
+        <header><p>{noise}</p><h1>{title}</h1></header><div id=w>{parts}</div>
+        <div class=x>{comments}</div>""",
+    "with_a_lead": """
+        <div class=t><h1>The Daily Syllable</h1></div><div class=u><p>{noise}</p>
+        <div class=v><h1>{title}</h1></div><div class=w>{lead}</div><div class=x>{body}</div>
+        <div class=y>{comments}</div></div>""",
     "in_a_form": """
         <form><table><tr><td><a href=/>Home</a><td><h1>{title}</h1>{body}
         <td>{noise}</table></form>""",
@@ -45,6 +56,7 @@ LAYOUTS = {
 def page(layout: str, seed: int) -> tuple[str, str]:
     """A page and its article."""
     title, paragraphs = prose(seed, 5), [prose(10 * seed + n, 60) for n in range(1 + seed % 4)]
+    lead = prose(900 + seed, 20) if "{lead}" in LAYOUTS[layout] else ""
     comments = [
         f"<div class=g><h4>{prose(n, 1)}</h4><p>{prose(seed - n, 25)}</div>"
         for n in range(seed % 7)
@@ -52,10 +64,13 @@ def page(layout: str, seed: int) -> tuple[str, str]:
     markup = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+        parts="<div class=adbanner>x</div>".join(f"<div class=p>{p}</div>" for p in paragraphs),
+        notice=f"<div class=c2>{prose(seed, 9)}</div>" * (seed % 2),
+        lead=lead,
         noise=prose(500 + seed, 12),
         comments="".join(comments),
     )
-    return markup, " ".join([title, *paragraphs])
+    return markup, " ".join(filter(None, [title, lead, *paragraphs]))
 
 
 def wrapper_of(*pages: str):
