@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from linkgauge.llm.arrays import covered, first_equal, offsets_of, owners_of, sums_between
+from linkgauge.llm.arrays import covered, first_equal, offsets_of, owners_of, runs, sums_between
 from linkgauge.llm.frames import Columns, annotate
 from linkgauge.llm.words import Words
 
@@ -70,6 +70,8 @@ class QualityRules:
     max_menu_entry_words: int = 3
     max_notice_words: int = 30
     min_repeated_line_words: int = 5
+    # A line of that many words is filler if more than this share of them echo the word before.
+    max_echo_percent: int = 40
     # A document may lose this share of the characters in its words.
     max_lost_percent: int = 50
 
@@ -132,7 +134,11 @@ def _is_navigation(lines: _Lines, rules: QualityRules) -> np.ndarray:
 
 def _is_boilerplate(lines: _Lines, rules: QualityRules) -> np.ndarray:
     notice = lines.match("|".join(NOTICE_PHRASES)) & (lines.n_words <= rules.max_notice_words)
-    return notice | lines.repeats & (lines.n_words >= rules.min_repeated_line_words)
+    echoes = np.ones(len(lines.words.values), bool)
+    echoes[runs(lines.words.word_hashes, owners_of(lines.n_words))[0]] = False
+    n_echoes = sums_between(echoes, lines.words.offsets)
+    filler = lines.repeats | (100 * n_echoes > rules.max_echo_percent * lines.n_words)
+    return notice | filler & (lines.n_words >= rules.min_repeated_line_words)
 
 
 def _is_badly_punctuated(lines: _Lines, rules: QualityRules) -> np.ndarray:

@@ -17,6 +17,7 @@ BAD_LINES = [
     ("« Back to top", "navigation"),
     ("Copyright 2019 Example Ltd. All rights reserved.", "boilerplate"),
     ("This site uses cookies, as everyone does.", "boilerplate"),
+    ("deal deal cheap cheap now now today.", "boilerplate"),
     ("buy### now$$$ cheap*** deals&&& here.", "punctuation"),
     ("WIN!! BIG!! PRIZES!! TODAY!!", "punctuation"),
     ("Advertisement", "punctuation"),
