@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from linkgauge.functions.expressions import derive, named
 from linkgauge.llm.frames import shuffle_partitions, store
 from linkgauge.llm.words import WORD
+from linkgauge.operators.series import Series, greatest, total
+from linkgauge.operators.skew import Groups
 
 
 @dataclass(frozen=True)
@@ -99,6 +101,7 @@ def plan_mix(docs: DataFrame, mix: Mix = STANDARD_MIX) -> DataFrame:
         F.struct("*").alias("document"),
         "doc_id",
         *named(
+            # A key that is never null, and sorts like the source with null last.
             source="ifnull(concat('=', source), 'null')",
             size=F.regexp_count(F.ifnull("text", F.lit("")), F.lit(WORD)).cast("long"),
             turn=f"shiftrightunsigned(xxhash64(doc_id, {mix.seed}), 2)",
@@ -127,28 +130,35 @@ def training_order(docs: DataFrame, mix: Mix = STANDARD_MIX) -> DataFrame:
 
 
 def _targets(lanes: DataFrame, mix: Mix) -> DataFrame:
-    """Each source's size, schedule and target; the windows here see one row per source.
+    """Each source's size, schedule and target, however many sources there are.
 
     Targets are a common level times the weight, up to the source's limit. Supposing that the
     sources which fill up soonest are full gives a level that is never too high, and that is
     right for the right number of them; so the level is the greatest of those trials.
     """
-    sources = lanes.groupBy("source").agg(*named(source_size="sum(words)"))
-    schedule = (F.row_number().over(Window.orderBy("source")) - 1) % len(mix.cycle)
+    sources = lanes.groupBy("source").agg(*named(source_size="sum(words)", corpus="0"))
+    corpus = Groups.measure(sources, ["corpus"])
+    schedule = (F.col("place") - 1) % len(mix.cycle)
     for number, name in enumerate(mix.by_source, len(mix.cycle)):
         schedule = F.when(F.col("source") == f"={name}", number).otherwise(schedule)
-    sources = derive(sources, schedule=schedule, most=F.col("source_size") * float(mix.max_epochs))
-    weights = F.lit([schedule.integrals[-1] for schedule in mix.schedules])
-    sources = derive(sources, weight=weights[F.col("schedule")])
-
-    soonest = Window.orderBy(F.try_divide("most", "weight").asc_nulls_last(), "source")
-    everyone = soonest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    full = F.sum("most").over(soonest) - F.col("most")
-    open_weight = F.sum("weight").over(everyone) - F.sum("weight").over(soonest) + F.col("weight")
-    budget = F.sum("source_size").over(everyone) * float(mix.volume)
-    trials = derive(sources, level=F.try_divide(budget - full, open_weight))
-    target = F.least("most", F.col("weight") * F.ifnull(F.max("level").over(everyone), F.lit(0)))
-    return trials.select("source", "source_size", "schedule", target.alias("target"))
+    weights = F.lit([each.integrals[-1] for each in mix.schedules])
+    weighted = (
+        Series.of(sources, corpus, ["source"])
+        .running(place=total("1"))
+        .derive(schedule=schedule, most=F.col("source_size") * float(mix.max_epochs))
+        .derive(weight=weights[F.col("schedule")])
+        .derive(full_at="ifnull(try_divide(most, weight), double('inf'))")
+    )
+    unfilled = F.col("corpus_size") * float(mix.volume) - F.zeroifnull("filled")
+    return (
+        Series.of(weighted.rows, corpus, ["full_at", "source"])
+        .overall(corpus_size=total("source_size"), all_weight=total("weight"))
+        .preceding(filled=total("most"), filled_weight=total("weight"))
+        .derive(trial=F.try_divide(unfilled, F.expr("all_weight - zeroifnull(filled_weight)")))
+        .overall(level=greatest("if(weight > 0, trial, 0)"))
+        .derive(target="least(most, weight * level)")
+        .rows.select("source", "source_size", "schedule", "target")
+    )
 
 
 def _draws(mix: Mix) -> Column:
