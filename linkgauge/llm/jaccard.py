@@ -1,9 +1,9 @@
 """Classes of near duplicates, by an exact Jaccard join of word shingles in size-banded tiles.
 
 1. Documents with the same set of shingles are represented by one of them.
-2. In any fixed order of all shingles, two similar sets share one of their first few. The
-   order puts rare shingles first, and the sets that share one gather round the least of their
-   ids, a *hub*. A hub's sets are split into size bands, and large bands into tiles.
+2. Sets are put in size bands, and split by hash into more parts than two similar sets of their
+   band can differ in. So similar sets have a whole part in common. The sets that have one
+   gather round the least of their ids, a *hub*, and large groups are split into tiles.
 3. In a tile each set has a bitmap, in which every shingle flips one bit. A bit in which two
    bitmaps differ stands for an unshared shingle, so counting them bounds the overlap from
    above. Pairs that pass are settled by intersecting their sorted arrays.
@@ -37,6 +37,12 @@ _COUNTERS = 2**18
 # A block of long documents has fewer members, so as to stay under this many shingles.
 _BLOCK_SHINGLES = 2**19
 
+# With parts to spare, a small set rarely has to name an empty one, which many others have too.
+_SPARE_PARTS = 16
+
+# The low bits of a part's hash hold its band.
+_BAND_MASK = 63
+
 _GROUP = ["hub", "band"]
 
 
@@ -56,16 +62,16 @@ def near_duplicate_classes(
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    commonness = _commonness(texts, shingle_words)
-    describe = partial(_describe, width=shingle_words, percent=percent, commonness=commonness)
-    fields = "doc_id long, n_shingles long, digest binary, rarest array<long>"
+    common = _common_counters(texts, shingle_words)
+    describe = partial(_describe, width=shingle_words, percent=percent, common=common)
+    fields = "doc_id long, n_shingles long, digest binary, parts array<long>"
     sets = store(map_slices(texts, describe, fields))
     linkable = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = store(linkable.groupBy("digest").agg(*named(first="min(doc_id)")))
     copies = linkable.join(firsts, "digest").select("doc_id", "first")
     distinct = linkable.join(firsts.selectExpr("first AS doc_id"), "doc_id", "semi")
 
-    members = _banded_groups(distinct, percent, block_size)
+    members = _banded_groups(distinct, block_size)
     candidates = store(texts.join(members, "doc_id", "semi"))
     link = partial(_link_tiles, texts=candidates, width=shingle_words, percent=percent)
     classes = connected_components(link(_home_tiles(members)).union(copies))
@@ -87,33 +93,25 @@ def _with_component(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return derive(joined, component_id="ifnull(component_id, doc_id)")
 
 
-def _commonness(texts: DataFrame, width: int) -> Broadcast:
-    """For each counter, a level that rises as it stands out from the counters' noise."""
+def _common_counters(texts: DataFrame, width: int) -> Broadcast:
+    """Which counters stand out from the noise, and so are likely to count a common shingle."""
     counted = texts.select("text").mapInArrow(partial(_count, width=width), "counter int, n long")
     totals = counted.groupBy("counter").agg(*named(n="sum(n)")).toArrow()
     counts = np.zeros(_COUNTERS)
     counts[totals["counter"].to_numpy()] = totals["n"].to_numpy()
-    excess = np.maximum(counts - counts.mean(), 0) / (1 + 2 * np.sqrt(counts.mean()))
-    return texts.sparkSession.sparkContext.broadcast(np.log2(1 + excess).astype(np.uint8))
+    noise = counts.mean() + 2 * np.sqrt(counts.mean()) + 1
+    return texts.sparkSession.sparkContext.broadcast(counts > noise)
 
 
-def _banded_groups(sets: DataFrame, percent: int, block_size: int) -> DataFrame:
+def _banded_groups(sets: DataFrame, block_size: int) -> DataFrame:
     """The members of each hub and band, with the ``capacity`` and number of its ``blocks``.
 
-    Band b holds the sizes from 2^b on. A set also visits the higher bands in which a partner
-    could lie, so a linked pair meets in the band of its larger set. Of a set's groups in one
-    band, the largest is its ``home``.
+    Of a set's groups in one band, the largest is its ``home``.
     """
-    postings = sets.selectExpr("doc_id", "n_shingles", "explode(rarest) AS shingle")
-    hubs = postings.groupBy("shingle").agg(*named(hub="min(doc_id)", sets="count(*)"))
-    hubs = store(hubs.where("sets > 1").drop("sets"))
-    bands = f"sequence(length(bin(n_shingles)), length(bin(n_shingles * 100 DIV {percent})))"
-    members = store(
-        postings.join(hubs, "shingle")
-        .selectExpr("hub", "doc_id", f"explode({bands}) AS bits")
-        .selectExpr("hub", "bits - 1 AS band", "doc_id")
-        .distinct()
-    )
+    postings = sets.selectExpr("doc_id", "explode(parts) AS part")
+    hubs = postings.groupBy("part").agg(*named(hub="min(doc_id)", sets="count(*)"))
+    shared = postings.join(store(hubs.where("sets > 1").drop("sets")), "part")
+    members = store(shared.selectExpr("hub", f"int(part & {_BAND_MASK}) band", "doc_id").distinct())
     groups = members.groupBy(*_GROUP).agg(*named(size="count(*)")).where("size > 1")
     fitting = f"shiftright({_BLOCK_SHINGLES}L, band + 1)"
     groups = derive(groups, capacity=f"greatest(2, least({block_size}, {fitting}))")
@@ -183,24 +181,17 @@ def _link_tiles(seats: DataFrame, texts: DataFrame, width: int, percent: int) ->
     )
 
 
-def _shingles(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, the hash and the length in bytes of each shingle, repeats included."""
+def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """For each text, the distinct hashes of its shingles in ascending order."""
     words = Words(pc.ascii_lower(texts))
     hashes = words.hashes(width)
-    ends = offsets_of(pc.binary_length(words.values).to_numpy())
-    lengths = ends[width:] - ends[:-width]
     for start, count in zip(words.offsets[:-1].tolist(), words.counts.tolist(), strict=True):
         if count >= width:
-            own = slice(start, start + count - width + 1)
-            yield hashes[own], lengths[own]
+            ordered = np.sort(hashes[start : start + count - width + 1])
+            yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
         else:
             whole = sliding(words.word_hashes[start : start + count], count, mix)
-            yield mix(whole, np.uint64(count)), np.zeros(len(whole), np.int64)
-
-
-def _sorted_set(hashes: np.ndarray) -> np.ndarray:
-    ordered = np.sort(hashes)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+            yield mix(whole, np.uint64(count))
 
 
 def _count(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -213,19 +204,41 @@ def _count(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
     yield pa.record_batch({"counter": used.astype(np.int32), "n": counts[used]})
 
 
-def _describe(batch: pa.RecordBatch, width: int, percent: int, commonness: Broadcast) -> Columns:
-    """Each set's size and digest, and so many of its rarest shingles that a partner has one."""
-    sizes, digests, rarest = [], [], []
-    for hashes, lengths in _shingles(batch["text"], width):
-        members, places = np.unique(hashes, return_index=True)
-        # Among shingles that no counter marks as common, the longer ones are the rarer.
-        levels = commonness.value[members % _COUNTERS].astype(np.int16)
-        ranks = 256 * levels - np.minimum(lengths[places], 255).astype(np.int16)
-        needed = len(members) * (100 - percent) // 100 + 1
-        sizes.append(len(members))
-        digests.append(hashlib.blake2b(members, digest_size=16).digest())
-        rarest.append(members[np.argsort(ranks, stable=True)[:needed]].view(np.int64))
-    return {"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "rarest": rarest}
+def _describe(batch: pa.RecordBatch, width: int, percent: int, common: Broadcast) -> Columns:
+    sets = list(_shingle_sets(batch["text"], width))
+    return {
+        "doc_id": batch["doc_id"],
+        "n_shingles": [len(members) for members in sets],
+        "digest": [hashlib.blake2b(members, digest_size=16).digest() for members in sets],
+        "parts": [_telling_parts(members, common.value, percent) for members in sets],
+    }
+
+
+def _telling_parts(members: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of so many parts of a set that every similar set names one of them too.
+
+    Band b holds the sizes from 2^b on. A set also visits the higher bands in which a partner
+    could lie, so a pair meets in the band of its larger set. Parts are ranked by their content
+    alone, those with the most uncommon shingles first. If at most d parts differ, the first
+    equal one is among the first d + 1 on both sides.
+    """
+
+    def most_unshared(one_size: int, other_size: int) -> int:
+        return (one_size + other_size) * (100 - percent) // (100 + percent)
+
+    size, largest = len(members), len(members) * 100 // percent
+    sums, uncommon = offsets_of(members.view(np.int64)), offsets_of(~common[members % _COUNTERS])
+    hashes = [np.zeros(0, np.int64)]
+    for band in range(max(size.bit_length() - 1, 0), largest.bit_length()):
+        top = 2 ** (band + 1) - 1
+        parts = 3 * most_unshared(top, top) // 2 + _SPARE_PARTS
+        sizes = np.bincount(((members >> 32) * parts >> 32).view(np.int64), minlength=parts)
+        bounds = offsets_of(sizes)
+        ranked = np.lexsort((sizes, np.diff(uncommon[bounds])))
+        best = ranked[-1 - most_unshared(size, min(largest, top)) :]
+        contents = mix(np.diff(sums[bounds])[best].view(np.uint64), best.view(np.uint64))
+        hashes.append(contents.view(np.int64) & ~_BAND_MASK | band)
+    return np.concatenate(hashes)
 
 
 def _bitmaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
@@ -241,7 +254,7 @@ def _bitmaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
 def _link_tile(tile: pa.Table, width: int, percent: int) -> pa.Table:
     """Compare each probing set with all before it, and name the components that merge."""
     tile = tile.sort_by("probes")
-    sets = [_sorted_set(hashes) for hashes, _ in _shingles(tile["text"].combine_chunks(), width)]
+    sets = list(_shingle_sets(tile["text"].combine_chunks(), width))
     sizes = np.array([len(members) for members in sets])
     bitmaps = _bitmaps(sets, sizes)
     before = tile["component_id"].to_numpy()
