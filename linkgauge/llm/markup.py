@@ -72,6 +72,8 @@ _MARKUP = re.compile(
            | [!?/][^>]*>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
+# No character has such a number, and Python refuses to read the very long ones.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes like these describe an element's state or topic, not what it is.
@@ -128,13 +130,16 @@ def parse(page: str | None) -> Term:
 
 
 def _identify(tag: str, attributes: str) -> tuple[str, Role]:
-    """An element's key and role. The key leaves out the numbers that count pages or records."""
+    """An element's key and role.
+
+    They ignore the numbers that count pages or records, and a heading's id, which is its text.
+    """
     classes, names = [], []
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), _MODIFIER.sub("", value.strip("\"'"))
         if name == "class":
             classes += re.sub(r"\d{3,}", "", value).split()
-        elif name in ("id", "role"):
+        elif name == "role" or name == "id" and not re.fullmatch("h[1-6]", tag):
             names += re.sub(r"\d+", "", value).split()
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             names.append("hidden")
@@ -158,7 +163,7 @@ class _TreeBuilder:
         self.in_link = False
 
     def text(self, raw: str) -> None:
-        self.pieces.append(html.unescape(raw))
+        self.pieces.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
         if self.in_link:
             self.link_chars += len(self.pieces[-1].strip())
 
@@ -168,8 +173,9 @@ class _TreeBuilder:
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
         elif tag in INLINE_TAGS:
-            is_furniture = attributes and _identify(tag, attributes)[1] == Role.FURNITURE
-            if is_furniture or self.open_tags[tag]:
+            # In a code listing, a class such as "comment" only colours the text.
+            named = attributes and not self.open_tags["pre"]
+            if self.open_tags[tag] or named and _identify(tag, attributes)[1] == Role.FURNITURE:
                 self._push(tag, attributes)
         elif tag not in IGNORED_TAGS and not attributes.endswith("/"):
             if tag not in FURNITURE_TAGS:

@@ -110,10 +110,12 @@ def test_mismatches_become_slots_options_and_repeats(pages, expected):
         ('<script>a="</p>"</script><P title="a>b">text<!-- <p>no --></P><style>p{}', "text"),
         ("<p>shown <span class=ad>not <span>this</span></span>too<p hidden>nor this", "shown too"),
         ("<article><h1>a</h1><p>b</p><article><p>a reply</p></article></article>", "a b"),
+        ("<h2 id=related-work>a</h2><pre>b <span class=comment># c</span></pre>", "a b # c"),
+        ("a&#" + "9" * 5000 + ";b", "a\ufffdb"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>word</p>" * 20_000, " ".join(["word"] * 20_000)),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_a_lone_page_is_read_from_its_markup(markup, expected):
     assert article_of(markup) == expected
