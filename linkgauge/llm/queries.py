@@ -13,6 +13,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 
 from linkgauge.functions.expressions import derive
+from linkgauge.jobs.checks import check, gate
 from linkgauge.llm.curriculum import plan_mix
 from linkgauge.llm.decontamination import flag_contamination
 from linkgauge.llm.extraction import extract_articles
@@ -84,7 +85,9 @@ def token_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None
     """
     folder = work_dir or scratch_folder(spark, "tokens")
     ledger = TokenLedger(spark, folder, Tokenizer.load("byte_bpe_50k"))
-    ledger.sync(uuid.uuid4().hex, read_table(spark, data_dir, "documents"))
+    batch, corpus = uuid.uuid4().hex, read_table(spark, data_dir, "documents")
+    ledger.sync(batch, corpus)
+    gate(check("batches applied again", int(ledger.sync(batch, corpus)), "=", 0))
     return ledger.totals()
 
 
