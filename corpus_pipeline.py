@@ -1,9 +1,15 @@
-"""From raw documents to a training mix: clean, deduplicate, decontaminate, pseudonymise, mix."""
+"""From raw documents to a training mix: clean, deduplicate, decontaminate, pseudonymise, mix.
+
+    spark-submit corpus_pipeline.py DATA OUTPUT
+"""
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from linkgauge import build_session
 from linkgauge.llm import stages
 from linkgauge.llm.frames import store
 from linkgauge.llm.queries import read_table
@@ -24,3 +30,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = store(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix, whose files are in order")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
