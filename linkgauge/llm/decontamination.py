@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.functions.expressions import derive, named
-from linkgauge.llm.frames import store
+from linkgauge.llm.frames import join_ids, store
 from linkgauge.operators.relational import first_per_key
 
 # A number, a word, or a sign that serves as a unit. All else only separates tokens.
@@ -36,8 +36,9 @@ UNITS = """
     % ° percent degree degrees
 """.split()
 
-# The benchmark's windows are broadcast only up to this size. Beyond it, both sides shuffle.
-MAX_BROADCAST_BYTES = 256 * 2**20
+# Up to this many hashes of benchmark windows are broadcast, to sift the documents' windows.
+# Beyond that, those are all shuffled.
+MAX_BROADCAST_KEYS = 10_000_000
 
 _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
 
@@ -57,13 +58,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13) -
     half that many tokens are plain words say too little, and match nothing; nor do null texts.
     """
     index = store(_item_windows(benchmark, window))
-    size = F.expr("sum(24 * width + octet_length(array_join(item_tokens, '')))")
-    bytes_by_width = dict(index.groupBy("width").agg(size).collect())
-    if sum(bytes_by_width.values()) <= MAX_BROADCAST_BYTES:
-        index = F.broadcast(index)
-    widths = F.explode(F.lit(sorted(bytes_by_width) or [window]))
-    texts = _templates(docs.select("doc_id", "text")).withColumn("width", widths)
-    hits = _windows(texts).join(index, "key").where(_SLOTS_AGREE)
+    keys_by_width = dict(index.groupBy("width").count().collect())
+    widths = F.explode(F.lit(sorted(keys_by_width) or [window]))
+    windows = _windows(_templates(docs.select("doc_id", "text")).withColumn("width", widths))
+    if sum(keys_by_width.values()) <= MAX_BROADCAST_KEYS:
+        windows = windows.join(F.broadcast(index.select("key")), "key", "semi")
+    hits = windows.join(index, "key").where(_SLOTS_AGREE)
     return hits.selectExpr("doc_id", "start", "item_id", "tokens = item_tokens AS verbatim")
 
 
@@ -90,8 +90,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
     """The rows, unchanged, that ``flag_contamination`` finds clean."""
-    found = benchmark_matches(docs, benchmark, window).select("doc_id").distinct()
-    return docs.join(store(found), "doc_id", "anti")
+    return join_ids(docs, benchmark_matches(docs, benchmark, window), "anti")
 
 
 def _canonical_hash(token: Column, folded: Column) -> Column:

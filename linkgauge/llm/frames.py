@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,9 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 # Text handled at a time in a task. The working arrays take some thirty times as much.
 SLICE_BYTES = 2 * 2**20
 
+# Up to this many ids are broadcast, which spares the texts a shuffle.
+MAX_BROADCAST_IDS = 5_000_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -33,6 +37,12 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def join_ids(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """The ``docs`` whose ``doc_id`` is (``semi``) or is not (``anti``) among those ``listed``."""
+    ids = store(listed.select("doc_id").distinct())
+    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", how)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

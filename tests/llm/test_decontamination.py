@@ -41,9 +41,9 @@ def inputs(spark):
     return docs, spark.createDataFrame(BENCHMARK, "item_id long, text string")
 
 
-@pytest.mark.parametrize("broadcast_bytes", [decontamination.MAX_BROADCAST_BYTES, 0])
-def test_items_are_found_with_any_consistent_values(inputs, broadcast_bytes):
-    with mock.patch.object(decontamination, "MAX_BROADCAST_BYTES", broadcast_bytes):
+@pytest.mark.parametrize("broadcast_keys", [decontamination.MAX_BROADCAST_KEYS, 0])
+def test_items_are_found_with_any_consistent_values(inputs, broadcast_keys):
+    with mock.patch.object(decontamination, "MAX_BROADCAST_KEYS", broadcast_keys):
         rows = in_order(flag_contamination(*inputs))
     assert [(row["text"], row["item_ids"], row["n_verbatim"] > 0) for row in rows] == CASES
     assert all(row["contaminated"] == bool(row["item_ids"]) for row in rows)
