@@ -76,8 +76,13 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    needs = [_marts(spark, args).read("dim_interface")] if args.table == "alerts" else []
-    table = LIVE_TABLES[args.table](spark, args.work_dir, *needs)
+    kind, needs = LIVE_TABLES[args.table], {}
+    if args.marts and issubclass(kind, LiveIntervals):
+        marts = _marts(spark, args)
+        needs = {"modulus": marts.modulus, "interval_s": marts.interval_s}
+        if kind is CongestionAlerts:
+            needs["dimension"] = marts.read("dim_interface")
+    table = kind(spark, args.work_dir, **needs)
     progress = table.run(poll_stream(spark, args.inbox, args.files_per_batch), args.every)
     logger.info("caught up after %d batches", progress.batches)
     if args.compact:
@@ -133,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("work_dir", help="holds the table and its checkpoint")
     stream.add_argument("--every", help="keep running, with a trigger such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--marts", help=f"{marts_help}; alerts take their ratings from it")
+    stream.add_argument("--marts", help=f"{marts_help}, for its ratings and settings")
     stream.add_argument("--compact", action="store_true", help="gather small files once caught up")
 
     for command in (query, sql, daily, stream):

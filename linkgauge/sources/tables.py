@@ -42,14 +42,17 @@ class Tables:
         settings = filesystem.read_note(spark, cls(spark, folder, run_name=run_name)._settings_file)
         return cls(spark, folder, run_name=run_name, **settings)
 
-    def save_settings(self) -> None:
-        settings = {
+    @property
+    def settings(self) -> dict:
+        return {
             "database": self.database,
             "names": dict(self.names),
             "interval_s": self.interval_s,
             "modulus": self.modulus,
         }
-        filesystem.write_note(self.spark, self._settings_file, settings, replace=True)
+
+    def save_settings(self) -> None:
+        filesystem.write_note(self.spark, self._settings_file, self.settings, replace=True)
 
     def working(self) -> Tables:
         """The place for tables that only pass from one stage of this run to the next."""

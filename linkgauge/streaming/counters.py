@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgauge.functions.counters import CONGESTED_PCT, utilisation
+from linkgauge.functions.clock import POLL_INTERVAL_S
+from linkgauge.functions.counters import CONGESTED_PCT, COUNTER_32, utilisation
 from linkgauge.functions.expressions import derive, named
 from linkgauge.jobs.parallel import together
 from linkgauge.operators.cleaning import cast_columns, ratings
@@ -39,6 +42,16 @@ class LiveIntervals(LiveTable):
     arrival order. The only state is each interface's last accepted reading.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        modulus: int = COUNTER_32,
+        interval_s: int = POLL_INTERVAL_S,
+    ):
+        super().__init__(spark, folder)
+        self.classify = partial(classify, modulus=modulus, interval_s=interval_s)
+
     def read(self) -> DataFrame:
         accepted = self.tables.log("accepted_polls", ACCEPTED_POLL)
         return accepted.where("bucket_start IS NOT NULL").select(*INTERVAL.names)
@@ -60,7 +73,7 @@ class LiveIntervals(LiveTable):
         advancing = arrivals.preceding(newest=greatest("poll_ts")).where(
             "coalesce(poll_ts > newest, poll_ts IS NOT NULL)"
         )
-        paired = classify(differences(advancing)).where("received_at IS NOT NULL")
+        paired = self.classify(differences(advancing)).where("received_at IS NOT NULL")
         accepted = self.tables.append("accepted_polls", paired.rows.select(*ACCEPTED_POLL.names))
         readings = accepted.select(*READING.names).unionByName(last_readings)
         newest = first_per_key(readings, INTERFACE, [F.desc("poll_ts")])
@@ -83,8 +96,10 @@ class CongestionAlerts(LiveIntervals):
         folder: str,
         dimension: DataFrame,
         threshold_pct: float = CONGESTED_PCT,
+        modulus: int = COUNTER_32,
+        interval_s: int = POLL_INTERVAL_S,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, modulus, interval_s)
         self.watches = ratings(dimension).where("rated_mbps > 0")
         self.threshold_pct = threshold_pct
 

@@ -19,6 +19,7 @@ from linkgauge.plans import catalog, chain
 from linkgauge.schemas import DIMENSION, POLL
 from linkgauge.sources.scratch import materialize
 from linkgauge.sources.tables import Tables
+from linkgauge.streaming.counters import CongestionAlerts
 from tests import known_day, samples
 from tests.support import assert_same_table, crash_before_commit, rows_of, stated
 
@@ -51,7 +52,7 @@ def test_the_daily_run_resumes_at_the_stage_that_failed(spark, awkward_dir, tmp_
         DailyRun(spark, settings, "monday", awkward_dir).run()
     assert not (tmp_path / "tables" / "gold").exists()
 
-    resumed = DailyRun(spark, settings, "monday", awkward_dir)
+    resumed = DailyRun(spark, Settings.under(str(tmp_path)), "monday", awkward_dir)
     with mock.patch.object(stages, "store_bronze") as store_bronze:
         resumed.run()
     store_bronze.assert_not_called()
@@ -97,6 +98,11 @@ def test_reports_follow_the_names_and_settings_of_a_stored_run(spark, tmp_path):
     assert {row[-1] for row in answer("query", "elapsed_rates", *stored)} == {9}
     assert answer("sql", f"{tmp_path}/tables", "SELECT count(*) AS n FROM fast_gold") == [(9,)]
 
+    live = ["stream", "alerts", f"{data_dir}/if_polls*", f"{tmp_path}/live", *stored[1:]]
+    assert cli.main([*live, "--run-name", "west", "--compact"], spark) == 0
+    alerts = CongestionAlerts(spark, f"{tmp_path}/live", Marts(spark, data_dir).dimension)
+    assert rows_of(alerts.read().select("event", "util_pct")) == [("raised", 90)]
+
 
 def test_a_large_collector_file_has_many_readers_unless_a_value_spans_lines(spark, tmp_path):
     session = spark.newSession()
