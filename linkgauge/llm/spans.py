@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from linkgauge.functions.expressions import named
+from linkgauge.functions.expressions import derive, named
 from linkgauge.llm.arrays import covered, owners_of, runs
 
 SPANS = "array<struct<start: int, end: int>>"
@@ -19,6 +19,16 @@ def attach_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return docs.drop("removed").join(listed, "doc_id", "left")
 
 
+def merge_spans(spans: DataFrame, key: str) -> DataFrame:
+    """One span for those of a text that overlap or touch. The text's length bounds the window."""
+    in_order = f"PARTITION BY {key} ORDER BY start, end"
+    reached = f"max(end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    marked = derive(spans, opens=f"start > {reached}")
+    numbered = derive(marked, stretch=f"count_if(opens) OVER ({in_order})")
+    merged = numbered.groupBy(key, "stretch").agg(*named(start="min(start)", end="max(end)"))
+    return merged.drop("stretch")
+
+
 def span_mask(spans: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
     """Which elements of the texts that lie between ``offsets`` are in their text's spans."""
     owners = owners_of(pc.list_value_length(spans).fill_null(0).to_numpy())

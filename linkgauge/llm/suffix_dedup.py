@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from linkgauge.functions.expressions import named
 from linkgauge.llm.arrays import mix, offsets_of, owners_of, ranges, runs, sliding, sums_between
 from linkgauge.llm.frames import Columns, annotate, map_slices, shuffle_partitions, store
-from linkgauge.llm.spans import SPANS, attach_spans, maximal_spans, span_mask
+from linkgauge.llm.spans import SPANS, attach_spans, maximal_spans, merge_spans, span_mask
 from linkgauge.llm.suffix_array import adjacent_common_prefixes, sort_suffixes
 
 ANCHOR_BYTES = 32
@@ -29,6 +29,9 @@ ANCHOR_BYTES = 32
 # Periodic text has one anchor throughout. Cut short, its pieces are copies of each other.
 _MAX_PIECE_STRINGS = 1024
 
+# Cutting a piece up again makes about this many of it.
+_RECUT_FACTOR = 13
+
 # Anchors are found for this many positions at a time, which stay in the processor's cache.
 _BLOCK = 2**15
 
@@ -59,7 +62,8 @@ def _repeated_spans(texts: DataFrame, length: int, anchor: int, shard_bytes: int
     """The ``id``, ``start`` and ``end`` of the repeats in texts that occur ``copies`` times.
 
     Equal pieces are sorted once, with their number. An anchor with more distinct pieces than
-    fit a shard has them cut up again, with each whole string as its own anchor.
+    fit a shard has them cut up again by longer anchors, which tell more of them apart. At last
+    each whole string is its own anchor, and then no anchor has two distinct pieces.
     """
     pieces = store(_shared_pieces(texts, length, anchor))
     distinct = store(pieces.groupBy("anchor", "piece", "bytes").agg(*named(copies="sum(copies)")))
@@ -78,8 +82,9 @@ def _repeated_spans(texts: DataFrame, length: int, anchor: int, shard_bytes: int
     if largest > shard_bytes and anchor < length:
         crowded = loads.where(F.col("load") > shard_bytes)
         recut = distinct.join(crowded, "anchor", "semi").selectExpr("piece id", "bytes", "copies")
-        found = search(distinct.join(crowded, "anchor", "anti"))
-        found = found.unionByName(_repeated_spans(recut, length, length, shard_bytes))
+        longer = length - (length - anchor) // _RECUT_FACTOR
+        found = merge_spans(_repeated_spans(recut, length, longer, shard_bytes), "id")
+        found = found.unionByName(search(distinct.join(crowded, "anchor", "anti")))
     else:
         found = search(distinct)
     placed = pieces.join(found.withColumnRenamed("id", "piece"), "piece")
