@@ -99,7 +99,7 @@ def _shared_pieces(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     outlines = store(map_slices(texts, outline, f"{fields}, size int, uses long", by="bytes"))
     shared = outlines.groupBy("anchor").agg(*named(uses="sum(uses)")).where("uses > 1")
     wanted = (
-        outlines.join(shared, "anchor", "semi")
+        outlines.join(store(shared.drop("uses")), "anchor", "semi")
         .groupBy("id")
         .agg(*named(wanted="collect_list(struct(anchor, place, size))"))
     )
