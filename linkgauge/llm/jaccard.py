@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame
 from linkgauge.functions.expressions import derive, named
 from linkgauge.llm.arrays import mix, offsets_of, owners_of, sliding
 from linkgauge.llm.components import connected_components
-from linkgauge.llm.frames import Columns, map_slices, shuffle_partitions, slices, store
+from linkgauge.llm.frames import Columns, join_ids, map_slices, shuffle_partitions, slices, store
 from linkgauge.llm.words import Words
+from linkgauge.operators.relational import first_per_key
 
 # Shingles are counted in this many hashed counters, which bounds their collect and broadcast.
 _COUNTERS = 2**18
@@ -67,12 +68,12 @@ def near_duplicate_classes(
     fields = "doc_id long, n_shingles long, digest binary, parts array<long>"
     sets = store(map_slices(texts, describe, fields))
     linkable = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = store(linkable.groupBy("digest").agg(*named(first="min(doc_id)")))
-    copies = linkable.join(firsts, "digest").select("doc_id", "first")
-    distinct = linkable.join(firsts.selectExpr("first AS doc_id"), "doc_id", "semi")
+    equal = linkable.groupBy("digest").agg(*named(first="min(doc_id)", last="max(doc_id)"))
+    copies = linkable.join(store(equal.where("first < last")), "digest")
+    copies = store(copies.where("doc_id > first").select("doc_id", "first"))
 
-    members = _banded_groups(distinct, block_size)
-    candidates = store(texts.join(members, "doc_id", "semi"))
+    members = _banded_groups(join_ids(linkable, copies, "anti"), block_size)
+    candidates = store(join_ids(texts, members, "semi"))
     link = partial(_link_tiles, texts=candidates, width=shingle_words, percent=percent)
     classes = connected_components(link(_home_tiles(members)).union(copies))
     remaining = store(_cross_tiles(_with_component(members, classes)))
@@ -84,8 +85,11 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row of each class: that with the least ``doc_id``. Rows without an id all stay."""
     classes = near_duplicate_classes(docs, shingle_words, percent)
-    leaders = docs.join(classes.where("doc_id = component_id").select("doc_id"), "doc_id", "semi")
-    return leaders.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    ids = classes.groupBy("doc_id", "component_id").count()
+    surplus = store(ids.where("doc_id > component_id OR count > 1"))
+    repeated = join_ids(docs, surplus.where("doc_id = component_id"), "semi")
+    once = first_per_key(repeated.selectExpr("struct(*) AS row"), ["row.doc_id"], ["row.text"])
+    return join_ids(docs, surplus, "anti").unionByName(once.select("row.*"))
 
 
 def _with_component(rows: DataFrame, classes: DataFrame) -> DataFrame:
