@@ -16,7 +16,7 @@ its members, not as its pairs. Shingles are compared by their 64-bit hashes.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -26,24 +26,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from linkgauge.functions.expressions import derive, named
-from linkgauge.llm.arrays import mix, offsets_of, owners_of, sliding
 from linkgauge.llm.components import connected_components
-from linkgauge.llm.frames import Columns, join_ids, map_slices, shuffle_partitions, slices, store
+from linkgauge.llm.frames import Columns, join_ids, map_slices, slices, store
+from linkgauge.llm.shingles import BAND_MASK, COUNTERS, Tile, shingle_sets, telling_parts
 from linkgauge.llm.words import Words
-from linkgauge.operators.relational import first_per_key
-
-# Shingles are counted in this many hashed counters, which bounds their collect and broadcast.
-_COUNTERS = 2**18
+from linkgauge.operators.relational import first_per_key, spread
 
 # A block of long documents has fewer members, so as to stay under this many shingles.
 _BLOCK_SHINGLES = 2**19
 
-# With parts to spare, a small set rarely has to name an empty one, which many others have too.
-_SPARE_PARTS = 16
-
-# The low bits of a part's hash hold its band.
-_BAND_MASK = 63
-
 _GROUP = ["hub", "band"]
 
 
@@ -60,26 +51,27 @@ def near_duplicate_classes(
     A null or wordless text links with nothing. There is one result row per input row. Rows
     that share a ``doc_id`` are one document, and a row without one has no component.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("percent must be above 0 and at most 100")
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    common = _common_counters(texts, shingle_words)
-    describe = partial(_describe, width=shingle_words, percent=percent, common=common)
-    fields = "doc_id long, n_shingles long, digest binary, parts array<long>"
-    sets = store(map_slices(texts, describe, fields))
-    linkable = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    equal = linkable.groupBy("digest").agg(*named(first="min(doc_id)", last="max(doc_id)"))
-    copies = linkable.join(store(equal.where("first < last")), "digest")
-    copies = store(copies.where("doc_id > first").select("doc_id", "first"))
-
-    members = _banded_groups(join_ids(linkable, copies, "anti"), block_size)
-    candidates = store(join_ids(texts, members, "semi"))
-    link = partial(_link_tiles, texts=candidates, width=shingle_words, percent=percent)
-    classes = connected_components(link(_home_tiles(members)).union(copies))
-    remaining = store(_cross_tiles(_with_component(members, classes)))
+    join = _Join(docs, shingle_words, percent, block_size)
+    connect = partial(join.in_tiles, _connect, "one long, other long")
+    classes = connected_components(connect(_home_tiles(join.members)).union(join.copies))
+    remaining = store(_cross_tiles(_with_component(join.members, classes)))
     if not remaining.isEmpty():
-        classes = connected_components(link(remaining).union(classes))
-    return _with_component(sets.select("doc_id", "n_shingles"), classes)
+        classes = connected_components(connect(remaining).union(classes))
+    return _with_component(join.sets.select("doc_id", "n_shingles"), classes)
+
+
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_size: int = 1000
+) -> DataFrame:
+    """The links behind the classes: a ``doc_id``, a lesser ``other_id``, and their ``jaccard``.
+
+    Of documents with equal sets, the first has all the links, and the others link only to it.
+    Near copies all link to each other, so unlike the classes, this can far outgrow the input.
+    """
+    join = _Join(docs, shingle_words, percent, block_size)
+    fields = "doc_id long, other_id long, jaccard double"
+    links = join.in_tiles(_pair, fields, _all_tiles(join.members))
+    return links.distinct().union(derive(join.copies, jaccard="1D"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -92,6 +84,37 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return join_ids(docs, surplus, "anti").unionByName(once.select("row.*"))
 
 
+class _Join:
+    """The stored steps up to the tiles: all ``sets``, their ``copies``, and group ``members``."""
+
+    def __init__(self, docs: DataFrame, width: int, percent: int, block_size: int):
+        if not 0 < percent <= 100:
+            raise ValueError("percent must be above 0 and at most 100")
+        texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+        common = _common_counters(texts, width)
+        describe = partial(_describe, width=width, percent=percent, common=common)
+        fields = "doc_id long, n_shingles long, digest binary, parts array<long>"
+        self.sets = store(map_slices(texts, describe, fields))
+        linkable = self.sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        equal = linkable.groupBy("digest").agg(*named(first="min(doc_id)", last="max(doc_id)"))
+        copies = linkable.join(store(equal.where("first < last")), "digest")
+        self.copies = store(copies.where("doc_id > first").select("doc_id", "first"))
+        self.members = _banded_groups(join_ids(linkable, self.copies, "anti"), block_size)
+        self._texts = store(join_ids(texts, self.members, "semi"))
+        self._load = partial(Tile, width=width, percent=percent)
+
+    def in_tiles(self, compare: Callable, ddl: str, seats: DataFrame) -> DataFrame:
+        """Bring the texts to their ``seats``, and ``compare`` each tile, probing seats last."""
+        load, keys = self._load, [*_GROUP, "tile_row", "tile_column"]
+
+        def each_tile(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("probes")
+            return compare(rows, load(part["text"] for part in slices(rows.to_batches(), "text")))
+
+        seated = spread(seats.join(self._texts, "doc_id"), *keys)
+        return seated.groupBy(*keys).applyInArrow(each_tile, ddl)
+
+
 def _with_component(rows: DataFrame, classes: DataFrame) -> DataFrame:
     joined = rows.join(classes.toDF("doc_id", "component_id"), "doc_id", "left")
     return derive(joined, component_id="ifnull(component_id, doc_id)")
@@ -101,7 +124,7 @@ def _common_counters(texts: DataFrame, width: int) -> Broadcast:
     """Which counters stand out from the noise, and so are likely to count a common shingle."""
     counted = texts.select("text").mapInArrow(partial(_count, width=width), "counter int, n long")
     totals = counted.groupBy("counter").agg(*named(n="sum(n)")).toArrow()
-    counts = np.zeros(_COUNTERS)
+    counts = np.zeros(COUNTERS)
     counts[totals["counter"].to_numpy()] = totals["n"].to_numpy()
     noise = counts.mean() + 2 * np.sqrt(counts.mean()) + 1
     return texts.sparkSession.sparkContext.broadcast(counts > noise)
@@ -115,7 +138,7 @@ def _banded_groups(sets: DataFrame, block_size: int) -> DataFrame:
     postings = sets.selectExpr("doc_id", "explode(parts) AS part")
     hubs = postings.groupBy("part").agg(*named(hub="min(doc_id)", sets="count(*)"))
     shared = postings.join(store(hubs.where("sets > 1").drop("sets")), "part")
-    members = store(shared.selectExpr("hub", f"int(part & {_BAND_MASK}) band", "doc_id").distinct())
+    members = store(shared.selectExpr("hub", f"int(part & {BAND_MASK}) band", "doc_id").distinct())
     groups = members.groupBy(*_GROUP).agg(*named(size="count(*)")).where("size > 1")
     fitting = f"shiftright({_BLOCK_SHINGLES}L, band + 1)"
     groups = derive(groups, capacity=f"greatest(2, least({block_size}, {fitting}))")
@@ -175,110 +198,62 @@ def _cross_tiles(members: DataFrame) -> DataFrame:
     return outsiders.unionByName(everyone)
 
 
-def _link_tiles(seats: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    tile = [*_GROUP, "tile_row", "tile_column"]
-    return (
-        seats.join(texts, "doc_id")
-        .repartition(shuffle_partitions(texts), *tile)
-        .groupBy(*tile)
-        .applyInArrow(lambda rows: _link_tile(rows, width, percent), "one long, other long")
+def _all_tiles(members: DataFrame) -> DataFrame:
+    """A tile for each block of a group with itself, and with each block before it."""
+    placed = derive(members, own="pmod(xxhash64(doc_id), blocks)")
+    return placed.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other").select(
+        *_GROUP,
+        "doc_id",
+        *named(
+            tile_row="greatest(own, other)", tile_column="least(own, other)", probes="own >= other"
+        ),
     )
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """For each text, the distinct hashes of its shingles in ascending order."""
-    words = Words(pc.ascii_lower(texts))
-    hashes = words.hashes(width)
-    for start, count in zip(words.offsets[:-1].tolist(), words.counts.tolist(), strict=True):
-        if count >= width:
-            ordered = np.sort(hashes[start : start + count - width + 1])
-            yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
-        else:
-            whole = sliding(words.word_hashes[start : start + count], count, mix)
-            yield mix(whole, np.uint64(count))
-
-
 def _count(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_COUNTERS, np.int64)
+    counts = np.zeros(COUNTERS, np.int64)
     for batch in slices(batches, "text"):
         words = Words(pc.ascii_lower(batch["text"]))
         hashes = words.hashes(width)[words.windows(width)[0]]
-        counts += np.bincount((hashes % _COUNTERS).view(np.int64), minlength=_COUNTERS)
+        counts += np.bincount((hashes % COUNTERS).view(np.int64), minlength=COUNTERS)
     used = np.flatnonzero(counts)
     yield pa.record_batch({"counter": used.astype(np.int32), "n": counts[used]})
 
 
 def _describe(batch: pa.RecordBatch, width: int, percent: int, common: Broadcast) -> Columns:
-    sets = list(_shingle_sets(batch["text"], width))
+    sets = list(shingle_sets(batch["text"], width))
     return {
         "doc_id": batch["doc_id"],
         "n_shingles": [len(members) for members in sets],
         "digest": [hashlib.blake2b(members, digest_size=16).digest() for members in sets],
-        "parts": [_telling_parts(members, common.value, percent) for members in sets],
+        "parts": [telling_parts(members, common.value, percent) for members in sets],
     }
 
 
-def _telling_parts(members: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of so many parts of a set that every similar set names one of them too.
-
-    Band b holds the sizes from 2^b on. A set also visits the higher bands in which a partner
-    could lie, so a pair meets in the band of its larger set. Parts are ranked by their content
-    alone, those with the most uncommon shingles first. If at most d parts differ, the first
-    equal one is among the first d + 1 on both sides.
-    """
-
-    def most_unshared(one_size: int, other_size: int) -> int:
-        return (one_size + other_size) * (100 - percent) // (100 + percent)
-
-    size, largest = len(members), len(members) * 100 // percent
-    sums, uncommon = offsets_of(members.view(np.int64)), offsets_of(~common[members % _COUNTERS])
-    hashes = [np.zeros(0, np.int64)]
-    for band in range(max(size.bit_length() - 1, 0), largest.bit_length()):
-        top = 2 ** (band + 1) - 1
-        parts = 3 * most_unshared(top, top) // 2 + _SPARE_PARTS
-        sizes = np.bincount(((members >> 32) * parts >> 32).view(np.int64), minlength=parts)
-        bounds = offsets_of(sizes)
-        ranked = np.lexsort((sizes, np.diff(uncommon[bounds])))
-        best = ranked[-1 - most_unshared(size, min(largest, top)) :]
-        contents = mix(np.diff(sums[bounds])[best].view(np.uint64), best.view(np.uint64))
-        hashes.append(contents.view(np.int64) & ~_BAND_MASK | band)
-    return np.concatenate(hashes)
-
-
-def _bitmaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """A row of 64-bit words per set, with two bits for each shingle of the largest."""
-    words = int(sizes.max()) // 32 + 1
-    bits = np.concatenate(sets) >> np.uint64(20)
-    bitmaps = np.zeros(len(sets) * words, np.uint64)
-    cells = owners_of(sizes) * words + (bits // 64 % words).view(np.int64)
-    np.bitwise_xor.at(bitmaps, cells, np.uint64(1) << bits % 64)
-    return bitmaps.reshape(len(sets), words)
-
-
-def _link_tile(tile: pa.Table, width: int, percent: int) -> pa.Table:
-    """Compare each probing set with all before it, and name the components that merge."""
-    tile = tile.sort_by("probes")
-    sets = list(_shingle_sets(tile["text"].combine_chunks(), width))
-    sizes = np.array([len(members) for members in sets])
-    bitmaps = _bitmaps(sets, sizes)
-    before = tile["component_id"].to_numpy()
+def _connect(seats: pa.Table, tile: Tile) -> pa.Table:
+    """Compare each probing set with those before it, and name the components that merge."""
+    before = seats["component_id"].to_numpy()
     components = before.copy()
-
-    def similar(overlap, one, other):
-        return 100 * overlap >= percent * np.maximum(sizes[one] + sizes[other] - overlap, 1)
-
-    for probe in np.flatnonzero(tile["probes"].to_numpy()):
-        others = np.flatnonzero(components[:probe] != components[probe])
-        unshared = np.bitwise_count(bitmaps[others] ^ bitmaps[probe]).sum(axis=1, dtype=np.int64)
-        most = (sizes[probe] + sizes[others] - unshared) // 2
-        most = np.minimum(most, np.minimum(sizes[probe], sizes[others]))
-        candidates = others[similar(most, probe, others)]
+    for probe in np.flatnonzero(seats["probes"].to_numpy()):
+        candidates = tile.candidates(probe, np.flatnonzero(components[:probe] != components[probe]))
         while len(candidates):
             other, candidates = candidates[0], candidates[1:]
-            overlap = len(np.intersect1d(sets[probe], sets[other], assume_unique=True))
-            if similar(overlap, probe, other):
+            if tile.link(probe, other):
                 least, greatest = sorted(components[[probe, other]])
                 components[components == greatest] = least
                 candidates = candidates[components[candidates] != least]
     merged = components != before
     return pa.table({"one": before[merged], "other": components[merged]})
+
+
+def _pair(seats: pa.Table, tile: Tile) -> pa.Table:
+    """Every link of a probing set with one before it."""
+    ids = seats["doc_id"].to_pylist()
+    links = [
+        (max(ids[probe], ids[other]), min(ids[probe], ids[other]), similarity)
+        for probe in np.flatnonzero(seats["probes"].to_numpy())
+        for other in tile.candidates(probe, np.arange(probe))
+        if ids[probe] != ids[other] and (similarity := tile.link(probe, other))
+    ]
+    layout = pa.struct({"doc_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()})
+    return pa.Table.from_struct_array(pa.array(links, layout))

@@ -8,9 +8,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from linkgauge.llm import jaccard
 from linkgauge.llm.components import connected_components
-from linkgauge.llm.jaccard import drop_near_duplicates, near_duplicate_classes
+from linkgauge.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similar_pairs
+from linkgauge.llm.shingles import signatures
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, mutate, prose, words_of
 
 CHAIN = prose(1, 400).split()
@@ -33,18 +33,28 @@ TEXTS = [
 random.Random(0).shuffle(TEXTS)
 
 
-def brute_force(texts: list[str | None], width: int, percent: int) -> list[tuple[int, int]]:
+def sets_of(texts: list[str | None], width: int) -> list[set]:
     sets = []
     for text in texts:
         words = words_of((text or "").encode().lower().decode())
         starts = range(max(len(words) - width + 1, bool(words)))
         sets.append({tuple(words[start : start + width]) for start in starts})
-    classes = list(range(len(texts)))
+    return sets
+
+
+def all_links(sets: list[set], percent: int):
     for (i, one), (j, other) in combinations(enumerate(sets), 2):
         shared = len(one & other)
-        if shared and 100 * shared >= percent * (len(one) + len(other) - shared):
-            least, greatest = sorted((classes[i], classes[j]))
-            classes = [least if each == greatest else each for each in classes]
+        union = len(one) + len(other) - shared
+        if shared and 100 * shared >= percent * union:
+            yield j, i, shared / union
+
+
+def brute_force(texts: list[str | None], width: int, percent: int) -> list[tuple[int, int]]:
+    sets, classes = sets_of(texts, width), list(range(len(texts)))
+    for j, i, _ in all_links(sets, percent):
+        least, greatest = sorted((classes[i], classes[j]))
+        classes = [least if each == greatest else each for each in classes]
     return list(zip(map(len, sets), classes, strict=True))
 
 
@@ -57,6 +67,17 @@ def test_the_classes_are_those_of_all_pairs(spark, width, percent, block_size):
     assert found == brute_force(TEXTS, width, percent)
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    sets = sets_of(TEXTS, 3)
+    expected = [
+        (j, i, similarity)
+        for j, i, similarity in all_links(sets, 90)
+        if sets.index(sets[i]) == i and sets.index(sets[j]) in (i, j)
+    ]
+    pairs = similar_pairs(documents(spark, TEXTS), shingle_words=3, percent=90, block_size=30)
+    assert sorted(pairs.collect()) == sorted(expected)
+
+
 def test_the_first_of_each_class_stays(spark):
     texts = [prose(0, 200), prose(1, 200), mutate(prose(0, 200), 0, 2), prose(1, 200), None, None]
     kept = in_order(drop_near_duplicates(documents(spark, texts)))
@@ -66,7 +87,7 @@ def test_the_first_of_each_class_stays(spark):
 @given(*[st.sets(st.integers(0, 2**64 - 1), min_size=1)] * 3)
 def test_bitmaps_never_overstate_a_difference(shared, own, theirs):
     sets = [np.array(sorted(shared | extra), np.uint64) for extra in (own, theirs)]
-    one, other = jaccard._bitmaps(sets, np.array([len(each) for each in sets]))
+    one, other = signatures(sets, np.array([len(each) for each in sets]))
     assert np.bitwise_count(one ^ other).sum() <= len((shared | own) ^ (shared | theirs))
 
 
