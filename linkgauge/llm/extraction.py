@@ -16,12 +16,13 @@ from linkgauge.llm.article import article_blocks, rate_boxes
 from linkgauge.llm.frames import Columns, annotate, map_slices, store
 from linkgauge.llm.markup import Term, parse
 from linkgauge.llm.wrappers import absorb, dumps, expression, loads, trim
+from linkgauge.operators.relational import spread
 
 # The wrappers are broadcast only up to this size. Beyond it the pages are shuffled, and
 # adaptive execution splits the partitions of large hosts.
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-_SALTS = 256
+_SALTS = 64
 _WRAPPERS = "host string, n_pages long, expression string, wrapper string"
 
 
@@ -32,9 +33,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """
     hosted = pages.select(_host().alias("host"), "html").where("host IS NOT NULL")
     partial = map_slices(hosted, _align_pages, "host string, wrapper string", by="html")
-    salted = partial.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS)))
-    pooled = salted.groupBy("host", "salt").applyInArrow(_pool, _WRAPPERS)
-    return store(pooled.groupBy("host").applyInArrow(_pool, _WRAPPERS))
+    wrappers = partial.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS)))
+    for keys in (["host", "salt"], ["host"]):
+        wrappers = spread(wrappers, *keys).groupBy(*keys).applyInArrow(_pool, _WRAPPERS)
+    return store(wrappers)
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
