@@ -15,7 +15,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkgauge.functions.expressions import derive, named
+from linkgauge.functions.expressions import derive, named, quoted
 from linkgauge.llm.frames import shuffle_partitions, store
 from linkgauge.llm.words import WORD
 from linkgauge.operators.series import Series, greatest, total
@@ -83,13 +83,18 @@ STANDARD_MIX = Mix(
 )
 
 
-def plan_mix(docs: DataFrame, mix: Mix = STANDARD_MIX) -> DataFrame:
+def word_count(text: str) -> Column:
+    return F.regexp_count(F.ifnull(text, F.lit("")), F.lit(WORD))
+
+
+def plan_mix(docs: DataFrame, mix: Mix = STANDARD_MIX, size: Column | None = None) -> DataFrame:
     """Add to each document what the mix takes of it, and when.
 
     ``size`` is its words, ``source_size`` and ``target`` are its source's words and due, and
     ``taken`` counts its words over all ``draws``. A draw has an ``epoch``, the ``words`` that
     it takes and a ``position`` from 0 to 1. A source's documents are drawn in a seeded random
-    order, and the last draw takes only the words that are still due.
+    order, and the last draw takes only the words that are still due. Pass a ``size`` that is
+    already counted, in words or tokens, and the texts are not needed.
 
     A null or empty text has size 0 and is never drawn. A null source is a source. Every row
     is a document, also one that is repeated or has no ``doc_id``. Reruns agree.
@@ -97,13 +102,13 @@ def plan_mix(docs: DataFrame, mix: Mix = STANDARD_MIX) -> DataFrame:
     added = ["size", "source_size", "target", "taken", "draws"]
     # The running total of a source is split into lanes, each a range of the random order.
     lane_width = 2**62 // (4 * shuffle_partitions(docs))
-    rows = docs.drop(*added).select(
-        F.struct("*").alias("document"),
+    rows = docs.select(
+        F.struct(*map(quoted, docs.drop(*added).columns)).alias("document"),
         "doc_id",
         *named(
             # A key that is never null, and sorts like the source with null last.
             source="ifnull(concat('=', source), 'null')",
-            size=F.regexp_count(F.ifnull("text", F.lit("")), F.lit(WORD)).cast("long"),
+            size=F.zeroifnull(word_count("text") if size is None else size).cast("long"),
             turn=f"shiftrightunsigned(xxhash64(doc_id, {mix.seed}), 2)",
         ),
     )

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkgauge.functions.expressions import derive
 from linkgauge.jobs.checks import check, gate
-from linkgauge.llm.curriculum import plan_mix
+from linkgauge.llm.curriculum import plan_mix, word_count
 from linkgauge.llm.decontamination import flag_contamination
 from linkgauge.llm.extraction import extract_articles
+from linkgauge.llm.frames import store
 from linkgauge.llm.jaccard import near_duplicate_classes
 from linkgauge.llm.language import identify_language, learn_profiles
 from linkgauge.llm.pseudonyms import pseudonymise, session_key
@@ -72,7 +73,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes of each document, in order of first use."""
-    plan = plan_mix(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    sizes = store(docs.select("doc_id", "source", word_count("text").alias("size")))
+    plan = plan_mix(sizes, size=sizes["size"])
     figures = ["doc_id", "size", "source_size", "target", "taken", "source"]
     placed = plan.selectExpr(*figures, "array_min(draws.position) AS position")
     return placed.orderBy(placed["position"].asc_nulls_last(), "doc_id")

@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from linkgauge.llm import queries, stages
+from linkgauge.llm.curriculum import plan_mix
 from linkgauge.llm.frames import store
 from tests.llm.corpus import documents, in_order, mutate, prose
 from tests.support import assert_same_table
@@ -28,6 +29,16 @@ def test_a_dataframe_only_query_runs_no_python(spark, data_root, capsys, query):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+def test_the_mix_is_planned_without_the_texts(spark, data_root, capsys):
+    folder = f"{data_root}/sf0.001"
+    plan = queries.curriculum_mix(spark, folder)
+    plan.explain()
+    assert "text" not in capsys.readouterr().out
+    figures = ["doc_id", "size", "source_size", "target", "taken"]
+    from_texts = plan_mix(queries.read_table(spark, folder, "documents"))
+    assert_same_table(plan.select(figures), from_texts.select(figures).toArrow())
+
+
 def test_the_decisions_of_each_stage_take_effect(spark, data_root):
     folder = f"{data_root}/sf0.001"
     item = queries.read_table(spark, folder, "benchmark").first().text
