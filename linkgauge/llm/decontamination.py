@@ -3,6 +3,7 @@
 Both sides are reduced to *templates*: lower-case words, with a typed placeholder for each
 number, name and unit. Windows of the templates are joined by hash. A match counts only if its
 slots are filled consistently: a value recurs in the document just where one recurs in the item.
+A window is also looked up by its own words, which finds the copies whose template says too little.
 Everything is done in DataFrame operations.
 """
 
@@ -40,6 +41,9 @@ UNITS = """
 # Beyond that, those are all shuffled.
 MAX_BROADCAST_KEYS = 10_000_000
 
+# With fewer tokens that are not numbers, even an equal window is no evidence: anyone may count.
+MIN_VERBATIM_WORDS = 3
+
 _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
 
 # Each token of a document's window is first used where the item's token at that place is.
@@ -51,11 +55,12 @@ _SLOTS_AGREE = """
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
     """A row for each window of a document that matches an item of ``benchmark``.
 
-    It has ``doc_id``, the ``start`` in tokens, the least ``item_id`` with such a window, and
-    whether it is ``verbatim``: equal to that item's window but for case and punctuation.
+    It has ``doc_id``, the ``start`` in tokens, an ``item_id``, and whether it is ``verbatim``:
+    equal to that item's window but for case and punctuation. The item is the first that has the
+    window verbatim, or else the first that has its template.
 
-    An item shorter than ``window`` tokens is matched as a whole. Windows in which fewer than
-    half that many tokens are plain words say too little, and match nothing; nor do null texts.
+    An item shorter than ``window`` tokens is matched as a whole, if it has half that many.
+    A window with fewer plain words than that matches only verbatim. Null texts match nothing.
     """
     index = store(_item_windows(benchmark, window))
     keys_by_width = dict(index.groupBy("width").count().collect())
@@ -63,8 +68,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13) -
     windows = _windows(_templates(docs.select("doc_id", "text")).withColumn("width", widths))
     if sum(keys_by_width.values()) <= MAX_BROADCAST_KEYS:
         windows = windows.join(F.broadcast(index.select("key")), "key", "semi")
-    hits = windows.join(index, "key").where(_SLOTS_AGREE)
-    return hits.selectExpr("doc_id", "start", "item_id", "tokens = item_tokens AS verbatim")
+    hits = windows.join(index, ["key", "width"]).where(_SLOTS_AGREE)
+    place = ["doc_id", "start", "width"]
+    hits = hits.selectExpr(*place, "item_id", "tokens = item_tokens AS verbatim")
+    return first_per_key(hits, place, [F.desc("verbatim"), "item_id"]).drop("width")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
@@ -104,26 +111,30 @@ def _canonical_hash(token: Column, folded: Column) -> Column:
 
 
 def _templates(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its lower-case ``tokens`` and the hashes of its ``template``."""
+    """Replace ``text`` by lower-case ``tokens``, hashed as a ``wording`` and a ``template``."""
     split = derive(texts, written=F.regexp_extract_all("text", F.lit(TOKEN), 0))
     split = derive(split, tokens="transform(written, token -> lower(token))")
     template = F.zip_with("written", "tokens", _canonical_hash)
-    return derive(split, template=template).drop("text", "written")
+    wording = "transform(tokens, token -> xxhash64(token))"
+    return derive(split, template=template, wording=wording).drop("text", "written")
 
 
 def _windows(texts: DataFrame) -> DataFrame:
-    """A row per window of ``width`` tokens, with its ``start`` and the ``key`` of its template."""
+    """Two rows per window of ``width`` tokens: its ``key`` by template, and ``by_wording``."""
     starts = "explode(if(size(template) >= width, sequence(0, size(template) - width), NULL))"
-    windows = derive(
-        texts.selectExpr("*", f"{starts} AS start"),
+    keys = """posexplode(array(
+        xxhash64(slice(template, start + 1, width)), xxhash64(slice(wording, start + 1, width))
+    ))"""
+    return derive(
+        texts.selectExpr("*", f"{starts} AS start").selectExpr("*", f"{keys} AS (by_wording, key)"),
+        by_wording="by_wording = 1",
         tokens="slice(tokens, start + 1, width)",
         template="slice(template, start + 1, width)",
     )
-    return derive(windows, key="xxhash64(template)")
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """One window for each template and way in which values recur in it.
+    """One window for each wording, and for each template and way in which values recur in it.
 
     A copy in all lower or all upper case shows no names, so items are indexed in those too.
     """
@@ -132,7 +143,11 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     windows = _windows(derive(items, width=f"least(size(template), {window})"))
     placeholders = [F.xxhash64(F.lit(kind)) for kind in (_NUMBER, _UNIT, _NAME)]
     plain_words = F.size(F.filter("template", lambda token: ~token.isin(*placeholders)))
-    telling = windows.where(2 * plain_words >= window).selectExpr(
+    words = F.size(F.array_remove("template", F.xxhash64(F.lit(_NUMBER))))
+    tells = F.when(F.col("by_wording"), words >= MIN_VERBATIM_WORDS).otherwise(
+        2 * plain_words >= window
+    )
+    telling = windows.where(tells & (2 * F.col("width") >= window)).selectExpr(
         "key",
         "width",
         "item_id",

@@ -49,6 +49,30 @@ def test_items_are_found_with_any_consistent_values(inputs, broadcast_keys):
     assert all(row["contaminated"] == bool(row["item_ids"]) for row in rows)
 
 
+def found_in(spark, texts: list[str], items: list[str]) -> list[dict]:
+    benchmark = spark.createDataFrame(list(enumerate(items, 1)), "item_id long, text string")
+    return in_order(flag_contamination(documents(spark, texts), benchmark))
+
+
+def test_an_item_of_mostly_values_is_found_only_with_those_values(spark):
+    race = "Ada ran 3 km, Ben 4 km, Cy 5 km and Dee 6 km in 2 hours. Who won?"
+    title = "The Long And Winding History Of The Old Mill By The River Wend"
+    texts = [f"{prose(0, 50)} {race}", f"{title} {prose(1, 50)}", race.replace("5", "9")]
+    assert [row["item_ids"] for row in found_in(spark, texts, [race, title])] == [[1], [2], []]
+
+
+def test_a_copy_is_found_in_any_case(spark):
+    rows = found_in(spark, [ITEM, ITEM.title(), ITEM.swapcase()], [ITEM])
+    windows = len(ITEM.split()) - 12
+    assert [(row["n_matches"], row["n_verbatim"]) for row in rows] == [(windows, windows)] * 3
+
+
+def test_a_copy_is_put_down_to_its_own_item_among_those_of_one_template(spark):
+    twin = QUESTION.format("Zoë", 8, "km", "Yusuf", "Zoë", "Yusuf")
+    (row,) = found_in(spark, [twin], [ITEM, twin])
+    assert row["item_ids"] == [2] and row["n_verbatim"] == row["n_matches"]
+
+
 def test_only_clean_documents_stay(inputs):
     kept = [row["text"] for row in in_order(drop_contaminated(*inputs))]
     assert kept == [text for text, items, _ in CASES if not items]
