@@ -29,13 +29,15 @@ _WRAPPERS = "host string, n_pages long, expression string, wrapper string"
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A row per ``host``: its ``n_pages``, its ``wrapper``, and that as a readable ``expression``.
 
-    Pages whose ``url`` is null or names no host share no wrapper.
+    Pages whose ``url`` is null or names no host share no wrapper. An ambiguous alignment depends
+    on its order, so partial wrappers are pooled in sorted order, and reruns agree.
     """
     hosted = pages.select(_host().alias("host"), "html").where("host IS NOT NULL")
     partial = map_slices(hosted, _align_pages, "host string, wrapper string", by="html")
     wrappers = partial.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS)))
     for keys in (["host", "salt"], ["host"]):
-        wrappers = spread(wrappers, *keys).groupBy(*keys).applyInArrow(_pool, _WRAPPERS)
+        ordered = spread(wrappers, *keys).sortWithinPartitions(*keys, "wrapper")
+        wrappers = ordered.groupBy(*keys).applyInArrow(_pool, _WRAPPERS)
     return store(wrappers)
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import permutations
 from unittest import mock
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from linkgauge.llm import extraction
 from linkgauge.llm.article import article_blocks, rate_boxes
@@ -163,3 +165,17 @@ def test_the_sample_pages_give_the_text_of_their_article_element(spark, data_roo
         expected.append(" ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split()))
     found = in_order(page_articles(spark, folder), "page_id")
     assert [(row["text"], row["n_chars"]) for row in found] == [(t, len(t)) for t in expected]
+
+
+def test_a_wrapper_does_not_depend_on_the_order_in_which_its_parts_arrive(spark):
+    """Each page lies in a task of its own, and their orders of elements contradict each other."""
+    elements = ["<h1>a</h1>", "<p>b</p>", "<ul><li>c</ul>", "<h2>d</h2>"]
+    pages = [("https://site.example/", "".join(order)) for order in permutations(elements)]
+
+    def inferred(rows: list[tuple[str, str]]) -> list:
+        row = F.lit(list(map(list, rows)))[F.col("id").cast("int")]
+        tasks = spark.range(len(rows), numPartitions=len(rows))
+        return infer_wrappers(tasks.select(row[0].alias("url"), row[1].alias("html"))).collect()
+
+    with mock.patch.object(extraction, "_SALTS", 2):
+        assert inferred(pages) == inferred(pages[::-1])
