@@ -230,7 +230,11 @@ class IpAddress(Format):
 
 
 class Date(Format):
-    """A day from 1900 to 2099. It gets the same other day in every notation."""
+    """A day from 1900 to 2099. It gets the same other day in every notation.
+
+    A time of day after it stays. Where a corpus writes both day and month first, two days can
+    get pseudonyms that look alike, just as the days themselves can.
+    """
 
     name = "date"
     pattern = r"(?:19|20)\d\d[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./](?:19|20)\d\d"
@@ -332,9 +336,9 @@ FORMATS = (
     InternationalPhone(),
 )
 
-# A value is not part of a longer word or dotted number.
+# A value is not part of a longer word or dotted number, though a time of day may follow a date.
 _START = r"(?<![\p{L}\d])(?<!\d\.(?=\d))"
-_END = r"(?![\p{L}\d]|(?<=\d)\.\d)"
+_END = r"(?!(?!T\d\d:\d\d)[\p{L}\d]|(?<=\d)\.\d)"
 
 # Every format has one of these characters, so the texts without any need no search.
 _TELLTALE = r"[\d@=:]"

@@ -84,6 +84,13 @@ def test_a_value_stays_linked_across_notations_and_documents(replaced):
     assert replaced[SENTENCE.format(*PARTS)]["text"] == expected
 
 
+def test_the_date_of_a_timestamp_gets_the_same_pseudonym(spark, replaced):
+    texts = ["born 2024-02-29T10:05:00Z", "part 2024-02-29TX"]
+    rows = in_order(pseudonymise(documents(spark, texts), "one"))
+    day = replaced["2024-02-29"]["text"]
+    assert [row["text"] for row in rows] == [f"born {day}T10:05:00Z", texts[1]]
+
+
 def test_look_alikes_and_clean_texts_stay(replaced):
     for text in LOOK_ALIKES:
         assert (replaced[text]["text"], replaced[text]["pii_kinds"]) == (text, [])
