@@ -24,7 +24,8 @@ def parse_integer(name: str, kind: T.IntegralType) -> Column:
 def parse_time(name: str) -> Column:
     """An ISO date and time in UTC, whatever the session's zone. No offset means UTC."""
     text = quoted(name)
-    wall_clock = f"try_cast({text} AS timestamp_ntz)"
+    # Given a Z, the cast would look up its zone for every row, only to ignore it.
+    wall_clock = f"try_cast(substring_index({text}, 'Z', 1) AS timestamp_ntz)"
     offset = f"regexp_extract({text}, r'{OFFSET_TIME}', 1)"
     return F.expr(
         f"""CASE
