@@ -165,7 +165,8 @@ def _slots(term: Term) -> Iterator[Term]:
 
 
 def _text_length(term: Term) -> int:
-    return sum(inner.chars for inner in walk(term))
+    """Links do not count, or a long menu would outweigh any article."""
+    return sum(inner.chars - inner.link_chars for inner in walk(term))
 
 
 def _has_headline(term: Term) -> bool:

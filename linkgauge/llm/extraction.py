@@ -9,22 +9,25 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgauge.llm.article import article_blocks, rate_boxes
-from linkgauge.llm.frames import Columns, annotate, map_slices, store
+from linkgauge.llm.frames import Columns, annotate, map_slices, shuffle_partitions, store
 from linkgauge.llm.markup import Term, parse
-from linkgauge.llm.wrappers import absorb, dumps, expression, loads, trim
+from linkgauge.llm.wrappers import absorb, dumps, expression, loads
 from linkgauge.operators.relational import spread
 
 # The wrappers are broadcast only up to this size. Beyond it the pages are shuffled, and
-# adaptive execution splits the partitions of large hosts.
+# those of a large host are dealt over many tasks.
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 _SALTS = 64
 _WRAPPERS = "host string, n_pages long, expression string, wrapper string"
 
+Rated = tuple[Term, dict[Term, float]]
+
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A row per ``host``: its ``n_pages``, its ``wrapper``, and that as a readable ``expression``.
@@ -53,12 +56,31 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     size = wrappers.selectExpr("ifnull(sum(octet_length(host) + octet_length(wrapper)), 0)")
-    known = wrappers.select(F.struct("host", "wrapper").alias("wrapper"))
+    pages, known = pages.drop("wrapper"), wrappers.select("host", "wrapper")
     if size.first()[0] <= MAX_BROADCAST_BYTES:
-        known = F.broadcast(known)
-    joined = pages.drop("wrapper").join(known, _host() == F.col("wrapper.host"), "left")
-    joined = joined.withColumn("wrapper", F.col("wrapper.wrapper"))
-    return annotate(joined, _extract, "text string", by="html").drop("wrapper")
+        shared = pages.sparkSession.sparkContext.broadcast(dict(known.collect()))
+        rows = pages.withColumn("wrapper", _label(_host()))
+    else:
+        shared, rows = None, _behind_wrappers(pages, known)
+    read = annotate(rows, _Extractor(shared), "text string", by="html")
+    return read.where("wrapper.stored IS NULL").drop("wrapper")
+
+
+def _label(host: Column, stored: Column | None = None) -> Column:
+    """The ``host`` of a row, and the ``stored`` wrapper if the row is not a page."""
+    return F.struct(host.alias("host"), F.lit(stored).cast("string").alias("stored"))
+
+
+def _behind_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Deal out the pages so that in each task, a host's pages follow a row with its wrapper."""
+    salt = F.pmod(F.xxhash64("url", "html"), F.lit(shuffle_partitions(pages)))
+    shares = pages.select(_host().alias("host"), salt.alias("salt")).distinct()
+    label = _label(F.col("host"), F.col("wrapper")).withField("salt", F.col("salt"))
+    leaders = shares.join(wrappers.hint("merge"), "host").select(label.alias("wrapper"))
+    labelled = pages.withColumn("wrapper", _label(_host()).withField("salt", salt))
+    rows = labelled.unionByName(leaders, allowMissingColumns=True)
+    dealt = spread(rows, "wrapper.host", "wrapper.salt")
+    return dealt.sortWithinPartitions("wrapper.host", F.isnull("wrapper.stored"))
 
 
 def _host() -> Column:
@@ -81,7 +103,6 @@ def _pool(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterat
     wrapper = next(partial)
     for other in partial:
         absorb(wrapper, other)
-        trim(wrapper)
     row = {
         "host": key[0].as_py(),
         "n_pages": wrapper.pages,
@@ -91,13 +112,30 @@ def _pool(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterat
     yield pa.RecordBatch.from_pylist([row])
 
 
-def _extract(batch: pa.RecordBatch) -> Columns:
-    stored = batch["wrapper"].dictionary_encode()
-    wrappers = [loads(wrapper) for wrapper in stored.dictionary.to_pylist()]
-    rated = [(wrapper, rate_boxes(wrapper)) for wrapper in wrappers]
-    texts = []
-    for number, html in zip(stored.indices.to_pylist(), batch["html"].to_pylist(), strict=True):
-        page = parse(html)
-        wrapper, ratings = (page, rate_boxes(page)) if number is None else rated[number]
-        texts.append(" ".join(article_blocks(page, wrapper, ratings)))
-    return {"text": texts}
+class _Extractor:
+    """Reads the slices of one task. A wrapper can be far larger than a page, so it does not
+    travel with each page, and it stays loaded for as long as its host is in every slice.
+    """
+
+    def __init__(self, shared: Broadcast | None):
+        self.shared = shared
+        self.rated: dict[str | None, Rated | None] = {}
+
+    def __call__(self, batch: pa.RecordBatch) -> Columns:
+        labels, texts = batch["wrapper"].to_pylist(), []
+        hosts = {label["host"] for label in labels}
+        self.rated = {host: rated for host, rated in self.rated.items() if host in hosts}
+        for label, html in zip(labels, batch["html"].to_pylist(), strict=True):
+            host, page = label["host"], parse(html)
+            if host not in self.rated:
+                self.rated[host] = self._load(host, label["stored"])
+            wrapper, ratings = self.rated[host] or (page, rate_boxes(page))
+            texts.append(" ".join(article_blocks(page, wrapper, ratings)))
+        return {"text": texts}
+
+    def _load(self, host: str | None, stored: str | None) -> Rated | None:
+        stored = self.shared.value.get(host) if self.shared else stored
+        if stored is None:
+            return None
+        wrapper = loads(stored)
+        return wrapper, rate_boxes(wrapper)

@@ -3,7 +3,8 @@
 A wrapper starts as one page, and is generalised by aligning it with one page after another.
 Texts that differ become a slot. Where the tags differ, a stretch that recurs becomes a repeated
 group, and any other becomes optional. Two wrappers align in the same way, so tasks can learn
-from their own pages and then pool what they found.
+from their own pages and then pool what they found. No term is ever forgotten, because one that is
+rare in one task may recur in others.
 """
 
 from __future__ import annotations
@@ -19,10 +20,6 @@ from linkgauge.llm.markup import GROUP, TEXT, Term
 # The longest sequence of different siblings that can form a repeated group.
 MAX_GROUP_TERMS = 4
 
-# A wrapper keeps this many terms, those seen on the most pages. What it then lacks of a page
-# is judged on that page's own evidence.
-MAX_WRAPPER_TERMS = 2000
-
 _STORED = "tag key role optional repeated occurrences pages chars link_chars fixed".split()
 
 Run = list[Term]
@@ -73,14 +70,6 @@ def walk(term: Term) -> Iterator[Term]:
         waiting += reversed(term.body)
 
 
-def trim(wrapper: Term) -> None:
-    """Forget the rarest terms beyond ``MAX_WRAPPER_TERMS``."""
-    ranked = sorted(walk(wrapper), key=attrgetter("pages"), reverse=True)
-    kept = set(ranked[:MAX_WRAPPER_TERMS])
-    for term in kept:
-        term.body = [inner for inner in term.body if inner in kept]
-
-
 def expression(term: Term) -> str:
     """The wrapper as text, such as ``<ul>(<li>#text</li>)+</ul>``."""
     if term.tag == TEXT:
@@ -97,7 +86,6 @@ def dumps(wrapper: Term) -> str:
     def plain(term: Term) -> list:
         return [*attrgetter(*_STORED)(term), term.body]
 
-    trim(wrapper)
     return json.dumps(wrapper, default=plain, separators=(",", ":"))
 
 

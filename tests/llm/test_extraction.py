@@ -150,6 +150,32 @@ def test_articles_are_extracted_in_every_layout(spark, broadcast_bytes):
     assert [row["text"] for row in found] == [article for *_, article in made]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [extraction.MAX_BROADCAST_BYTES, 0])
+def test_every_layout_is_read_behind_a_long_menu(spark, broadcast_bytes):
+    menu = "<ul>" + "".join(f"<li><a href=/{n}>Topic {n}</a>" for n in range(1000)) + "</ul>"
+    made = [(f"http://{name}.test/{n}", *page(name, n)) for name in LAYOUTS for n in range(1, 16)]
+    rows = [{"page_id": n, "url": url, "html": menu + own} for n, (url, own, _) in enumerate(made)]
+    with mock.patch.object(extraction, "MAX_BROADCAST_BYTES", broadcast_bytes):
+        found = in_order(extract_articles(table(spark, rows, PAGES).repartition(3)), "page_id")
+    assert [row["text"] for row in found] == [article for *_, article in made]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [extraction.MAX_BROADCAST_BYTES, 0])
+def test_a_rare_layout_is_kept_among_many_commoner_ones(spark, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    common = [f"<section class=k{n}>{'<p>x' * 30}</section>" for n in range(50)] * 5
+    rare, articles = zip(*(page("in_parts", n) for n in range(1, 5)), strict=True)
+    rows = [
+        {"page_id": n, "url": f"http://a.test/{n}", "html": markup}
+        for n, markup in enumerate([*rare, *common])
+    ]
+    with mock.patch.object(extraction, "MAX_BROADCAST_BYTES", broadcast_bytes):
+        found = in_order(extract_articles(table(session, rows, PAGES)), "page_id")
+    assert len(found) == len(rows)
+    assert tuple(row["text"] for row in found[: len(rare)]) == articles
+
+
 def test_every_page_shapes_the_wrapper_of_its_host(spark):
     rows = [{"url": f"https://A.test/{n}", "html": page("marked", n)[0]} for n in range(40)]
     (row,) = infer_wrappers(table(spark, rows, PAGES).repartition(5)).collect()
