@@ -4,11 +4,14 @@ Both sides are reduced to *templates*: lower-case words, with a typed placeholde
 number, name and unit. Windows of the templates are joined by hash. A match counts only if its
 slots are filled consistently: a value recurs in the document just where one recurs in the item.
 A window is also looked up by its own words, which finds the copies whose template says too little.
+An item with too few plain words in every window is matched by its whole template.
 Everything is done in DataFrame operations.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from linkgauge.functions.expressions import derive, named
 from linkgauge.llm.frames import join_ids, store
 from linkgauge.operators.relational import first_per_key
 
+logger = logging.getLogger(__name__)
+
 # A number, a word, or a sign that serves as a unit. All else only separates tokens.
 TOKEN = r"[\p{L}\p{M}]++|\d++(?:[.,]\d++){0,8}|[%$€£¥°]"
 
@@ -59,19 +64,30 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13) -
     equal to that item's window but for case and punctuation. The item is the first that has the
     window verbatim, or else the first that has its template.
 
-    An item shorter than ``window`` tokens is matched as a whole, if it has half that many.
-    A window with fewer plain words than that matches only verbatim. Null texts match nothing.
+    An item shorter than ``window`` tokens is matched as a whole. A window with fewer than half
+    that many plain words matches only verbatim. An item that has only such windows is also
+    matched as one long window, with its slots checked throughout. Null texts match nothing.
+    A warning counts the ``unindexed_items``.
     """
-    index = store(_item_windows(benchmark, window))
-    keys_by_width = dict(index.groupBy("width").count().collect())
-    widths = F.explode(F.lit(sorted(keys_by_width) or [window]))
+    indexed = store(_item_windows(benchmark, window))
+    if lacking := dict(_unindexed(benchmark, indexed).groupBy("found_verbatim").count().collect()):
+        logger.warning(
+            "%d benchmark items can be found only verbatim and %d not at all; see unindexed_items",
+            lacking.get(True, 0),
+            lacking.get(False, 0),
+        )
+    index = store(_distinct_windows(indexed))
+    sizes = index.groupBy("width").agg(*named(n_keys="count(*)", reach="max(length)")).collect()
+    widths = F.explode(F.lit(sorted(size.width for size in sizes) or [window]))
     windows = _windows(_templates(docs.select("doc_id", "text")).withColumn("width", widths))
-    if sum(keys_by_width.values()) <= MAX_BROADCAST_KEYS:
+    if sum(size.n_keys for size in sizes) <= MAX_BROADCAST_KEYS:
         windows = windows.join(F.broadcast(index.select("key")), "key", "semi")
-    hits = windows.join(index, ["key", "width"]).where(_SLOTS_AGREE)
-    place = ["doc_id", "start", "width"]
+    windows = _cut(windows, max((size.reach for size in sizes), default=window))
+    hits = derive(windows.join(index, ["key", "width"]), tokens="slice(tokens, 1, length)")
+    hits = hits.where(f"xxhash64(slice(pattern, 1, length)) = digest AND {_SLOTS_AGREE}")
+    place = ["doc_id", "start", "length"]
     hits = hits.selectExpr(*place, "item_id", "tokens = item_tokens AS verbatim")
-    return first_per_key(hits, place, [F.desc("verbatim"), "item_id"]).drop("width")
+    return first_per_key(hits, place, [F.desc("verbatim"), "item_id"]).drop("length")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
@@ -100,6 +116,22 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -
     return join_ids(docs, benchmark_matches(docs, benchmark, window), "anti")
 
 
+def unindexed_items(benchmark: DataFrame, window: int = 13) -> DataFrame:
+    """Each ``item_id`` that cannot be found with other values, and if it is ``found_verbatim``.
+
+    Unrelated texts would fit a template of under half a window, or of under three plain words.
+    They would even hold, word for word, an item of one or two tokens or of numbers alone.
+    """
+    return _unindexed(benchmark, _item_windows(benchmark, window))
+
+
+def _unindexed(benchmark: DataFrame, indexed: DataFrame) -> DataFrame:
+    ways = indexed.groupBy("item_id").agg(*named(by_template="any(as_written AND NOT by_wording)"))
+    items = benchmark.select("item_id").distinct().join(ways, "item_id", "left")
+    lacking = items.where("by_template IS NOT TRUE")
+    return lacking.selectExpr("item_id", "by_template IS NOT NULL AS found_verbatim")
+
+
 def _canonical_hash(token: Column, folded: Column) -> Column:
     """What stands for a token in a template. A name is a word in mixed case, wherever it is."""
     return F.xxhash64(
@@ -128,30 +160,64 @@ def _windows(texts: DataFrame) -> DataFrame:
     return derive(
         texts.selectExpr("*", f"{starts} AS start").selectExpr("*", f"{keys} AS (by_wording, key)"),
         by_wording="by_wording = 1",
-        tokens="slice(tokens, start + 1, width)",
-        template="slice(template, start + 1, width)",
     )
 
 
+def _cut(windows: DataFrame, length: int | str) -> DataFrame:
+    """Keep ``length`` ``tokens`` from each start, and their wording or template as ``pattern``."""
+    return derive(
+        windows,
+        tokens=f"slice(tokens, start + 1, {length})",
+        pattern=f"slice(if(by_wording, wording, template), start + 1, {length})",
+    ).drop("template", "wording")
+
+
+def _count_other_than(template: Column, *kinds: str) -> Column:
+    placeholders = [F.xxhash64(F.lit(kind)) for kind in kinds]
+    return F.size(F.filter(template, lambda token: ~token.isin(*placeholders)))
+
+
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """One window for each wording, and for each template and way in which values recur in it.
+    """The stretches of ``length`` tokens by whose wording or template an item can be told.
 
+    A whole item is looked up by the ``key`` of its first window and confirmed by its ``digest``,
+    so items of many lengths cost no further pass over the documents.
     A copy in all lower or all upper case shows no names, so items are indexed in those too.
     """
-    cases = "explode(array(text, lower(text), upper(text))) AS text"
+    start, width, length, size = *map(F.col, ("start", "width", "length")), F.size("template")
+
+    def plain_words(start: Column, length: Column) -> Column:
+        return _count_other_than(F.slice("template", start + 1, length), _NUMBER, _UNIT, _NAME)
+
+    def has_plain_half(start: Column) -> Column:
+        return 2 * plain_words(start, width) >= window
+
+    cases = "posexplode(array(text, lower(text), upper(text))) AS (casing, text)"
     items = _templates(benchmark.selectExpr("item_id", cases))
-    windows = _windows(derive(items, width=f"least(size(template), {window})"))
-    placeholders = [F.xxhash64(F.lit(kind)) for kind in (_NUMBER, _UNIT, _NAME)]
-    plain_words = F.size(F.filter("template", lambda token: ~token.isin(*placeholders)))
-    words = F.size(F.array_remove("template", F.xxhash64(F.lit(_NUMBER))))
-    tells = F.when(F.col("by_wording"), words >= MIN_VERBATIM_WORDS).otherwise(
-        2 * plain_words >= window
-    )
-    telling = windows.where(tells & (2 * F.col("width") >= window)).selectExpr(
+    items = derive(items, width=F.least(size, F.lit(window)))
+    items = derive(items, dense=~F.exists(F.sequence(F.lit(0), size - width), has_plain_half))
+    lengths = "if(dense AND start = 0, array_distinct(array(width, size(template))), array(width))"
+    windows = _windows(items).selectExpr("*", f"explode({lengths}) AS length")
+
+    whole = length == size
+    words = _count_other_than(F.slice("template", start + 1, length), _NUMBER)
+    wording_tells = (F.when(whole, length).otherwise(words) >= MIN_VERBATIM_WORDS) & (words > 0)
+    whole_tells = (2 * length >= window) & (plain_words(start, length) >= MIN_VERBATIM_WORDS)
+    tells = has_plain_half(start) | (whole & whole_tells) | (F.col("by_wording") & wording_tells)
+    return _cut(windows.where(tells), "length").selectExpr(
         "key",
         "width",
+        "length",
         "item_id",
+        "by_wording",
+        "casing = 0 AS as_written",
+        "xxhash64(pattern) AS digest",
         "tokens AS item_tokens",
         "transform(tokens, token -> array_position(tokens, token)) AS first_uses",
     )
-    return first_per_key(telling, ["key", "first_uses"], ["item_id", "item_tokens"])
+
+
+def _distinct_windows(indexed: DataFrame) -> DataFrame:
+    """One window for each wording, and for each template and way in which values recur in it."""
+    windows = indexed.drop("by_wording", "as_written")
+    return first_per_key(windows, ["digest", "first_uses"], ["item_id", "item_tokens"])

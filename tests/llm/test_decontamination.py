@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 
 from linkgauge.llm import decontamination
-from linkgauge.llm.decontamination import drop_contaminated, flag_contamination
+from linkgauge.llm.decontamination import drop_contaminated, flag_contamination, unindexed_items
 from linkgauge.llm.queries import benchmark_contamination, read_table
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
@@ -54,11 +54,37 @@ def found_in(spark, texts: list[str], items: list[str]) -> list[dict]:
     return in_order(flag_contamination(documents(spark, texts), benchmark))
 
 
-def test_an_item_of_mostly_values_is_found_only_with_those_values(spark):
+def test_an_item_of_mostly_values_is_found_with_those_or_other_values(spark):
     race = "Ada ran 3 km, Ben 4 km, Cy 5 km and Dee 6 km in 2 hours. Who won?"
     title = "The Long And Winding History Of The Old Mill By The River Wend"
     texts = [f"{prose(0, 50)} {race}", f"{title} {prose(1, 50)}", race.replace("5", "9")]
-    assert [row["item_ids"] for row in found_in(spark, texts, [race, title])] == [[1], [2], []]
+    assert [row["item_ids"] for row in found_in(spark, texts, [race, title])] == [[1], [2], [1]]
+
+
+@pytest.mark.parametrize("broadcast_keys", [decontamination.MAX_BROADCAST_KEYS, 0])
+def test_the_slots_of_an_item_of_mostly_values_are_checked_throughout(spark, broadcast_keys):
+    sums = "{0} has {2} {4}. {1} gives {0} {3} {4}. How many {4} does {5} have now?"
+    item = sums.format("Tom", "Mary", 5, 3, "dollars", "Tom")
+    copy = sums.format("Sam", "Kate", 7, 2, "euros", "Sam")
+    wrong_role = sums.format("Sam", "Kate", 7, 2, "euros", "Kate")
+    clean = [wrong_role, copy.replace("have now", "owe us"), copy.removesuffix(" now?")]
+    with mock.patch.object(decontamination, "MAX_BROADCAST_KEYS", broadcast_keys):
+        rows = found_in(spark, [copy, f"{prose(0, 50)} {copy} {prose(1, 50)}", *clean], [item])
+    assert [(row["item_ids"], row["n_verbatim"]) for row in rows] == [([1], 0)] * 2 + [([], 0)] * 3
+
+
+def test_a_short_item_is_found_word_for_word(spark):
+    items = ["What is the capital of France?", "What is 17 * 23?", "Yes"]
+    texts = [f"{prose(0, 50)} {items[0]}", items[1].lower(), "Yes, Lima is the capital of Peru."]
+    assert [row["item_ids"] for row in found_in(spark, texts, items)] == [[1], [2], []]
+
+
+def test_items_that_say_too_little_are_reported(spark, caplog):
+    items = [*BENCHMARK, (6, "Who wrote Hamlet?"), (7, "Yes")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert dict(unindexed_items(benchmark).collect()) == {3: False, 4: False, 6: True, 7: False}
+    decontamination.benchmark_matches(documents(spark, []), benchmark)
+    assert "1 benchmark items can be found only verbatim and 3 not at all" in caplog.text
 
 
 def test_a_copy_is_found_in_any_case(spark):
