@@ -60,9 +60,9 @@ _SLOTS_AGREE = """
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
     """A row for each window of a document that matches an item of ``benchmark``.
 
-    It has ``doc_id``, the ``start`` in tokens, an ``item_id``, and whether it is ``verbatim``:
-    equal to that item's window but for case and punctuation. The item is the first that has the
-    window verbatim, or else the first that has its template.
+    It has ``doc_id``, the ``start`` in tokens, ``item_ids``, the first of them as ``item_id``, and
+    whether it is ``verbatim``: equal to their window but for case and punctuation. The items are
+    all that have the window verbatim, or else all that have its template.
 
     An item shorter than ``window`` tokens is matched as a whole. A window with fewer than half
     that many plain words matches only verbatim. An item that has only such windows is also
@@ -86,8 +86,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13) -
     hits = derive(windows.join(index, ["key", "width"]), tokens="slice(tokens, 1, length)")
     hits = hits.where(f"xxhash64(slice(pattern, 1, length)) = digest AND {_SLOTS_AGREE}")
     place = ["doc_id", "start", "length"]
-    hits = hits.selectExpr(*place, "item_id", "tokens = item_tokens AS verbatim")
-    return first_per_key(hits, place, [F.desc("verbatim"), "item_id"]).drop("length")
+    verbatim = "tokens = item_tokens AS verbatim"
+    hits = hits.selectExpr(*place, "item_id", verbatim, "item_ids", "by_wording")
+    best = first_per_key(hits, place, [F.desc("verbatim"), F.desc("by_wording"), "item_id"])
+    return best.drop("length", "by_wording")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
@@ -97,7 +99,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13)
     With an empty benchmark every document is clean.
     """
     figures = named(
-        item_ids="array_sort(collect_set(item_id))",
+        item_ids="array_sort(array_distinct(flatten(collect_set(item_ids))))",
         n_matches="count(*)",
         n_verbatim="count_if(verbatim)",
     )
@@ -218,6 +220,11 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _distinct_windows(indexed: DataFrame) -> DataFrame:
-    """One window for each wording, and for each template and way in which values recur in it."""
-    windows = indexed.drop("by_wording", "as_written")
-    return first_per_key(windows, ["digest", "first_uses"], ["item_id", "item_tokens"])
+    """One window for each wording, and for each template and way in which values recur in it.
+
+    It lists the ``item_ids`` that share it, so that their number does not multiply the matches.
+    """
+    sharing = named(first="min(struct(item_id, item_tokens))", ids="collect_set(item_id)")
+    identity = ["key", "width", "length", "digest", "first_uses"]
+    windows = indexed.groupBy(*identity).agg(*sharing)
+    return windows.selectExpr(*identity, "first.*", "array_sort(ids) AS item_ids")

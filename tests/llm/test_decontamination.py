@@ -18,13 +18,13 @@ BENCHMARK = list(enumerate([ITEM, SHORT_ITEM, "1 2 3 4 5 6 7 8 9 10 11 12 13 14"
 
 # Each text, with the items found in it and whether any of them is there word for word.
 CASES = [
-    (ITEM, [1], True),
-    (f"{prose(0, 20_000)}\n{ITEM} {prose(1, 30)}", [1], True),
-    (ITEM.upper().replace(" ", "!! "), [1], True),
-    (ITEM.lower(), [1], True),
-    (f"{SHORT_ITEM} {ITEM}", [1, 2], True),
-    (QUESTION.format("Zoë", "12.5", "km", "Yusuf", "Zoë", "Yusuf"), [1], False),
-    (QUESTION.format("Ben", "seven", "feet", "Ada", "Ben", "Ada"), [1], False),
+    (ITEM, [1, 5], True),
+    (f"{prose(0, 20_000)}\n{ITEM} {prose(1, 30)}", [1, 5], True),
+    (ITEM.upper().replace(" ", "!! "), [1, 5], True),
+    (ITEM.lower(), [1, 5], True),
+    (f"{SHORT_ITEM} {ITEM}", [1, 2, 5], True),
+    (QUESTION.format("Zoë", "12.5", "km", "Yusuf", "Zoë", "Yusuf"), [1, 5], False),
+    (QUESTION.format("Ben", "seven", "feet", "Ada", "Ben", "Ada"), [1, 5], False),
     # The roles do not carry through, two people are one, and a slot has another type.
     (QUESTION.format("Zoë", 4, "km", "Yusuf", "Xia", "Wim"), [], False),
     (QUESTION.format("Zoë", 4, "km", "Zoë", "Zoë", "Zoë"), [], False),
@@ -99,6 +99,14 @@ def test_a_copy_is_put_down_to_its_own_item_among_those_of_one_template(spark):
     assert row["item_ids"] == [2] and row["n_verbatim"] == row["n_matches"]
 
 
+def test_an_item_that_lies_inside_another_is_named_too(spark):
+    twin = QUESTION.format("Zoë", 8, "km", "Yusuf", "Zoë", "Yusuf")
+    other = QUESTION.format("Xia", 2, "feet", "Wim", "Xia", "Wim")
+    rows = found_in(spark, [ITEM, twin, other], [f"{ITEM} {SHORT_ITEM}", ITEM, twin])
+    assert [row["item_ids"] for row in rows] == [[1, 2], [3], [1, 2, 3]]
+    assert {row["n_matches"] for row in rows} == {len(ITEM.split()) - 12}
+
+
 def test_only_clean_documents_stay(inputs):
     kept = [row["text"] for row in in_order(drop_contaminated(*inputs))]
     assert kept == [text for text, items, _ in CASES if not items]
