@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 _COPY_BUFFER_BYTES = 2**20
 
 
@@ -81,18 +86,48 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 def join_files(spark: SparkSession, head: str, parts: Sequence[str], target: str) -> None:
     """Turn ``parts``, which the caller has just written, into one file that begins with ``head``.
 
-    The bytes stream through a small buffer, and ``target`` appears only when it is whole.
+    A file system that can concatenate files, such as HDFS, does so itself. On any other the bytes
+    stream through a small buffer. ``target`` appears only when it is whole.
     """
+    draft, heading = f"{target}.draft", f"{target}.head"
+    filesystem, location = _locate(spark, heading)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(head.encode())
+    sources = [_locate(spark, path)[1] for path in (heading, *parts)]
+    _, joined = _locate(spark, draft)
+    filesystem.create(joined, False).close()
+    if not _concatenate(spark, filesystem, sources, joined):
+        _stream(spark, filesystem, sources, joined)
+    rename(spark, draft, target)
+
+
+def _concatenate(spark: SparkSession, filesystem, sources: list, joined) -> bool:
+    """Have the file system move ``sources`` into the empty file ``joined``, if it will."""
+    if not filesystem.hasPathCapability(joined, "fs.capability.paths.concat"):
+        return False
+    # HDFS refuses empty files, and any file in an encryption zone.
+    filled = [source for source in sources if filesystem.getFileStatus(source).getLen()]
+    path_class = _java(spark, "org.apache.hadoop.fs.Path")
+    paths = spark.sparkContext._gateway.new_array(path_class, len(filled))
+    for place, source in enumerate(filled):
+        paths[place] = source
+    try:
+        filesystem.concat(joined, paths)
+    except (Py4JJavaError, PySparkException) as error:
+        logger.warning("the parts of %s have to be copied: %s", joined, error)
+        return False
+    for source in sources:
+        filesystem.delete(source, False)
+    return True
+
+
+def _stream(spark: SparkSession, filesystem, sources: list, joined) -> None:
     copy = _java(spark, "org.apache.hadoop.io.IOUtils").copyBytes
-    filesystem, draft = _locate(spark, f"{target}.draft")
-    with closing(filesystem.create(draft, False, _COPY_BUFFER_BYTES)) as joined:
-        joined.write(head.encode())
-        for part in parts:
-            _, source = _locate(spark, part)
+    with closing(filesystem.create(joined, True, _COPY_BUFFER_BYTES)) as output:
+        for source in sources:
             with closing(filesystem.open(source, _COPY_BUFFER_BYTES)) as stream:
-                copy(stream, joined, _COPY_BUFFER_BYTES)
+                copy(stream, output, _COPY_BUFFER_BYTES)
             filesystem.delete(source, False)
-    rename(spark, f"{target}.draft", target)
 
 
 def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:

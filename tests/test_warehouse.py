@@ -7,11 +7,13 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import IllegalArgumentException
 
 from linkgauge.jobs import export
 from linkgauge.jobs.refresh import WarehouseRefresh
 from linkgauge.jobs.warehouse import Warehouse
 from linkgauge.plans import chain
+from linkgauge.sources import filesystem
 from tests import samples
 from tests.support import Crash, assert_same_table, rows_of, stated
 
@@ -39,6 +41,21 @@ def test_an_export_has_the_form_that_was_asked_for_at_any_size(spark, tmp_path):
     assert exported(pieces=True) == first
 
 
+@pytest.mark.parametrize("refusal", [None, IllegalArgumentException("not in this folder")])
+def test_a_file_system_that_can_concatenate_joins_the_parts_itself(spark, tmp_path, refusal):
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    raw = hadoop.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).getRaw()
+    watched = mock.Mock(wraps=raw)
+    watched.concat.side_effect = refusal
+    parts = {tmp_path / "a": "1\n2\n", tmp_path / "b": "", tmp_path / "c": "3\n"}
+    for part, records in parts.items():
+        part.write_text(records)
+    with mock.patch.object(filesystem, "_locate", lambda _, path: (watched, hadoop.Path(path))):
+        filesystem.join_files(spark, "id\n", list(map(str, parts)), f"{tmp_path}/t.csv")
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"t.csv": "id\n1\n2\n3\n"}
+    assert watched.concat.call_count == 1 and watched.open.called == bool(refusal)
+
+
 @pytest.mark.parametrize("pieces", [False, True])
 def test_only_a_changed_export_is_loaded(spark, tmp_path, pieces):
     def load(count: int) -> tuple[str, int]:
