@@ -164,7 +164,7 @@ def test_every_layout_is_read_behind_a_long_menu(spark, broadcast_bytes):
 def test_a_rare_layout_is_kept_among_many_commoner_ones(spark, broadcast_bytes):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    common = [f"<section class=k{n}>{'<p>x' * 30}</section>" for n in range(50)] * 5
+    common = [f"<section class=k{n // 14}>{'<p>x' * 30}</section>" for n in range(50 * 14)]
     rare, articles = zip(*(page("in_parts", n) for n in range(1, 5)), strict=True)
     rows = [
         {"page_id": n, "url": f"http://a.test/{n}", "html": markup}
