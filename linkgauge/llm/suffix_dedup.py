@@ -3,7 +3,8 @@
 A string's *anchor* is the least hash among its 32-byte parts, so equal strings have equal
 anchors. Texts are cut into overlapping *pieces* whose strings share one anchor, and the pieces
 are sharded by it. In a shard's suffix array, neighbours with a long common prefix are the
-repeats. A piece whose anchor occurs nowhere else cannot hold one, and is not sent.
+repeats. A piece whose anchor occurs nowhere else cannot hold one, and is not sent. Of equal
+pieces only one is sent.
 """
 
 from __future__ import annotations
@@ -66,8 +67,13 @@ def _repeated_spans(texts: DataFrame, length: int, anchor: int, shard_bytes: int
     each whole string is its own anchor, and then no anchor has two distinct pieces.
     """
     pieces = store(_shared_pieces(texts, length, anchor))
-    distinct = store(pieces.groupBy("anchor", "piece", "bytes").agg(*named(copies="sum(copies)")))
-    loads = store(distinct.groupBy("anchor").agg(*named(load="sum(length(bytes))")))
+    kinds = store(
+        pieces.groupBy("anchor", "piece", "size").agg(
+            *named(copies="sum(copies)", first="min(struct(id, place))")
+        )
+    )
+    loads = store(kinds.groupBy("anchor").agg(*named(load="sum(size)")))
+    distinct = store(_with_bytes(kinds, texts))
     total, largest = loads.selectExpr("ifnull(sum(load), 0)", "ifnull(max(load), 0)").first()
     shards = max(total // shard_bytes, 4 * shuffle_partitions(texts))
 
@@ -92,20 +98,26 @@ def _repeated_spans(texts: DataFrame, length: int, anchor: int, shard_bytes: int
 
 
 def _shared_pieces(texts: DataFrame, length: int, anchor: int) -> DataFrame:
-    """The pieces whose anchor occurs more than once, each with its ``place`` in its text."""
+    """The pieces whose anchor occurs more than once: their digest, and their ``place`` and size."""
     id_field = f"id {texts.schema['id'].dataType.simpleString()}"
     outline = partial(_outline_pieces, length=length, anchor=anchor)
-    fields = f"{id_field}, anchor long, place int"
-    outlines = store(map_slices(texts, outline, f"{fields}, size int, uses long", by="bytes"))
+    fields = f"{id_field}, anchor long, place int, size int, piece binary, copies long, uses long"
+    outlines = store(map_slices(texts, outline, fields, by="bytes"))
     shared = outlines.groupBy("anchor").agg(*named(uses="sum(uses)")).where("uses > 1")
-    wanted = (
-        outlines.join(store(shared.drop("uses")), "anchor", "semi")
-        .groupBy("id")
-        .agg(*named(wanted="collect_list(struct(anchor, place, size))"))
+    return outlines.drop("uses").join(store(shared.drop("uses")), "anchor", "semi")
+
+
+def _with_bytes(kinds: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each distinct piece with its bytes, cut from the ``first`` text that holds it."""
+    wanted = kinds.groupBy(*named(id="first.id")).agg(
+        *named(wanted="collect_list(struct(anchor, piece, copies, first.place, size))")
     )
-    sources = texts.join(store(wanted), "id")
-    fields += ", piece binary, bytes binary, copies long"
-    return map_slices(sources, _cut_pieces, fields, by="bytes")
+    fields = "anchor long, piece binary, bytes binary, copies long"
+    return map_slices(texts.drop("copies").join(store(wanted), "id"), _cut_pieces, fields, "bytes")
+
+
+def _digest(piece: bytes | memoryview) -> bytes:
+    return hashlib.blake2b(piece, digest_size=16).digest()
 
 
 def _concatenate(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,13 +133,17 @@ def _outline_pieces(batch: pa.RecordBatch, length: int, anchor: int) -> Columns:
     anchors, starts, counts, recurs = map(np.concatenate, zip(*blocks, strict=True))
     owners = np.searchsorted(offsets, starts, side="right") - 1
     inside = starts + length <= offsets[owners + 1]
-    owners = owners[inside]
+    owners, starts, sizes = owners[inside], starts[inside], counts[inside] + length - 1
+    copies, view = batch["copies"].to_numpy()[owners], memoryview(data)
+    bounds = zip(starts.tolist(), (starts + sizes).tolist(), strict=True)
     return {
         "id": batch["id"].take(owners),
         "anchor": anchors[inside].view(np.int64),
-        "place": starts[inside] - offsets[owners],
-        "size": counts[inside] + length - 1,
-        "uses": batch["copies"].to_numpy()[owners] + recurs[inside],
+        "place": starts - offsets[owners],
+        "size": sizes,
+        "piece": [_digest(view[start:end]) for start, end in bounds],
+        "copies": copies,
+        "uses": copies + recurs[inside],
     }
 
 
@@ -157,17 +173,14 @@ def _anchor_runs(
 def _cut_pieces(batch: pa.RecordBatch) -> Columns:
     texts = batch["bytes"].fill_null(b"").to_pylist()
     owners = owners_of(pc.list_value_length(batch["wanted"]).to_numpy())
-    anchors, places, sizes = (field.to_numpy() for field in batch["wanted"].flatten().flatten())
+    wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+    places, sizes = wanted["place"].to_numpy(), wanted["size"].to_numpy()
     bounds = zip(owners.tolist(), places.tolist(), (places + sizes).tolist(), strict=True)
     pieces = [texts[owner][start:end] for owner, start, end in bounds]
-    return {
-        "id": batch["id"].take(owners),
-        "anchor": anchors,
-        "place": places,
-        "piece": [hashlib.blake2b(piece, digest_size=16).digest() for piece in pieces],
-        "bytes": pieces,
-        "copies": batch["copies"].take(owners),
-    }
+    # Where different texts share an id, only some of them hold the piece.
+    holds = pc.equal(wanted["piece"], pa.array(map(_digest, pieces), wanted["piece"].type))
+    cut = wanted.append_column("bytes", pa.array(pieces, pa.binary())).filter(holds)
+    return {name: cut[name] for name in ("anchor", "piece", "bytes", "copies")}
 
 
 def _search(shard: pa.Table, length: int) -> pa.Table:

@@ -3,12 +3,14 @@ from __future__ import annotations
 from collections import Counter
 from itertools import pairwise
 from os.path import commonprefix
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linkgauge.llm import suffix_dedup
 from linkgauge.llm.suffix_array import adjacent_common_prefixes, sort_suffixes
 from linkgauge.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, mutate, prose, spans_of
@@ -73,3 +75,13 @@ def test_the_result_is_that_of_brute_force(spark, options):
     rows = in_order(remove_repeated_bytes(documents(spark, TEXTS), **options))
     found = [(row["kept"], row["n_bytes"], row["n_removed"], row["removed"]) for row in rows]
     assert found == list(brute_force(TEXTS, options["length"]))
+
+
+def test_the_bytes_of_equal_pieces_are_stored_once(spark):
+    text = prose(60, 200)
+    with mock.patch.object(suffix_dedup, "store", wraps=suffix_dedup.store) as store:
+        cut = remove_repeated_bytes(documents(spark, [text] * 100))
+    tables = [call.args[0] for call in store.call_args_list if "bytes" in call.args[0].columns]
+    stored = sum(len(row.bytes) for rows in tables for row in rows.collect())
+    assert 0 < stored < 10 * len(text.encode())
+    assert {row["kept"] for row in in_order(cut)} == {b""}
