@@ -7,7 +7,8 @@ from pathlib import Path
 
 from linkgauge.jobs.daily import DailyRun, Settings
 from linkgauge.sources.csv_files import read_raw_csv
-from tests.support import rows_of
+from linkgauge.sources.tables import Tables
+from tests.support import assert_same_table, rows_of
 
 
 def bytes_in(folder: Path) -> int:
@@ -24,3 +25,10 @@ def test_a_run_publishes_its_raw_polls_compressed(spark, awkward_dir, tmp_path):
     size, records = published("default")
     plain_size, plain_records = published("plain", gzip_raw=False)
     assert records == plain_records and size < plain_size / 2
+
+
+def test_stored_tables_are_smaller_than_plain_parquet(spark, tmp_path):
+    rows = spark.range(50_000).selectExpr("id * 300 AS uptime", "sha2(string(id), 256) AS hash")
+    rows.write.parquet(f"{tmp_path}/plain")
+    assert_same_table(Tables(spark, str(tmp_path)).replace("stored", rows), rows.toArrow())
+    assert bytes_in(tmp_path / "stored") < 0.6 * bytes_in(tmp_path / "plain")
