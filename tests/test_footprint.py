@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
+import pytest
+
+from linkgauge.jobs import stages
 from linkgauge.jobs.daily import DailyRun, Settings
+from linkgauge.plans import chain
 from linkgauge.sources.csv_files import read_raw_csv
 from linkgauge.sources.tables import Tables
-from tests.support import assert_same_table, rows_of
+from tests.support import Crash, assert_same_table, rows_of
 
 
 def bytes_in(folder: Path) -> int:
@@ -32,3 +37,23 @@ def test_stored_tables_are_smaller_than_plain_parquet(spark, tmp_path):
     rows.write.parquet(f"{tmp_path}/plain")
     assert_same_table(Tables(spark, str(tmp_path)).replace("stored", rows), rows.toArrow())
     assert bytes_in(tmp_path / "stored") < 0.6 * bytes_in(tmp_path / "plain")
+
+
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def frees_its_shuffles(spark, job, data_dir: str) -> bool:
+    """Whether ``job`` builds silver with shuffles released, and puts that back when it fails."""
+    session, settings = spark.newSession(), []
+
+    def note_and_crash(*_) -> None:
+        settings.append(session.conf.get(RELEASE_SHUFFLES))
+        raise Crash
+
+    with mock.patch.object(stages, "build_silver", note_and_crash), pytest.raises(Crash):
+        job(session, data_dir)
+    return [*settings, session.conf.get(RELEASE_SHUFFLES)] == ["true", "false"]
+
+
+def test_a_run_frees_the_shuffles_of_each_stage(spark, awkward_dir):
+    assert frees_its_shuffles(spark, chain.run_figures, awkward_dir)
