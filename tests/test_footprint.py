@@ -57,3 +57,7 @@ def frees_its_shuffles(spark, job, data_dir: str) -> bool:
 
 def test_a_run_frees_the_shuffles_of_each_stage(spark, awkward_dir):
     assert frees_its_shuffles(spark, chain.run_figures, awkward_dir)
+
+
+def test_a_refresh_frees_the_shuffles_of_each_day(spark, awkward_dir):
+    assert frees_its_shuffles(spark, chain.warehouse_refresh, awkward_dir)
