@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from linkgauge.schemas import DELIVERED_POLL
-from linkgauge.sources.inputs import EVERY_FILE
+from linkgauge.sources.inputs import EVERY_FILE, fit_tasks
 
 _PROGRESS_EVERY_S = 5
 
@@ -28,6 +28,7 @@ def poll_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = N
 
     Without ``files_per_batch``, a batch takes all the files that are waiting.
     """
+    fit_tasks(spark, inbox)
     reader = spark.readStream.schema(DELIVERED_POLL)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -11,8 +11,10 @@ import pytest
 from linkgauge.jobs import stages
 from linkgauge.jobs.daily import DailyRun, Settings
 from linkgauge.plans import chain
+from linkgauge.sources import inputs
 from linkgauge.sources.csv_files import read_raw_csv
 from linkgauge.sources.tables import Tables
+from linkgauge.streaming.runner import poll_stream
 from tests.support import Crash, assert_same_table, rows_of
 
 
@@ -61,3 +63,22 @@ def test_a_run_frees_the_shuffles_of_each_stage(spark, awkward_dir):
 
 def test_a_refresh_frees_the_shuffles_of_each_day(spark, awkward_dir):
     assert frees_its_shuffles(spark, chain.warehouse_refresh, awkward_dir)
+
+
+@pytest.mark.parametrize("stream", [False, True])
+def test_a_large_feed_is_read_in_small_tasks(spark, awkward_dir, monkeypatch, stream):
+    session, path = spark.newSession(), f"{awkward_dir}/if_polls.parquet"
+    monkeypatch.setattr(inputs, "TASK_BYTES", Path(path).stat().st_size // 20)
+    if stream:
+        poll_stream(session, inputs.input_pattern(awkward_dir, "if_polls"))
+    else:
+        inputs.read_input(session, awkward_dir, "if_polls")
+    assert session.read.parquet(path).rdd.getNumPartitions() >= 20
+    assert inputs.shuffle_width(session) == 40
+
+
+def test_a_small_feed_leaves_the_session_as_it_is(spark, awkward_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    inputs.read_input(session, awkward_dir, "if_polls")
+    assert session.conf.getAll == before
