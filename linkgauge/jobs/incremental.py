@@ -14,7 +14,7 @@ from linkgauge.functions.clock import POLL_INTERVAL_S
 from linkgauge.functions.counters import COUNTER_32
 from linkgauge.functions.expressions import derive, named
 from linkgauge.jobs.parallel import together
-from linkgauge.operators.cleaning import build_silver
+from linkgauge.operators.cleaning import ID_KEY, build_silver
 from linkgauge.operators.edits import EDIT, merge_edits, valid_edits
 from linkgauge.operators.intervals import POLL_ORDER, build_gold, classify, differences
 from linkgauge.operators.landing import land_polls
@@ -29,9 +29,6 @@ from linkgauge.sources.tables import BatchTables, DayTable, KeyLog, days_in
 DATED_POLL = layout(POLL, day=DATE)
 MERGE = layout(batch_date=DATE, rows_read=LONG, inserted=LONG, ignored=LONG, silver_rows=LONG)
 
-# An empty id is read as null, which leaves the empty key free to stand for the null id.
-_ID_KEY = "ifnull(poll_id, '')"
-
 
 class IncrementalSilver:
     """A stored silver table into which deliveries are merged day by day.
@@ -92,7 +89,7 @@ class IncrementalSilver:
     @contextmanager
     def lacking(self, polls: DataFrame) -> Iterator[DataFrame]:
         """The rows whose ``poll_id`` is not stored, for use inside the block."""
-        with self.ids.lacking(derive(polls, key=_ID_KEY)) as new:
+        with self.ids.lacking(derive(polls, key=ID_KEY)) as new:
             yield new.drop("key")
 
     def compact(self) -> None:
@@ -106,7 +103,7 @@ class IncrementalSilver:
         inserted, _, state = together(
             self.spark,
             new.count,
-            partial(self.ids.append, derive(new, key=_ID_KEY)),
+            partial(self.ids.append, derive(new, key=ID_KEY)),
             partial(self._propagate, new),
         )
         return inserted, state | {"buckets": self.ids.buckets}

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from linkgauge.functions.clock import HOUR_S, epoch_micros, slot_start
 from linkgauge.functions.expressions import derive, named
 from linkgauge.functions.parsing import parse_time
-from linkgauge.operators.cleaning import cast_columns
+from linkgauge.operators.cleaning import ID_KEY, cast_columns
 from linkgauge.operators.landing import land_polls
 from linkgauge.operators.relational import first_per_key
 from linkgauge.schemas import INTERFACE, LONG, POLL, TEXT, TIME, layout
-from linkgauge.sources.tables import BatchTables
+from linkgauge.sources.inputs import shuffle_width
+from linkgauge.sources.tables import BatchTables, KeyLog
 from linkgauge.streaming.runner import Progress, run_stream
 
 
@@ -40,8 +41,8 @@ class LiveTable(ABC):
         """The table as it stands."""
 
     @abstractmethod
-    def _apply(self, batch: DataFrame) -> None:
-        """Write one micro-batch's changes."""
+    def _apply(self, batch: DataFrame) -> dict | None:
+        """Write one micro-batch's changes, and return any state to commit with them."""
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that run as part of the stream, and so can use its state store."""
@@ -54,8 +55,8 @@ class LiveTable(ABC):
         """Apply the next batch, or let the last one pass again without effect."""
         committed = self.tables.committed
         if batch_id == committed:
-            self._apply(batch)
-            self.tables.commit()
+            state = self._apply(batch) or {}
+            self.tables.commit(**state)
         elif batch_id == committed - 1:
             # Already stored, but the state store advances only if the batch is computed.
             batch.write.format("noop").mode("overwrite").save()
@@ -66,9 +67,9 @@ class LiveTable(ABC):
 class LiveSilver(LiveTable):
     """Each poll once, from the first batch that brings it. Files must come in arrival order.
 
-    ``dropDuplicates`` would keep any one copy, and send all copies of an id to one task. So the
-    ids are remembered by an aggregate instead. It announces each new id with a row that has no
-    arrival time, and therefore sorts ahead of the copies.
+    ``dropDuplicates`` would keep any one copy, and send all copies of an id to one task. And
+    Spark's default state store would hold every id on the executors' heaps. So the ids are kept
+    in hash buckets beside the table, and commit together with their polls.
     """
 
     def read(self) -> DataFrame:
@@ -77,25 +78,18 @@ class LiveSilver(LiveTable):
     def compact(self) -> None:
         self.tables.compact("silver_poll", POLL)
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        copies = cast_columns(land_polls(stream), POLL).selectExpr(
-            *POLL.names, "received_at", "unhex(_row_hash) AS digest"
-        )
-        # In a stream the current time is that of the batch, also when the batch is replayed.
-        new_ids = (
-            derive(copies, batch_time="current_timestamp()")
-            .groupBy("poll_id")
-            .agg(*named(is_new="min(batch_time) = max(batch_time)"))
-            .where("is_new")
-            .select("poll_id")
-        )
-        return copies.unionByName(new_ids, allowMissingColumns=True)
-
-    def _apply(self, batch: DataFrame) -> None:
-        first_two = first_per_key(batch, ["poll_id"], ["received_at", "digest"], count=2)
-        is_new = F.expr("bool_or(received_at IS NULL) OVER (PARTITION BY poll_id)")
-        winners = derive(first_two, is_new=is_new).where("is_new AND received_at IS NOT NULL")
-        self.tables.append("silver_poll", winners.select(*POLL.names))
+    def _apply(self, batch: DataFrame) -> dict:
+        state = self.tables.state
+        if self.tables.committed and "buckets" not in state:
+            raise RuntimeError(f"{self.folder} has no stored poll ids; stream into a new folder")
+        ids = KeyLog(self.tables, "poll_ids", state.get("buckets", shuffle_width(self.spark)))
+        copies = derive(cast_columns(land_polls(batch), POLL), key=ID_KEY)
+        winners = first_per_key(copies, ["key"], ["received_at", F.unhex("_row_hash")])
+        with ids.lacking(winners) as unknown:
+            polls = derive(unknown, poll_id="nullif(key, '')").select(*POLL.names)
+            new = self.tables.append("silver_poll", polls)
+        ids.append(derive(new, key=ID_KEY))
+        return {"buckets": ids.buckets}
 
 
 class DeviceHealth(LiveTable):

@@ -10,7 +10,7 @@ import pytest
 
 from linkgauge.jobs import stages
 from linkgauge.jobs.daily import DailyRun, Settings
-from linkgauge.plans import chain
+from linkgauge.plans import chain, updates
 from linkgauge.sources import inputs
 from linkgauge.sources.csv_files import read_raw_csv
 from linkgauge.sources.tables import Tables
@@ -82,3 +82,9 @@ def test_a_small_feed_leaves_the_session_as_it_is(spark, awkward_dir):
     before = session.conf.getAll
     inputs.read_input(session, awkward_dir, "if_polls")
     assert session.conf.getAll == before
+
+
+def test_live_silver_keeps_its_ids_out_of_the_state_store(spark, awkward_dir, tmp_path):
+    silver = updates.stream_poll_dedupe(spark, awkward_dir, str(tmp_path))
+    assert not (tmp_path / "checkpoint" / "state").exists()
+    assert spark.read.parquet(f"{tmp_path}/poll_ids").count() == silver.count() > 0
