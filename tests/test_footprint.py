@@ -8,6 +8,7 @@ from unittest import mock
 
 import pytest
 
+from linkgauge import Marts
 from linkgauge.jobs import stages
 from linkgauge.jobs.daily import DailyRun, Settings
 from linkgauge.plans import chain, updates
@@ -15,7 +16,8 @@ from linkgauge.sources import inputs
 from linkgauge.sources.csv_files import read_raw_csv
 from linkgauge.sources.tables import Tables
 from linkgauge.streaming.runner import poll_stream
-from tests.support import Crash, assert_same_table, rows_of
+from tests import samples
+from tests.support import Crash, assert_same_table, rows_of, stated
 
 
 def bytes_in(folder: Path) -> int:
@@ -88,3 +90,22 @@ def test_live_silver_keeps_its_ids_out_of_the_state_store(spark, awkward_dir, tm
     silver = updates.stream_poll_dedupe(spark, awkward_dir, str(tmp_path))
     assert not (tmp_path / "checkpoint" / "state").exists()
     assert spark.read.parquet(f"{tmp_path}/poll_ids").count() == silver.count() > 0
+
+
+@pytest.mark.parametrize("copies", [1, 60])
+def test_the_hash_of_the_text_as_given_settles_a_tie(either_spark, tmp_path, copies):
+    # Made-up damage: the same counter in several spellings, and some that do not parse.
+    spellings = ["7", "+7", "007", " 7", "8", "-0", "x", "", None]
+    polls = [
+        samples.poll(("A", "1"), samples.START, spelling, place, poll_id=poll_id)
+        for poll_id in [None, *"abcdefghijklmnop"]
+        for place, spelling in enumerate(spellings)
+    ]
+    data_dir = samples.write_tables(tmp_path / "data", if_polls=polls * copies)
+    assert_same_table(Marts(either_spark, data_dir).silver, stated("silver_poll", data_dir))
+
+
+def test_row_hashes_are_made_after_the_shuffle(spark, awkward_dir, capsys):
+    Marts(spark, awkward_dir).silver.explain("formatted")
+    before, after = capsys.readouterr().out.split(") Exchange")
+    assert "sha2" not in before and "sha2" in after
