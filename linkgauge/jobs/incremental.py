@@ -14,7 +14,7 @@ from linkgauge.functions.clock import POLL_INTERVAL_S
 from linkgauge.functions.counters import COUNTER_32
 from linkgauge.functions.expressions import derive, named
 from linkgauge.jobs.parallel import together
-from linkgauge.operators.cleaning import ID_KEY, build_silver
+from linkgauge.operators.cleaning import ID_KEY, first_copies
 from linkgauge.operators.edits import EDIT, merge_edits, valid_edits
 from linkgauge.operators.intervals import POLL_ORDER, build_gold, classify, differences
 from linkgauge.operators.landing import land_polls
@@ -22,7 +22,7 @@ from linkgauge.operators.relational import join_null_safe, union_all
 from linkgauge.operators.series import Series
 from linkgauge.operators.skew import Groups
 from linkgauge.schemas import DATE, DIMENSION, GOLD, INTERFACE, LONG, POLL, TEXT, layout
-from linkgauge.sources.inputs import small_table
+from linkgauge.sources.inputs import shuffle_width, small_table
 from linkgauge.sources.scratch import materialize
 from linkgauge.sources.tables import BatchTables, DayTable, KeyLog, days_in
 
@@ -40,7 +40,7 @@ class IncrementalSilver:
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         self.spark = spark
         self.tables = BatchTables(spark, folder)
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = buckets or shuffle_width(spark)
         self.ids = KeyLog(self.tables, "poll_ids", self.tables.state.get("buckets", buckets))
 
     def silver(self) -> DataFrame:
@@ -74,14 +74,14 @@ class IncrementalSilver:
             return
         backlog = materialize(dated.where(batch_date.isin(*due)), partition_by=["batch_date"])
         for day, merge in due.items():
-            polls = build_silver(land_polls(backlog.where(batch_date == day)))
-            inserted, state = self._write_new(polls)
+            copies = derive(land_polls(backlog.where(batch_date == day)), key=ID_KEY)
+            inserted, state = self._write_new(first_copies(copies, "key"))
             merges[day] = merge | {"inserted": inserted + merges.get(day, {}).get("inserted", 0)}
             self.tables.commit(merges=merges, **state)
 
     def insert(self, polls: DataFrame) -> int:
         """Merge typed polls, one per id, and return how many of them were new."""
-        inserted, state = self._write_new(polls)
+        inserted, state = self._write_new(derive(polls, key=ID_KEY))
         if inserted:
             self.tables.commit(**state)
         return inserted
@@ -97,9 +97,13 @@ class IncrementalSilver:
         self.tables.compact("silver_poll", DATED_POLL, partition_by=["day"])
 
     def _write_new(self, polls: DataFrame) -> tuple[int, dict]:
-        """Write the open batch. Return how many polls are new, and the state to commit."""
-        with self.lacking(polls.select(*POLL.names)) as unknown:
-            new = self.tables.append("silver_poll", derive(unknown, day="date(poll_ts)"), ["day"])
+        """Write the open batch. Return how many polls are new, and the state to commit.
+
+        Polls whose copies were removed by their ``key`` meet the stored ids without a new shuffle.
+        """
+        with self.ids.lacking(polls) as unknown:
+            dated = derive(unknown.select(*POLL.names), day="date(poll_ts)")
+            new = self.tables.append("silver_poll", dated, ["day"])
         inserted, _, state = together(
             self.spark,
             new.count,

@@ -14,7 +14,7 @@ from linkgauge.jobs.daily import DailyRun, Settings
 from linkgauge.plans import chain, updates
 from linkgauge.sources import inputs
 from linkgauge.sources.csv_files import read_raw_csv
-from linkgauge.sources.tables import Tables
+from linkgauge.sources.tables import BatchTables, Tables
 from linkgauge.streaming.runner import poll_stream
 from tests import samples
 from tests.support import Crash, assert_same_table, rows_of, stated
@@ -109,3 +109,18 @@ def test_row_hashes_are_made_after_the_shuffle(spark, awkward_dir, capsys):
     Marts(spark, awkward_dir).silver.explain("formatted")
     before, after = capsys.readouterr().out.split(") Exchange")
     assert "sha2" not in before and "sha2" in after
+
+
+def test_a_merge_shuffles_its_polls_once(huge_spark, tmp_path, capsys):
+    polls = samples.steady_polls(("A", "1"), [10] * 300)
+    data_dir = samples.write_tables(tmp_path / "data", if_polls=polls)
+    append, shuffles = BatchTables.append, []
+
+    def count_and_append(tables, table, rows, *partitions):
+        rows.explain("formatted")
+        shuffles.append(capsys.readouterr().out.count(") Exchange"))
+        return append(tables, table, rows, *partitions)
+
+    with mock.patch.object(BatchTables, "append", count_and_append):
+        updates.silver_incremental_merge(huge_spark, data_dir)
+    assert shuffles == [1, 1]
