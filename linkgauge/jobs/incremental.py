@@ -148,11 +148,19 @@ class IncrementalGold(IncrementalSilver):
 
     def _propagate(self, new: DataFrame) -> dict:
         timed = new.where("day IS NOT NULL")
-        changed, _ = together(
+        state, _ = together(
             self.spark,
-            lambda: materialize(self._changed_intervals(timed)),
+            lambda: self._write_intervals(timed),
             lambda: self.tables.append("day_edges", _day_edges(timed)),
         )
+        return state
+
+    def _write_intervals(self, new: DataFrame) -> dict:
+        changed = self._changed_intervals(new)
+        if not self.tables.committed:
+            # Nothing is stored that could be revised, so no working copy is needed.
+            return self.intervals.fill(changed.drop("is_new"))
+        changed = materialize(changed)
         days = days_in(changed)
         revised = changed.where("NOT is_new").select("poll_id")
         unchanged = join_null_safe(self.intervals.read(days), revised, ["poll_id"], "anti")

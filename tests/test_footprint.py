@@ -9,7 +9,7 @@ from unittest import mock
 import pytest
 
 from linkgauge import Marts
-from linkgauge.jobs import stages
+from linkgauge.jobs import incremental, stages
 from linkgauge.jobs.daily import DailyRun, Settings
 from linkgauge.plans import chain, updates
 from linkgauge.sources import inputs
@@ -124,3 +124,11 @@ def test_a_merge_shuffles_its_polls_once(huge_spark, tmp_path, capsys):
     with mock.patch.object(BatchTables, "append", count_and_append):
         updates.silver_incremental_merge(huge_spark, data_dir)
     assert shuffles == [1, 1]
+
+
+def test_the_first_polls_reach_gold_without_a_working_copy(spark, awkward_dir, tmp_path):
+    marts = Marts(spark, awkward_dir)
+    table = incremental.IncrementalGold(spark, str(tmp_path), marts.dimension)
+    with mock.patch.object(incremental, "materialize", side_effect=Crash):
+        table.insert(marts.silver)
+    assert_same_table(table.gold(), stated("gold_iface_interval", awkward_dir))
