@@ -15,7 +15,7 @@ from linkgauge.functions.text import is_padded
 from linkgauge.operators.cleaning import cast_columns, parsed_fields
 from linkgauge.operators.landing import blank_to_null
 from linkgauge.operators.quantiles import aggregate_quantiles, median
-from linkgauge.operators.relational import first_per_key
+from linkgauge.operators.relational import first_per_key, join_null_safe
 from linkgauge.operators.series import Series, greatest
 from linkgauge.operators.skew import Groups
 from linkgauge.schemas import INTERFACE, POLL
@@ -119,23 +119,24 @@ def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
 def file_provenance(bronze: DataFrame) -> DataFrame:
     """Per delivered file: what it brought, and how much of that reached silver.
 
-    The feed is hashed and parsed once, down to one row for each distinct row of a file.
+    The feed is hashed and parsed once. Each figure then shuffles only the columns it needs.
     """
-    versions = materialize(
-        cast_columns(bronze, POLL)
-        .groupBy("source_file", "poll_id", F.unhex("_row_hash").alias("digest"))
-        .agg(*named(copies="count(*)", received_at="min(received_at)", poll_ts="min(poll_ts)"))
+    copies = materialize(
+        cast_columns(bronze, POLL).selectExpr(
+            "source_file", "poll_id", "received_at", "poll_ts", "unhex(_row_hash) AS digest"
+        )
     )
-    brought = versions.groupBy("source_file").agg(
+    spans = copies.groupBy("source_file").agg(
         *named(
             first_received_at="min(received_at)",
-            row_count="sum(copies)",
-            distinct_rows="count(DISTINCT digest)",
+            row_count="count(*)",
             min_poll_ts="min(poll_ts)",
             max_poll_ts="max(poll_ts)",
         )
     )
-    winners = first_per_key(versions, ["poll_id"], ["received_at", "digest", "source_file"])
+    versions = copies.groupBy("source_file").agg(*named(distinct_rows="count(DISTINCT digest)"))
+    brought = join_null_safe(spans, versions, ["source_file"], "inner")
+    winners = first_per_key(copies, ["poll_id"], ["received_at", "digest", "source_file"])
     kept = winners.groupBy("source_file").agg(*named(kept="count(*)"))
     return brought.join(kept, "source_file", "left").selectExpr(
         "source_file",

@@ -12,6 +12,7 @@ from linkgauge import Marts
 from linkgauge.jobs import incremental, stages
 from linkgauge.jobs.daily import DailyRun, Settings
 from linkgauge.plans import chain, updates
+from linkgauge.reports import feed
 from linkgauge.sources import inputs
 from linkgauge.sources.csv_files import read_raw_csv
 from linkgauge.sources.tables import BatchTables, Tables
@@ -132,3 +133,10 @@ def test_the_first_polls_reach_gold_without_a_working_copy(spark, awkward_dir, t
     with mock.patch.object(incremental, "materialize", side_effect=Crash):
         table.insert(marts.silver)
     assert_same_table(table.gold(), stated("gold_iface_interval", awkward_dir))
+
+
+def test_provenance_stores_its_hashes_without_a_shuffle(spark, awkward_dir, capsys):
+    with mock.patch.object(feed, "materialize", wraps=feed.materialize) as store:
+        feed.file_provenance(Marts(spark, awkward_dir).bronze)
+    store.call_args.args[0].explain()
+    assert "Exchange" not in capsys.readouterr().out
