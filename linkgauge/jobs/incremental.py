@@ -18,7 +18,7 @@ from linkgauge.operators.cleaning import ID_KEY, first_copies
 from linkgauge.operators.edits import EDIT, merge_edits, valid_edits
 from linkgauge.operators.intervals import POLL_ORDER, build_gold, classify, differences
 from linkgauge.operators.landing import land_polls
-from linkgauge.operators.relational import join_null_safe, union_all
+from linkgauge.operators.relational import join_null_safe, one_task_per_core, union_all
 from linkgauge.operators.series import Series
 from linkgauge.operators.skew import Groups
 from linkgauge.schemas import DATE, DIMENSION, GOLD, INTERFACE, LONG, POLL, TEXT, layout
@@ -29,6 +29,8 @@ from linkgauge.sources.tables import BatchTables, DayTable, KeyLog, days_in
 DATED_POLL = layout(POLL, day=DATE)
 MERGE = layout(batch_date=DATE, rows_read=LONG, inserted=LONG, ignored=LONG, silver_rows=LONG)
 
+_INTERFACE_DAY = (*INTERFACE, "day")
+
 
 class IncrementalSilver:
     """A stored silver table into which deliveries are merged day by day.
@@ -148,55 +150,84 @@ class IncrementalGold(IncrementalSilver):
 
     def _propagate(self, new: DataFrame) -> dict:
         timed = new.where("day IS NOT NULL")
+        spans = self.tables.replace("new_spans", _day_spans(timed))
+        outermost = _with_bounds(timed, spans).where("poll_ts IN (first_ts, last_ts)")
         state, _ = together(
             self.spark,
-            lambda: self._write_intervals(timed),
-            lambda: self.tables.append("day_edges", _day_edges(timed)),
+            lambda: self._write_intervals(timed, spans),
+            lambda: self.tables.append("day_edges", _day_edges(outermost)),
         )
         return state
 
-    def _write_intervals(self, new: DataFrame) -> dict:
-        changed = self._changed_intervals(new)
+    def _write_intervals(self, new: DataFrame, spans: DataFrame) -> dict:
+        polls = derive(new, is_new="true")
         if not self.tables.committed:
             # Nothing is stored that could be revised, so no working copy is needed.
-            return self.intervals.fill(changed.drop("is_new"))
-        changed = materialize(changed)
-        days = days_in(changed)
-        revised = changed.where("NOT is_new").select("poll_id")
+            return self.intervals.fill(self._gold_rows(_changed_pairs(polls)))
+        stored = derive(materialize(self._neighbours(spans)), is_new="false")
+        pairs = _changed_pairs(union_all([polls, stored]))
+        changed = pairs.store("bucket_start", "raw_in", "raw_out", "up_d", "day", "is_new")
+        days = days_in(changed.rows)
+        # Stored apart, these ids are known to be few, and gold is not shuffled to meet them.
+        revised = materialize(changed.rows.where("NOT is_new").select("poll_id"))
         unchanged = join_null_safe(self.intervals.read(days), revised, ["poll_id"], "anti")
-        _, state = self.intervals.replace(days, unchanged.unionByName(changed.drop("is_new")))
+        _, state = self.intervals.replace(days, unchanged.unionByName(self._gold_rows(changed)))
         return state
 
-    def _changed_intervals(self, new: DataFrame) -> DataFrame:
-        """The intervals that begin or end at a new poll.
+    def _gold_rows(self, pairs: Series) -> DataFrame:
+        return build_gold(self.classify(pairs), self.dimension, "poll_id", "day")
+
+    def _neighbours(self, spans: DataFrame) -> DataFrame:
+        """The stored polls that may come just before or after a new one, each of them once.
 
-        A stored neighbour of a new poll is on the same day, or is the first or last poll of
-        another. So silver is read only for the days that gained polls, however old the
-        neighbour is.
+        Such a poll lies in the span of its day's new polls or is the nearest outside it, or else
+        it is the first or last of its day. So silver is read only for the days that gained polls,
+        however old the neighbour is.
         """
-        on_touched_day = F.col("day").cast("string").isin(days_in(new))
+        on_touched_day = F.col("day").cast("string").isin(days_in(spans))
         same_days = self.tables.log("silver_poll", DATED_POLL).where(on_touched_day)
-        other_days = self.tables.log("day_edges", DATED_POLL).where(~on_touched_day)
-        polls = union_all(
-            [
-                derive(new, is_new="true"),
-                derive(same_days.unionByName(other_days).drop("batch"), is_new="false"),
-            ]
-        )
-        series = Series.of(polls, Groups.of_stored(polls, INTERFACE), POLL_ORDER)
-        paired = differences(series.previous(follows_new="is_new"))
-        changed = paired.where("bucket_start IS NOT NULL AND (is_new OR follows_new)")
-        return build_gold(self.classify(changed), self.dimension, "poll_id", "day", "is_new")
+        reach = materialize(_widened(spans, same_days))
+        in_reach = F.expr("(poll_ts BETWEEN first_ts AND last_ts) IS TRUE")
+        near = _with_bounds(same_days, reach).where(in_reach)
+        edges = self.tables.log("day_edges", DATED_POLL)
+        far = join_null_safe(edges, reach, _INTERFACE_DAY, "left").where(~in_reach)
+        return union_all(polls.select(*DATED_POLL.names) for polls in (near, far))
+
+
+def _changed_pairs(polls: DataFrame) -> Series:
+    """The pairs of consecutive ``polls`` of which at least one ``is_new``."""
+    interfaces = Groups.of_stored(one_task_per_core(polls), INTERFACE)
+    paired = differences(Series.of(polls, interfaces, POLL_ORDER).previous(follows_new="is_new"))
+    return paired.where("bucket_start IS NOT NULL AND (is_new OR follows_new)")
+
+
+def _day_spans(polls: DataFrame) -> DataFrame:
+    """The first and the last time of the stored ``polls`` for each interface and day."""
+    bounds = named(first_ts="min(poll_ts)", last_ts="max(poll_ts)")
+    return one_task_per_core(polls).groupBy(*_INTERFACE_DAY).agg(*bounds)
+
+
+def _with_bounds(polls: DataFrame, spans: DataFrame) -> DataFrame:
+    """The ``polls`` whose interface and day have a span, with its bounds."""
+    return join_null_safe(polls, spans, _INTERFACE_DAY, "inner")
+
+
+def _widened(spans: DataFrame, polls: DataFrame) -> DataFrame:
+    """The ``spans`` whose day has stored ``polls``, stretched to the nearest on either side."""
+    bounds = named(
+        first_ts="ifnull(max(poll_ts) FILTER (WHERE poll_ts < first_ts), min(first_ts))",
+        last_ts="ifnull(min(poll_ts) FILTER (WHERE poll_ts > last_ts), max(last_ts))",
+    )
+    return _with_bounds(one_task_per_core(polls), spans).groupBy(*_INTERFACE_DAY).agg(*bounds)
 
 
 def _day_edges(polls: DataFrame) -> DataFrame:
     """The first and the last of the timed ``polls`` for each interface and day."""
-    cell = [*INTERFACE, "day"]
-    values = [name for name in POLL.names if name not in (*cell, *POLL_ORDER)]
+    values = [name for name in POLL.names if name not in (*_INTERFACE_DAY, *POLL_ORDER)]
     poll = F.struct(*POLL_ORDER, *values)
     edges = F.array_distinct(F.array(F.min(poll), F.max(poll))).alias("edges")
-    days = polls.groupBy(*cell).agg(edges)
-    return days.select(*cell, F.inline("edges"))
+    days = polls.groupBy(*_INTERFACE_DAY).agg(edges)
+    return days.select(*_INTERFACE_DAY, F.inline("edges"))
 
 
 class EditedDimension:

@@ -140,3 +140,17 @@ def test_provenance_stores_its_hashes_without_a_shuffle(spark, awkward_dir, caps
         feed.file_provenance(Marts(spark, awkward_dir).bronze)
     store.call_args.args[0].explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_late_poll_is_sorted_with_its_neighbours_only(either_spark, tmp_path):
+    polls = samples.steady_polls(("A", None), list(range(1, 580)))
+    for slot, poll in enumerate(polls):
+        poll["received_at"] = samples.START + slot * samples.STEP
+    twin = polls[400] | {"poll_id": "same time, later id", "in_octets": "5"}
+    polls[400]["received_at"] = polls[-1]["received_at"]
+    data_dir = samples.write_tables(tmp_path / "data", if_polls=[*polls, twin])
+    with mock.patch.object(incremental, "differences", wraps=incremental.differences) as pair:
+        gold = updates.gold_incremental(either_spark, data_dir)
+    assert_same_table(gold, stated("gold_iface_interval", data_dir))
+    # Five new polls, three around the late one, and the two ends of each stored day.
+    assert pair.call_args.args[0].rows.count() == 5 + 3 + 4
