@@ -154,3 +154,14 @@ def test_a_late_poll_is_sorted_with_its_neighbours_only(either_spark, tmp_path):
     assert_same_table(gold, stated("gold_iface_interval", data_dir))
     # Five new polls, three around the late one, and the two ends of each stored day.
     assert pair.call_args.args[0].rows.count() == 5 + 3 + 4
+
+
+def test_interfaces_are_counted_once_per_core_not_per_file(spark, awkward_dir, tmp_path, capsys):
+    parts = 4 * spark.sparkContext.defaultParallelism
+    scattered = Marts(spark, awkward_dir).silver.repartition(parts)
+    silver = Tables(spark, str(tmp_path)).replace("silver_poll", scattered)
+    with mock.patch.object(stages, "cached", wraps=stages.cached) as counts:
+        _, figures = stages.pair_polls(silver)
+    assert figures == {"poll_pairs": stated("counter_deltas", awkward_dir).num_rows}
+    counts.call_args.args[0].select("*").explain()
+    assert f"Coalesce {parts // 4}" in capsys.readouterr().out
