@@ -165,3 +165,7 @@ def test_interfaces_are_counted_once_per_core_not_per_file(spark, awkward_dir, t
     assert figures == {"poll_pairs": stated("counter_deltas", awkward_dir).num_rows}
     counts.call_args.args[0].select("*").explain()
     assert f"Coalesce {parts // 4}" in capsys.readouterr().out
+
+
+def test_an_export_frees_the_shuffles_of_its_marts(spark, awkward_dir):
+    assert frees_its_shuffles(spark, chain.export_marts, awkward_dir)
