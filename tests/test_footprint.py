@@ -11,7 +11,8 @@ import pytest
 from linkgauge import Marts
 from linkgauge.jobs import incremental, stages
 from linkgauge.jobs.daily import DailyRun, Settings
-from linkgauge.plans import chain, updates
+from linkgauge.marts import MART_DIR
+from linkgauge.plans import capacity, chain, updates
 from linkgauge.reports import feed
 from linkgauge.sources import inputs
 from linkgauge.sources.csv_files import read_raw_csv
@@ -169,3 +170,14 @@ def test_interfaces_are_counted_once_per_core_not_per_file(spark, awkward_dir, t
 
 def test_an_export_frees_the_shuffles_of_its_marts(spark, awkward_dir):
     assert frees_its_shuffles(spark, chain.export_marts, awkward_dir)
+
+
+def test_a_report_on_large_stored_marts_runs_in_small_tasks(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    Tables(spark, str(tmp_path)).replace("silver_poll", Marts(spark, awkward_dir).silver)
+    monkeypatch.setattr(inputs, "TASK_BYTES", bytes_in(tmp_path) // 10)
+    session = spark.newSession()
+    session.conf.set(MART_DIR, str(tmp_path))
+    assert_same_table(capacity.busy_hour(session, awkward_dir), stated("busy_hour", awkward_dir))
+    assert inputs.shuffle_width(session) == 20
