@@ -12,7 +12,7 @@ from linkgauge import Marts
 from linkgauge.jobs import incremental, stages
 from linkgauge.jobs.daily import DailyRun, Settings
 from linkgauge.marts import MART_DIR
-from linkgauge.plans import capacity, chain, updates
+from linkgauge.plans import capacity, chain, files, updates
 from linkgauge.reports import feed
 from linkgauge.sources import inputs
 from linkgauge.sources.csv_files import read_raw_csv
@@ -181,3 +181,20 @@ def test_a_report_on_large_stored_marts_runs_in_small_tasks(
     session.conf.set(MART_DIR, str(tmp_path))
     assert_same_table(capacity.busy_hour(session, awkward_dir), stated("busy_hour", awkward_dir))
     assert inputs.shuffle_width(session) == 20
+
+
+def test_a_large_ordered_export_is_compressed_and_read_back_without_a_shuffle(
+    spark, awkward_dir, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(inputs, "PLAIN_CSV_BYTES", 0)
+    session = spark.newSession()
+    # Each task reads several files, and each file spans several batches.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.files.minPartitionNum", 2)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    records = files.ordered_export(session, awkward_dir, str(tmp_path))
+    records.explain("formatted")
+    assert ") Exchange" not in capsys.readouterr().out
+    assert_same_table(records, stated("ordered_export", awkward_dir))
+    names = sorted(Path(file).name for file in records.inputFiles() if ".csv" in file)
+    assert names == [f"{number:07}.csv.gz" for number in range(1, 9)]
