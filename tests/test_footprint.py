@@ -198,3 +198,15 @@ def test_a_large_ordered_export_is_compressed_and_read_back_without_a_shuffle(
     assert_same_table(records, stated("ordered_export", awkward_dir))
     names = sorted(Path(file).name for file in records.inputFiles() if ".csv" in file)
     assert names == [f"{number:07}.csv.gz" for number in range(1, 9)]
+
+
+def test_a_large_feed_is_landed_from_compressed_files(spark, awkward_dir, tmp_path, monkeypatch):
+    def landed(name: str) -> tuple[int, Counter]:
+        bronze = chain.bronze_polls(spark, awkward_dir, f"{tmp_path}/{name}")
+        records = Counter(rows_of(bronze.drop("_source_file", "_ingested_at")))
+        return bytes_in(tmp_path / name / "raw"), records
+
+    plain_size, plain_records = landed("small")
+    monkeypatch.setattr(inputs, "PLAIN_CSV_BYTES", 0)
+    size, records = landed("large")
+    assert records == plain_records and size < plain_size / 2
