@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkgauge.functions.counters import utilisation
 from linkgauge.marts import open_marts
 from linkgauge.operators.edits import valid_edits
+from linkgauge.operators.intervals import differences, intervals_of, poll_series
 from linkgauge.operators.slots import poll_gaps
 from linkgauge.reports import congestion, incidents, outages, traffic, wraps
 
@@ -113,12 +114,17 @@ def down_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each device's outages, reboots, polling gaps and congestion into incidents."""
-    marts = open_marts(spark, data_dir, store_silver=True)
-    intervals = marts.intervals.store("bucket_start", "raw_in", "reboot_flag", "in_mbps")
+    marts = open_marts(spark, data_dir)
+    # One sort of the polls serves all four kinds of alarm.
+    polls = poll_series(marts.silver, marts.interfaces).previous(prev_status="admin_status")
+    steps = ("bucket_start", "raw_in", "raw_out", "up_d", "admin_status", "prev_status")
+    paired = differences(polls).store(*steps)
+    around_outages = paired.rows.where("'down' IN (admin_status, prev_status)")
+    intervals = intervals_of(paired, marts.modulus, marts.interval_s)
     loads = intervals.join(marts.dimension).derive(util_pct=utilisation("in_mbps"))
     slot_s = marts.interval_s
     alarms = incidents.alarms(
-        outages.down_episodes(marts.silver, marts.interfaces),
+        outages.down_episodes(around_outages, marts.interfaces),
         wraps.device_reboots(intervals.rows.where("reboot_flag"), slot_s),
         poll_gaps(intervals.rows, slot_s),
         congestion.congestion_episodes(loads.rows, slot_s=slot_s),

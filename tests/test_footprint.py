@@ -13,7 +13,7 @@ from linkgauge.jobs import incremental, stages
 from linkgauge.jobs.daily import DailyRun, Settings
 from linkgauge.marts import MART_DIR
 from linkgauge.plans import capacity, chain, files, updates
-from linkgauge.reports import feed
+from linkgauge.reports import feed, outages
 from linkgauge.sources import inputs
 from linkgauge.sources.csv_files import read_raw_csv
 from linkgauge.sources.tables import BatchTables, Tables
@@ -210,3 +210,14 @@ def test_a_large_feed_is_landed_from_compressed_files(spark, awkward_dir, tmp_pa
     monkeypatch.setattr(inputs, "PLAIN_CSV_BYTES", 0)
     size, records = landed("large")
     assert records == plain_records and size < plain_size / 2
+
+
+def test_incidents_sort_only_the_polls_around_an_outage_again(either_spark, tmp_path):
+    polls = samples.steady_polls(("A", "1"), [10] * 500)
+    for slot in (0, 200, 201, 203, 500):
+        polls[slot]["admin_status"] = "down"
+    data_dir = samples.write_tables(tmp_path / "data", if_polls=polls)
+    with mock.patch.object(outages, "down_episodes", wraps=outages.down_episodes) as episodes:
+        incidents = capacity.device_incidents(either_spark, data_dir)
+    assert_same_table(incidents, stated("device_incidents", data_dir))
+    assert episodes.call_args.args[0].count() == 5 + 3
