@@ -51,7 +51,10 @@ class GoldHistory:
         )
 
     def admit(self, gold: DataFrame) -> None:
-        """Put whole days of a stored gold table into the finest tier, in place of those days."""
+        """Put whole days of a gold table into the finest tier, in place of those days.
+
+        A new history reads ``gold`` once. Any other reads it twice, so it should be stored.
+        """
         rows = derive(
             gold,
             tier="'interval'",
@@ -66,7 +69,10 @@ class GoldHistory:
             congested=f"bigint((util_pct > {CONGESTED_PCT}) IS TRUE)",
             peak_util_pct="util_pct",
         ).select(*self.days.schema.names)
-        _, state = self.days.replace(days_in(rows), rows)
+        if self.tables.committed:
+            _, state = self.days.replace(days_in(rows), rows)
+        else:
+            state = self.days.fill(rows)
         self.tables.commit(**state)
 
     def age(self, intervals_from: date, hours_from: date) -> None:

@@ -87,7 +87,8 @@ def gold_retention(
     """Age stored gold into hourly and then daily history, and return the rows of all tiers."""
     marts = open_marts(spark, data_dir)
     history = GoldHistory(spark, work_dir or scratch_folder(spark, "history"), marts.interval_s)
-    history.admit(marts.gold if marts.is_stored else materialize(marts.gold))
+    needs_copy = history.tables.committed and not marts.is_stored
+    history.admit(materialize(marts.gold) if needs_copy else marts.gold)
     history.age(intervals_from, hours_from)
     return history.read()
 

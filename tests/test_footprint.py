@@ -221,3 +221,10 @@ def test_incidents_sort_only_the_polls_around_an_outage_again(either_spark, tmp_
         incidents = capacity.device_incidents(either_spark, data_dir)
     assert_same_table(incidents, stated("device_incidents", data_dir))
     assert episodes.call_args.args[0].count() == 5 + 3
+
+
+def test_a_new_history_takes_gold_without_a_working_copy(spark, awkward_dir, tmp_path):
+    expected = stated("gold_retention", awkward_dir)
+    with mock.patch.object(updates, "materialize", side_effect=Crash):
+        assert_same_table(updates.gold_retention(spark, awkward_dir, str(tmp_path)), expected)
+    assert_same_table(updates.gold_retention(spark, awkward_dir, str(tmp_path)), expected)
