@@ -73,9 +73,16 @@ def _repeated_spans(texts: DataFrame, length: int, anchor: int, shard_bytes: int
         )
     )
     loads = store(kinds.groupBy("anchor").agg(*named(load="sum(size)")))
-    distinct = store(_with_bytes(kinds, texts))
     total, largest = loads.selectExpr("ifnull(sum(load), 0)", "ifnull(max(load), 0)").first()
     shards = max(total // shard_bytes, 4 * shuffle_partitions(texts))
+    cut_again = largest > shard_bytes and anchor < length
+    # Pieces are marked before they get their bytes, so that parting them shuffles no text.
+    if cut_again:
+        crowded = loads.where(F.col("load") > shard_bytes).select("anchor", *named(crowded="true"))
+        marked = kinds.join(store(crowded), "anchor", "left").fillna({"crowded": False})
+    else:
+        marked = kinds.withColumn("crowded", F.lit(False))
+    distinct = store(_with_bytes(marked, texts))
 
     def search(rows: DataFrame) -> DataFrame:
         return (
@@ -85,12 +92,11 @@ def _repeated_spans(texts: DataFrame, length: int, anchor: int, shard_bytes: int
             .applyInArrow(lambda shard: _search(shard, length), "id binary, start int, end int")
         )
 
-    if largest > shard_bytes and anchor < length:
-        crowded = loads.where(F.col("load") > shard_bytes)
-        recut = distinct.join(crowded, "anchor", "semi").selectExpr("piece id", "bytes", "copies")
+    if cut_again:
+        recut = distinct.where("crowded").selectExpr("piece id", "bytes", "copies")
         longer = length - (length - anchor) // _RECUT_FACTOR
         found = merge_spans(_repeated_spans(recut, length, longer, shard_bytes), "id")
-        found = found.unionByName(search(distinct.join(crowded, "anchor", "anti")))
+        found = found.unionByName(search(distinct.where("NOT crowded")))
     else:
         found = search(distinct)
     placed = pieces.join(found.withColumnRenamed("id", "piece"), "piece")
@@ -110,9 +116,9 @@ def _shared_pieces(texts: DataFrame, length: int, anchor: int) -> DataFrame:
 def _with_bytes(kinds: DataFrame, texts: DataFrame) -> DataFrame:
     """Each distinct piece with its bytes, cut from the ``first`` text that holds it."""
     wanted = kinds.groupBy(*named(id="first.id")).agg(
-        *named(wanted="collect_list(struct(anchor, piece, copies, first.place, size))")
+        *named(wanted="collect_list(struct(anchor, piece, copies, crowded, first.place, size))")
     )
-    fields = "anchor long, piece binary, bytes binary, copies long"
+    fields = "anchor long, piece binary, bytes binary, copies long, crowded boolean"
     return map_slices(texts.drop("copies").join(store(wanted), "id"), _cut_pieces, fields, "bytes")
 
 
@@ -180,7 +186,7 @@ def _cut_pieces(batch: pa.RecordBatch) -> Columns:
     # Where different texts share an id, only some of them hold the piece.
     holds = pc.equal(wanted["piece"], pa.array(map(_digest, pieces), wanted["piece"].type))
     cut = wanted.append_column("bytes", pa.array(pieces, pa.binary())).filter(holds)
-    return {name: cut[name] for name in ("anchor", "piece", "bytes", "copies")}
+    return {name: cut[name] for name in ("anchor", "piece", "bytes", "copies", "crowded")}
 
 
 def _search(shard: pa.Table, length: int) -> pa.Table:

@@ -85,3 +85,13 @@ def test_the_bytes_of_equal_pieces_are_stored_once(spark):
     stored = sum(len(row.bytes) for rows in tables for row in rows.collect())
     assert 0 < stored < 10 * len(text.encode())
     assert {row["kept"] for row in in_order(cut)} == {b""}
+
+
+def test_crowded_pieces_are_set_apart_without_joining_their_bytes(spark, capsys):
+    texts = [f"{prose(seed, 40)} {prose(0, 60)} {prose(100 + seed, 40)}" for seed in range(2, 20)]
+    search = suffix_dedup._repeated_spans
+    with mock.patch.object(suffix_dedup, "_repeated_spans", wraps=search) as levels:
+        cut = remove_repeated_bytes(documents(spark, texts), shard_bytes=1000)
+    levels.call_args_list[1].args[0].explain()
+    assert "Join" not in capsys.readouterr().out
+    assert [row["kept"] for row in in_order(cut)] == [kept for kept, *_ in brute_force(texts, 200)]
