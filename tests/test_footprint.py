@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import Counter
 from pathlib import Path
 from unittest import mock
@@ -12,10 +13,11 @@ from linkgauge import Marts
 from linkgauge.jobs import incremental, stages
 from linkgauge.jobs.daily import DailyRun, Settings
 from linkgauge.marts import MART_DIR
+from linkgauge.operators import cleaning
 from linkgauge.plans import capacity, chain, files, updates
 from linkgauge.reports import feed, outages
 from linkgauge.sources import inputs
-from linkgauge.sources.csv_files import read_raw_csv
+from linkgauge.sources.csv_files import read_raw_csv, write_csv
 from linkgauge.sources.tables import BatchTables, Tables
 from linkgauge.streaming.runner import poll_stream
 from tests import samples
@@ -228,3 +230,35 @@ def test_a_new_history_takes_gold_without_a_working_copy(spark, awkward_dir, tmp
     with mock.patch.object(updates, "materialize", side_effect=Crash):
         assert_same_table(updates.gold_retention(spark, awkward_dir, str(tmp_path)), expected)
     assert_same_table(updates.gold_retention(spark, awkward_dir, str(tmp_path)), expected)
+
+
+def test_stored_silver_shuffles_only_the_polls_that_may_have_copies(either_spark, tmp_path):
+    polls = samples.steady_polls(("A", "1"), [10] * 2000)
+    # Made-up copies: exact ones, some that name another device, and some that lost their id.
+    copies = [
+        *polls[:40],
+        *(poll | {"device_id": "B"} for poll in polls[40:50]),
+        *(poll | {"poll_id": poll_id} for poll in polls[50:55] for poll_id in (None, "")),
+    ]
+    data_dir = samples.write_tables(tmp_path / "data", if_polls=polls + copies)
+    tables, bronze = Tables(either_spark, str(tmp_path)), Marts(either_spark, data_dir).bronze
+    with mock.patch.object(cleaning, "first_copies", wraps=cleaning.first_copies) as shuffle:
+        silver, figures = stages.store_silver(tables, bronze)
+    assert_same_table(silver, stated("silver_poll", data_dir))
+    counts = [figures[name] for name in ("rows_in", "duplicates", "distinct_polls")]
+    assert counts == [len(polls) + 60, 59, len(polls) + 1]
+    assert 110 <= shuffle.call_args.args[0].count() < 130
+
+
+def test_a_full_filter_of_repeated_ids_changes_no_poll(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("linkgauge.operators.repeats.MAX_WORDS", 1)
+    assert_same_table(chain.silver_poll(spark, awkward_dir), stated("silver_poll", awkward_dir))
+
+
+def test_counters_are_packed_tighter_than_by_the_fastest_gzip(spark, tmp_path):
+    polls = samples.steady_polls(("A", "1"), [slot**3 % 99_999_989 for slot in range(5000)])
+    data_dir = samples.write_tables(tmp_path / "data", if_polls=polls)
+    write_csv(inputs.read_input(spark, data_dir, "if_polls"), f"{tmp_path}/raw", gzip=True)
+    text = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("raw/part-*"))
+    assert text.count(b"\n") == len(polls) + 1
+    assert bytes_in(tmp_path / "raw") < 0.9 * len(gzip.compress(text, 1))
